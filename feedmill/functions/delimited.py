@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import trimmed
+from feedmill.functions.text import trimmed, whole
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
@@ -43,8 +43,10 @@ def delimiter_of(header_line: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """What stands within a cell's quotes, followed by anything after the closing one."""
+    inner, rest = (F.regexp_extract(cell, whole(rf'"({_QUOTED_TEXT})"?(.*)'), n) for n in (1, 2))
+    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(unescaped, rest)).otherwise(cell)
 
 
 def split_cells(line: Column, delimiter: Column) -> Column:

@@ -36,6 +36,7 @@ def write_csv_by_layout(
         attach(laid_out, parts, ["layout"])
         .withColumn("part", F.expr("pmod(xxhash64(file_id), parts)"))
         .withColumn("text", F.expr(f"concat_ws('\\n', if({opens_part}, header_line, NULL), lines)"))
+        .where("text <> ''")
         .sortWithinPartitions("layout", "part", "file_id")
         .select("layout", "part", "text")
         .write.partitionBy("layout", "part")
