@@ -25,14 +25,15 @@ def has_filled_line(content: Column) -> Column:
 
 def filled_lines(content: Column) -> Column:
     """The non-blank lines as `(line_no, raw_line)`, without byte order mark and line end."""
-    lines = F.split(F.concat(without_bom(content), F.lit("\n")), r"\r?\n\uFEFF?")
+    # Between line feeds, the first and last line need no rule of their own and count from 1.
+    line_feed = F.lit("\n")
+    text = F.concat(line_feed, content, line_feed)
+    text = F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\n\ufeff"), line_feed)
     numbered = F.transform(
-        lines,
-        lambda line, index: F.struct(
-            (index + 1).cast("bigint").alias("line_no"), line.alias("raw_line")
-        ),
+        F.split(text, "\n"),
+        lambda line, index: F.struct(index.cast("bigint").alias("line_no"), line.alias("raw_line")),
     )
-    return F.filter(numbered, lambda line: trimmed(line.raw_line) != "")
+    return F.filter(numbered, lambda line: line.raw_line.rlike(r"[^ \t\r]"))
 
 
 def delimiter_of(header_line: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -46,13 +47,18 @@ def whole(pattern: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """Any text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as a Spark SQL string literal; `$` is escaped so that `${...}` stays as it is."""
+    return "'" + re.sub(r"[\\'$]", lambda special: f"\\{ord(special[0]):03o}", text) + "'"
+
+
+def sql_name(text: str) -> str:
+    """Any text as a Spark SQL column name."""
+    return "`" + text.replace("`", "``") + "`"
 
 
 def is_missing(text: Column) -> Column:
     """True for null and the empty string, and never null itself."""
-    return F.equal_null(F.coalesce(text, F.lit("")), F.lit(""))
+    return F.coalesce(text, F.lit("")) == ""
 
 
 def trimmed(text: Column) -> Column:

@@ -19,11 +19,20 @@ def days_from(first: date, last: date) -> list[date]:
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def loaded_on(tables: FeedTables, day: date | None) -> FeedTables:
+    """The tables' rows of one load date; all of their rows without a date."""
+    if day is None:
+        return tables
+    return {feed: rows.where(F.col("_load_date") == day) for feed, rows in tables.items()}
+
+
 def business_keys(tables: FeedTables) -> DataFrame:
     """Every row of every table as `(table_name, load_date, business_key)`."""
     return union_all(
         rows.selectExpr(
-            f"'{feed.table}' AS table_name", "_load_date AS load_date", f"{feed.key} AS business_key"
+            f"'{feed.table}' AS table_name",
+            "_load_date AS load_date",
+            f"{feed.key} AS business_key",
         )
         for feed, rows in tables.items()
     )

@@ -6,7 +6,7 @@ only on which of its first moments is sent first; all blocks work that out at on
 chains those summaries, and then all blocks are walked at once from their known start.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,12 @@ def _walk(block: pa.Table, wait: int) -> pa.Table:
     return _with_sent(block, sent[np.searchsorted(sent, times, side="right") - 1])
 
 
+def _per_group(rows: DataFrame, keys: Sequence[str], step: Callable, wait: int) -> DataFrame:
+    # The cost lies in the number of groups, so partitions must not be merged for being small.
+    apart = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return apart.groupBy(*keys).applyInArrow(lambda group: step(group, wait), rows.schema)
+
+
 def throttle(moments: DataFrame, keys: Sequence[str], at: str, seconds: int) -> DataFrame:
     """Add `sent_at`: a row's own time if it is sent, else that of the alert suppressing it.
 
@@ -81,12 +87,7 @@ def throttle(moments: DataFrame, keys: Sequence[str], at: str, seconds: int) ->
         )
     )
     times = placed.select(*block, "_at", F.lit(None).cast("bigint").alias("_sent"))
-    starts = (
-        times.groupBy(*block)
-        .applyInArrow(lambda rows: _possible_endings(rows, wait), times.schema)
-        .groupBy(*keys)
-        .applyInArrow(lambda rows: _block_starts(rows, wait), times.schema)
-    )
-    started = placed.join(starts.drop("_at"), block)
-    walked = started.groupBy(*block).applyInArrow(lambda rows: _walk(rows, wait), started.schema)
+    endings = _per_group(times, block, _possible_endings, wait)
+    starts = _per_group(endings, keys, _block_starts, wait)
+    walked = _per_group(placed.join(starts.drop("_at"), block), block, _walk, wait)
     return walked.withColumn("sent_at", F.timestamp_micros("_sent")).drop("_at", "_block", "_sent")

@@ -84,7 +84,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return attach(members, sizes, ["cluster_id"]).select("customer_id", "cluster_id", "cluster_size")
+    return attach(members, sizes, ["cluster_id"]).select(*members.columns, "cluster_size")
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

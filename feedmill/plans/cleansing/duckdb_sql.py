@@ -22,7 +22,9 @@ NORMALIZE_PHONES = rf"""
                 WHEN phone LIKE '+%' THEN 'international' ELSE 'unrecognised' END AS kind
     FROM ({cells({ORDERS: ["phone"], CUSTOMERS: ["phone"]})})"""
 
-_AMOUNTS = cells({ORDERS: ["total_amount"], TRANSACTIONS: ["amount"], CUSTOMERS: ["lifetime_value"]})
+_AMOUNTS = cells(
+    {ORDERS: ["total_amount"], TRANSACTIONS: ["amount"], CUSTOMERS: ["lifetime_value"]}
+)
 
 NORMALIZE_AMOUNTS = f"""
     SELECT table_name, record_key, raw_value, {amount("raw_value")} AS amount,
@@ -37,7 +39,9 @@ _DATES = cells(
         CUSTOMERS: ["created_date", "last_order_date"],
     }
 )
-_FIRST_LAYOUT = " ".join(f"WHEN {day_in('t', name)} IS NOT NULL THEN '{name}'" for name in DATE_FORMATS)
+_FIRST_LAYOUT = " ".join(
+    f"WHEN {day_in('t', name)} IS NOT NULL THEN '{name}'" for name in DATE_FORMATS
+)
 
 NORMALIZE_DATES = f"""
     SELECT table_name, column_name, record_key, raw_value, {day("raw_value")} AS parsed_date,

@@ -9,9 +9,7 @@ from feedmill.feeds import Feed, FeedTables
 from feedmill.functions.text import is_null_word, scrubbed, trimmed
 from feedmill.operators.calendar import daily_row_counts
 from feedmill.operators.cells import cells_of, for_every_column
-from feedmill.operators.frames import evaluate_once
 from feedmill.sinks.parquet import write_feed_tables
-from feedmill.sources.feed_files import value_columns
 from feedmill.sources.tables import read_feed_tables
 from feedmill.workspace import Workspace
 
@@ -20,21 +18,20 @@ CELL_STATES = ["already_null", "blank_cells", "null_word_cells", "trimmed_cells"
 
 def scrub_table(table: DataFrame, feed: Feed) -> DataFrame:
     """Trim every feed column and turn empty values and null words into nulls."""
-    cleaned = evaluate_once(table, values=F.transform(F.array(*feed.columns), scrubbed))
-    return cleaned.selectExpr(*value_columns(feed), "_load_date", "_source_file")
+    return table.withColumns({name: scrubbed(F.col(name)) for name in feed.columns})
 
 
 def scrub_effects(tables: FeedTables) -> DataFrame:
     """Count every cell of every column under what scrubbing does to it."""
-    raw = F.col("raw_value")
+    raw, bare = F.col("raw_value"), F.col("bare")
     state = (
         F.when(raw.isNull(), "already_null")
-        .when(trimmed(raw) == "", "blank_cells")
-        .when(is_null_word(trimmed(raw)), "null_word_cells")
-        .when(trimmed(raw) != raw, "trimmed_cells")
+        .when(bare == "", "blank_cells")
+        .when(is_null_word(bare), "null_word_cells")
+        .when(bare != raw, "trimmed_cells")
         .otherwise("unchanged_cells")
     )
-    cells = cells_of(tables).withColumn("state", state)
+    cells = cells_of(tables).withColumn("bare", trimmed(raw)).withColumn("state", state)
     counts = cells.groupBy("table_name", "column_name").pivot("state", CELL_STATES).count()
     return for_every_column(counts, list(tables), CELL_STATES)
 
@@ -70,5 +67,7 @@ def dedupe_warehouse(
         daily_row_counts(tables, "rows_before")
         .join(daily_row_counts(written, "rows_after"), ["table_name", "load_date"], "left")
         .fillna(0)
-        .selectExpr("* EXCEPT (rows_after)", "rows_before - rows_after AS rows_removed", "rows_after")
+        .selectExpr(
+            "* EXCEPT (rows_after)", "rows_before - rows_after AS rows_removed", "rows_after"
+        )
     )

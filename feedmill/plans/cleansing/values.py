@@ -23,7 +23,9 @@ DATE_COLUMNS = {
 NAME_COLUMNS = ["first_name", "last_name", "company", "city"]
 
 
-def _scrubbed_cells(spark: SparkSession, data_dir: str, columns: dict[Feed, list[str]]) -> DataFrame:
+def _scrubbed_cells(
+    spark: SparkSession, data_dir: str, columns: dict[Feed, list[str]]
+) -> DataFrame:
     cells = cells_of(read_feed_tables(spark, data_dir, columns), columns)
     return cells.withColumn("text", scrubbed(F.col("raw_value")))
 

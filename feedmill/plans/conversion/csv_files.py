@@ -101,7 +101,8 @@ def vendor_data_fix(
     respelled. Repaired CSV files and untouched JSON files are written under their own names to
     `repaired/`, which later jobs can take as their data folder.
     """
-    files = materialize(repair_files(parse_files(read_feed_files(spark, data_dir, ["csv"]), ["csv"])))
+    parsed = parse_files(read_feed_files(spark, data_dir, ["csv"]), ["csv"])
+    files = materialize(repair_files(parsed))
     text = "if(header_line IS NULL, '', concat_ws('\\n', header_line, fixed.fixed_line, ''))"
     repaired = files.withColumn("content", F.expr(text)).select(*FILE_COLUMNS)
     untouched = feed_files(read_table(spark, data_dir, "landed_files"), ["json"])

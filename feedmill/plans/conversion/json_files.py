@@ -21,8 +21,8 @@ def _csv_line(cells: Column) -> Column:
 
 def csv_lines(parsed: DataFrame) -> DataFrame:
     """Each parsed JSON file as a header over all of its keys and one line per record."""
-    keys = F.col("keys")
-    keyed = evaluate_once(parsed, keys=F.expr("sort_array(array_distinct(flatten(json_records.names)))"))
+    all_keys = F.expr("sort_array(array_distinct(flatten(json_records.names)))")
+    keyed, keys = evaluate_once(parsed, keys=all_keys), F.col("keys")
     in_header_order = F.transform(
         "json_records",
         lambda record: F.transform(keys, lambda key: cell_named(key, record.names, record.cells)),

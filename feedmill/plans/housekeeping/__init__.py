@@ -5,6 +5,7 @@ from feedmill.plans.housekeeping.backups import backup_full, backup_incremental,
 from feedmill.plans.housekeeping.retention import (
     archive_copy_gaps,
     cleanup_old_data,
+    released_folders,
     table_retention,
 )
 from feedmill.plans.housekeeping.usage import capture_listing, storage_usage
@@ -17,6 +18,7 @@ __all__ = [
     "backup_retention",
     "capture_listing",
     "cleanup_old_data",
+    "released_folders",
     "restore_backup",
     "storage_usage",
     "table_retention",

@@ -14,7 +14,9 @@ from feedmill.functions.dates import age_in_days
 from feedmill.operators.calendar import daily_row_counts
 from feedmill.operators.frames import attach, literal_rows, materialize, run_together, union_all
 from feedmill.sinks.parquet import write_output
+from feedmill.sinks.versioned import superseded_folders
 from feedmill.sinks.warehouse import Warehouse
+from feedmill.sources.retired import retired_partitions
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
 
@@ -100,7 +102,7 @@ def unprotected_archives(stored_files: DataFrame, now: datetime) -> DataFrame:
 def archive_copy_gaps(
     spark: SparkSession, data_dir: str, *, now: datetime = period.CLOSE
 ) -> DataFrame:
-    """Find archived files without a sound copy in the lake, before retention deletes the only one."""
+    """Find archived files without a sound copy in the lake, before retention deletes them."""
     return unprotected_archives(read_table(spark, data_dir, "stored_files"), now)
 
 
@@ -132,10 +134,22 @@ def table_retention(
 ) -> DataFrame:
     """Drop load dates more than `keep_days` before `run_date` from the workspace's warehouse.
 
-    Whole partitions are dropped, so no kept row is rewritten. The data folder is only read.
+    Whole partitions are dropped, so no kept row is rewritten; `released_folders` then lists their
+    files for expiry. The data folder is only read.
     """
     if keep_days < 0:
         raise ValueError(f"keep_days must not be negative, but is {keep_days}")
     warehouse = Warehouse(Workspace(spark, workspace_dir))
     warehouse.start_from(data_dir)
     return expire_days(warehouse, run_date - timedelta(days=keep_days))
+
+
+def released_folders(spark: SparkSession, workspace_dir: str) -> DataFrame:
+    """List the folders that a workspace's tables no longer use, for storage rules to expire."""
+    workspace = Workspace(spark, workspace_dir)
+    released = [(folder, "superseded") for folder in superseded_folders(workspace)]
+    for table in (workspace.path(f"tables/{feed.table}") for feed in FEEDS):
+        dropped = retired_partitions(workspace.storage, table)
+        released += [(f"{table}/{partition}", "dropped") for partition in sorted(dropped)]
+    listing = literal_rows(spark, "folder string, reason string", released)
+    return write_output(workspace, "released_folders", listing)

@@ -62,7 +62,7 @@ def api_fetch(spark: SparkSession, data_dir: str, workspace_dir: str | None = No
     """Assemble paged API responses into one feed per fetch and tell how each fetch ended.
 
     Records are written as JSON Lines under `api_records/`, by vendor, endpoint and date. A fetch
-    with a missing page delivers nothing. It raises a warning, as does one cut off by the page limit.
+    with a missing page delivers nothing. It raises a warning, as does one that hits the page limit.
     """
     workspace = Workspace(spark, workspace_dir)
     pages = spread(read_table(spark, data_dir, "api_pages"))

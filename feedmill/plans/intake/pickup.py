@@ -33,7 +33,7 @@ def plan_pickups(landed: DataFrame, next_pickup: date = date.min) -> DataFrame:
             "folder_day": F.when(F.col("folder") != "ftp", folder_day),
         }
     )
-    looked_for = "if(channel = 'ftp', if(endswith(file_name, '.csv'), first_seen, NULL), folder_day)"
+    looked_for = "if(channel = 'ftp' AND endswith(file_name, '.csv'), first_seen, folder_day)"
     return dropped.withColumn("looked_for", F.expr(looked_for)).selectExpr(
         *FILE_COLUMNS,
         "channel",

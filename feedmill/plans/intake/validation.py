@@ -18,14 +18,13 @@ from feedmill.sinks.files import Quarantine
 from feedmill.sinks.parquet import append_new
 from feedmill.sources.feed_files import (
     FILE_COLUMNS,
-    bound_values,
+    bound_columns,
     misfits,
     parse_files,
     read_feed_files,
     records_of,
     structure_fault,
     target_columns,
-    value_columns,
 )
 from feedmill.workspace import Workspace
 
@@ -78,14 +77,14 @@ def _has_unreadable(field_names: str, read: Callable[[Column], Column]) -> Colum
 
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """Add each routed CSV record's `values` and the `reason` why it cannot be loaded, if any."""
+    """Add the `reason` why a routed CSV record cannot be loaded, or null."""
+    key = cell_named(target_columns()[0], F.col("names"), F.col("cells"))
     content_fault = (
-        F.when(F.isnull(scrubbed(F.get("values", 0))), "missing_key")
+        F.when(F.isnull(scrubbed(key)), "missing_key")
         .when(_has_unreadable("endswith(name, '_date')", read_date), "bad_date")
         .when(_has_unreadable(f"name IN {AMOUNT_FIELDS}", read_amount), "bad_amount")
     )
-    bound = evaluate_once(records, values=bound_values())
-    return evaluate_once(bound, reason=F.coalesce(structure_fault(), content_fault))
+    return evaluate_once(records, reason=F.coalesce(structure_fault(), content_fault))
 
 
 def quarantine_bad_rows(
@@ -104,16 +103,17 @@ def quarantine_bad_rows(
         "target_table",
         "reason",
         "if(reason IS NULL, NULL, raw_line) AS raw_line",
-        "if(reason IS NULL, `values`, NULL) AS `values`",
+        "names",
+        "cells",
         *lineage,
     )
     with cached(judged):
-        bad_rows = judged.where("reason IS NOT NULL").drop("values")
+        bad_rows = judged.where("reason IS NOT NULL").drop("names", "cells")
         quarantine = append_new(workspace, "quarantine/rows", bad_rows, key)
         writes = []
         for feed in FEEDS:
             rows = judged.where(f"reason IS NULL AND target_table = '{feed.table}'")
-            rows = rows.selectExpr(*key, *value_columns(feed), *lineage)
+            rows = rows.selectExpr(*key, *bound_columns(feed), *lineage)
             writes.append(partial(append_new, workspace, f"accepted/{feed.table}", rows, key))
         run_together(spark, writes)
     return quarantine.read().drop(*lineage)
@@ -126,16 +126,19 @@ def column_differences(parsed: DataFrame) -> DataFrame:
         found=F.expr("array_distinct(coalesce(header, flatten(json_records.names)))"),
         expected=target_columns(),
     )
-    return described.selectExpr(
-        "file_id",
-        "target_table",
-        "_load_date AS file_day",
-        "array_join(sort_array(array_except(found, expected)), ',') AS added_columns",
-        "array_join(sort_array(array_except(expected, found)), ',') AS lost_columns",
-        """format = 'csv' AND array_intersect(found, expected) <> array_intersect(expected, found)
-           AS reordered""",
-        "sort_array(found) <> sort_array(expected) AS renamed",
-    ).where("renamed OR reordered").drop("renamed")
+    in_other_order = "array_intersect(found, expected) <> array_intersect(expected, found)"
+    return (
+        described.withColumn("reordered", F.expr(f"format = 'csv' AND {in_other_order}"))
+        .where("reordered OR sort_array(found) <> sort_array(expected)")
+        .selectExpr(
+            "file_id",
+            "target_table",
+            "_load_date AS file_day",
+            "array_join(sort_array(array_except(found, expected)), ',') AS added_columns",
+            "array_join(sort_array(array_except(expected, found)), ',') AS lost_columns",
+            "reordered",
+        )
+    )
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

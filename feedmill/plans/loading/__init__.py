@@ -2,6 +2,7 @@
 
 from feedmill.plans.loading.append import warehouse_load
 from feedmill.plans.loading.backfill import reprocess_date_range
+from feedmill.plans.loading.bulk import bulk_load
 from feedmill.plans.loading.evolving import ingest_inventory_evolving
 from feedmill.plans.loading.ingest import (
     ingest_customers,
@@ -15,6 +16,7 @@ from feedmill.plans.loading.retry import retry_failed_loads
 from feedmill.plans.loading.upsert import upsert_orders
 
 __all__ = [
+    "bulk_load",
     "ingest_customers",
     "ingest_inventory_evolving",
     "ingest_orders",

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.feeds import INVENTORY
-from feedmill.functions.delimited import cell_named
-from feedmill.operators.frames import cached, evaluate_once, materialize
+from feedmill.functions.text import sql_name
+from feedmill.operators.frames import cached, materialize
 from feedmill.session import setting
 from feedmill.sinks.files import Quarantine
 from feedmill.sinks.parquet import append_new
-from feedmill.sources.feed_files import parse_files, read_feed_files, records_of
+from feedmill.sources.feed_files import field, parse_files, read_feed_files, records_of
 from feedmill.workspace import Workspace
 
 # A feed with more keys than this uses them as data, and no table can give each a column.
@@ -53,24 +53,19 @@ def _known_keys(history: DataFrame) -> list[str]:
     return keys
 
 
-def _as_columns(valid: DataFrame, keys: Column, names: list[str]) -> DataFrame:
-    values = F.transform(keys, lambda key: cell_named(key, F.col("names"), F.col("cells")))
-    return (
-        evaluate_once(records_of(valid), values=values)
-        .selectExpr(
-            *(f"`values`[{index}]" for index in range(len(names))),
-            *("_load_date", "_source_file", "file_id", "record_no"),
-        )
-        .toDF(*names, *_OWN_COLUMNS)
-    )
+def _as_columns(valid: DataFrame, keys: list[str]) -> DataFrame:
+    origin = ["_load_date", "_source_file", "file_id", "record_no"]
+    rows = records_of(valid).selectExpr(*map(field, keys), *origin)
+    return rows.toDF(*column_names(keys), *_OWN_COLUMNS)
 
 
-def _fill_counts(table: DataFrame, keys: Column, names: list[str]) -> DataFrame:
-    counts = ", ".join(f"count(`{name.replace('`', '``')}`)" for name in names)
-    totals = table.selectExpr("count(*) AS row_count", f"cast(array({counts}) AS array<bigint>) AS filled")
-    return totals.withColumn("keys", keys).selectExpr(
-        "row_count", "inline(arrays_zip(keys, filled)) AS (column_name, filled_rows)"
-    )
+def _fill_counts(table: DataFrame, keys: list[str]) -> DataFrame:
+    pairs = []
+    for key, name in zip(keys, column_names(keys)):
+        pairs += [F.lit(key), F.count(sql_name(name))]
+    filled = F.create_map(*pairs).cast("map<string, bigint>")
+    totals = table.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+    return totals.selectExpr("row_count", "explode(filled) AS (column_name, filled_rows)")
 
 
 def ingest_evolving(files: DataFrame, workspace: Workspace, table: str) -> DataFrame:
@@ -81,11 +76,10 @@ def ingest_evolving(files: DataFrame, workspace: Workspace, table: str) -> DataF
             Quarantine(workspace).hold(parsed.where("verdict <> 'valid'"))
             valid = parsed.where("verdict = 'valid'")
             history = materialize(_key_history(valid, workspace, table))
-            known = _known_keys(history)
-            keys, names = F.lit(known).cast("array<string>"), column_names(known)
-            rows = _as_columns(valid, keys, names)
+            keys = _known_keys(history)
+            rows = _as_columns(valid, keys)
             written = append_new(workspace, table, rows, ["_file_id", "_record_no"], "_load_date")
-        described = history.join(_fill_counts(written.read(), keys, names), "column_name")
+        described = history.join(_fill_counts(written.read(), keys), "column_name")
         return materialize(
             described.selectExpr("* EXCEPT (row_count)", "row_count - filled_rows AS null_rows")
         )

@@ -25,7 +25,7 @@ from feedmill.sinks.parquet import AppendTable, append_new
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources import api_pages
 from feedmill.sources.api_pages import FETCH
-from feedmill.sources.feed_files import bound_values, feed_files, parse_files, target_of
+from feedmill.sources.feed_files import feed_files, parse_files, target_of
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
 
@@ -39,14 +39,13 @@ def _fetch_name() -> Column:
 
 
 def _fetched_rows(decoded: DataFrame, fetches: DataFrame) -> DataFrame:
-    records = api_pages.delivered_records(decoded, fetches).select(
+    return api_pages.delivered_records(decoded, fetches).select(
         "record.names",
         "record.cells",
         target_of(_fetch_name()).alias("target_table"),
         F.col("fetch_date").alias("_load_date"),
         F.concat_ws("_", _fetch_name(), F.expr("concat('run', run_id)")).alias("_source_file"),
     )
-    return records.withColumn("values", bound_values()).drop("names", "cells")
 
 
 def _input_outcomes(parsed: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def retry_quarantined(workspace: Workspace, max_retries: int = 1) -> DataFrame:
     files, failed = retried.agg(F.count("*"), F.count("stage")).first()
     if files:
         recovered = retried.where(LOADABLE)
-        Warehouse(workspace).load(by_table(file_rows(recovered, Cleaning.VENDOR_FIXES_FIRST)), batch)
+        rows = file_rows(recovered, Cleaning.VENDOR_FIXES_FIRST)
+        Warehouse(workspace).load(by_table(rows), batch)
         Archive(workspace).add(recovered)
         ledger.record(recovered, batch)
         summary = f"Retry of quarantined files: {files - failed} loaded, {failed} still failing"

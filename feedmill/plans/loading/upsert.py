@@ -12,12 +12,11 @@ from feedmill.operators.latest import greatest_per_key
 from feedmill.sinks.parquet import ddl_of, write_output
 from feedmill.sinks.versioned import CurrentStateTable
 from feedmill.sources.feed_files import (
-    bound_values,
+    bound_columns,
     parse_files,
     read_feed_files,
     records_of,
     structure_fault,
-    value_columns,
 )
 from feedmill.sources.tables import read_table
 from feedmill.sources.typed_records import READERS
@@ -38,18 +37,14 @@ _PRECEDENCE = [
 def delivered_orders(files: DataFrame) -> DataFrame:
     """The non-filler records of the well-formed order files, as rows of the orders table."""
     records = records_of(parse_files(files).where("verdict = 'valid'"))
-    return (
-        records.where(F.isnull(structure_fault()))
-        .withColumn("values", bound_values())
-        .selectExpr(
-            *value_columns(ORDERS),
-            "_load_date",
-            "_source_file",
-            "modified_at AS _modified_at",
-            "file_id AS _file_id",
-            "record_no AS _record_no",
-            "false AS _in_history",
-        )
+    return records.where(F.isnull(structure_fault())).selectExpr(
+        *bound_columns(ORDERS),
+        "_load_date",
+        "_source_file",
+        "modified_at AS _modified_at",
+        "file_id AS _file_id",
+        "record_no AS _record_no",
+        "false AS _in_history",
     )
 
 
@@ -66,7 +61,8 @@ def merge_orders(history: DataFrame, files: DataFrame, workspace: Workspace) ->
     if version == 0:
         delivered = union_all([delivered, history.withColumn("_in_history", F.lit(True))])
     order_id = F.col(ORDERS.key)
-    with cached(delivered.withColumns({"_raw_order_id": order_id, ORDERS.key: scrubbed(order_id)})) as rows:
+    rows = delivered.withColumns({"_raw_order_id": order_id, ORDERS.key: scrubbed(order_id)})
+    with cached(rows):
         write_output(workspace, "quarantine/keyless_orders", rows.where(order_id.isNull()))
         table.upsert(version, rows.where(order_id.isNotNull()), _winners)
     return table.read()

@@ -53,6 +53,7 @@ def judge_week(daily: DataFrame, week_start: date) -> DataFrame:
         f"if({_WEEKEND}, weekend_level, weekday_level)"
         f" + slope * datediff(load_date, DATE '{week_start}')"
     )
+    far_off = f"abs(row_count - expected_rows) * 100 > expected_rows * {ANOMALY_PCT}"
     return (
         fit_volume(daily.where(F.col("load_date") < week_start), week_start)
         .selectExpr("*", f"explode({week}) AS load_date")
@@ -63,14 +64,12 @@ def judge_week(daily: DataFrame, week_start: date) -> DataFrame:
             "coalesce(row_count, 0) AS row_count",
             f"greatest({fitted}, 0) AS expected_rows",
         )
-        .selectExpr(
-            "*", f"abs(row_count - expected_rows) * 100 > expected_rows * {ANOMALY_PCT} AS is_anomaly"
-        )
+        .withColumn("is_anomaly", F.expr(far_off))
     )
 
 
 def load_volume_model(
     spark: SparkSession, data_dir: str, *, week_start: date = period.LAST_WEEK
 ) -> DataFrame:
-    """Judge a week's loads against learned volumes, a better baseline than the seven-day average."""
+    """Judge a week's loads against learned volumes, a better baseline than a moving average."""
     return judge_week(materialize(daily_row_counts(read_feed_tables(spark, data_dir))), week_start)

@@ -26,7 +26,9 @@ def _size_frequencies(transactions: DataFrame) -> DataFrame:
         .where("size > 0")
         .groupBy("transaction_type", "size")
         .agg(F.count("*").alias("times"))
-        .selectExpr("transaction_type", "times", "ln(size) AS x", f"size > {OUTLIER_AMOUNT} AS huge")
+        .selectExpr(
+            "transaction_type", "times", "ln(size) AS x", f"size > {OUTLIER_AMOUNT} AS huge"
+        )
     )
 
 

@@ -1,7 +1,7 @@
 """Kinds of failure, learned from warning and error messages.
 
-Words with digits in them are taken to be values from the start. Beyond that, a word is a value if
-several messages agree in everything but that word, as with a table name in `cannot load <*>`.
+Quoted text and words with digits are taken to be values from the start. Beyond that, a word is a
+value if several messages agree in everything but that word, as with a table name in `load <*>`.
 Messages are never compared in pairs: those that agree meet under a hash of their other words.
 """
 
@@ -18,6 +18,9 @@ WILDCARD = "<*>"
 # How many different words must be seen in one place before it counts as holding a value.
 MIN_VARIANTS = 3
 
+# Text in braces or double quotes, and names, paths or numbers with a digit in them.
+_OBVIOUS_VALUE = r'\{.*\}|"[^"]*+"|(?<![\w./:-])[A-Za-z_./:-]*+\d(?:[\w./:-]*\w)?'
+
 
 def _pooled(shapes: DataFrame) -> DataFrame:
     """One row per distinct list of `words`."""
@@ -61,10 +64,10 @@ def learn_templates(entries: DataFrame, min_variants: int = MIN_VARIANTS) -> Dat
     Each pass turns at most one more word of a message into a value, so that two loose agreements
     do not add up to a template that says nothing. Passes end when nothing varies any more.
     """
-    words = rf"""transform(regexp_extract_all(message, r'(?:"[^"]*+"|\S)++', 0),
-                           word -> if(word RLIKE r'["\d]', '{WILDCARD}', word))"""
-    shapes = entries.selectExpr(
-        f"{words} AS words",
+    masked = F.regexp_replace("message", _OBVIOUS_VALUE, WILDCARD)
+    words = F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
+    shapes = entries.withColumn("words", words).selectExpr(
+        "words",
         "1L AS entry_count",
         "bigint(level = 'ERROR') AS error_count",
         "logged_at AS first_seen",

@@ -48,7 +48,8 @@ def pattern_samples(job_log: DataFrame) -> DataFrame:
     """The first lines of each log file that hit each grave pattern, beside the count of all."""
     group = ["host", "log_file", "pattern"]
     pattern = F.explode(grave_patterns_in(F.col("line"))).alias("pattern")
-    hits = materialize(watched_lines(job_log).select("host", "log_file", "line_id", "line", pattern))
+    lines = watched_lines(job_log)
+    hits = materialize(lines.select("host", "log_file", "line_id", "line", pattern))
     counts = hits.groupBy(*group).agg(F.count("*").alias("hit_count"))
     samples = first_samples(hits, group).join(counts, group)
     return samples.select(*group, "sample_no", "line_id", "line", "hit_count")

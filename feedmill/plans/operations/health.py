@@ -50,7 +50,9 @@ def _hourly_pieces(probes: DataFrame) -> DataFrame:
 def outages(health_runs: DataFrame) -> DataFrame:
     """Each longest run of failing observations of a check, with the pass that ended it."""
     # An hour's open piece comes before its closed ones, so it sees only later hours' passes.
-    newest_first = Window.partitionBy(*_CHECK).orderBy(F.desc("hour"), F.desc_nulls_first("passed_at"))
+    newest_first = Window.partitionBy(*_CHECK).orderBy(
+        F.desc("hour"), F.desc_nulls_first("passed_at")
+    )
     return (
         _hourly_pieces(probe_outcomes(health_runs))
         .withColumn("recovered_at", F.min("passed_at").over(newest_first))

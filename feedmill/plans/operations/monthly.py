@@ -46,7 +46,7 @@ def _log_tallies(job_log: DataFrame, month: date) -> DataFrame:
     """Everything the report counts in the logs, in one pass over the month's lines."""
     lines = parse_job_log(spread(job_log.where(F.col("line").startswith(f"[{month:%Y-%m}-"))))
     tallied = """stack(4,
-        'execution', if(kind = 'entry' AND contains(message, 'Starting ETL Pipeline'), 'runs', NULL),
+        'execution', if(kind = 'entry' AND message LIKE '%Starting ETL Pipeline%', 'runs', NULL),
         'execution', if(kind = 'entry' AND message LIKE '%ETL%FAILED%', 'failed', NULL),
         'errors', if(level = 'ERROR', last_words, NULL),
         'quality', if(kind = 'finding', level, NULL)) AS (section, item)"""
@@ -63,10 +63,9 @@ def _successes(tallies: DataFrame) -> DataFrame:
     totals = tallies.where("section = 'execution'").selectExpr(
         "sum(if(item = 'runs', value, 0)) AS runs", "sum(if(item = 'runs', value, -value)) AS good"
     )
-    return totals.selectExpr(
-        "'execution' AS section",
-        "stack(2, 'successful', good, 'success_rate', good * 100 DIV nullif(runs, 0)) AS (item, value)",
-    ).where("value IS NOT NULL")
+    items = "stack(2, 'successful', good, 'success_rate', good * 100 DIV nullif(runs, 0))"
+    derived = totals.selectExpr("'execution' AS section", f"{items} AS (item, value)")
+    return derived.where("value IS NOT NULL")
 
 
 def monthly_figures(

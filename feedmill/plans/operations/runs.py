@@ -145,7 +145,7 @@ def step_durations(entries: DataFrame) -> DataFrame:
         .groupBy(*step)
         .agg(
             F.expr("min(opened.logged_at) AS started_at"),
-            F.expr("min(position.logged_at) FILTER (WHERE closes AND position > opened) AS ended_at"),
+            F.expr("min(if(closes AND position > opened, position.logged_at, NULL)) AS ended_at"),
         )
         .withColumn("duration_seconds", seconds_between("started_at", "ended_at"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmill import period
 from feedmill.feeds import Feed, FeedTables
 from feedmill.functions.text import sql_string
-from feedmill.operators.calendar import daily_row_counts
+from feedmill.operators.calendar import daily_row_counts, loaded_on
 from feedmill.operators.frames import literal_rows, run_together, union_all
 from feedmill.sinks.parquet import write_output
 from feedmill.sources.tables import read_feed_tables, read_table
@@ -71,7 +71,8 @@ def publish(tables: FeedTables, workspace: Workspace) -> DataFrame:
     spark, lake = workspace.spark, workspace.path("lake")
     loads = daily_row_counts(tables).collect()
     days = {f: [load.load_date for load in loads if load.table_name == f.table] for f in tables}
-    run_together(spark, [partial(publish_days, tables[f], f, days[f], lake) for f in days if days[f]])
+    writes = [partial(publish_days, tables[f], f, days[f], lake) for f in tables if days[f]]
+    run_together(spark, writes)
     published = union_all(
         read_published(spark, lake, feed, days[feed]).selectExpr(
             f"'{feed.table}' AS table_name", "_load_date", f"{feed.key} AS key", "_lake_file"
@@ -96,9 +97,7 @@ def lake_publish(
     load_date: date | None = None,
 ) -> DataFrame:
     """Publish the warehouse, or one `load_date` of it, to `lake/processed/yyyy/MM/dd/<table>`."""
-    tables = read_feed_tables(spark, data_dir)
-    if load_date:
-        tables = {feed: rows.where(F.col("_load_date") == load_date) for feed, rows in tables.items()}
+    tables = loaded_on(read_feed_tables(spark, data_dir), load_date)
     return publish(tables, Workspace(spark, workspace_dir))
 
 
@@ -115,7 +114,8 @@ def _uploads(stored_files: DataFrame, prefix: str, day: date) -> DataFrame:
 
 def _downloads(stored_files: DataFrame, prefix: str) -> DataFrame:
     path = F.col("path")
-    return stored_files.where((F.col("area") == "lake") & path.startswith(f"{prefix}/")).withColumns(
+    under_prefix = stored_files.where("area = 'lake'").where(path.startswith(f"{prefix}/"))
+    return under_prefix.withColumns(
         {
             "direction": F.lit("download"),
             "target_area": F.lit("input"),
@@ -174,7 +174,8 @@ def lake_sync(
     `direction` limits the plan to `upload` or `download`, and `prefix` then names another lake
     prefix. The transfer list and its totals per direction are written under `lake_sync/`.
     """
-    transfers = plan_transfers(read_table(spark, data_dir, "stored_files"), run_date, direction, prefix)
+    stored_files = read_table(spark, data_dir, "stored_files")
+    transfers = plan_transfers(stored_files, run_date, direction, prefix)
     workspace = Workspace(spark, workspace_dir)
     written = write_output(workspace, "lake_sync/transfers", transfers)
     totals = written.groupBy("direction").agg(

@@ -8,10 +8,9 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.feeds import FEEDS
 from feedmill.operators.frames import materialize
 from feedmill.sinks.csv import CSV_OPTIONS
-from feedmill.sources.tables import has_table, read_table
+from feedmill.sources.tables import feeds_in, read_feed_tables
 from feedmill.workspace import Workspace
 
 CONTROL_TOTALS = files(__package__) / "daily_control_totals.sql"
@@ -35,9 +34,8 @@ def sql_file_export(
     source = Path(sql_file) if sql_file else CONTROL_TOTALS
     if not source.is_file():
         raise FileNotFoundError(f"There is no SQL file {source}")
-    for feed in FEEDS:
-        if has_table(spark, data_dir, feed.table):
-            read_table(spark, data_dir, feed.table).createOrReplaceTempView(feed.table)
+    for feed, table in read_feed_tables(spark, data_dir, feeds_in(spark, data_dir)).items():
+        table.createOrReplaceTempView(feed.table)
     try:
         result = materialize(spark.sql(source.read_text(encoding="utf-8")))
     except AnalysisException as error:

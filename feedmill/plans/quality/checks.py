@@ -132,7 +132,8 @@ def _with_history(days: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("table_name").orderBy(F.unix_date("load_date"))
     week_before = by_day.rangeBetween(-BASELINE_DAYS, -1)
     loaded = F.expr("if(row_count > 0, load_date, NULL)")
-    usual = rounded_quotient(F.sum("row_count").over(week_before), F.count(loaded).over(week_before))
+    rows, loads = F.sum("row_count").over(week_before), F.count(loaded).over(week_before)
+    usual = rounded_quotient(rows, loads)
     return days.withColumns(
         {"baseline": F.coalesce(usual, F.lit(0)), "last_load_date": F.max(loaded).over(by_day)}
     )

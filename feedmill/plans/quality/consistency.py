@@ -184,6 +184,6 @@ def check_prices(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def order_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each order's total against its quantity and price, and its price against the catalogue."""
+    """Check that each order's total adds up and that its price is the catalogue's of that day."""
     tables = read_feed_tables(spark, data_dir, [ORDERS, PRODUCTS])
     return check_prices(tables[ORDERS], tables[PRODUCTS])

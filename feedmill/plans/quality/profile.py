@@ -35,7 +35,9 @@ def profile_columns(tables: FeedTables) -> DataFrame:
         F.sum(F.when(F.isnotnull(read_date(value)), times)).alias("date_count"),
         F.expr("min(struct(-times AS rank, value)) FILTER (WHERE value IS NOT NULL) AS top"),
     )
-    figures = figures.selectExpr("* EXCEPT (top)", "top.value AS top_value", "-top.rank AS top_count")
+    figures = figures.selectExpr(
+        "* EXCEPT (top)", "top.value AS top_value", "-top.rank AS top_count"
+    )
     counts = [name for name in figures.columns if name.endswith("_count")]
     return for_every_column(figures, list(tables), counts)
 
@@ -76,5 +78,5 @@ def key_growth(tables: FeedTables) -> DataFrame:
 
 
 def approx_key_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct keys each table has gathered; rows that outrun them are reloads."""
+    """Estimate each table's distinct keys day by day; rows that outrun them are reloads."""
     return key_growth(read_feed_tables(spark, data_dir))

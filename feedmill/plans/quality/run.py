@@ -77,8 +77,7 @@ def check_results(measures: DataFrame, suite: Suite) -> DataFrame:
         for wanted, judge, naming, details in families
         if wanted
     )
-    # A few dozen rows per day: one partition keeps the stored results in one file.
-    return materialize(results.coalesce(1))
+    return materialize(results.hint("rebalance"))
 
 
 def store_results(workspace: Workspace, results: DataFrame, run_id: str) -> None:

@@ -1,4 +1,4 @@
-"""Traffic figures from mergeable sketches: one pass, and a shuffle that does not grow with the log."""
+"""Traffic figures from mergeable sketches, whose shuffle does not grow with the log."""
 
 from __future__ import annotations
 

@@ -10,13 +10,18 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Days are UTC days, and joins on hot keys rely on Spark splitting oversized partitions.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins on hot keys rely on Spark splitting oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One value may be a whole file or API page, and 4096 of those do not fit in a batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# On one machine, listing folders directly is quicker than starting a job for it.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,9 +36,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("feedmill").config(map=everything).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def prepare(spark: SparkSession) -> None:
     """Apply the settings the jobs depend on to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    for name, value in (REQUIRED_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
         spark.conf.set(name, value)
 
 
@@ -57,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="feedmill-")
     if not in_use:

@@ -60,7 +60,7 @@ class Outbox:
         return self._table.read()
 
     def post(self, alerts: DataFrame) -> None:
-        """Queue `(alert_id, severity, message)` rows; `host` and `raised_at` are optional."""
+        """Queue `(alert_id, severity, message)` rows, raised here and now unless they say where."""
         self._queue(route_alerts(self._stamped(alerts)))
 
     def alert(self, alert_id: str, severity: str, message: str) -> None:
@@ -86,13 +86,15 @@ class Outbox:
         self._queue(routed.withColumns(for_email))
 
     def _one(self, *alert: str) -> DataFrame:
-        return literal_rows(self._spark, "alert_id string, severity string, message string", [alert])
+        schema = "alert_id string, severity string, message string"
+        return literal_rows(self._spark, schema, [alert])
 
     @staticmethod
     def _stamped(alerts: DataFrame) -> DataFrame:
+        if "host" in alerts.columns:
+            return alerts
         here_and_now = {"host": F.lit(socket.gethostname()), "raised_at": F.current_timestamp()}
-        absent = [value.alias(name) for name, value in here_and_now.items() if name not in alerts.columns]
-        return alerts.select("*", *absent)
+        return alerts.withColumns(here_and_now)
 
     def _queue(self, routed: DataFrame) -> None:
         self._table.append_new(routed.selectExpr(*_COLUMNS))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedmill.feeds import FeedTables
+from feedmill.functions.text import sql_name
 from feedmill.operators.frames import cached, literal_rows, run_together
 from feedmill.sources.tables import read_feed_tables
 from feedmill.workspace import Workspace
@@ -21,7 +22,7 @@ def partitioned(rows: DataFrame, *columns: str) -> DataFrameWriter:
 
 def ddl_of(rows: DataFrame) -> str:
     """The schema of a DataFrame as DDL, every column nullable as it is in Parquet."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes)
+    return ", ".join(f"{sql_name(name)} {kind}" for name, kind in rows.dtypes)
 
 
 class AppendTable:
@@ -100,6 +101,6 @@ def write_output(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
 def write_feed_tables(workspace: Workspace, name: str, tables: FeedTables) -> FeedTables:
     """Write warehouse tables to a new data folder of the workspace and return them as read back."""
     spark, folder = workspace.spark, workspace.new_output(name)
-    writes = [partial(rows.write.parquet, f"{folder}/{feed.table}") for feed, rows in tables.items()]
+    writes = [partial(rows.write.parquet, f"{folder}/{f.table}") for f, rows in tables.items()]
     run_together(spark, writes)
     return read_feed_tables(spark, folder, tables)

@@ -10,15 +10,47 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.frames import cached, literal_rows
 from feedmill.sinks.parquet import partitioned
+from feedmill.storage import Storage
 from feedmill.workspace import Workspace, unique_name
 
 
+def _finished_versions(storage: Storage, table: str) -> dict[int, str]:
+    """The folders of a table's finished versions by number, oldest first."""
+    folders = (mark.removesuffix("/_SUCCESS") for mark in storage.find(table, "v*/_SUCCESS"))
+    return {int(folder.rsplit("/v", 1)[1].split("-")[0]): folder for folder in folders}
+
+
+def _period_folders(storage: Storage, table: str) -> list[tuple[date, str]]:
+    """Every period folder of every finished version, oldest version first."""
+    finished = set(_finished_versions(storage, table).values())
+    return [
+        (date.fromisoformat(folder.rsplit("=", 1)[1]), folder)
+        for folder in storage.find(table, "v*/period=*")
+        if dirname(folder) in finished
+    ]
+
+
+def superseded_folders(workspace: Workspace) -> list[str]:
+    """What no reader of a workspace's versioned tables needs: whole versions, or their periods."""
+    storage, unneeded = workspace.storage, set()
+    marks = storage.find(workspace.root, "{*,*/*}/v[0-9]*/_SUCCESS")
+    for table in {dirname(dirname(mark)) for mark in marks}:
+        periods = _period_folders(storage, table)
+        current = set(dict(periods).values())
+        # The newest version stays even if it is empty, as it marks its batch as done.
+        *older, _newest = _finished_versions(storage, table).values()
+        versions = set(older) - {dirname(folder) for folder in current}
+        unneeded |= versions | {f for _, f in periods if dirname(f) not in versions} - current
+    return sorted(unneeded)
+
+
 class VersionedTable:
     """A workspace table cut into periods by `period`, a SQL expression that gives a date."""
 
@@ -29,20 +61,7 @@ class VersionedTable:
         self.path = workspace.path(name)
 
     def _versions(self) -> dict[int, str]:
-        """The folders of the finished versions, oldest first."""
-        marks = self._workspace.storage.find(self.path, "v*/_SUCCESS")
-        folders = (mark.removesuffix("/_SUCCESS") for mark in marks)
-        return {int(folder.rsplit("/v", 1)[1].split("-")[0]): folder for folder in folders}
-
-    def _history(self) -> list[tuple[date, str]]:
-        """Every period folder of every finished version, oldest version first."""
-        finished = set(self._versions().values())
-        folders = self._workspace.storage.find(self.path, "v*/period=*")
-        return [
-            (date.fromisoformat(folder.rsplit("=", 1)[1]), folder)
-            for folder in folders
-            if folder.rsplit("/", 1)[0] in finished
-        ]
+        return _finished_versions(self._workspace.storage, self.path)
 
     def _load(self, folders: list[str]) -> DataFrame:
         spark = self._workspace.spark
@@ -55,18 +74,13 @@ class VersionedTable:
 
     def read(self, wanted: Callable[[date], bool] = lambda period: True) -> DataFrame:
         """The current rows of the `wanted` periods."""
-        current = dict(self._history())
+        current = dict(_period_folders(self._workspace.storage, self.path))
         return self._load([folder for period, folder in current.items() if wanted(period)])
 
     def written_by(self, version: int) -> DataFrame:
         """The periods that one version wrote, as it wrote them."""
         return self._load([self._versions()[version]])
 
-    def superseded(self) -> list[str]:
-        """The folders no reader needs any more, for the storage's lifecycle rules to expire."""
-        history = self._history()
-        return sorted({folder for _, folder in history} - set(dict(history).values()))
-
     def replace_periods(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of the periods they fall in."""
         if version not in self._versions():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedmill.feeds import FEEDS, Feed
 from feedmill.functions import delimited
 from feedmill.functions.strict_json import file_records
+from feedmill.functions.text import sql_string
 from feedmill.operators.frames import evaluate_once, spread
 from feedmill.sources.tables import read_table
 
@@ -169,14 +170,12 @@ def target_columns() -> Column:
     return F.expr(f"CASE target_table {cases} END")
 
 
-def bound_values() -> Column:
-    """A record's cells in the order of its target's columns, matched by exact name."""
-    names, cells = F.col("names"), F.col("cells")
-    by_name = F.transform(target_columns(), lambda name: delimited.cell_named(name, names, cells))
-    in_order_already = (names == target_columns()) & (F.size(cells) == F.size(names))
-    return F.when(in_order_already, cells).otherwise(by_name)
+def field(name: str) -> str:
+    """SQL for a record's cell under the last header or key of exactly this name, or null."""
+    from_end = f"nullif(array_position(reverse(names), {sql_string(name)}), 0)"
+    return f"get(cells, size(names) - int({from_end}))"
 
 
-def value_columns(feed: Feed) -> list[str]:
-    """Select expressions that spread an array `values` over a feed's columns."""
-    return [f"`values`[{index}] AS `{name}`" for index, name in enumerate(feed.columns)]
+def bound_columns(feed: Feed) -> list[str]:
+    """Select expressions that bind a record's fields to a feed's columns by name."""
+    return [f"{field(name)} AS `{name}`" for name in feed.columns]

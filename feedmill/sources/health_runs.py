@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def probe_outcomes(health_runs: DataFrame) -> DataFrame:
@@ -10,7 +11,7 @@ def probe_outcomes(health_runs: DataFrame) -> DataFrame:
 
     A check that hung has no `ok` and counts as failed. Checks without a name are ignored.
     """
-    named = health_runs.selectExpr("host", "checked_at", "filter(checks, c -> c.name <> '') AS named")
+    named = health_runs.withColumn("named", F.expr("filter(checks, c -> c.name <> '')"))
     return named.selectExpr(
         "host",
         "checked_at",

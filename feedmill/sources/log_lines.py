@@ -104,7 +104,8 @@ def read_entries(spark: SparkSession, data_dir: str, mentioning: Sequence[str] =
     """
     lines = read_table(spark, data_dir, "job_log")
     if mentioning:
-        lines = lines.where(" OR ".join(f"contains(line, {sql_string(text)})" for text in mentioning))
+        tests = (f"contains(line, {sql_string(text)})" for text in mentioning)
+        lines = lines.where(" OR ".join(tests))
     return parse_job_log(lines if mentioning else spread(lines)).where("kind = 'entry'")
 
 

@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.feeds import FEEDS, Feed
+from feedmill.functions.text import sql_string
 from feedmill.session import prepare
+from feedmill.sources.retired import retired_partitions
 from feedmill.storage import Storage, escape_glob
 
 SCHEMAS = {
@@ -38,29 +40,34 @@ BATCH_BYTES = 256 * 1024**3
 ANY_AGE = "36500d"
 
 
-def _locate(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
-    prepare(spark)
-    storage = Storage(spark, data_dir)
-    paths = {name: f"{data_dir.rstrip('/')}/{name}" for name in names}
-    return {
-        name: f"{path}.parquet" if storage.exists(f"{path}.parquet") else path
-        for name, path in paths.items()
-    }
+def _locate(storage: Storage, data_dir: str, name: str) -> str:
+    path = f"{data_dir.rstrip('/')}/{name}"
+    return f"{path}.parquet" if storage.exists(f"{path}.parquet") else path
 
 
-def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
-    # A workspace's own tables serve as a data folder too; their load folders are not data.
-    return spark.read.schema(SCHEMAS[name]).format("parquet").load(path).drop("_batch")
+def _live_rows(rows: DataFrame, storage: Storage, path: str) -> DataFrame:
+    """A workspace's tables serve as a data folder too, without what was dropped from them."""
+    if "_batch" not in rows.columns:
+        return rows
+    if retired := retired_partitions(storage, path):
+        partition = "concat('_batch=', _batch, '/_load_date=', _load_date)"
+        rows = rows.where(f"{partition} NOT IN ({', '.join(map(sql_string, retired))})")
+    return rows.drop("_batch")
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    path = _locate(spark, data_dir, [name])[name]
-    return Storage(spark, path).exists(path)
+def _read(spark: SparkSession, data_dir: str, names: list[str]) -> list[DataFrame]:
+    prepare(spark)
+    storage = Storage(spark, data_dir)
+    paths = {name: _locate(storage, data_dir, name) for name in names}
+    return [
+        _live_rows(spark.read.load(path, "parquet", SCHEMAS[name]), storage, path)
+        for name, path in paths.items()
+    ]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return _read(spark, name, _locate(spark, data_dir, [name])[name])
+    return _read(spark, data_dir, [name])[0]
 
 
 def read_feed_tables(
@@ -68,8 +75,13 @@ def read_feed_tables(
 ) -> dict[Feed, DataFrame]:
     """The warehouse tables of the given feeds."""
     feeds = list(dict.fromkeys(feeds))
-    paths = _locate(spark, data_dir, [feed.table for feed in feeds])
-    return {feed: _read(spark, feed.table, paths[feed.table]) for feed in feeds}
+    return dict(zip(feeds, _read(spark, data_dir, [feed.table for feed in feeds])))
+
+
+def feeds_in(spark: SparkSession, data_dir: str) -> list[Feed]:
+    """The feeds whose tables a data folder has."""
+    storage = Storage(spark, data_dir)
+    return [feed for feed in FEEDS if storage.exists(_locate(storage, data_dir, feed.table))]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,6 +90,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A long backlog is worked off in batches of bounded size, each of them saved as progress.
     """
     prepare(spark)
-    either_spelling = f"{escape_glob(data_dir.rstrip('/'))}/{{{name},{name}.parquet}}"
+    storage = Storage(spark, data_dir)
+    path = _locate(storage, data_dir, name)
+    # A stream starts from a folder or a pattern, so a lone file is named by a pattern.
+    source = f"{escape_glob(path[:-1])}[{path[-1]}]" if storage.is_file(path) else path
     reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_AGE)
-    return reader.schema(SCHEMAS[name]).parquet(either_spelling)
+    return _live_rows(reader.load(source, "parquet", SCHEMAS[name]), storage, path)

@@ -12,8 +12,7 @@ from feedmill.functions.dates import read_date, read_instant
 from feedmill.functions.numbers import read_amount, read_boolean, read_measure, read_whole_number
 from feedmill.functions.phones import standard_phone
 from feedmill.functions.text import scrubbed
-from feedmill.operators.frames import evaluate_once
-from feedmill.sources.feed_files import bound_values, value_columns
+from feedmill.sources.feed_files import bound_columns
 
 # Columns that are not listed stay text.
 READERS: dict[Feed, dict[str, Callable[[Column], Column]]] = {
@@ -59,10 +58,9 @@ def typed_rows(
     An unreadable value becomes null and keeps its row. The field `timestamp`, a reserved word in
     most databases, becomes the column `transaction_at`.
     """
-    routed = records.withColumn("target_table", F.lit(feed.table))
-    bound = evaluate_once(routed, values=F.transform(bound_values(), scrubbed))
     return (
-        bound.selectExpr(*identity, *value_columns(feed), *lineage)
+        records.withColumn("cells", F.transform("cells", scrubbed))
+        .selectExpr(*identity, *bound_columns(feed), *lineage)
         .withColumns({name: read(F.col(name)) for name, read in READERS[feed].items()})
         .withColumnRenamed("timestamp", "transaction_at")
     )

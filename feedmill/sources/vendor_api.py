@@ -2,6 +2,7 @@
 
 import base64
 import http.client
+import itertools
 import os
 import time
 import urllib.error
@@ -29,6 +30,8 @@ ship_with_tasks(__name__)
 ATTEMPTS = 2
 NO_ANSWER = (0, None)
 
+_RESPONSES_PER_BATCH = 64
+
 # From a URL, headers and a timeout to the HTTP status and body.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 
@@ -126,12 +129,20 @@ def pull_pages(
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["api_pages"]))
 
     def call_vendors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fetch in batch.to_pylist():
-                for response in walk_pages(fetch, apis[fetch["vendor"]], transport):
-                    yield pa.RecordBatch.from_pylist([response], schema)
-
-    lane = F.pmod(F.xxhash64(*FETCH), F.lit(connections))
-    lanes = fetches.select(*FETCH, "fetch_date").repartition(connections * len(apis), "vendor", lane)
-    oldest_first = lanes.sortWithinPartitions("vendor", "run_id")
-    return materialize(oldest_first.mapInArrow(call_vendors, SCHEMAS["api_pages"]))
+        responses = (
+            response
+            for batch in batches
+            for fetch in batch.to_pylist()
+            for response in walk_pages(fetch, apis[fetch["vendor"]], transport)
+        )
+        for some in itertools.batched(responses, _RESPONSES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    vendor_no = F.array_position(F.lit(list(apis)), F.col("vendor")) - 1
+    lane = vendor_no * connections + F.pmod(F.xxhash64(*FETCH), F.lit(connections))
+    return materialize(
+        fetches.select(*FETCH, "fetch_date")
+        .repartitionById(connections * len(apis), lane.cast("int"))
+        .sortWithinPartitions("run_id")
+        .mapInArrow(call_vendors, SCHEMAS["api_pages"])
+    )

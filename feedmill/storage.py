@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +20,12 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths in `folder` that match a glob pattern, sorted."""
         matches = self._files.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

@@ -69,7 +69,8 @@ def health_change_alerts(
     runs = probe_outcomes(stream_table(spark, data_dir, "health_runs")).selectExpr(
         "host", "checked_at", "date(checked_at) AS day", "failed", "size(observed) AS total_checks"
     )
-    history = VersionedTable(workspace, "monitoring/health", f"{ddl_of(runs)}, alerted boolean", "day")
+    schema = f"{ddl_of(runs)}, alerted boolean"
+    history = VersionedTable(workspace, "monitoring/health", schema, "day")
     # Each host's last run of each day, so that no batch needs to search the full history.
     day_ends = VersionedTable(
         workspace, "state/health_day_ends", ddl_of(runs.drop("total_checks")), "trunc(day, 'month')"
@@ -92,7 +93,7 @@ def health_change_alerts(
             "host",
             "checked_at AS raised_at",
             "'WARNING' AS severity",
-            "concat(failed_count, ' of ', total_checks, ' checks fail: ', failed_checks) AS message",
+            "concat(failed_count, ' of ', total_checks, ' failing: ', failed_checks) AS message",
         )
         Outbox(workspace).post(alerts)
 

@@ -52,7 +52,7 @@ def tail_progress(workspace: Workspace) -> DataFrame:
 def tail_logs(
     spark: SparkSession, workspace_dir: str, *, log_dir: str, pattern: str = "*.log"
 ) -> DataFrame:
-    """Read what growing log files have gained since the saved offsets, starting over on rotation."""
+    """Read what log files have gained since the saved offsets, starting over on rotation."""
     workspace = Workspace(spark, workspace_dir)
     tail_writer(workspace, log_dir, pattern).trigger(availableNow=True).start().awaitTermination()
     return tail_progress(workspace)

@@ -24,7 +24,9 @@ from feedmill.streaming.runner import catch_up
 from feedmill.workspace import Workspace
 
 
-def sync_files(workspace: Workspace, warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
+def sync_files(
+    workspace: Workspace, warehouse: Warehouse, landed: DataFrame, batch_id: int
+) -> None:
     """Load, archive or quarantine one batch of delivered files."""
     batch, ledger = f"sync_{batch_id}", LoadLedger(workspace)
     files = ledger.not_loaded_elsewhere(spread(feed_files(landed)), batch)
@@ -64,7 +66,8 @@ def incremental_sync(
         )
         for feed in FEEDS
     )
-    return appended.where("file_id IS NOT NULL").withColumn("record_key", scrubbed(F.col("record_key")))
+    from_files = appended.where("file_id IS NOT NULL")
+    return from_files.withColumn("record_key", scrubbed(F.col("record_key")))
 
 
 def _newest_transactions(rows: DataFrame, keys: list[str]) -> DataFrame:

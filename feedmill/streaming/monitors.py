@@ -31,7 +31,7 @@ _SCAN = ["host", "log_file", "scan_at"]
 
 def _scanned_lines(job_log: DataFrame) -> DataFrame:
     """Watched lines with the scan that sees them and the grave patterns they hold."""
-    scan_at = interval_start("written_at", SCAN_SECONDS) + F.expr(f"INTERVAL {SCAN_SECONDS} SECONDS")
+    scan_at = interval_start(F.expr(f"written_at + INTERVAL {SCAN_SECONDS} SECONDS"), SCAN_SECONDS)
     return watched_lines(job_log).withColumns(
         {"scan_at": scan_at, "patterns": grave_patterns_in(F.col("line"))}
     )
@@ -123,7 +123,7 @@ def error_rate_windows(requests: DataFrame) -> DataFrame:
 def stream_access_error_rate(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
-    """Keep the API's error rate per 15 minutes in `monitoring/error_rate`, judged against limits."""
+    """Keep the API's error rate per 15 minutes in `monitoring/error_rate`, with its severity."""
     workspace = Workspace(spark, workspace_dir)
     windows = error_rate_windows(requests_in(stream_table(spark, data_dir, "access_log")))
     table = VersionedTable(

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every name, address and corrupted text is made up for the tests."""
+"""Small tables of edge cases. Every name, address and corrupted text is made up for the tests."""
 
 from __future__ import annotations
 
@@ -69,7 +69,9 @@ def _csv_text(feed: Feed, rng: random.Random, delimiter: str) -> str:
 
 
 _ODD_FILES = {
-    "vendor-a_orders_bom.csv": "\ufeff\r\n\ufefforder_id , notes\r\n \t\r\nK1,\"a, \"\"b\"\"\"\r\nK90,x\r",
+    "vendor-a_orders_bom.csv": (
+        '\ufeff\r\n\ufefforder_id , notes\r\n \t\r\nK1,"a, ""b"""\r\nK90,x\r'
+    ),
     "vendor-a_orders_fillers.csv": "order_id,quantity\nK2,1\norder_id,quantity\n,\nK2,(2)\n",
     "vendor-a_orders_surplus.csv": 'order_id,total_amount\nK3,"$1,200",,\n,,,,\nK91,Zoë,\n',
     "vendor-a_orders_short.csv": 'order_id,status,notes\nK4,x\nK5,"open, quote\nK6,a,b,c\nK7,a,b',
@@ -84,22 +86,30 @@ _ODD_FILES = {
     "vendor-a_orders_bom.json": '\ufeff[{"order_id": "K96"}, 5]',
     "vendor-a_orders_scalar.json": "42",
     "vendor-a_orders_none.json": " [ ] ",
-    "vendor-a_orders_numbers.json": '{"order_id": 1.50, "quantity": 2.0, "unit_price": 1e2,'
-    ' "total_amount": 12345678901234.565, "notes": {"z": [1.10, null], "a": "é\\n"}, "status": true}',
+    "vendor-a_orders_numbers.json": (
+        '{"order_id": 1.50, "quantity": 2.0, "unit_price": 1e2, "total_amount": 12345678901234.565,'
+        ' "notes": {"z": [1.10, null], "a": "é\\n"}, "status": true}'
+    ),
     "vendor-a_orders_mixed.json": '[null, "{}", {"order_id": "x", "order_id": "K97"}, [], {}]',
-    "vendor-a_inventory_keys.json": '[{"warehouse": "", "Warehouse": null, "a.b `c`": [1],'
-    ' "_load_date": "mine", "": 0, "line\\nbreak": "x\\ny"}]',
+    "vendor-a_inventory_keys.json": (
+        '[{"warehouse": "", "Warehouse": null, "a.b `c`": [1], "_load_date": "mine", "": 0,'
+        ' "line\\nbreak": "x\\ny", "it\'s ${env:HOME} \\\\": 1}]'
+    ),
     "vendor-a_inventory_page.json": "<html>Bad gateway</html>",
     "vendor-c_shipments_one.csv": "shipment_id\nK1\n\"\"\n",
     "customer_keyless.csv": "email|zip|\nuser1@mail.test|00417|\n",
-    "broker_rates.csv": "lane\trate\tvalid from\nSão, Paulo\t(€1,200.5)\t31/1/2025\nx\t(...)\t20250131\n",
+    "broker_rates.csv": (
+        "lane\trate\tvalid from\nSão, Paulo\t(€1,200.5)\t31/1/2025\nx\t(...)\t20250131\n"
+    ),
     "broker_rates_surplus.csv": "lane,rate\nx,1,,\n",
     "broker, \"rates\".json": '{"lane": " padded ", "rate": -0.0}',
     "customer_upper.CSV": "customer_id\nK1\n",
     "vendor-a_orders.csv.tmp": "order_id\nK1\n",
-    "orders.dat.dat": "\ufeffL1        Zoë 😀, Ltd\t         P1             2/3/2025         ($1,200)shipped   "
-    + "a,b" * 40
-    + "\r\n\n  \nL2        N/A                 P2             13/2/2025 junk\nL3\n",
+    "orders.dat.dat": (
+        "\ufeffL1        Zoë 😀, Ltd\t         P1             2/3/2025         ($1,200)shipped   "
+        + "a,b" * 40
+        + "\r\n\n  \nL2        N/A                 P2             13/2/2025 junk\nL3\n"
+    ),
 }
 
 
@@ -110,7 +120,14 @@ def _landed_files(rng: random.Random) -> list[dict]:
         contents.append((f"{feed.file_prefix}_1.csv", _csv_text(feed, rng, delimiter)))
         contents.append((f"{feed.file_prefix}_1.json", json.dumps(records, indent=1)))
     contents += [contents[1], contents[1], contents[7], ("other_name.csv", contents[1][1])]
-    folders = ["input", "ftp", "drops/2025/02/03", "drops/2025/02/16", "drops/2025/02/30", "drops/x"]
+    folders = [
+        "input",
+        "ftp",
+        "drops/2025/02/03",
+        "drops/2025/02/16",
+        "drops/2025/02/30",
+        "drops/x",
+    ]
     times = ["2025-02-03 00:00", "2025-02-03 00:00", "2025-02-16 23:59:59", "2025-02-17 00:00"]
     return [
         landed(1000 - file_id, name, content, rng.choice(times), rng.choice(folders))
@@ -122,11 +139,25 @@ def _api_pages(rng: random.Random) -> list[dict]:
     def page(count: int, key: str = "data") -> str:
         return json.dumps({key: [{"shipment_id": "K1", "transaction_id": n} for n in range(count)]})
 
-    payments = json.dumps({"data": None, "results": [_record(FEEDS[2], rng) for _ in range(30)] + [7]})
+    payments = json.dumps(
+        {"data": None, "results": [_record(FEEDS[2], rng) for _ in range(30)] + [7]}
+    )
     fetches = [
-        ("vendor-b", "transactions", [(1, 1, 503, "busy"), (1, 2, 200, page(1000)), (2, 1, 200, payments)]),
-        ("vendor-b", "transactions", [(1, 1, 200, page(1000)), (2, 1, 0, None), (3, 1, 200, page(1))]),
-        ("vendor-b", "transactions", [(1, 1, 200, page(2)), (1, 2, 200, page(3)), (2, 1, 200, page(4))]),
+        (
+            "vendor-b",
+            "transactions",
+            [(1, 1, 503, "busy"), (1, 2, 200, page(1000)), (2, 1, 200, payments)],
+        ),
+        (
+            "vendor-b",
+            "transactions",
+            [(1, 1, 200, page(1000)), (2, 1, 0, None), (3, 1, 200, page(1))],
+        ),
+        (
+            "vendor-b",
+            "transactions",
+            [(1, 1, 200, page(2)), (1, 2, 200, page(3)), (2, 1, 200, page(4))],
+        ),
         ("vendor-b", "transactions", [(1, 1, 200, '{"data": [], "results": [{}]}')]),
         ("vendor-b", "transactions", [(1, 1, 200, '{"data": false, "results": [{}]}')]),
         ("vendor-b", "transactions", [(1, 1, 200, page(5) + "junk")]),
@@ -151,18 +182,29 @@ def _api_pages(rng: random.Random) -> list[dict]:
 
 def _access_log(rng: random.Random) -> list[dict]:
     def request() -> str:
-        moment = datetime(2025, 2, 28, 23, 58) + timedelta(seconds=rng.choice([1, 60, 300]) * rng.randrange(14))
+        moment = datetime(2025, 2, 28, 23, 58) + timedelta(
+            seconds=rng.choice([1, 60, 300]) * rng.randrange(14)
+        )
         stamp = f"{moment:%d/%b/%Y:%H:%M:%S} {rng.choice(['+0000', '+0000', '-0500', '+0530'])}"
-        client = rng.choice(["192.0.2.1"] * 4 + ["2001:db8::1", *(f"192.0.2.{n}" for n in range(9))])
+        client = rng.choice(
+            ["192.0.2.1"] * 4 + ["2001:db8::1", *(f"192.0.2.{n}" for n in range(9))]
+        )
         url = rng.choice(["/a/17/b/4?x=/9", "/2fa", "/a/18/b/5", "/", "/v2/é%20", "?q"])
-        outcome = f"{rng.choice(['200', '200', '399', '400', '503', '099'])} {rng.choice(['-', '0', '512'])}"
+        status = rng.choice(["200", "200", "399", "400", "503", "099"])
+        outcome = f"{status} {rng.choice(['-', '0', '512'])}"
         taken = rng.choice(["", " 12", " 0.5", " 830.25"])
         method = rng.choice(["GET", "POST"])
         return f'{client} - - [{stamp}] "{method} {url} HTTP/1.1" {outcome} "" "Bot 404 [x]"{taken}'
 
     lines = [request() for _ in range(300)]
     good = '192.0.2.1 - - [28/Feb/2025:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "-"'
-    damages = [("28/", "30/"), ("Feb", "feb"), (":10:", ":25:"), ("GET", "get"), (" 1 ", f" {'9' * 16} ")]
+    damages = [
+        ("28/", "30/"),
+        ("Feb", "feb"),
+        (":10:", ":25:"),
+        ("GET", "get"),
+        (" 1 ", f" {'9' * 16} "),
+    ]
     lines += [good, good, good[:-2], good + " ", "", "junk", *(good.replace(*d) for d in damages)]
     return [dict(line_id=n, host="web", line=line) for n, line in enumerate(lines)]
 
@@ -183,7 +225,9 @@ _MESSAGES = [
 def _job_log(rng: random.Random) -> list[dict]:
     rows = []
     for line_id in rng.sample(range(900), 900):
-        day = rng.choice([datetime(2025, 2, 28, 22)] * 4 + [datetime(2025, 2, d, 1) for d in (2, 3, 16)])
+        day = rng.choice(
+            [datetime(2025, 2, 28, 22)] * 4 + [datetime(2025, 2, d, 1) for d in (2, 3, 16)]
+        )
         moment = day + timedelta(seconds=rng.randrange(150) * 100)
         level, status = rng.choice(["INFO", "WARN", "ERROR"]), rng.choice(["PASS", "WARN", "FAIL"])
         entry = f"[{moment}] [{level}] [jobs/{rng.choice('ab')}.sh:7] {rng.choice(_MESSAGES)}"
@@ -216,12 +260,24 @@ def _health_runs(rng: random.Random) -> list[dict]:
         for minute in minutes
     ]
     down = [{"name": "db", "ok": False}, None]
-    runs += [dict(host="c", checked_at=start + timedelta(minutes=m), checks=down) for m in minutes[-4:]]
+    runs += [
+        dict(host="c", checked_at=start + timedelta(minutes=m), checks=down) for m in minutes[-4:]
+    ]
     return runs + rng.choices(runs, k=10)
 
 
 def _stored_files(rng: random.Random) -> list[dict]:
-    names = ["a.csv", "b c.json", "é.log", "d.log.gz", "e.tmp", "f.lock", ".DS_Store", "g.CSV", "x/a.csv"]
+    names = [
+        "a.csv",
+        "b c.json",
+        "é.log",
+        "d.log.gz",
+        "e.tmp",
+        "f.lock",
+        ".DS_Store",
+        "g.CSV",
+        "x/a.csv",
+    ]
     places = [(area, "") for area in ("input", "staging", "output", "error", "archive", "logs")]
     places += [("lake", f"{top}/") for top in ("archive/2025/01/01", "archive/2025/01/02")]
     places += [("lake", "processed/2025/03/07/"), ("lake", "reference/"), ("input", "reference/")]
@@ -236,7 +292,13 @@ def _stored_files(rng: random.Random) -> list[dict]:
     now = datetime(2025, 3, 8)
     ages = [timedelta(days=d, seconds=s) for d in (0, 4, 8, 31, 61, 91) for s in (-1, 0)]
     return [
-        dict(host=host, area=area, path=path, size_bytes=rng.randrange(3), modified_at=now - rng.choice(ages))
+        dict(
+            host=host,
+            area=area,
+            path=path,
+            size_bytes=rng.randrange(3),
+            modified_at=now - rng.choice(ages),
+        )
         for host in ("a", "b", "c")
         for area, path in paths
         if rng.random() < 0.8

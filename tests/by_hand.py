@@ -42,7 +42,9 @@ def measure(text: str | None) -> float | None:
 
 def whole_number(text: str | None) -> int | None:
     value = amount(text)
-    return int(value) if value is not None and "." not in text and -(2**31) <= value < 2**31 else None
+    return int(
+        value
+    ) if value is not None and "." not in text and -(2**31) <= value < 2**31 else None
 
 
 def boolean(text: str | None) -> bool | None:
@@ -105,7 +107,8 @@ def standard_cell(cell: str) -> str:
 
 
 def fixed_cell(cell: str, name: str | None) -> str:
-    if name in "quantity unit_price total_amount amount cost lifetime_value weight_lbs rate".split():
+    numeric = "quantity unit_price total_amount amount cost lifetime_value weight_lbs rate"
+    if name in numeric.split():
         cell = re.sub("[$€£¥,]", "", cell)
         cell = f"-{cell[1:-1]}" if matches(r"\([\d.]+\)", cell) else cell
     if ("-" in cell or "/" in cell) and day(cell):
@@ -138,7 +141,9 @@ def decode_json(text: str):
 def json_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
-    marked = json.dumps(value, separators=",:", ensure_ascii=False, default=lambda n: f"<<{n.text}>>")
+    marked = json.dumps(
+        value, separators=",:", ensure_ascii=False, default=lambda n: f"<<{n.text}>>"
+    )
     return re.sub('"<<(.*?)>>"', r"\1", marked)
 
 
@@ -260,7 +265,9 @@ class Fetch:
 def _page_records(body: str | None) -> list[Record]:
     try:
         page = decode_json(body or "")
-        found = next(page[key] for key in ("data", "results", "records") if page.get(key) is not None)
+        found = next(
+            page[key] for key in ("data", "results", "records") if page.get(key) is not None
+        )
     except (ValueError, AttributeError, StopIteration):
         return []
     return [json_record(element) for element in found] if isinstance(found, list) else []

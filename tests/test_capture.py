@@ -48,7 +48,9 @@ def test_the_tail_resumes_holds_back_and_starts_over(spark, tmp_path, workspace)
 def test_captured_log_lines_keep_their_order(spark, tmp_path, workspace):
     for content in (b"first\r\nsec", b"ond\nthird\n"):
         append(tmp_path / "logs" / "host-1" / "etl.log", content)
-        streaming.capture_logs(spark, workspace.root, log_dir=str(tmp_path / "logs"), table="job_log")
+        streaming.capture_logs(
+            spark, workspace.root, log_dir=str(tmp_path / "logs"), table="job_log"
+        )
     lines = read_table(spark, workspace.path("tables"), "job_log").orderBy("line_id").collect()
     assert [(row.host, row.log_file, row.line) for row in lines] == [
         ("host-1", "etl.log", line) for line in ("first", "second", "third")

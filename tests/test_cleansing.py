@@ -17,7 +17,9 @@ def test_transliterate_customers(spark, data_dir):
         names = [row[column] for column in NAME_COLUMNS]
         letters = "".join(filter(None, names))
         lost = by_hand.ascii_text(letters).count("?") - letters.count("?")
-        expected.append((row["customer_id"], row["_load_date"], *map(by_hand.ascii_text, names), lost))
+        expected.append(
+            (row["customer_id"], row["_load_date"], *map(by_hand.ascii_text, names), lost)
+        )
     assert_rows(cleansing.transliterate_customers(spark, data_dir), expected)
 
 
@@ -25,7 +27,11 @@ def test_scrubbed_tables_hold_every_row_cleaned(spark, awkward_dir, workspace):
     cleansing.null_word_scrub(spark, awkward_dir, workspace.root)
     for feed in FEEDS:
         expected = [
-            (*(by_hand.scrub(row[name]) for name in feed.columns), row["_load_date"], row["_source_file"])
+            (
+                *(by_hand.scrub(row[name]) for name in feed.columns),
+                row["_load_date"],
+                row["_source_file"],
+            )
             for row in table_rows(awkward_dir, feed.table)
         ]
         assert_rows(read_table(spark, only_output(workspace, "scrubbed"), feed.table), expected)

@@ -70,9 +70,13 @@ def test_vendor_data_fix(spark, data_dir, workspace):
         for record in file.records:
             if not file.is_filler(record):
                 named = zip_longest(record.cells, file.header[: len(record.cells)])
-                cells = by_hand.without_surplus([by_hand.fixed_cell(*c) for c in named], file.header)
+                cells = by_hand.without_surplus(
+                    [by_hand.fixed_cell(*c) for c in named], file.header
+                )
                 lines.append(by_hand.csv_line(cells))
-                expected.append((file.id, record.line_no, lines[-1], len(cells) == len(file.header)))
+                expected.append(
+                    (file.id, record.line_no, lines[-1], len(cells) == len(file.header))
+                )
         contents[file.id] = "".join(f"{line}\n" for line in lines)
     assert_rows(conversion.vendor_data_fix(spark, data_dir, workspace.root), expected)
 
@@ -103,7 +107,9 @@ def test_json_to_csv(spark, data_dir, workspace):
     for file in files:
         keys = sorted({name for record in file.records for name in record.fields})
         for record in file.records:
-            flattened.append(with_lineage(file, [(key, record.fields.get(key) or "") for key in keys]))
+            flattened.append(
+                with_lineage(file, [(key, record.fields.get(key) or "") for key in keys])
+            )
     assert written_records(workspace, "flattened") == sorted(flattened)
     assert_reported_unconverted(workspace, files)
 

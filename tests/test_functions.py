@@ -17,7 +17,7 @@ def applied(spark, function, values):
 
 EXAMPLES = {
     text.scrubbed: {" a b\t": "a b", "n/A": None, "none of it": "none of it", " ": " "},
-    text.to_ascii: {"Zoë’s Straße": "Zoe's Strasse", "é😀": "e?", "Đ": "?", None: None},
+    text.to_ascii: {"Zoë’s Straße": "Zoe's Strasse", "e\u0301😀": "e?", "Đ": "?", None: None},
     numbers.read_amount: {
         "($1,234,567.80)": Decimal("-1234567.80"),
         "-0.005": Decimal("-0.01"),
@@ -50,7 +50,7 @@ def _comma_cells(line):
     ("function", "plain", "pieces"),
     [
         (text.scrubbed, by_hand.scrub, [" ", "\r\n", "NuLL", "n/a", "ni", "l", "\f"]),
-        (text.to_ascii, by_hand.ascii_text, [*map(chr, range(0xB0, 0x190)), "̀", "—", "😀"]),
+        (text.to_ascii, by_hand.ascii_text, [*map(chr, range(0xB0, 0x190)), "\u0300", "—", "😀"]),
         (numbers.read_amount, by_hand.amount, [*"0159.,-()$ ", "99999999", ".005"]),
         (numbers.read_whole_number, by_hand.whole_number, [*"019.,-()¥", "214748364"]),
         (dates.read_date, by_hand.day, [*"-/12", "2024", "02", "29", "13/", "2-", "30-", "Feb-"]),
@@ -74,7 +74,7 @@ def test_percentages_round_half_up_exactly(spark):
 
 def test_only_strict_json_is_accepted(spark):
     # Deliberately broken documents, made up for the test.
-    broken = ["[1,]", "{'a': 1}", "[01]", "[] x", "﻿[]", "[Infinity]", '["\t"]', '["\\ud800"]']
+    broken = ["[1,]", "{'a': 1}", "[01]", "[] x", "\ufeff[]", "[Infinity]", '["\t"]', '["\\ud800"]']
     sound = ['["\\ud83d\\ude00"]', " null ", "[" + "9" * 5000 + "]"]
     found = applied(spark, strict_json.file_records, [*broken, "[" * 100_000, *sound])
     assert [document for document, records in found.items() if records is not None] == sound

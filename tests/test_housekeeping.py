@@ -20,12 +20,20 @@ def february(day):
 
 @pytest.fixture
 def orders_dir(tmp_path):
-    orders = [dict(order_id=key, _load_date=date(2025, 2, day)) for day in (1, 2, 3) for key in ("", "", None)]
-    return write_tables(tmp_path, **{feed.table: orders if feed == ORDERS else [] for feed in FEEDS})
+    orders = [
+        dict(order_id=key, _load_date=date(2025, 2, day))
+        for day in (1, 2, 3)
+        for key in ("", "", None)
+    ]
+    return write_tables(
+        tmp_path, **{feed.table: orders if feed == ORDERS else [] for feed in FEEDS}
+    )
 
 
 def back_up_orders(workspace, orders_dir, backup_type, day):
-    orders = read_table(workspace.spark, orders_dir, ORDERS.table).where(f"day(_load_date) <= {day}")
+    orders = read_table(workspace.spark, orders_dir, ORDERS.table).where(
+        f"day(_load_date) <= {day}"
+    )
     (copy,) = take_backup({ORDERS: orders}, workspace, backup_type, february(day)).collect()
     return local_path(workspace.path(f"backups/{copy.backup_path}"))
 
@@ -44,7 +52,9 @@ def test_restore_takes_the_latest_finished_full_backup_and_replaces(spark, order
     for rows_before in (9, 6):
         (restored,) = housekeeping.restore_backup(spark, orders_dir, workspace.root).collect()
         assert restored[:4] == (ORDERS.table, date(2025, 2, 2), rows_before, 6)
-        assert_rows(live_orders(workspace), [(key, day) for day in (1, 2) for key in ("", "", None)])
+        assert_rows(
+            live_orders(workspace), [(key, day) for day in (1, 2) for key in ("", "", None)]
+        )
 
 
 @pytest.mark.parametrize("backup", ["latest", "/no/such/backup"])
@@ -82,10 +92,29 @@ def test_retention_drops_days_once_and_only_from_the_workspace(spark, orders_dir
         result = housekeeping.table_retention(
             spark, orders_dir, workspace.root, run_date=date(2025, 2, 4), keep_days=2
         )
-        assert_rows(result.where("rows_kept > 0").select("rows_dropped", "rows_kept"), [(dropped, 6)])
+        assert_rows(
+            result.where("rows_kept > 0").select("rows_dropped", "rows_kept"), [(dropped, 6)]
+        )
     assert read_table(spark, workspace.path("tables"), ORDERS.table).count() == 6
     assert len(table_rows(orders_dir, ORDERS.table)) == 9
 
+    (released,) = housekeeping.released_folders(spark, workspace.root).collect()
+    assert released.folder.endswith("_load_date=2025-02-01")
+    assert local_path(released.folder).exists()
+
+
+def test_dropped_days_stay_dropped_when_the_catalog_forgets(spark, orders_dir, workspace):
+    def reopened():
+        spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+        return live_orders(workspace).drop("order_id").distinct()
+
+    warehouse = Warehouse(workspace).start_from(orders_dir)
+    warehouse.drop_days_before(date(2025, 2, 3))
+    assert_rows(reopened(), [(3,)])
+    first_day = read_table(spark, orders_dir, ORDERS.table).where("day(_load_date) = 1")
+    warehouse.load({ORDERS: first_day}, "history")
+    assert_rows(reopened(), [(1,), (3,)])
+
 
 def test_cleanup_accounts_for_every_file(spark, awkward_dir, workspace):
     def written(name):

@@ -29,7 +29,11 @@ def test_validation_judges_every_file_and_sorts_them_unchanged(spark, data_dir,
     verdicts = {row[0]: row[3] for row in expected}
     assert_rows(
         Quarantine(workspace).held().select("file_id", "content", "reason"),
-        [(file, content[file], verdict) for file, verdict in verdicts.items() if verdict != "valid"],
+        [
+            (file, content[file], verdict)
+            for file, verdict in verdicts.items()
+            if verdict != "valid"
+        ],
     )
     assert_rows(
         read_table(spark, workspace.path("validated"), "landed_files").select("file_id", "content"),
@@ -39,7 +43,9 @@ def test_validation_judges_every_file_and_sorts_them_unchanged(spark, data_dir,
 
 def _reason(file, record):
     def unreadable(names, read):
-        return any(by_hand.scrub(record.fields[n]) and read(record.fields[n]) is None for n in names)
+        return any(
+            by_hand.scrub(record.fields[n]) and read(record.fields[n]) is None for n in names
+        )
 
     money = {"amount", "total_amount", "unit_price", "cost", "lifetime_value"}
     faults = {
@@ -98,8 +104,12 @@ def test_only_finished_fetches_are_written_and_the_others_warned_of(spark, awkwa
     for fetch in fetches:
         filed = f"vendor={fetch.vendor}/endpoint={fetch.endpoint}/fetch_date={fetch.fetch_date}"
         lines = [line for part in folder.glob(f"{filed}/part*") for line in part.open()]
-        assert sum(json.loads(line)["run_id"] == fetch.run_id for line in lines) == fetch.record_count
-    warnings = [row.message for row in Outbox(workspace).read().where("channel = 'email'").collect()]
+        assert sum(
+            json.loads(line)["run_id"] == fetch.run_id for line in lines
+        ) == fetch.record_count
+    warnings = [
+        row.message for row in Outbox(workspace).read().where("channel = 'email'").collect()
+    ]
     assert len(warnings) == sum(fetch.outcome != "complete" for fetch in fetches)
     assert "Fetch 10 of vendor-c/shipments stopped at the limit of 100 pages" in warnings
     assert "Fetch 1 of vendor-b/transactions failed at page 2" in warnings
@@ -118,8 +128,12 @@ def test_archive_takes_late_files_and_reruns_without_doubles(spark, tmp_path, wo
 def test_pickups_resume_from_their_marker(spark, tmp_path, workspace):
     def collect(day, *files):
         data_dir = write_tables(tmp_path, landed_files=files)
-        result = intake.collect_file_drops(spark, data_dir, workspace.root, run_date=date(2025, 2, day))
-        return {r.file_id: r.pickup_date.day if r.pickup_date else r.outcome for r in result.collect()}
+        result = intake.collect_file_drops(
+            spark, data_dir, workspace.root, run_date=date(2025, 2, day)
+        )
+        return {
+            r.file_id: r.pickup_date.day if r.pickup_date else r.outcome for r in result.collect()
+        }
 
     on_time = [
         landed(1, "a.csv", "x", "2025-02-01", "ftp"),
@@ -135,7 +149,9 @@ def test_pickups_resume_from_their_marker(spark, tmp_path, workspace):
     assert read_table(spark, workspace.path("input"), "landed_files").count() == 4
 
 
-SHIPMENT_FETCH = dict(run_id=1, vendor="vendor-c", endpoint="shipments", fetch_date=date(2025, 2, 3))
+SHIPMENT_FETCH = dict(
+    run_id=1, vendor="vendor-c", endpoint="shipments", fetch_date=date(2025, 2, 3)
+)
 
 
 def _page(records):
@@ -154,7 +170,9 @@ def _page(records):
 def test_paging_retries_once_keeps_its_pace_and_stops(monkeypatch, answers, requests):
     waits, script = [], iter(answers)
     monkeypatch.setattr("time.sleep", waits.append)
-    responses = walk_pages(SHIPMENT_FETCH, VendorApi("https://vendor.test"), lambda *_: next(script))
+    responses = walk_pages(
+        SHIPMENT_FETCH, VendorApi("https://vendor.test"), lambda *_: next(script)
+    )
     assert [(r["page_no"], r["attempt"]) for r in responses] == requests
     assert waits == [0.5 if attempt == 1 else 10 for _, attempt in requests]
 
@@ -184,7 +202,9 @@ def test_pulled_pages_are_requested_once_however_often_they_are_used(spark, tmp_
 
     schema = "run_id bigint, vendor string, endpoint string, fetch_date date"
     apis = {"vendor-c": VendorApi("https://vendor.test/export", page_wait_seconds=0)}
-    pages = pull_pages(literal_rows(spark, schema, [list(SHIPMENT_FETCH.values())]), apis, 2, vendor)
+    pages = pull_pages(
+        literal_rows(spark, schema, [list(SHIPMENT_FETCH.values())]), apis, 2, vendor
+    )
     assert pages.count() == 2
     assert all(isinstance(page.fetched_at, datetime) for page in pages.collect())
     assert calls.read_text().split() == [
@@ -199,7 +219,9 @@ def test_an_unreachable_vendor_gives_a_failed_fetch(spark, tmp_path, workspace):
         f"[vendor-b]\nbase_url = {(tmp_path / 'nowhere').as_uri()}\n"
         "page_wait_seconds = 0\nretry_wait_seconds = 0\n"
     )
-    result = intake.api_pull(spark, workspace.root, vendors_file=str(vendors), run_date=date(2025, 2, 3))
+    result = intake.api_pull(
+        spark, workspace.root, vendors_file=str(vendors), run_date=date(2025, 2, 3)
+    )
     assert_rows(result.select("endpoint", "outcome"), [("transactions", "failed")])
     stored = read_table(spark, workspace.path("tables"), "api_pages")
     assert_rows(stored.select("attempt", "http_status"), [(1, 0), (2, 0)])

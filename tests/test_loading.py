@@ -2,6 +2,8 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from feedmill import streaming
 from feedmill.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS
@@ -17,7 +19,9 @@ FEBRUARY_3 = date(2025, 2, 3)
 
 
 def order_file(file_id, *order_ids, at="2025-02-03 10:00"):
-    return landed(file_id, f"vendor-a_orders_{file_id}.csv", "\n".join(["order_id", *order_ids]), at)
+    return landed(
+        file_id, f"vendor-a_orders_{file_id}.csv", "\n".join(["order_id", *order_ids]), at
+    )
 
 
 def loaded_orders(workspace):
@@ -26,7 +30,9 @@ def loaded_orders(workspace):
 
 def rows_per_day(data_dir):
     return Counter(
-        (feed.table, row["_load_date"]) for feed in FEEDS for row in table_rows(data_dir, feed.table)
+        (feed.table, row["_load_date"]) for feed in FEEDS for row in table_rows(
+            data_dir, feed.table
+        )
     )
 
 
@@ -39,7 +45,9 @@ def table_after(data_dir, feed, files, clean=lambda cell, name: cell, keep=lambd
             if file.is_csv:
                 fields = {name: clean(cell, name) or None for name, cell in fields.items()}
             rows.append(fields | {"_load_date": file.day, "_source_file": file.name})
-    return [[row.get(name) for name in (*feed.columns, "_source_file", "_load_date")] for row in rows]
+    return [
+        [row.get(name) for name in (*feed.columns, "_source_file", "_load_date")] for row in rows
+    ]
 
 
 def fixed_then_cleaned(cell, name):
@@ -87,7 +95,9 @@ def test_typed_ingest(spark, data_dir, workspace, job, feed):
 
 def test_ingest_again_adds_only_new_files(spark, tmp_path, workspace):
     for file in order_file(1, "A", "A"), order_file(2, "B"):
-        orders = loading.ingest_orders(spark, write_tables(tmp_path, landed_files=[file]), workspace.root)
+        orders = loading.ingest_orders(
+            spark, write_tables(tmp_path, landed_files=[file]), workspace.root
+        )
     assert_rows(orders.select("order_id"), [("A",), ("A",), ("B",)])
 
 
@@ -104,7 +114,9 @@ def test_evolving_ingest_describes_every_key(spark, data_dir):
 
 def test_evolving_table_gains_a_column_in_a_later_load(spark, tmp_path, workspace):
     for file_id, content in enumerate(['{"a": 1}', '{"a": 2, "b": {"c": [1.0]}}']):
-        data_dir = write_tables(tmp_path, landed_files=[landed(file_id, "vendor-a_inventory.json", content)])
+        data_dir = write_tables(
+            tmp_path, landed_files=[landed(file_id, "vendor-a_inventory.json", content)]
+        )
         loading.ingest_inventory_evolving(spark, data_dir, workspace.root)
     table = spark.read.parquet(workspace.path("evolving/vendor_a_inventory"), mergeSchema=True)
     assert_rows(table.select("a", "b"), [("1", None), ("2", '{"c":[1.0]}')])
@@ -127,16 +139,37 @@ def test_warehouse_load(spark, data_dir, workspace):
         assert_rows(table, table_after(data_dir, feed, files))
 
 
-def test_load_into_an_explicit_table_survives_a_stop(spark, tmp_path, workspace, stop_before_ledger):
+def test_load_into_an_explicit_table_survives_a_stop(
+    spark, tmp_path, workspace, stop_before_ledger
+):
     files = [landed(1, "legacy.csv", "order_id\nA\n"), order_file(2, "B")]
     arguments = spark, write_tables(tmp_path, landed_files=files), workspace.root
     options = dict(file_prefix="legacy", target_table=ORDERS.table)
     with pytest.raises(InterruptedError):
         loading.warehouse_load(*arguments, **options)
-    assert_rows(loading.warehouse_load(*arguments, **options), [(1, ORDERS.table, "loaded", 0, 1, 1)])
+    assert_rows(
+        loading.warehouse_load(*arguments, **options), [(1, ORDERS.table, "loaded", 0, 1, 1)]
+    )
     assert loaded_orders(workspace) == ["A"]
 
 
+def test_bulk_loads_bind_by_name_and_are_all_or_nothing(spark, tmp_path, workspace):
+    def load(name, content):
+        (tmp_path / name).write_text(content)
+        options = dict(path=str(tmp_path / name), target_table=ORDERS.table, run_date=FEBRUARY_3)
+        return loading.bulk_load(spark, workspace.root, **options).first().row_count
+
+    for _ in range(2):
+        assert load("a.csv", '\ufeffx.y,total_amount,order_id\r\n1,N/A,"A, ""1"""\r\n') == 1
+    assert load("b.jsonl", '{"total_amount": 12345678.90, "order_id": "B"}\n') == 2
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load("c.csv", "order_id,notes\nC,x\nD,x,surplus\n")
+    orders = Warehouse(workspace).table(ORDERS).select("order_id", "total_amount")
+    assert_rows(orders, [('A, "1"', None), ("B", "12345678.90")])
+    verdicts = streaming.stream_quality_checks(spark, workspace.path("tables"), workspace.root)
+    assert_rows(verdicts.select("load_date", "row_count"), [(FEBRUARY_3, 2)])
+
+
 def _row_count_status(counts, table, day):
     week = [n for back in range(1, 8) if (n := counts[table, day - timedelta(days=back)])]
     today, usual = counts[table, day], int(sum(week) / len(week) + 0.5) if week else 0
@@ -160,29 +193,41 @@ def test_nightly_etl(spark, data_dir, workspace):
             counts[table, day] += sum(sizes)
             checked = counts[table, day], _row_count_status(counts, table, day)
             figures = len(sizes), inputs[table, day].count(None), sum(sizes)
-            expected.append((day, table, *figures, *((None, None) if table == "unrouted" else checked)))
+            expected.append(
+                (day, table, *figures, *((None, None) if table == "unrouted" else checked))
+            )
     assert_rows(loading.nightly_etl(spark, data_dir, workspace.root), expected)
 
     cleaned = table_after(data_dir, CUSTOMERS, files, lambda cell, _: by_hand.standard_cell(cell))
     assert_rows(Warehouse(workspace).table(CUSTOMERS), cleaned)
     assert_rows(Archive(workspace).read().select("file_id"), [(file.id,) for file in files])
-    assert_rows(Quarantine(workspace).held().select("file_id"), [(f.id,) for f in files if not f.loads])
+    assert_rows(
+        Quarantine(workspace).held().select("file_id"), [(f.id,) for f in files if not f.loads]
+    )
     assert spark.read.parquet(workspace.path("quality/results")).count() == 24 * len(days)
     summaries = spark.read.parquet(workspace.path("nightly/runs"))
     assert_rows(
         summaries.select("load_date", "rows_loaded", "exit_status"),
         [
-            (day, sum(row[4] for row in expected if row[0] == day), int(bool(inputs["unrouted", day])))
+            (
+                day,
+                sum(row[4] for row in expected if row[0] == day),
+                int(bool(inputs["unrouted", day])),
+            )
             for day in days
         ],
     )
     assert Outbox(workspace).read().where("channel = 'slack'").count() == len(days)
 
 
-def test_nightly_resumes_and_shares_files_with_the_sync(spark, tmp_path, workspace, stop_before_ledger):
+def test_nightly_resumes_and_shares_files_with_the_sync(
+    spark, tmp_path, workspace, stop_before_ledger
+):
     def nightly(day):
         run_date = date(2025, 2, day)
-        result = loading.nightly_etl(spark, data_dir, workspace.root, run_date=run_date, since=FEBRUARY_3)
+        result = loading.nightly_etl(
+            spark, data_dir, workspace.root, run_date=run_date, since=FEBRUARY_3
+        )
         return result.where("rows_after > 0").select("rows_loaded", "rows_after")
 
     data_dir = write_tables(tmp_path, landed_files=[order_file(1, "A", "A")], api_pages=[])
@@ -205,7 +250,9 @@ def test_retry_failed_loads(spark, data_dir, workspace):
         if before.verdict != "valid":
             failure = "failed_load" if file.verdict == "valid" else "failed_transform"
             loaded = "loaded", len(file.records), len(before.records[len(file.records) :])
-            expected.append((file.id, file.name, file.table, *(loaded if file.loads else (failure, 0, 0))))
+            expected.append(
+                (file.id, file.name, file.table, *(loaded if file.loads else (failure, 0, 0)))
+            )
             retried.append(file)
     assert_rows(loading.retry_failed_loads(spark, data_dir, workspace.root), expected)
 
@@ -230,7 +277,9 @@ def test_reprocess_date_range(spark, data_dir, workspace):
     days = days_from(FEBRUARY_3, date(2025, 2, 16))
     chosen = {ORDERS.table, INVENTORY.table, SHIPMENTS.table}
     before = rows_per_day(data_dir)
-    files = [f for f in by_hand.feed_files(data_dir, repair=True) if f.table in chosen and f.day in days]
+    files = [
+        f for f in by_hand.feed_files(data_dir, repair=True) if f.table in chosen and f.day in days
+    ]
     expected = []
     for table, day in {*before, *((file.table, file.day) for file in files)}:
         own = [file for file in files if (file.table, file.day) == (table, day)]
@@ -240,11 +289,15 @@ def test_reprocess_date_range(spark, data_dir, workspace):
         figures = len(sizes), len(own) - len(sizes), sum(sizes), had - deleted + sum(sizes)
         expected.append((table, day, had, deleted, *figures))
     assert_rows(loading.reprocess_date_range(spark, data_dir, workspace.root), expected)
-    orders = table_after(data_dir, ORDERS, files, fixed_then_cleaned, keep=lambda day: day not in days)
+    orders = table_after(
+        data_dir, ORDERS, files, fixed_then_cleaned, keep=lambda day: day not in days
+    )
     assert_rows(Warehouse(workspace).table(ORDERS), orders)
 
 
-def test_backfill_again_after_a_stop_reaches_the_same_state(spark, tmp_path, workspace, stop_before_ledger):
+def test_backfill_again_after_a_stop_reaches_the_same_state(
+    spark, tmp_path, workspace, stop_before_ledger
+):
     history = [dict(order_id=f"old {day}", _load_date=date(2025, 2, day)) for day in (2, 3, 4)]
     data_dir = write_tables(tmp_path, landed_files=[order_file(1, "new")], vendor_a_orders=history)
     with pytest.raises(InterruptedError):

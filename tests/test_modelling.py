@@ -43,7 +43,9 @@ def trimmed_by_hand(payments, max_trims=20):
 
 
 def test_amount_outlier_limits(spark, data_dir):
-    payments = [(r["transaction_type"], r["amount"]) for r in table_rows(data_dir, TRANSACTIONS.table)]
+    payments = [
+        (r["transaction_type"], r["amount"]) for r in table_rows(data_dir, TRANSACTIONS.table)
+    ]
     assert_rows(modelling.amount_outlier_limits(spark, data_dir), trimmed_by_hand(payments))
 
 
@@ -63,7 +65,9 @@ def fitted_by_hand(table, counts):
     training = [day for day in counts if day < MARCH]
     width = 1 + len({day.weekday() >= 5 for day in training})
     if len(training) >= 5:
-        weights, *_ = np.linalg.lstsq([features(d) for d in training], [counts[d] for d in training])
+        weights, *_ = np.linalg.lstsq(
+            [features(d) for d in training], [counts[d] for d in training]
+        )
         for day in days_from(MARCH, date(2025, 3, 7)):
             expected = max(float(np.dot(features(day), weights)), 0.0)
             yield table, day, counts[day], expected, abs(counts[day] - expected) > 0.2 * expected
@@ -132,7 +136,9 @@ def test_every_row_outside_the_training_gets_a_category(spark, awkward_dir):
         if not label or row["_load_date"] >= MARCH
     ]
     result = modelling.transaction_category_fill(spark, awkward_dir)
-    assert_rows(result.withColumn("predicted_category", F.isnotnull("predicted_category")), expected)
+    assert_rows(
+        result.withColumn("predicted_category", F.isnotnull("predicted_category")), expected
+    )
 
 
 def test_templates_are_recovered_from_the_messages_they_made(spark):

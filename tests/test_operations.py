@@ -22,7 +22,9 @@ def test_the_default_month_is_the_one_before():
 
 
 def test_a_month_without_data_is_reported_in_zeros_and_emailed(spark, awkward_dir, workspace):
-    figures = operations.monthly_report(spark, awkward_dir, workspace.root, month="2024-06").collect()
+    figures = operations.monthly_report(
+        spark, awkward_dir, workspace.root, month="2024-06"
+    ).collect()
     assert {figure.value for figure in figures if figure.section != "storage"} == {0}
     assert len(figures) == 6 + 3 + 3 + 4
     report = local_path(workspace.path("reports/monthly_report_2024-06.txt")).read_text()

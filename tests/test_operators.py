@@ -13,7 +13,7 @@ from feedmill.operators.frames import literal_rows
 from feedmill.operators.latest import greatest_per_key
 from feedmill.operators.ordered import look_back
 from feedmill.operators.throttle import throttle
-from feedmill.sinks.versioned import CurrentStateTable, VersionedTable
+from feedmill.sinks.versioned import CurrentStateTable, VersionedTable, superseded_folders
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -27,11 +27,17 @@ def test_look_back_equals_a_window_although_a_hot_key_spans_many_slices(spark):
         "if(id % 7 = 0, NULL, id) AS amount",
         "if(id % 997 = 5, string(id), NULL) AS rare",
     )
-    earlier = Window.partitionBy("key").orderBy("tied", "id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key").orderBy("tied", "id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     expected = rows.select(
-        "id", F.coalesce(F.sum("amount").over(earlier), F.lit(0)), F.last("rare", True).over(earlier)
+        "id", F.coalesce(
+            F.sum("amount").over(earlier), F.lit(0)
+        ), F.last("rare", True).over(earlier)
+    )
+    found = look_back(
+        rows, ["key"], ["tied", "id"], totals={"total": "amount"}, latest={"last": "rare"}
     )
-    found = look_back(rows, ["key"], ["tied", "id"], totals={"total": "amount"}, latest={"last": "rare"})
     assert_rows(found.select("id", "total", "last"), expected.collect())
     assert found.where("key = -1").select(F.spark_partition_id()).distinct().count() > 2
 
@@ -40,7 +46,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(2).sample(range(500), 500)
     chain, (hub, *spokes), ring = nodes[:200], nodes[200:450], nodes[450:]
     links = [*pairwise(chain), *((hub, spoke) for spoke in spokes), *pairwise(ring * 2), (900, 900)]
-    expected = [(n, min(group)) for group in (chain, nodes[200:450], ring) for n in sorted(group)[1:]]
+    expected = [
+        (n, min(group)) for group in (chain, nodes[200:450], ring) for n in sorted(group)[1:]
+    ]
     assert_rows(connected_components(literal_rows(spark, "a int, b int", links)), expected)
 
 
@@ -70,7 +78,9 @@ def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace
 
     def add(version, rows, total="sum(n)"):
         changes = literal_rows(spark, schema, rows)
-        table.merge(version, changes, lambda both: both.groupBy("day").agg(F.expr(total).alias("n")))
+        table.merge(
+            version, changes, lambda both: both.groupBy("day").agg(F.expr(total).alias("n"))
+        )
 
     add(0, [(monday, 1), (tuesday, 1)])
     with pytest.raises(PySparkException):
@@ -79,7 +89,7 @@ def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace
     add(1, [(tuesday, 5)])
     add(1, [(tuesday, 5)])
     assert_rows(table.read(), [(monday, 1), (tuesday, 6)])
-    assert [folder.rsplit("=")[-1] for folder in table.superseded()] == [str(tuesday)]
+    assert [folder.rsplit("=")[-1] for folder in superseded_folders(workspace)] == [str(tuesday)]
 
 
 def test_an_upsert_rewrites_only_the_days_its_keys_live_in(spark, workspace):
@@ -87,6 +97,8 @@ def test_an_upsert_rewrites_only_the_days_its_keys_live_in(spark, workspace):
     table = CurrentStateTable(workspace, "current", schema, "key")
     for version, rows in enumerate([[("a", 1), ("b", 2), ("c", 2)], [("b", 9)]]):
         loads = literal_rows(spark, schema, [(key, date(2025, 2, day)) for key, day in rows])
-        table.upsert(version, loads, lambda rows, keys: greatest_per_key(rows, keys, ["_load_date"]))
+        table.upsert(
+            version, loads, lambda rows, keys: greatest_per_key(rows, keys, ["_load_date"])
+        )
     assert_rows(table.read().selectExpr("key", "day(_load_date)"), [("a", 1), ("b", 9), ("c", 2)])
     assert_rows(table.written_by(1).select("key"), [("b",), ("c",)])

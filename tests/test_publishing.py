@@ -49,7 +49,9 @@ def test_a_sync_in_one_direction_with_its_own_prefix(spark, awkward_dir):
 
 def test_an_export_holds_the_rows_of_its_query(spark, awkward_dir, tmp_path):
     statement, output = tmp_path / "notes.sql", str(tmp_path / "notes")
-    statement.write_text("SELECT notes, count(*) AS n FROM vendor_a_orders WHERE notes <> '' GROUP BY 1;")
+    statement.write_text(
+        "SELECT notes, count(*) AS n FROM vendor_a_orders WHERE notes <> '' GROUP BY 1;"
+    )
     options = dict(sql_file=str(statement), output=output, delimiter="|")
     result = publishing.sql_file_export(spark, awkward_dir, **options)
     reader = spark.read.options(**CSV_OPTIONS, sep="|", multiLine=True, lineSep="\n")
@@ -74,8 +76,12 @@ def test_tables_come_back_from_a_database_exactly(spark, awkward_dir, tmp_path,
     profiles.write_text(f"[staging]\nurl = jdbc:derby:memory:{uuid.uuid4().hex};create=true\n")
     options = dict(profiles_file=str(profiles), profile="staging", tables="orders")
     orders = table_rows(awkward_dir, ORDERS.table)
-    for _ in range(2):
-        assert_rows(publishing.database_export(spark, awkward_dir, **options), [(ORDERS.table, len(orders))])
+    assert_rows(
+        publishing.database_export(spark, awkward_dir, **options), [(ORDERS.table, len(orders))]
+    )
+    assert publishing.database_export(
+        spark, awkward_dir, **options, load_date=MONDAY
+    ).first().row_count
     publishing.database_import(spark, workspace.root, **options)
     (imported,) = local_path(workspace.path("imported")).iterdir()
     assert_rows(read_table(spark, str(imported), ORDERS.table), [row.values() for row in orders])
@@ -85,7 +91,9 @@ def test_a_profile_takes_its_password_from_the_environment(tmp_path, monkeypatch
     # The address and password are made up for the test.
     monkeypatch.setenv("WAREHOUSE_PASSWORD", "made-up")
     profiles = tmp_path / "profiles.ini"
-    profiles.write_text("[a]\nurl = jdbc:x\nmax_attempts = 2\nuser = me\npassword_env = WAREHOUSE_PASSWORD")
+    profiles.write_text(
+        "[a]\nurl = jdbc:x\nmax_attempts = 2\nuser = me\npassword_env = WAREHOUSE_PASSWORD"
+    )
     profile = Profile.from_file(str(profiles), "a")
     assert profile == Profile("jdbc:x", max_attempts=2, options=dict(user="me", password="made-up"))
     assert "made-up" not in repr(profile)

@@ -32,7 +32,9 @@ def test_row_count_verdicts_at_their_limits(spark, tmp_path):
     orders, expected = [], []
     for place, ((usual, today), verdict) in enumerate(cases.items()):
         day = date(2025, 1, 8) + timedelta(days=20 * place)
-        orders += [dict(_load_date=day - timedelta(days=7))] * usual + [dict(_load_date=day)] * today
+        orders += [dict(_load_date=day - timedelta(days=7))] * usual + [
+            dict(_load_date=day)
+        ] * today
         expected.append((ORDERS.table, day, today, usual, *verdict))
     suite = Suite(steady_volume=(ORDERS,))
     judged = checks.judge_row_counts(measure_orders(spark, tmp_path, orders, suite), suite)
@@ -55,11 +57,14 @@ def test_null_rates_are_cut_to_whole_percentages(spark, tmp_path):
 
 def test_a_repeated_run_stores_reports_and_alerts_once(spark, awkward_dir, workspace):
     for _ in range(2):
-        results = quality.data_quality_run(spark, awkward_dir, workspace.root, run_id="one").collect()
+        results = quality.data_quality_run(
+            spark, awkward_dir, workspace.root, run_id="one"
+        ).collect()
     assert spark.read.parquet(workspace.path("quality/results")).count() == len(results) == 24
     report = local_path(workspace.path("reports/dq_report_20250307.txt")).read_text()
     for result in results:
-        assert f"[{result.status}] {result.check_type}:{result.target}: {result.details}\n" in report
+        finding = f"[{result.status}] {result.check_type}:{result.target}: {result.details}\n"
+        assert finding in report
         assert result.details
     assert report.endswith(f"failed {sum(result.status == 'FAIL' for result in results)}\n")
     assert_rows(
@@ -75,7 +80,9 @@ def test_an_absent_table_fails_the_run_loudly(spark, tmp_path, workspace):
 
 
 def test_key_growth_is_within_its_error(spark, data_dir):
-    estimates = {tuple(row[:4]): row for row in quality.approx_key_growth(spark, data_dir).collect()}
+    estimates = {
+        tuple(row[:4]): row for row in quality.approx_key_growth(spark, data_dir).collect()
+    }
     exact = run_sql(EXACT_KEY_GROWTH, data_dir)
     assert len(estimates) == len(exact)
     for truth in exact:
@@ -91,4 +98,6 @@ def test_key_growth_stays_within_its_error_when_sketches_are_full(spark):
         "string(id % 500000) AS order_id", "DATE '2025-02-01' + int(id / 300000) AS _load_date"
     )
     growth = key_growth({ORDERS: orders}).orderBy("load_date").collect()
-    assert [day.keys_to_date for day in growth] == pytest.approx([300_000, 500_000, 500_000], rel=0.03)
+    assert [day.keys_to_date for day in growth] == pytest.approx(
+        [300_000, 500_000, 500_000], rel=0.03
+    )

@@ -62,11 +62,15 @@ def assert_synced(result, workspace, data_dir):
             expected.append((file.id, number, file.table, key, file.day, file.name))
     assert_rows(result, expected)
     assert_rows(Archive(workspace).read().select("file_id"), [(f.id,) for f in files if f.loads])
-    assert_rows(Quarantine(workspace).held().select("file_id"), [(f.id,) for f in files if not f.loads])
+    assert_rows(
+        Quarantine(workspace).held().select("file_id"), [(f.id,) for f in files if not f.loads]
+    )
 
 
 def test_incremental_sync(spark, sample_dir, workspace):
-    assert_synced(streaming.incremental_sync(spark, sample_dir, workspace.root), workspace, sample_dir)
+    assert_synced(
+        streaming.incremental_sync(spark, sample_dir, workspace.root), workspace, sample_dir
+    )
 
 
 def test_incremental_sync_across_restarts(in_three_deliveries, awkward_dir, workspace):
@@ -89,7 +93,9 @@ def test_transaction_upsert_across_restarts(spark, in_three_deliveries, awkward_
     result = in_three_deliveries(streaming.stream_transaction_upsert, table, "_load_date")
     assert_matches_sql(result, duckdb_sql.STREAM_TRANSACTION_UPSERT, awkward_dir)
     keyless = spark.read.parquet(workspace.path("quarantine/keyless_transactions"))
-    assert keyless.count() == sum(not row["transaction_id"] for row in table_rows(awkward_dir, table))
+    assert keyless.count() == sum(
+        not row["transaction_id"] for row in table_rows(awkward_dir, table)
+    )
 
 
 def test_log_monitor_across_restarts(in_three_deliveries, awkward_dir, workspace):
@@ -102,8 +108,20 @@ def test_log_monitor_across_restarts(in_three_deliveries, awkward_dir, workspace
 @pytest.mark.parametrize(
     ("job", "statement", "table", "arrival", "moment"),
     [
-        (streaming.health_change_alerts, "HEALTH_CHANGE_ALERTS", "health_runs", "checked_at", "checked_at"),
-        (streaming.stream_alert_cooldown, "STREAM_ALERT_COOLDOWN", "job_log", "written_at", "sent_at"),
+        (
+            streaming.health_change_alerts,
+            "HEALTH_CHANGE_ALERTS",
+            "health_runs",
+            "checked_at",
+            "checked_at",
+        ),
+        (
+            streaming.stream_alert_cooldown,
+            "STREAM_ALERT_COOLDOWN",
+            "job_log",
+            "written_at",
+            "sent_at",
+        ),
     ],
 )
 def test_dependent_alerts_across_restarts(
@@ -113,18 +131,24 @@ def test_dependent_alerts_across_restarts(
     assert_matches_sql(result, getattr(duckdb_sql, statement), awkward_dir)
     alerts = queued(workspace).collect()
     assert len({alert.alert_id for alert in alerts}) == len(alerts)
-    assert {(a.host, a.raised_at) for a in alerts} >= {(r.host, r[moment]) for r in result.collect()}
+    assert {(a.host, a.raised_at) for a in alerts} >= {
+        (r.host, r[moment]) for r in result.collect()
+    }
 
 
 def log_line(line_id, written_at, line):
-    return dict(line_id=line_id, host="a", log_file="a.log", rotation=0, written_at=written_at, line=line)
+    return dict(
+        line_id=line_id, host="a", log_file="a.log", rotation=0, written_at=written_at, line=line
+    )
 
 
 def test_a_cooldown_lasts_over_midnight_and_a_restart(spark, tmp_path, workspace):
     start = datetime(2025, 2, 3, 23, 59)
     for seconds in ([0], [100, 900, 1000], [1799, 1800]):
         lines = [log_line(n, start + timedelta(seconds=n), "Killed") for n in seconds]
-        sent = streaming.stream_alert_cooldown(spark, write_tables(tmp_path, job_log=lines), workspace.root)
+        sent = streaming.stream_alert_cooldown(
+            spark, write_tables(tmp_path, job_log=lines), workspace.root
+        )
     assert_rows(sent.select("line_id", "suppressed_before"), [(0, 0), (900, 1), (1800, 2)])
     assert queued(workspace).count() == 3
 
@@ -132,10 +156,16 @@ def test_a_cooldown_lasts_over_midnight_and_a_restart(spark, tmp_path, workspace
 def test_a_failure_set_is_remembered_over_months_and_a_restart(spark, tmp_path, workspace):
     for delivery in ({1: "A"}, {3: "A", 4: "B"}, {5: "", 6: "B"}):
         runs = [
-            dict(host="a", checked_at=datetime(2025, month, 1), checks=[dict(name=n) for n in failing])
+            dict(
+                host="a",
+                checked_at=datetime(2025, month, 1),
+                checks=[dict(name=n) for n in failing],
+            )
             for month, failing in delivery.items()
         ]
-        streaming.health_change_alerts(spark, write_tables(tmp_path, health_runs=runs), workspace.root)
+        streaming.health_change_alerts(
+            spark, write_tables(tmp_path, health_runs=runs), workspace.root
+        )
     assert_rows(queued(workspace).selectExpr("month(raised_at)"), [(1,), (4,), (6,)])
 
 

@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql, local_path, run_sql
 
 @pytest.mark.usefixtures("many_partitions")
 def test_one_days_summaries_are_written_in_order(spark, awkward_dir, workspace):
-    result = traffic.access_log_report(spark, awkward_dir, workspace.root, log_date=date(2025, 3, 1))
+    result = traffic.access_log_report(
+        spark, awkward_dir, workspace.root, log_date=date(2025, 3, 1)
+    )
     one_day = f"SELECT * FROM ({duckdb_sql.ACCESS_LOG_REPORT}) WHERE log_date = '2025-03-01'"
     assert_matches_sql(result, one_day, awkward_dir)
 
@@ -61,7 +63,7 @@ def test_heavy_clients_are_within_their_error(spark, data_dir):
 
 
 def test_heavy_clients_stand_out_from_far_more_clients_than_are_tracked(spark):
-    client = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 126 = 1 THEN 'light' ELSE string(id) END"
+    client = "if(id % 100 = 0, 'heavy', if(id % 126 = 1, 'light', string(id)))"
     requests = spark.range(400_000, numPartitions=4).selectExpr(
         "TIMESTAMP '2025-02-03' AS requested_at", f"{client} AS client_ip"
     )
