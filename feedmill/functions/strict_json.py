@@ -21,7 +21,8 @@ ship_with_tasks(__name__)
 ENVELOPE_KEYS = ("data", "results", "records")
 
 _TEXTS = pa.list_(pa.string())
-_RECORDS = pa.list_(pa.struct([("names", _TEXTS), ("cells", _TEXTS), ("kinds", _TEXTS)]))
+_PAGE_RECORDS = pa.list_(pa.struct({"names": _TEXTS, "cells": _TEXTS}))
+_FILE_RECORDS = pa.list_(pa.struct({"names": _TEXTS, "cells": _TEXTS, "kinds": _TEXTS}))
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
@@ -58,10 +59,13 @@ def _encode(value) -> str:
     return json.dumps(value)
 
 
-def _flatten(record: dict) -> tuple[list, list, list]:
-    values = record.values()
-    cells = [v if v is None or isinstance(v, str) else _encode(v) for v in values]
-    return list(record), cells, [_KINDS.get(type(v), "nested") for v in values]
+def _fields(record: dict) -> tuple[list, list]:
+    cells = [v if v is None or isinstance(v, str) else _encode(v) for v in record.values()]
+    return list(record), cells
+
+
+def _kinds(record: dict) -> list:
+    return [_KINDS.get(type(value), "nested") for value in record.values()]
 
 
 def _page_elements(page) -> list:
@@ -95,18 +99,18 @@ def file_records(content: Column) -> Column:
 
     def objects(value) -> list:
         elements = value if isinstance(value, list) else [value]
-        return [_flatten(element) for element in elements if isinstance(element, dict)]
+        return [(*_fields(e), _kinds(e)) for e in elements if isinstance(e, dict)]
 
-    return _per_document(content, objects, _RECORDS)
+    return _per_document(content, objects, _FILE_RECORDS)
 
 
 def page_records(body: Column) -> Column:
-    """The records of an API response like `file_records`; one that is no object has no fields."""
+    """The records of an API response as `(names, cells)`; one that is no object has no fields."""
 
     def fields(page) -> list:
-        return [_flatten(e if isinstance(e, dict) else {}) for e in _page_elements(page)]
+        return [_fields(e if isinstance(e, dict) else {}) for e in _page_elements(page)]
 
-    return _per_document(body, fields, _RECORDS)
+    return _per_document(body, fields, _PAGE_RECORDS)
 
 
 def page_record_texts(body: Column) -> Column:

@@ -8,10 +8,13 @@ from feedmill.plans.intake.validation import (
     schema_drift,
     validate_landed_files,
 )
+from feedmill.plans.intake.vendors import api_reliability, api_repeated_pages
 
 __all__ = [
     "api_fetch",
     "api_pull",
+    "api_reliability",
+    "api_repeated_pages",
     "api_transaction_records",
     "archive_landed_files",
     "collect_file_drops",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.feeds import TRANSACTIONS
 from feedmill.functions.strict_json import page_record_texts
 from feedmill.operators.frames import cached, literal_rows, materialize, spread
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import Outbox, raised_here_and_now
 from feedmill.sinks.parquet import append_new, partitioned
 from feedmill.sources.api_pages import (
     ENDPOINTS,
@@ -42,7 +42,7 @@ def summarise_fetches(fetches: DataFrame) -> DataFrame:
 
 def _fetch_warnings(fetches: DataFrame) -> DataFrame:
     return fetches.where("outcome <> 'complete'").selectExpr(
-        "concat_ws('/', 'fetch', run_id, vendor, endpoint) AS alert_id",
+        "concat_ws('/', run_id, vendor, endpoint) AS alert_id",
         "'WARNING' AS severity",
         f"""concat('Fetch ', run_id, ' of ', vendor, '/', endpoint, CASE outcome
                 WHEN 'page_limit' THEN ' stopped at the limit of {PAGE_LIMIT} pages'
@@ -69,7 +69,7 @@ def api_fetch(spark: SparkSession, data_dir: str, workspace_dir: str | None = No
     with cached(decode_pages(pages, page_record_texts)) as decoded:
         fetches = materialize(judge_fetches(decoded))
         _write_json_lines(delivered_records(decoded, fetches), workspace.new_output("api_records"))
-    Outbox(workspace).post(_fetch_warnings(fetches))
+    Outbox(workspace, "fetches").post(raised_here_and_now(_fetch_warnings(fetches)))
     return summarise_fetches(fetches)
 
 

@@ -1,6 +1,6 @@
 """What the intake jobs return, stated in DuckDB SQL for the tests."""
 
-from feedmill.functions.duckdb_sql import trimmed, utc
+from feedmill.functions.duckdb_sql import percentage, severity, trimmed, utc
 
 API_FETCH = f"""
     WITH RECURSIVE fetches AS (
@@ -34,6 +34,19 @@ API_FETCH = f"""
            coalesce(total, 0) AS record_count
     FROM walk WHERE outcome IS NOT NULL"""
 
+API_RELIABILITY = f"""
+    SELECT vendor, endpoint, {utc("fetched_at")}::DATE AS call_date, count(*) AS calls,
+           count(*) FILTER (http_status <> 200) AS failures,
+           count(*) FILTER (http_status = 0) AS unanswered,
+           count(*) FILTER (http_status IN (401, 403)) AS unauthorised,
+           count(*) FILTER (http_status = 429) AS throttled,
+           count(*) FILTER (http_status >= 500) AS server_errors,
+           count(*) FILTER (attempt > 1) AS retries,
+           count(*) FILTER (attempt > 1 AND http_status = 200) AS retries_ok,
+           {percentage("failures", "calls")} AS failure_pct,
+           {severity("failures", "calls")} AS severity
+    FROM api_pages GROUP BY vendor, endpoint, call_date"""
+
 ARCHIVE_LANDED_FILES = rf"""
     SELECT file_id,
            strftime(stamp, 'archive/%Y/%m/%d/') || regexp_replace(file_name, '\.(csv|json)$', '')

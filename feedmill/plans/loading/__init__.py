@@ -6,6 +6,7 @@ from feedmill.plans.loading.bulk import bulk_load
 from feedmill.plans.loading.evolving import ingest_inventory_evolving
 from feedmill.plans.loading.ingest import (
     ingest_customers,
+    ingest_inventory,
     ingest_orders,
     ingest_products,
     ingest_shipments,
@@ -18,6 +19,7 @@ from feedmill.plans.loading.upsert import upsert_orders
 __all__ = [
     "bulk_load",
     "ingest_customers",
+    "ingest_inventory",
     "ingest_inventory_evolving",
     "ingest_orders",
     "ingest_products",

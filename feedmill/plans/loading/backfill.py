@@ -16,7 +16,7 @@ from feedmill.sinks.outbox import Outbox
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.feed_files import feed_files, parse_repaired_files
 from feedmill.sources.tables import read_table
-from feedmill.workspace import Workspace, unique_name
+from feedmill.workspace import Workspace
 
 _COUNTS = ["rows_before", "rows_deleted", "files_ok", "files_failed", "rows_reloaded", "rows_after"]
 
@@ -89,12 +89,10 @@ def reprocess_date_range(
     else:
         archived = read_table(spark, data_dir, "landed_files")
 
-    outbox, run = Outbox(workspace), f"backfill/{unique_name()}"
-    title = f"Backfill of {start} to {end}"
-    outbox.alert(f"{run}/start", "WARNING", f"{title} begun: {len(days)} days, {len(feeds)} tables")
-    with outbox.critical_on_failure(run, title):
+    outbox, title = Outbox(workspace, "backfills"), f"Backfill of {start} to {end}"
+    outbox.alert("WARNING", f"{title} begun: {len(days)} days, {len(feeds)} tables")
+    with outbox.critical_on_failure(title):
         changes = backfill(archived, workspace, warehouse, start, end, feeds)
     ok, failed = (n or 0 for n in changes.agg(F.sum("files_ok"), F.sum("files_failed")).first())
-    severity = "WARNING" if failed else "INFO"
-    outbox.alert(f"{run}/finish", severity, f"{title} done: {ok} files loaded, {failed} failed")
+    outbox.alert("WARNING" if failed else "INFO", f"{title} loaded {ok} files; {failed} failed")
     return changes

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.feeds import CUSTOMERS, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS, Feed
+from feedmill.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS, Feed
 from feedmill.operators.frames import cached, union_all
 from feedmill.sinks.parquet import append_new
 from feedmill.sources.feed_files import parse_files, read_feed_files, records_of, structure_fault
@@ -76,3 +76,10 @@ def ingest_products(
 ) -> DataFrame:
     """Read delivered catalogue files into a typed product table."""
     return _ingest(PRODUCTS, spark, data_dir, workspace_dir)
+
+
+def ingest_inventory(
+    spark: SparkSession, data_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
+    """Read the known columns of delivered stock counts into a typed table."""
+    return _ingest(INVENTORY, spark, data_dir, workspace_dir)

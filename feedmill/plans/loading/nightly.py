@@ -20,7 +20,7 @@ from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
 from feedmill.plans.quality.checks import STANDARD_SUITE, measure
 from feedmill.plans.quality.run import check_results, store_results
 from feedmill.sinks.files import Archive, LoadLedger, Quarantine
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import Outbox, raised_here_and_now
 from feedmill.sinks.parquet import AppendTable, append_new
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources import api_pages
@@ -120,6 +120,7 @@ class NightlyRun:
     def __init__(self, workspace: Workspace, warehouse: Warehouse):
         self._workspace = workspace
         self._warehouse = warehouse
+        self.outbox = Outbox(workspace, "nightly")
         self.loads = AppendTable(
             workspace,
             "nightly/loads",
@@ -159,13 +160,13 @@ class NightlyRun:
         measures = measure(self._warehouse.tables(), STANDARD_SUITE, (first, last))
         results = check_results(measures.where(f"check_date IN ({listed})"), STANDARD_SUITE)
         summaries = materialize(_run_summaries(outcomes, results, run_id))
-        alerts = summaries.selectExpr("'nightly/' || load_date AS alert_id", "severity", "message")
+        alerts = raised_here_and_now(summaries.withColumnRenamed("load_date", "alert_id"))
         run_together(
             self._workspace.spark,
             [
                 partial(store_results, self._workspace, results, run_id),
                 partial(self.loads.append_new, _daily_loads(outcomes, results)),
-                partial(Outbox(self._workspace).post, alerts),
+                partial(self.outbox.post, alerts),
             ],
         )
         self.runs.append_new(summaries)
@@ -224,6 +225,7 @@ def nightly_etl(
     warehouse = Warehouse(workspace).start_from(data_dir)
     nightly = NightlyRun(workspace, warehouse)
     if open_days := nightly.open_days(days):
-        landed = read_table(spark, data_dir, "landed_files")
-        nightly.run(landed, read_table(spark, data_dir, "api_pages"), open_days)
+        with nightly.outbox.critical_on_failure(f"Nightly run of {run_date}"):
+            landed = read_table(spark, data_dir, "landed_files")
+            nightly.run(landed, read_table(spark, data_dir, "api_pages"), open_days)
     return nightly.loads.read().where(F.col("load_date").between(days[0], days[-1]))

@@ -44,7 +44,7 @@ def retry_quarantined(workspace: Workspace, max_retries: int = 1) -> DataFrame:
         Archive(workspace).add(recovered)
         ledger.record(recovered, batch)
         summary = f"Retry of quarantined files: {files - failed} loaded, {failed} still failing"
-        Outbox(workspace).alert(batch, "WARNING" if failed else "INFO", summary)
+        Outbox(workspace, "retries").alert("WARNING" if failed else "INFO", summary, batch)
         quarantine.record_retries(retried)
     return retried.selectExpr(
         "file_id",

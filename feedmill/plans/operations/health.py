@@ -38,7 +38,7 @@ def _hourly_pieces(probes: DataFrame) -> DataFrame:
     return (
         observations.withColumns(passes)
         .where("fails OR checked_at = first_pass")
-        .groupBy(*hourly, "passed_at")
+        .groupBy(*hourly, "first_pass", "passed_at")
         .agg(
             F.expr("min(checked_at) FILTER (WHERE fails) AS started_at"),
             F.expr("max(checked_at) FILTER (WHERE fails) AS last_failed_at"),
@@ -48,22 +48,28 @@ def _hourly_pieces(probes: DataFrame) -> DataFrame:
 
 
 def outages(health_runs: DataFrame) -> DataFrame:
-    """Each longest run of failing observations of a check, with the pass that ended it."""
-    # An hour's open piece comes before its closed ones, so it sees only later hours' passes.
-    newest_first = Window.partitionBy(*_CHECK).orderBy(
+    """Each longest run of failing observations of a check, with the pass that ended it.
+
+    A piece between two passes of one hour is a whole outage and stays in its hour. Only an hour's
+    first and last piece meet those of other hours, so the calendar bounds that window.
+    """
+    neighbours = [*_CHECK, "whole_in_hour"]
+    # An hour's open piece comes before its first one, so it sees only later hours' passes.
+    newest_first = Window.partitionBy(*neighbours).orderBy(
         F.desc("hour"), F.desc_nulls_first("passed_at")
     )
     return (
         _hourly_pieces(probe_outcomes(health_runs))
+        .withColumn("whole_in_hour", F.expr("if(passed_at > first_pass, hour, NULL)"))
         .withColumn("recovered_at", F.min("passed_at").over(newest_first))
         .where("failed_runs > 0")
-        .groupBy(*_CHECK, "recovered_at")
+        .groupBy(*neighbours, "recovered_at")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("last_failed_at").alias("last_failed_at"),
             F.sum("failed_runs").alias("failed_runs"),
         )
-        .selectExpr("* EXCEPT (recovered_at)", "recovered_at")
+        .selectExpr("* EXCEPT (whole_in_hour, recovered_at)", "recovered_at")
         .withColumn("outage_seconds", seconds_between("started_at", "recovered_at"))
     )
 

@@ -52,8 +52,8 @@ def alert_routing(
 ) -> DataFrame:
     """Fan logged alerts out to chat, email and paging by severity, as rows in the outbox."""
     alerts = materialize(logged_alerts(read_entries(spark, data_dir, ["Sending alert ["])))
-    outbox = Outbox(Workspace(spark, workspace_dir))
-    outbox.post(alerts.withColumn("alert_id", F.expr("concat('log_line/', line_id)")))
+    outbox = Outbox(Workspace(spark, workspace_dir), "logged_alerts")
+    outbox.post(alerts.withColumn("alert_id", F.col("line_id")))
     return route_alerts(alerts).selectExpr("line_id", "channel", "* EXCEPT (line_id, channel)")
 
 

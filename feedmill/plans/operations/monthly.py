@@ -127,5 +127,5 @@ def monthly_report(
     text, name = report_text(figures, first_day), f"monthly_report_{first_day:%Y-%m}"
     workspace = Workspace(spark, workspace_dir)
     workspace.storage.write_text(workspace.path(f"reports/{name}.txt"), text)
-    Outbox(workspace).email(name, subject=text.partition("\n")[0], body=text)
+    Outbox(workspace, "reports").email(subject=text.partition("\n")[0], body=text)
     return literal_rows(spark, _SCHEMA, figures)

@@ -118,8 +118,8 @@ def data_quality_run(
     run_id = run_id or f"quality_{run_date:%Y%m%d}"
     suite = replace(STANDARD_SUITE, deviation_limit=deviation_limit)
     workspace = Workspace(spark, workspace_dir)
-    outbox = Outbox(workspace)
-    with outbox.critical_on_failure(f"quality/{run_id}", f"Quality run {run_id}"):
+    outbox = Outbox(workspace, "quality")
+    with outbox.critical_on_failure(f"Quality run {run_id}"):
         measures = checks.measure(read_feed_tables(spark, data_dir), suite, (run_date, run_date))
         results = check_results(measures, suite)
         store_results(workspace, results, run_id)
@@ -132,5 +132,5 @@ def data_quality_run(
         troubled = sum(finding.status != "PASS" for finding in findings)
         severity = "CRITICAL" if exit_code == 1 else "WARNING"
         message = f"Quality run {run_id}: {troubled} of {len(findings)} checks did not pass"
-        outbox.alert(f"quality/{run_id}/{severity}", severity, f"{message}; see {report}")
+        outbox.alert(severity, f"{message}; see {report}", f"{run_id}/{severity}")
     return results.drop("check_date").withColumn("exit_code", F.lit(exit_code))

@@ -100,7 +100,8 @@ def access_log_report(
     else:
         requests = requests_in(spread(lines))
     usage = daily_usage(requests)
-    _write_summaries(usage, Workspace(spark, workspace_dir).new_output("access_report"))
+    if not usage.isEmpty():
+        _write_summaries(usage, Workspace(spark, workspace_dir).new_output("access_report"))
     return usage
 
 

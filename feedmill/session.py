@@ -10,17 +10,20 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on hot keys rely on Spark splitting oversized partitions.
-    "spark.sql.adaptive.enabled": "true",
+# Applied to any session, unless its owner has chosen another value.
+PREFERRED_SETTINGS = {
+    # Joins on hot keys rely on adaptive execution splitting oversized partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One value may be a whole file or API page, and 4096 of those do not fit in a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
-# On one machine, listing folders directly is quicker than starting a job for it.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+# On one machine tasks are cheap, and listing folders is quicker than starting a job for it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,7 +35,7 @@ STARTUP_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs; master, catalog and sizing come from `spark-submit`."""
-    everything = {**REQUIRED_SETTINGS, **STARTUP_SETTINGS, **(settings or {})}
+    everything = {**STARTUP_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("feedmill").config(map=everything).getOrCreate()
 
 
@@ -41,9 +44,11 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the settings the jobs depend on to a session that was started elsewhere."""
-    for name, value in (REQUIRED_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
-        spark.conf.set(name, value)
+    """Make a session's days UTC days, and fill in the settings that the jobs run best with."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 @contextmanager

@@ -27,6 +27,8 @@ _COLUMNS = {
     "mention": "boolean",
     "payload": "string",
 }
+_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+_KEY = ["alert_id", "channel"]
 
 
 def route_alerts(alerts: DataFrame) -> DataFrame:
@@ -48,53 +50,57 @@ def route_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def raised_here_and_now(alerts: DataFrame) -> DataFrame:
+    """Add the `host` and `raised_at` of alerts that the running job raises itself."""
+    return alerts.withColumns({"host": F.lit(socket.gethostname()), "raised_at": F.now()})
+
+
+def read_outbox(workspace: Workspace) -> DataFrame:
+    """Every queued message of every `topic`."""
+    return AppendTable(workspace, "outbox", f"{_SCHEMA}, topic string", _KEY).read()
+
+
 class Outbox:
-    """A workspace's outgoing messages. Each `alert_id` is queued once per channel."""
+    """One job's outgoing messages. Each `alert_id` is queued once per channel.
 
-    def __init__(self, workspace: Workspace):
-        schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-        self._spark = workspace.spark
-        self._table = AppendTable(workspace, "outbox", schema, ["alert_id", "channel"])
+    Every topic has a folder of its own, so that different jobs can queue at the same time.
+    """
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def __init__(self, workspace: Workspace, topic: str):
+        self._spark = workspace.spark
+        self._table = AppendTable(workspace, f"outbox/topic={topic}", _SCHEMA, _KEY)
 
     def post(self, alerts: DataFrame) -> None:
-        """Queue `(alert_id, severity, message)` rows, raised here and now unless they say where."""
-        self._queue(route_alerts(self._stamped(alerts)))
+        """Queue `(alert_id, host, raised_at, severity, message)` rows."""
+        self._queue(route_alerts(alerts))
 
-    def alert(self, alert_id: str, severity: str, message: str) -> None:
-        """Queue one alert about the running job itself."""
-        log.log(logging.getLevelNamesMapping().get(severity, logging.INFO), message)
-        self.post(self._one(alert_id, severity, message))
+    def alert(self, severity: str, message: str, alert_id: str | None = None) -> None:
+        """Queue one alert about the running job; without an id it is always a new one."""
+        log.log(logging.getLevelNamesMapping()[severity], message)
+        self.post(self._one(alert_id or unique_name(), severity, message))
 
     @contextmanager
-    def critical_on_failure(self, job_id: str, title: str) -> Iterator[None]:
+    def critical_on_failure(self, title: str) -> Iterator[None]:
         """Queue a critical alert if the block raises, and let the error pass on."""
         try:
             yield
         except Exception as error:
             cause = str(error).partition("\n")[0]
-            self.alert(f"{job_id}/failed/{unique_name()}", "CRITICAL", f"{title} failed: {cause}")
+            self.alert("CRITICAL", f"{title} failed: {cause}")
             raise
 
-    def email(self, alert_id: str, subject: str, body: str) -> None:
-        """Queue a message that is meant for email alone."""
-        routed = route_alerts(self._stamped(self._one(alert_id, "INFO", subject)))
+    def email(self, subject: str, body: str) -> None:
+        """Queue a message that is meant for email alone, once per subject."""
+        routed = route_alerts(self._one(subject, "INFO", subject))
         letter = F.to_json(F.struct(F.lit(subject).alias("subject"), F.lit(body).alias("body")))
-        for_email = {"channel": F.lit("email"), "color": F.expr("string(NULL)"), "payload": letter}
+        for_email = {"channel": F.lit("email"), "color": F.lit(None), "payload": letter}
         self._queue(routed.withColumns(for_email))
 
-    def _one(self, *alert: str) -> DataFrame:
+    def _one(self, alert_id: str, severity: str, message: str) -> DataFrame:
         schema = "alert_id string, severity string, message string"
-        return literal_rows(self._spark, schema, [alert])
-
-    @staticmethod
-    def _stamped(alerts: DataFrame) -> DataFrame:
-        if "host" in alerts.columns:
-            return alerts
-        here_and_now = {"host": F.lit(socket.gethostname()), "raised_at": F.current_timestamp()}
-        return alerts.withColumns(here_and_now)
+        alert = literal_rows(self._spark, schema, [(alert_id, severity, message)])
+        return raised_here_and_now(alert)
 
     def _queue(self, routed: DataFrame) -> None:
-        self._table.append_new(routed.selectExpr(*_COLUMNS))
+        columns = (f"cast({name} AS {kind})" for name, kind in _COLUMNS.items())
+        self._table.append_new(routed.selectExpr(*columns))

@@ -89,13 +89,13 @@ def health_change_alerts(
             batch_id, batch.drop("total_checks"), lambda rows: _last_runs(rows, ["host", "day"])
         )
         alerts = _health_alerts(history.written_by(batch_id)).selectExpr(
-            "concat_ws('/', 'health', host, unix_micros(checked_at)) AS alert_id",
+            "concat_ws('/', host, unix_micros(checked_at)) AS alert_id",
             "host",
             "checked_at AS raised_at",
             "'WARNING' AS severity",
             "concat(failed_count, ' of ', total_checks, ' failing: ', failed_checks) AS message",
         )
-        Outbox(workspace).post(alerts)
+        Outbox(workspace, "health").post(alerts)
 
     catch_up(runs, workspace, "health_change_alerts", judge)
     return _health_alerts(history.read())
@@ -149,13 +149,13 @@ def stream_alert_cooldown(
         judged = throttle(moments, _LOG_FILE, "written_at", cooldown_seconds)
         history.replace_periods(batch_id, judged.where(affected))
         alerts = history.written_by(batch_id).where("written_at = sent_at").selectExpr(
-            "concat('grave_line/', line_id) AS alert_id",
+            "line_id AS alert_id",
             "host",
             "sent_at AS raised_at",
             "'WARNING' AS severity",
             "concat('Line ', line_id, ' of ', log_file, ' holds a grave pattern') AS message",
         )
-        Outbox(workspace).post(alerts)
+        Outbox(workspace, "grave_lines").post(alerts)
 
     catch_up(triggers, workspace, "alert_cooldown", judge)
     return _sent_alerts(history.read())

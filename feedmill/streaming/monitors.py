@@ -74,7 +74,7 @@ def _scan_alerts(scans: DataFrame, lines: DataFrame) -> DataFrame:
     )
     alerted = _judged_scans(scans).where("alerted").join(samples, _SCAN, "left")
     return alerted.selectExpr(
-        "concat_ws('/', 'log_scan', host, log_file, unix_seconds(scan_at)) AS alert_id",
+        "concat_ws('/', host, log_file, unix_seconds(scan_at)) AS alert_id",
         "host",
         "scan_at AS raised_at",
         "'WARNING' AS severity",
@@ -97,7 +97,7 @@ def log_monitor(spark: SparkSession, data_dir: str, workspace_dir: str | None =
 
     def scan(batch: DataFrame, batch_id: int) -> None:
         scans.merge(batch_id, _as_tallies(batch), _per_scan)
-        Outbox(workspace).post(_scan_alerts(scans.written_by(batch_id), batch))
+        Outbox(workspace, "log_scans").post(_scan_alerts(scans.written_by(batch_id), batch))
 
     catch_up(lines, workspace, "log_monitor", scan)
     return _judged_scans(scans.read())

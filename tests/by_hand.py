@@ -262,7 +262,7 @@ class Fetch:
     pages: list[list[Record]] | None
 
 
-def _page_records(body: str | None) -> list[Record]:
+def page_records(body: str | None) -> list[Record]:
     try:
         page = decode_json(body or "")
         found = next(
@@ -279,7 +279,7 @@ def _walk(responses: list[dict], page_size: int | None) -> list[list[Record]] |
         answers = [r for r in responses if r["page_no"] == page_no and r["http_status"] == 200]
         if not answers or not page_size:
             return None
-        pages.append(_page_records(min(answers, key=lambda r: r["attempt"])["body"]))
+        pages.append(page_records(min(answers, key=lambda r: r["attempt"])["body"]))
         if len(pages[-1]) < page_size:
             break
     return pages
@@ -304,6 +304,7 @@ READERS = {
     **dict.fromkeys(("quantity", "total_orders", "min_order_qty", "lead_time_days"), whole_number),
     **dict.fromkeys(("order_date", "ship_date", "delivery_date", "created_date"), day),
     **dict(last_order_date=day, last_updated=day, timestamp=instant),
+    **dict(quantity_on_hand=whole_number, quantity_reserved=whole_number, counted_at=instant),
     **dict(phone=phone, weight_lbs=measure, active=boolean),
 }
 

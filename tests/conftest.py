@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -25,7 +27,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
             "spark.driver.memory": "4g",
+            # The tests are many short jobs, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
@@ -56,6 +61,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run_all(spark):
+    """Run many jobs on a data folder side by side, once, and keep each one's result or error."""
+
+    def finish(job, data_dir: str):
+        return job(spark, data_dir).checkpoint()
+
+    @cache
+    def run(jobs: tuple, data_dir: str) -> dict:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {job: pool.submit(finish, job, data_dir) for job in jobs}
+
+    return run
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

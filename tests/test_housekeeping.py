@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from feedmill.feeds import FEEDS, ORDERS
 from feedmill.plans import housekeeping
 from feedmill.plans.housekeeping.backups import take_backup
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.tables import read_table
 from tests.support import assert_rows, local_path, table_rows, write_tables
@@ -78,7 +78,7 @@ def test_a_failed_backup_alerts_and_leaves_no_manifest(spark, orders_dir, worksp
     with pytest.raises(AnalysisException):
         housekeeping.backup_full(spark, orders_dir, workspace.root, now=february(3))
     assert not (folder / "manifest.txt").exists()
-    assert Outbox(workspace).read().first().severity == "CRITICAL"
+    assert read_outbox(workspace).first().severity == "CRITICAL"
 
 
 def test_an_incremental_backup_of_nothing_leaves_no_folder(spark, orders_dir, workspace):

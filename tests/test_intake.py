@@ -1,4 +1,5 @@
 import json
+from collections import defaultdict
 from datetime import date, datetime
 from urllib.parse import parse_qs, urlsplit
 
@@ -8,7 +9,8 @@ from feedmill.feeds import FEEDS, TRANSACTIONS
 from feedmill.operators.frames import literal_rows
 from feedmill.plans import intake
 from feedmill.sinks.files import Archive, Quarantine
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import read_outbox
+from feedmill.sources.api_pages import PAGE_SIZES
 from feedmill.sources.tables import read_table
 from feedmill.sources.vendor_api import VendorApi, pull_pages, walk_pages
 from tests import by_hand
@@ -108,13 +110,28 @@ def test_only_finished_fetches_are_written_and_the_others_warned_of(spark, awkwa
             json.loads(line)["run_id"] == fetch.run_id for line in lines
         ) == fetch.record_count
     warnings = [
-        row.message for row in Outbox(workspace).read().where("channel = 'email'").collect()
+        row.message for row in read_outbox(workspace).where("channel = 'email'").collect()
     ]
     assert len(warnings) == sum(fetch.outcome != "complete" for fetch in fetches)
     assert "Fetch 10 of vendor-c/shipments stopped at the limit of 100 pages" in warnings
     assert "Fetch 1 of vendor-b/transactions failed at page 2" in warnings
 
 
+def test_api_repeated_pages(spark, data_dir):
+    answers = defaultdict(dict)
+    for row in sorted(table_rows(data_dir, "api_pages"), key=lambda row: -row["attempt"]):
+        if row["http_status"] == 200 and 1 <= row["page_no"] <= 100 and row["vendor"] in PAGE_SIZES:
+            fetch = row["run_id"], row["vendor"], row["endpoint"]
+            answers[fetch][row["page_no"]] = by_hand.page_records(row["body"])
+    expected = []
+    for fetch, pages in answers.items():
+        repeats = [n for n in pages if pages[n] and pages[n] in (pages[m] for m in pages if m < n)]
+        if repeats:
+            records = sum(len(pages[n]) for n in repeats)
+            expected.append((*fetch, min(repeats), len(repeats), records))
+    assert_rows(intake.api_repeated_pages(spark, data_dir), expected)
+
+
 def test_archive_takes_late_files_and_reruns_without_doubles(spark, tmp_path, workspace):
     files = [landed(1, "a.csv", "x", "2025-02-03"), landed(2, "a.csv", "y", "2025-02-05")]
     data_dir = write_tables(tmp_path, landed_files=files)

@@ -10,7 +10,7 @@ from feedmill.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, SHIPME
 from feedmill.operators.calendar import days_from
 from feedmill.plans import loading
 from feedmill.sinks.files import Archive, LoadLedger, Quarantine
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
 from tests import by_hand
 from tests.support import assert_rows, landed, local_path, table_rows, write_tables
@@ -73,6 +73,7 @@ def stop_before_ledger(monkeypatch):
         (loading.ingest_shipments, SHIPMENTS),
         (loading.ingest_customers, CUSTOMERS),
         (loading.ingest_products, PRODUCTS),
+        (loading.ingest_inventory, INVENTORY),
     ],
 )
 def test_typed_ingest(spark, data_dir, workspace, job, feed):
@@ -217,7 +218,7 @@ def test_nightly_etl(spark, data_dir, workspace):
             for day in days
         ],
     )
-    assert Outbox(workspace).read().where("channel = 'slack'").count() == len(days)
+    assert read_outbox(workspace).where("channel = 'slack'").count() == len(days)
 
 
 def test_nightly_resumes_and_shares_files_with_the_sync(
@@ -304,7 +305,7 @@ def test_backfill_again_after_a_stop_reaches_the_same_state(
         loading.reprocess_date_range(spark, data_dir, workspace.root)
     loading.reprocess_date_range(spark, data_dir, workspace.root)
     assert loaded_orders(workspace) == ["new", "old 2"]
-    alerts = Outbox(workspace).read().where("channel = 'slack'").orderBy("raised_at").collect()
+    alerts = read_outbox(workspace).where("channel = 'slack'").orderBy("raised_at").collect()
     assert [alert.severity for alert in alerts] == ["WARNING", "CRITICAL", "WARNING", "INFO"]
 
 

@@ -3,14 +3,15 @@ from datetime import date
 
 from feedmill.plans import operations
 from feedmill.plans.operations.monthly import SECTION_TITLES, month_before
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import read_outbox
 from tests.support import assert_rows, local_path
 
 
 def test_alerts_reach_the_outbox_once_with_a_valid_payload(spark, awkward_dir, workspace):
     for _ in range(2):
         routed = operations.alert_routing(spark, awkward_dir, workspace.root)
-    assert_rows(Outbox(workspace).read().drop("alert_id"), routed.drop("line_id").collect())
+    queued = [(str(line_id), *rest, "logged_alerts") for line_id, *rest in routed.collect()]
+    assert_rows(read_outbox(workspace), queued)
     for alert in routed.collect():
         payload = json.loads(alert.payload)
         assert payload.pop("time").startswith(alert.raised_at.isoformat())
@@ -29,5 +30,5 @@ def test_a_month_without_data_is_reported_in_zeros_and_emailed(spark, awkward_di
     assert len(figures) == 6 + 3 + 3 + 4
     report = local_path(workspace.path("reports/monthly_report_2024-06.txt")).read_text()
     assert all(title in report for title in SECTION_TITLES.values())
-    (email,) = Outbox(workspace).read().collect()
+    (email,) = read_outbox(workspace).collect()
     assert (email.channel, json.loads(email.payload)["body"]) == ("email", report)

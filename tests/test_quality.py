@@ -10,7 +10,7 @@ from feedmill.plans.quality import checks
 from feedmill.plans.quality.checks import NullLimit, Suite
 from feedmill.plans.quality.duckdb_sql import EXACT_KEY_GROWTH
 from feedmill.plans.quality.profile import key_growth
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import read_outbox
 from feedmill.sources.tables import read_feed_tables
 from tests.support import assert_rows, local_path, run_sql, write_tables
 
@@ -68,7 +68,7 @@ def test_a_repeated_run_stores_reports_and_alerts_once(spark, awkward_dir, works
         assert result.details
     assert report.endswith(f"failed {sum(result.status == 'FAIL' for result in results)}\n")
     assert_rows(
-        Outbox(workspace).read().select("channel", "severity"),
+        read_outbox(workspace).select("channel", "severity"),
         [(channel, "CRITICAL") for channel in ("slack", "email", "pagerduty")],
     )
 
@@ -76,7 +76,7 @@ def test_a_repeated_run_stores_reports_and_alerts_once(spark, awkward_dir, works
 def test_an_absent_table_fails_the_run_loudly(spark, tmp_path, workspace):
     with pytest.raises(AnalysisException):
         quality.data_quality_run(spark, write_tables(tmp_path, vendor_a_orders=[]), workspace.root)
-    assert Outbox(workspace).read().first().severity == "CRITICAL"
+    assert read_outbox(workspace).first().severity == "CRITICAL"
 
 
 def test_key_growth_is_within_its_error(spark, data_dir):

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill import streaming
 from feedmill.sinks.files import Archive, Quarantine
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import read_outbox
 from feedmill.streaming import duckdb_sql
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_tables
@@ -50,7 +50,7 @@ def in_three_deliveries(spark, awkward_dir, tmp_path, workspace, stop_after_next
 
 
 def queued(workspace):
-    return Outbox(workspace).read().where("channel = 'slack' AND severity = 'WARNING'")
+    return read_outbox(workspace).where("channel = 'slack' AND severity = 'WARNING'")
 
 
 def assert_synced(result, workspace, data_dir):

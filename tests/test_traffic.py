@@ -27,6 +27,11 @@ def test_one_days_summaries_are_written_in_order(spark, awkward_dir, workspace):
         assert written == [row.item for row in rows]
 
 
+def test_a_day_without_requests_writes_nothing(spark, awkward_dir, workspace):
+    traffic.access_log_report(spark, awkward_dir, workspace.root, log_date=date(2024, 1, 1))
+    assert not local_path(workspace.root).exists()
+
+
 def test_distinct_clients_are_within_their_error(spark, data_dir):
     rows = traffic.approx_distinct_clients(spark, data_dir).collect()
     estimates = {tuple(row[:3]): tuple(row[3:]) for row in rows}
