@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,29 @@ from feedmill.feeds import Feed, FeedTables
 from feedmill.operators.frames import union_all
 
 
-def days_from(first: date, last: date) -> list[date]:
-    """Every day of a closed range, which must not be backwards."""
-    if first > last:
-        raise ValueError(f"The range starts on {first}, after its end on {last}")
-    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+@dataclass(frozen=True)
+class Span:
+    """The days from `first` to `last`, both included."""
+
+    first: date
+    last: date
+
+    def __post_init__(self):
+        if self.first > self.last:
+            raise ValueError(f"The range starts on {self.first}, after its end on {self.last}")
+
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1))
+
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+    def holds(self, column: str) -> Column:
+        """A test of a date or timestamp column, in a form that reaches the file scan."""
+        return (F.col(column) >= self.first) & (F.col(column) < self.last + timedelta(days=1))
+
+
+ALL_DAYS = Span(date.min, date.max - timedelta(days=1))
 
 
 def loaded_on(tables: FeedTables, day: date | None) -> FeedTables:
@@ -43,8 +62,8 @@ def daily_row_counts(tables: FeedTables, name: str = "row_count") -> DataFrame:
     return business_keys(tables).groupBy("table_name", "load_date").agg(F.count("*").alias(name))
 
 
-def table_days(span: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
-    """One row per `table_name` and `load_date` from the span's `first_day` to its `last_day`."""
-    days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("load_date"))
+def table_days(bounds: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
+    """One row per `table_name` and `load_date` from one row's `first_day` to its `last_day`."""
+    days = bounds.select(F.explode(F.sequence("first_day", "last_day")).alias("load_date"))
     names = F.lit([feed.table for feed in feeds])
     return days.select(F.explode(names).alias("table_name"), "load_date")

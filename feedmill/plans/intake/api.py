@@ -17,6 +17,7 @@ from feedmill.sources.api_pages import (
     ENDPOINTS,
     FETCH,
     PAGE_LIMIT,
+    RESPONSE,
     decode_pages,
     delivered_record_count,
     delivered_records,
@@ -102,5 +103,5 @@ def api_pull(
     schema = "run_id bigint, vendor string, endpoint string, fetch_date date"
     workspace = Workspace(spark, workspace_dir)
     pages = pull_pages(literal_rows(spark, schema, wanted), apis)
-    append_new(workspace, "tables/api_pages", pages, [*FETCH, "page_no", "attempt"])
+    append_new(workspace, "tables/api_pages", pages, RESPONSE)
     return summarise_fetches(judge_fetches(decode_pages(pages)))

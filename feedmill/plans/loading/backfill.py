@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.feeds import Feed, feeds_matching
-from feedmill.operators.calendar import daily_row_counts, days_from
+from feedmill.operators.calendar import Span, daily_row_counts
 from feedmill.operators.frames import cached, materialize, spread, union_all
 from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
-from feedmill.sinks.files import Archive, LoadLedger
+from feedmill.sinks.files import Archive
+from feedmill.sinks.ledger import commit_load
 from feedmill.sinks.outbox import Outbox
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.feed_files import feed_files, parse_repaired_files
@@ -22,20 +23,13 @@ _COUNTS = ["rows_before", "rows_deleted", "files_ok", "files_failed", "rows_relo
 
 
 def backfill(
-    archived: DataFrame,
-    workspace: Workspace,
-    warehouse: Warehouse,
-    start: date,
-    end: date,
-    feeds: list[Feed],
+    archived: DataFrame, workspace: Workspace, warehouse: Warehouse, days: Span, feeds: list[Feed]
 ) -> DataFrame:
-    """Replace the feeds' days from `start` to `end`, and count what changed per table and day."""
+    """Replace the given days of the feeds' tables, and count what changed per table and day."""
     tables = [feed.table for feed in feeds]
-    in_range = archived.where(
-        f"modified_at >= DATE '{start}' AND modified_at < DATE '{end}' + INTERVAL 1 DAY"
-    )
-    files = spread(feed_files(in_range).where(F.col("target_table").isin(tables)))
-    replaced = F.col("table_name").isin(tables) & F.col("load_date").between(start, end)
+    in_range = feed_files(archived.where(days.holds("modified_at")))
+    files = spread(in_range.where(F.col("target_table").isin(tables)))
+    replaced = F.col("table_name").isin(tables) & days.holds("load_date")
     before = materialize(
         daily_row_counts(warehouse.tables(), "rows_before").withColumn(
             "rows_deleted", F.when(replaced, F.col("rows_before"))
@@ -44,7 +38,6 @@ def backfill(
     with cached(parse_repaired_files(files)) as repaired:
         outcomes = materialize(
             repaired.selectExpr(
-                "file_id",
                 "target_table AS table_name",
                 "_load_date AS load_date",
                 f"int({LOADABLE}) AS files_ok",
@@ -53,8 +46,8 @@ def backfill(
             )
         )
         rows = file_rows(repaired, Cleaning.VENDOR_FIXES_FIRST)
-        warehouse.replace_days(by_table(rows, feeds), start, end)
-    LoadLedger(workspace).record(outcomes.where("files_ok = 1"), "backfill")
+        warehouse.replace_days(by_table(rows, feeds), days)
+        commit_load(workspace, "backfill", repaired.where(LOADABLE))
     after = daily_row_counts(warehouse.tables(), "rows_after")
     return materialize(
         union_all([before, outcomes, after])
@@ -79,20 +72,20 @@ def reprocess_date_range(
     the data folder or, with `from_archive`, from the workspace's archive. They get the vendor fixes
     and the standard cleaning, and keep their own day. Running twice leaves the same tables.
     """
-    days, feeds = days_from(start, end), feeds_matching(tables)
+    days, feeds = Span(start, end), feeds_matching(tables)
     if not feeds:
         raise ValueError(f"No table matches {tables!r}")
     workspace = Workspace(spark, workspace_dir)
     warehouse = Warehouse(workspace).start_from(data_dir)
     if from_archive:
-        archived = Archive(workspace).read(start, end)
+        archived = Archive(workspace).read(days)
     else:
         archived = read_table(spark, data_dir, "landed_files")
 
     outbox, title = Outbox(workspace, "backfills"), f"Backfill of {start} to {end}"
-    outbox.alert("WARNING", f"{title} begun: {len(days)} days, {len(feeds)} tables")
+    outbox.alert("WARNING", f"{title} begun for {', '.join(feed.table for feed in feeds)}")
     with outbox.critical_on_failure(title):
-        changes = backfill(archived, workspace, warehouse, start, end, feeds)
+        changes = backfill(archived, workspace, warehouse, days, feeds)
     ok, failed = (n or 0 for n in changes.agg(F.sum("files_ok"), F.sum("files_failed")).first())
     outbox.alert("WARNING" if failed else "INFO", f"{title} loaded {ok} files; {failed} failed")
     return changes

@@ -1,209 +1,172 @@
 """The nightly run, from API pages and file drops to loaded, archived and checked tables.
 
-All days that are still open are run as one set of Spark jobs, so catching up on a month costs one
-pass over that month's inputs. A day is closed by its row in `nightly/runs`, which is written last;
-every step before it can be repeated without loading anything twice.
+A range of days is run as one set of Spark jobs, so catching up on a month costs one pass over that
+month's inputs. Each run loads only what no job has loaded before. Running a day again therefore
+picks up what came late or was cut short by a stop, and nothing else.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import period
-from feedmill.operators.calendar import days_from
-from feedmill.operators.frames import attach, cached, materialize, run_together, spread, union_all
+from feedmill.operators.calendar import Span
+from feedmill.operators.frames import (
+    attach,
+    cached,
+    literal_rows,
+    materialize,
+    run_together,
+    spread,
+    union_all,
+)
 from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
 from feedmill.plans.quality.checks import STANDARD_SUITE, measure
 from feedmill.plans.quality.run import check_results, store_results
-from feedmill.sinks.files import Archive, LoadLedger, Quarantine
+from feedmill.sinks import ledger
+from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import Outbox, raised_here_and_now
-from feedmill.sinks.parquet import AppendTable, append_new
+from feedmill.sinks.parquet import append_new, write_output
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources import api_pages
-from feedmill.sources.api_pages import FETCH
+from feedmill.sources.api_pages import FETCH, RESPONSE
 from feedmill.sources.feed_files import feed_files, parse_files, target_of
-from feedmill.sources.tables import read_table
+from feedmill.sources.tables import SCHEMAS, has_table, read_table
 from feedmill.workspace import Workspace
 
-_BATCH = "nightly"
-_PAGE = [*FETCH, "page_no", "attempt"]
+log = logging.getLogger(__name__)
 
+_JOB = "nightly"
 
-def _fetch_name() -> Column:
-    """What a fetch is called in lineage; it is routed by this name like a file."""
-    return F.expr("concat(vendor, '_', endpoint)")
 
+def _new_files(workspace: Workspace, data_dir: str, days: Span) -> DataFrame:
+    landed = read_table(workspace.spark, data_dir, "landed_files").where(days.holds("modified_at"))
+    return ledger.not_yet_loaded(workspace, spread(feed_files(landed)))
 
-def _fetched_rows(decoded: DataFrame, fetches: DataFrame) -> DataFrame:
-    return api_pages.delivered_records(decoded, fetches).select(
-        "record.names",
-        "record.cells",
-        target_of(_fetch_name()).alias("target_table"),
-        F.col("fetch_date").alias("_load_date"),
-        F.concat_ws("_", _fetch_name(), F.expr("concat('run', run_id)")).alias("_source_file"),
+
+def _new_pages(workspace: Workspace, data_dir: str, days: Span) -> DataFrame:
+    """All pages of the unloaded fetches that began on the given days, with that `fetch_date`."""
+    if has_table(workspace.spark, data_dir, "api_pages"):
+        pages = read_table(workspace.spark, data_dir, "api_pages")
+    else:
+        log.warning("%s has no API pages; loading file drops only", data_dir)
+        pages = literal_rows(workspace.spark, SCHEMAS["api_pages"])
+    fetches = pages.groupBy(*FETCH).agg(F.expr("date(min(fetched_at)) AS fetch_date"))
+    due = ledger.not_yet_loaded(workspace, fetches.where(days.holds("fetch_date")), FETCH)
+    return attach(spread(pages.where(F.col("fetched_at") >= days.first)), due, FETCH)
+
+
+def _routed(fetches: DataFrame) -> DataFrame:
+    """Route by vendor and endpoint, joined like a file name, and add the lineage of files."""
+    return fetches.withColumns(
+        {
+            "target_table": target_of(F.concat_ws("_", "vendor", "endpoint")),
+            "_load_date": F.col("fetch_date"),
+            "_source_file": F.concat_ws("_", "vendor", "endpoint", "run_id"),
+        }
     )
 
 
-def _input_outcomes(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Inputs per day and target: how many loaded, and at which steps others were rejected."""
+def _judged_inputs(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Every file and fetch with the `stage` that rejects it and the `reason`, or nulls."""
+    common = ["_load_date", "target_table", "record_count"]
     files = parsed.selectExpr(
-        "_load_date AS load_date",
-        "target_table",
-        "record_count",
-        "if(verdict = 'valid', NULL, 'validate') AS stage",
+        "file_id", *common, "'validate' AS checked_in", "nullif(verdict, 'valid') AS fault"
     )
-    fetched = fetches.select(
-        F.col("fetch_date").alias("load_date"),
-        target_of(_fetch_name()).alias("target_table"),
-        api_pages.delivered_record_count().alias("record_count"),
-        F.when(~api_pages.is_delivered(), "fetch").alias("stage"),
+    fetched = (
+        _routed(fetches)
+        .withColumn("record_count", api_pages.delivered_record_count())
+        .withColumn("fault", F.when(~api_pages.is_delivered(), F.col("outcome")))
+        .selectExpr(*FETCH, *common, "'fetch' AS checked_in", "fault")
     )
-    inputs = union_all([files, fetched]).selectExpr(
-        "load_date",
-        "coalesce(target_table, 'unrouted') AS target_table",
-        "record_count",
-        "if(target_table IS NULL, 'load', stage) AS stage",
-    )
-    return inputs.groupBy("load_date", "target_table").agg(
-        F.expr("count_if(stage IS NULL) AS inputs_loaded"),
-        F.expr("count(stage) AS inputs_rejected"),
-        F.expr("sum(if(stage IS NULL, record_count, 0)) AS rows_loaded"),
-        F.expr("collect_set(stage) AS failed_steps"),
+    return union_all([files, fetched]).selectExpr(
+        "* EXCEPT (checked_in, fault)",
+        "if(target_table IS NULL, 'load', if(fault IS NULL, NULL, checked_in)) AS stage",
+        "if(target_table IS NULL, 'no_route', fault) AS reason",
     )
 
 
-def _daily_loads(outcomes: DataFrame, results: DataFrame) -> DataFrame:
+def load_inputs(
+    files: DataFrame, pages: DataFrame, workspace: Workspace, warehouse: Warehouse
+) -> DataFrame:
+    """Validate, clean, append and archive files and pages; return the inputs that were rejected."""
+    with cached(parse_files(files)) as parsed, cached(api_pages.decode_pages(pages)) as decoded:
+        fetches = materialize(api_pages.judge_fetches(decoded))
+        records = _routed(api_pages.delivered_records(decoded, fetches)).select(
+            "record.*", "target_table", "_load_date", "_source_file"
+        )
+        inputs, fetched_rows = run_together(
+            workspace.spark,
+            [partial(materialize, _judged_inputs(parsed, fetches)), partial(materialize, records)],
+        )
+        rows = union_all([file_rows(parsed, Cleaning.STANDARD), fetched_rows])
+        rejected = inputs.where("stage IS NOT NULL")
+        rejected_fetches = rejected.where("file_id IS NULL").drop("file_id")
+        run_together(
+            workspace.spark,
+            [
+                partial(warehouse.load, by_table(rows), ledger.next_batch(workspace, _JOB)),
+                partial(Quarantine(workspace).hold, parsed.where(f"NOT {LOADABLE}")),
+                partial(append_new, workspace, "quarantine/fetches", rejected_fetches, FETCH),
+                partial(Archive(workspace).add, parsed),
+                partial(append_new, workspace, "archive/api_pages", pages, RESPONSE, "fetch_date"),
+            ],
+        )
+    ledger.commit_load(workspace, _JOB, inputs.where("stage IS NULL"))
+    return rejected
+
+
+def _daily_loads(inputs: DataFrame, results: DataFrame) -> DataFrame:
     """One row per day and target, zeros included, beside that table's row count check."""
+    judged = inputs.selectExpr(
+        "_load_date AS load_date",
+        "coalesce(target_table, 'unrouted') AS target_table",
+        "if(stage IS NULL, record_count, NULL) AS loaded",
+        "stage",
+    )
     checked = results.where("check_type = 'row_count'").selectExpr(
-        "check_date AS load_date",
-        "target AS target_table",
-        "bigint(metric) AS rows_after",
-        "status AS row_count_status",
+        "check_date AS load_date", "target AS target_table", "metric", "status"
     )
-    unrouted = checked.selectExpr("load_date", "'unrouted' AS target_table").distinct()
-    counts = ["inputs_loaded", "inputs_rejected", "rows_loaded"]
+    unrouted = checked.selectExpr("load_date", "'unrouted' AS target_table")
     return (
-        union_all([checked, unrouted])
-        .join(outcomes, ["load_date", "target_table"], "left")
-        .select("load_date", "target_table", *counts, "rows_after", "row_count_status")
-        .fillna(0, counts)
+        union_all([judged, checked, unrouted])
+        .groupBy("load_date", "target_table")
+        .agg(
+            F.expr("count(loaded) AS inputs_loaded"),
+            F.expr("count(stage) AS inputs_rejected"),
+            F.expr("coalesce(sum(loaded), 0) AS rows_loaded"),
+            F.expr("bigint(max(metric)) AS rows_after"),
+            F.expr("max(status) AS row_count_status"),
+        )
     )
 
 
-def _run_summaries(outcomes: DataFrame, results: DataFrame, run_id: str) -> DataFrame:
+def _run_summaries(inputs: DataFrame, results: DataFrame) -> DataFrame:
     """One row per day. Only an input that could not be placed in any table fails the run."""
     checks = results.selectExpr(
-        "check_date AS load_date", "if(status = 'PASS', array(), array('quality')) AS failed_steps"
-    )
-    days = union_all([outcomes, checks]).groupBy("load_date").agg(
-        F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded"),
-        F.expr("coalesce(sum(inputs_rejected), 0) AS inputs_rejected"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(failed_steps)))) AS failed_steps"),
+        "check_date AS _load_date", "if(status = 'PASS', NULL, 'quality') AS stage"
     )
-    return days.withColumn("run_id", F.lit(run_id)).selectExpr(
-        "*",
-        "int(array_contains(failed_steps, 'load')) AS exit_status",
-        "if(size(failed_steps) = 0, 'INFO', 'WARNING') AS severity",
-        """concat('Nightly run of ', load_date, ' loaded ', rows_loaded, ' rows',
-                  if(size(failed_steps) = 0, '', '; trouble in: '), array_join(failed_steps, ', '))
-           AS message""",
-    )
-
-
-class NightlyRun:
-    """The nightly steps on one workspace, with the tables in which they keep their accounts."""
-
-    def __init__(self, workspace: Workspace, warehouse: Warehouse):
-        self._workspace = workspace
-        self._warehouse = warehouse
-        self.outbox = Outbox(workspace, "nightly")
-        self.loads = AppendTable(
-            workspace,
-            "nightly/loads",
-            "load_date date, target_table string, inputs_loaded bigint, inputs_rejected bigint,"
-            " rows_loaded bigint, rows_after bigint, row_count_status string",
-            keys=["load_date", "target_table"],
-        )
-        self.runs = AppendTable(
-            workspace,
-            "nightly/runs",
-            "run_id string, load_date date, rows_loaded bigint, inputs_rejected bigint,"
-            " failed_steps array<string>, exit_status int, severity string, message string",
-            keys=["load_date"],
-        )
-
-    def open_days(self, days: list[date]) -> list[date]:
-        """The days that no finished run has covered."""
-        closed = {row.load_date for row in self.runs.read().select("load_date").collect()}
-        return [day for day in days if day not in closed]
-
-    def run(self, landed: DataFrame, pages: DataFrame, days: list[date]) -> None:
-        """Load, archive, check and close the given days, which must be in order."""
-        first, last = days[0], days[-1]
-        run_id = f"nightly_{first:%Y%m%d}_{last:%Y%m%d}"
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        files = feed_files(landed.where(f"modified_at >= DATE '{first}'"))
-        fetch_dates = pages.groupBy(*FETCH).agg(F.expr("date(min(fetched_at)) AS fetch_date"))
-        outcomes = self._load(
-            spread(files.where(f"_load_date IN ({listed})")),
-            attach(
-                spread(pages.where(f"fetched_at >= DATE '{first}'")),
-                fetch_dates.where(f"fetch_date IN ({listed})"),
-                FETCH,
-            ),
-        )
-
-        measures = measure(self._warehouse.tables(), STANDARD_SUITE, (first, last))
-        results = check_results(measures.where(f"check_date IN ({listed})"), STANDARD_SUITE)
-        summaries = materialize(_run_summaries(outcomes, results, run_id))
-        alerts = raised_here_and_now(summaries.withColumnRenamed("load_date", "alert_id"))
-        run_together(
-            self._workspace.spark,
-            [
-                partial(store_results, self._workspace, results, run_id),
-                partial(self.loads.append_new, _daily_loads(outcomes, results)),
-                partial(self.outbox.post, alerts),
-            ],
+    message = """concat('Nightly run of ', load_date, ' loaded ', rows_loaded, ' rows',
+        if(size(failed_steps) = 0, '', '; trouble in: '), array_join(failed_steps, ', '))"""
+    return (
+        union_all([inputs, checks])
+        .groupBy(F.col("_load_date").alias("load_date"))
+        .agg(
+            F.expr("coalesce(sum(record_count) FILTER (WHERE stage IS NULL), 0) AS rows_loaded"),
+            F.expr("sort_array(collect_set(stage)) AS failed_steps"),
         )
-        self.runs.append_new(summaries)
-
-    def _load(self, files: DataFrame, pages: DataFrame) -> DataFrame:
-        """Validate, clean, append, quarantine and archive the inputs; return their outcomes."""
-        workspace, ledger = self._workspace, LoadLedger(self._workspace)
-        with (
-            cached(parse_files(ledger.not_loaded_elsewhere(files, _BATCH))) as parsed,
-            cached(api_pages.decode_pages(pages.drop("fetch_date"))) as decoded,
-        ):
-            fetches = materialize(api_pages.judge_fetches(decoded))
-            outcomes = materialize(_input_outcomes(parsed, fetches))
-            fetched_rows = materialize(_fetched_rows(decoded, fetches))
-            rows = union_all([file_rows(parsed, Cleaning.STANDARD), fetched_rows])
-            run_together(
-                workspace.spark,
-                [
-                    partial(self._warehouse.load, by_table(rows), _BATCH),
-                    partial(Quarantine(workspace).hold, parsed.where(f"NOT {LOADABLE}")),
-                    partial(self._quarantine_fetches, fetches),
-                    partial(Archive(workspace).add, files),
-                    partial(append_new, workspace, "archive/api_pages", pages, _PAGE, "fetch_date"),
-                ],
-            )
-            ledger.record(parsed.where(LOADABLE), _BATCH)
-        return outcomes
-
-    def _quarantine_fetches(self, fetches: DataFrame) -> None:
-        delivered = api_pages.is_delivered()
-        rejected = fetches.where(~delivered | F.isnull(target_of(_fetch_name()))).select(
-            *FETCH,
-            "fetch_date",
-            F.when(delivered, "load").otherwise("fetch").alias("stage"),
-            F.when(delivered, "no_route").otherwise(F.col("outcome")).alias("reason"),
+        .selectExpr(
+            "*",
+            "int(array_contains(failed_steps, 'load')) AS exit_status",
+            "if(size(failed_steps) = 0, 'INFO', 'WARNING') AS severity",
+            f"{message} AS message",
         )
-        append_new(self._workspace, "quarantine/fetches", rejected, FETCH)
+    )
 
 
 def nightly_etl(
@@ -214,18 +177,28 @@ def nightly_etl(
     run_date: date = period.LAST_DAY,
     since: date | None = period.FIRST_DAY,
 ) -> DataFrame:
-    """Run the nightly load for `run_date`, and for every open day from `since` up to it.
+    """Run the nightly load for `run_date`, or for every day from `since` up to it.
 
     Each day's feed files and API fetches are validated, cleaned and appended to the warehouse, or
     else quarantined whole. Raw inputs are archived, the quality checks run on the loaded tables,
-    and a summary and an alert close the day. The result counts inputs and rows per day and table.
+    and each day gets a summary in `nightly_runs/` and an alert. The result counts inputs and rows
+    per day and table.
     """
-    days = days_from(since or run_date, run_date)
+    days = Span(since or run_date, run_date)
+    run_id = f"{_JOB}_{days.first:%Y%m%d}_{days.last:%Y%m%d}"
     workspace = Workspace(spark, workspace_dir)
-    warehouse = Warehouse(workspace).start_from(data_dir)
-    nightly = NightlyRun(workspace, warehouse)
-    if open_days := nightly.open_days(days):
-        with nightly.outbox.critical_on_failure(f"Nightly run of {run_date}"):
-            landed = read_table(spark, data_dir, "landed_files")
-            nightly.run(landed, read_table(spark, data_dir, "api_pages"), open_days)
-    return nightly.loads.read().where(F.col("load_date").between(days[0], days[-1]))
+    outbox = Outbox(workspace, _JOB)
+    with outbox.critical_on_failure(f"Run {run_id}"):
+        warehouse = Warehouse(workspace).start_from(data_dir)
+        files, pages = _new_files(workspace, data_dir, days), _new_pages(workspace, data_dir, days)
+        rejected = load_inputs(files, pages, workspace, warehouse)
+
+        results = check_results(measure(warehouse.tables(), STANDARD_SUITE, days), STANDARD_SUITE)
+        store_results(workspace, results, run_id)
+
+    loaded = ledger.loaded_inputs(workspace, _JOB).where(days.holds("_load_date"))
+    inputs = union_all([loaded, rejected])
+    summaries = _run_summaries(inputs, results).withColumn("run_id", F.lit(run_id))
+    written = write_output(workspace, "nightly_runs", summaries)
+    outbox.post(raised_here_and_now(written.withColumn("alert_id", F.md5("message"))))
+    return _daily_loads(inputs, results)

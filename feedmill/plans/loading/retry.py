@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.frames import materialize
 from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
-from feedmill.sinks.files import Archive, LoadLedger, Quarantine
+from feedmill.sinks import ledger
+from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import Outbox
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.feed_files import (
@@ -18,6 +19,8 @@ from feedmill.sources.feed_files import (
 )
 from feedmill.workspace import Workspace
 
+_JOB = "retry"
+
 
 def _with_failing_stage(repaired: DataFrame) -> DataFrame:
     """Count the retry, and name the stage at which it failed; null if it did not."""
@@ -31,10 +34,8 @@ def _with_failing_stage(repaired: DataFrame) -> DataFrame:
 
 def retry_quarantined(workspace: Workspace, max_retries: int = 1) -> DataFrame:
     """Repair and load the quarantined files that have retries left; one outcome per file."""
-    quarantine, ledger = Quarantine(workspace), LoadLedger(workspace)
-    # Retries are recorded last, so a run that stopped early is repeated under the same name.
-    batch = f"retry_{quarantine.retries_so_far()}"
-    due = ledger.not_loaded_elsewhere(quarantine.held().where(f"retries < {max_retries}"), batch)
+    quarantine, batch = Quarantine(workspace), ledger.next_batch(workspace, _JOB)
+    due = quarantine.held().where(f"retries < {max_retries}")
     retried = materialize(_with_failing_stage(parse_repaired_files(route_files(due))))
     files, failed = retried.agg(F.count("*"), F.count("stage")).first()
     if files:
@@ -42,10 +43,10 @@ def retry_quarantined(workspace: Workspace, max_retries: int = 1) -> DataFrame:
         rows = file_rows(recovered, Cleaning.VENDOR_FIXES_FIRST)
         Warehouse(workspace).load(by_table(rows), batch)
         Archive(workspace).add(recovered)
-        ledger.record(recovered, batch)
+        quarantine.record_failed_retries(retried.where(f"NOT {LOADABLE}"))
         summary = f"Retry of quarantined files: {files - failed} loaded, {failed} still failing"
         Outbox(workspace, "retries").alert("WARNING" if failed else "INFO", summary, batch)
-        quarantine.record_retries(retried)
+        ledger.commit_load(workspace, _JOB, recovered)
     return retried.selectExpr(
         "file_id",
         "file_name",
@@ -75,6 +76,6 @@ def retry_failed_loads(
     malformed = parse_files(read_feed_files(spark, data_dir)).where("verdict <> 'valid'")
     if dry_run:
         due = quarantine.held(as_if_holding=malformed).where(f"retries < {max_retries}")
-        return LoadLedger(workspace).not_loaded_elsewhere(due, "dry_run").drop("content")
+        return due.drop("content")
     quarantine.hold(malformed)
     return retry_quarantined(workspace, max_retries)

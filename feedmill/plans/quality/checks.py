@@ -7,8 +7,7 @@ is then arithmetic on those few rows, so adding a check adds no pass over the da
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from feedmill.feeds import CUSTOMERS, FEEDS, ORDERS, SHIPMENTS, TRANSACTIONS, Fe
 from feedmill.functions.dates import read_date
 from feedmill.functions.numbers import percentage, quotient, read_amount, rounded_quotient
 from feedmill.functions.text import is_missing, scrubbed
-from feedmill.operators.calendar import business_keys, table_days
+from feedmill.operators.calendar import Span, business_keys, table_days
 from feedmill.operators.frames import literal_rows, materialize, union_all
 
 BASELINE_DAYS = 7
@@ -139,7 +138,7 @@ def _with_history(days: DataFrame) -> DataFrame:
     )
 
 
-def measure(tables: FeedTables, suite: Suite, span: tuple[date, date] | None = None) -> DataFrame:
+def measure(tables: FeedTables, suite: Suite, span: Span | None = None) -> DataFrame:
     """Everything the suite needs to know, per `table_name` and `check_date`.
 
     Every day of `span` gets a row, by default from the first to the last load of the suite's
@@ -148,11 +147,9 @@ def measure(tables: FeedTables, suite: Suite, span: tuple[date, date] | None = N
     checked = {feed: tables[feed] for feed in suite.feeds}
     earlier = []
     if span:
-        first, last = span
-        history = business_keys(checked).where(f"load_date < DATE '{first}'")
+        history = business_keys(checked).where(F.col("load_date") < span.first)
         earlier = [history.drop("business_key")]
-        in_span = f"_load_date BETWEEN DATE '{first}' AND DATE '{last}'"
-        checked = {feed: rows.where(in_span) for feed, rows in checked.items()}
+        checked = {feed: rows.where(span.holds("_load_date")) for feed, rows in checked.items()}
 
     flagged = union_all([*(_flagged_rows(checked[f], f, suite) for f in checked), *earlier])
     counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in flagged.columns[len(_TABLE_DAY) :]]
@@ -163,12 +160,12 @@ def measure(tables: FeedTables, suite: Suite, span: tuple[date, date] | None = N
     daily = materialize(daily)
 
     if span:
-        bounds = literal_rows(daily.sparkSession, "first_day date, last_day date", [span])
+        bounds = literal_rows(daily.sparkSession, "first_day date, last_day date", [astuple(span)])
     else:
         bounds = daily.selectExpr("min(load_date) AS first_day", "max(load_date) AS last_day")
     every_day = table_days(bounds, checked).join(daily, _TABLE_DAY, "full").fillna(0)
     measures = _with_history(every_day).withColumnRenamed("load_date", "check_date")
-    return measures.where(f"check_date >= DATE '{span[0]}'") if span else measures
+    return measures.where(span.holds("check_date")) if span else measures
 
 
 def _days_of(measures: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import period
+from feedmill.operators.calendar import Span
 from feedmill.operators.frames import materialize, union_all
 from feedmill.plans.quality import checks
 from feedmill.plans.quality.checks import STANDARD_SUITE, Suite
@@ -120,8 +121,8 @@ def data_quality_run(
     workspace = Workspace(spark, workspace_dir)
     outbox = Outbox(workspace, "quality")
     with outbox.critical_on_failure(f"Quality run {run_id}"):
-        measures = checks.measure(read_feed_tables(spark, data_dir), suite, (run_date, run_date))
-        results = check_results(measures, suite)
+        tables = read_feed_tables(spark, data_dir)
+        results = check_results(checks.measure(tables, suite, Span(run_date, run_date)), suite)
         store_results(workspace, results, run_id)
 
     findings = results.collect()

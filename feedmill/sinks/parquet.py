@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from functools import partial
 
@@ -71,7 +72,9 @@ class AppendTable:
 
     def _append(self, rows: DataFrame) -> None:
         by_day = [self._day] if self._day else []
-        partitioned(rows, *by_day).mode("append").parquet(self.path)
+        # With the default id, the commit would take in the task files that a killed run left.
+        own_staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        partitioned(rows, *by_day).options(**own_staging).mode("append").parquet(self.path)
 
 
 def append_new(

@@ -47,7 +47,7 @@ def superseded_folders(workspace: Workspace) -> list[str]:
         # The newest version stays even if it is empty, as it marks its batch as done.
         *older, _newest = _finished_versions(storage, table).values()
         versions = set(older) - {dirname(folder) for folder in current}
-        unneeded |= versions | {f for _, f in periods if dirname(f) not in versions} - current
+        unneeded |= versions | ({f for _, f in periods if dirname(f) not in versions} - current)
     return sorted(unneeded)
 
 

@@ -15,8 +15,9 @@ _LISTS = "_retired"
 def retired_partitions(storage: Storage, table: str) -> set[str]:
     """The retired folders of a table, each as `_batch=.../_load_date=...`."""
     lists = storage.find(f"{table}/{_LISTS}", "*")
-    return set(storage.read_text(lists[-1]).split()) if lists else set()
+    return {partition for listed in lists for partition in storage.read_text(listed).split()}
 
 
-def save_retired_partitions(storage: Storage, table: str, partitions: set[str]) -> None:
-    storage.write_text(f"{table}/{_LISTS}/{unique_name()}", "\n".join(sorted(partitions)))
+def retire_partitions(storage: Storage, table: str, partitions: set[str]) -> None:
+    if new := partitions - retired_partitions(storage, table):
+        storage.write_text(f"{table}/{_LISTS}/{unique_name()}", "\n".join(sorted(new)))

@@ -78,10 +78,14 @@ def read_feed_tables(
     return dict(zip(feeds, _read(spark, data_dir, [feed.table for feed in feeds])))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    storage = Storage(spark, data_dir)
+    return storage.exists(_locate(storage, data_dir, name))
+
+
 def feeds_in(spark: SparkSession, data_dir: str) -> list[Feed]:
     """The feeds whose tables a data folder has."""
-    storage = Storage(spark, data_dir)
-    return [feed for feed in FEEDS if storage.exists(_locate(storage, data_dir, feed.table))]
+    return [feed for feed in FEEDS if has_table(spark, data_dir, feed.table)]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

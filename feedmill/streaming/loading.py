@@ -14,7 +14,8 @@ from feedmill.functions.text import is_missing, scrubbed
 from feedmill.operators.frames import cached, run_together, spread, union_all
 from feedmill.operators.latest import greatest_per_key, recency
 from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
-from feedmill.sinks.files import Archive, LoadLedger, Quarantine
+from feedmill.sinks import ledger
+from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.parquet import write_batch
 from feedmill.sinks.versioned import CurrentStateTable
 from feedmill.sinks.warehouse import Warehouse
@@ -23,13 +24,13 @@ from feedmill.sources.tables import stream_table
 from feedmill.streaming.runner import catch_up
 from feedmill.workspace import Workspace
 
+_SYNC = "sync"
 
-def sync_files(
-    workspace: Workspace, warehouse: Warehouse, landed: DataFrame, batch_id: int
-) -> None:
-    """Load, archive or quarantine one batch of delivered files."""
-    batch, ledger = f"sync_{batch_id}", LoadLedger(workspace)
-    files = ledger.not_loaded_elsewhere(spread(feed_files(landed)), batch)
+
+def sync_files(landed: DataFrame, workspace: Workspace, warehouse: Warehouse) -> None:
+    """Load, archive or quarantine those of some delivered files that no job has loaded yet."""
+    batch = ledger.next_batch(workspace, _SYNC)
+    files = ledger.not_yet_loaded(workspace, spread(feed_files(landed)))
     with cached(parse_files(files)) as parsed:
         Quarantine(workspace).hold(parsed.where(f"NOT {LOADABLE}"))
         loadable = parsed.where(LOADABLE)
@@ -40,7 +41,7 @@ def sync_files(
                 partial(Archive(workspace).add, loadable),
             ],
         )
-        ledger.record(loadable, batch)
+        ledger.commit_load(workspace, _SYNC, loadable)
 
 
 def incremental_sync(
@@ -54,7 +55,7 @@ def incremental_sync(
     workspace = Workspace(spark, workspace_dir)
     warehouse = Warehouse(workspace)
     landed = stream_table(spark, data_dir, "landed_files")
-    catch_up(landed, workspace, "incremental_sync", partial(sync_files, workspace, warehouse))
+    catch_up(landed, workspace, _SYNC, lambda new, _: sync_files(new, workspace, warehouse))
     appended = union_all(
         warehouse.table(feed, with_origin=True).selectExpr(
             "_file_id AS file_id",

@@ -305,7 +305,7 @@ def _stored_files(rng: random.Random) -> list[dict]:
     ]
 
 
-def build(seed: int = 7) -> dict[str, list[dict]]:
+def build(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     return {
         **{feed.table: _feed_table(feed, rng) for feed in FEEDS},

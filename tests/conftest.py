@@ -15,6 +15,7 @@ from tests.support import write_tables
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.001", help="the folder in TEST_DATA_DIR to test on")
+    parser.addoption("--seed", type=int, default=7, help="varies the tables of edge cases")
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +53,9 @@ def training_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
+def awkward_dir(request, tmp_path_factory) -> str:
+    tables = awkward_tables.build(request.config.getoption("--seed"))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])

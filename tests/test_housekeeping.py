@@ -112,7 +112,8 @@ def test_dropped_days_stay_dropped_when_the_catalog_forgets(spark, orders_dir, w
     warehouse.drop_days_before(date(2025, 2, 3))
     assert_rows(reopened(), [(3,)])
     first_day = read_table(spark, orders_dir, ORDERS.table).where("day(_load_date) = 1")
-    warehouse.load({ORDERS: first_day}, "history")
+    for rows in (read_table(spark, orders_dir, ORDERS.table), first_day):
+        warehouse.load({ORDERS: rows}, "tried_twice")
     assert_rows(reopened(), [(1,), (3,)])
 
 

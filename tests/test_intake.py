@@ -6,6 +6,7 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from feedmill.feeds import FEEDS, TRANSACTIONS
+from feedmill.operators.calendar import Span
 from feedmill.operators.frames import literal_rows
 from feedmill.plans import intake
 from feedmill.sinks.files import Archive, Quarantine
@@ -138,7 +139,7 @@ def test_archive_takes_late_files_and_reruns_without_doubles(spark, tmp_path, wo
     intake.archive_landed_files(spark, data_dir, workspace.root)
     write_tables(tmp_path, landed_files=[landed(3, "a.csv", "late", "2025-02-03")])
     assert intake.archive_landed_files(spark, data_dir, workspace.root).count() == 3
-    early = Archive(workspace).read(date(2025, 2, 3), date(2025, 2, 4))
+    early = Archive(workspace).read(Span(date(2025, 2, 3), date(2025, 2, 4)))
     assert_rows(early.select("content"), [("x",), ("late",)])
 
 

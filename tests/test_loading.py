@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 
 from feedmill import streaming
 from feedmill.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS
-from feedmill.operators.calendar import days_from
+from feedmill.operators.calendar import Span
 from feedmill.plans import loading
-from feedmill.sinks.files import Archive, LoadLedger, Quarantine
+from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
 from tests import by_hand
@@ -62,7 +62,7 @@ def stop_before_ledger(monkeypatch):
         monkeypatch.undo()
         raise InterruptedError("stopped for the test")
 
-    monkeypatch.setattr(LoadLedger, "record", stop)
+    monkeypatch.setattr("feedmill.sinks.ledger.write_output", stop)
 
 
 @pytest.mark.parametrize(
@@ -187,7 +187,7 @@ def test_nightly_etl(spark, data_dir, workspace):
         feed = by_hand.feed_for(fetch.name)
         size = sum(map(len, fetch.pages)) if fetch.pages and feed else None
         inputs[feed.table if feed else "unrouted", fetch.day].append(size)
-    expected, days = [], days_from(date(2025, 1, 22), date(2025, 3, 7))
+    expected, days = [], list(Span(date(2025, 1, 22), date(2025, 3, 7)))
     for day in days:
         for table in [*(feed.table for feed in FEEDS), "unrouted"]:
             sizes = [size for size in inputs[table, day] if size is not None]
@@ -206,7 +206,7 @@ def test_nightly_etl(spark, data_dir, workspace):
         Quarantine(workspace).held().select("file_id"), [(f.id,) for f in files if not f.loads]
     )
     assert spark.read.parquet(workspace.path("quality/results")).count() == 24 * len(days)
-    summaries = spark.read.parquet(workspace.path("nightly/runs"))
+    summaries = spark.read.parquet(*workspace.finished_outputs("nightly_runs"))
     assert_rows(
         summaries.select("load_date", "rows_loaded", "exit_status"),
         [
@@ -231,7 +231,7 @@ def test_nightly_resumes_and_shares_files_with_the_sync(
         )
         return result.where("rows_after > 0").select("rows_loaded", "rows_after")
 
-    data_dir = write_tables(tmp_path, landed_files=[order_file(1, "A", "A")], api_pages=[])
+    data_dir = write_tables(tmp_path, landed_files=[order_file(1, "A", "A")])
     with pytest.raises(InterruptedError):
         nightly(3)
     assert_rows(nightly(3), [(2, 2)])
@@ -239,9 +239,12 @@ def test_nightly_resumes_and_shares_files_with_the_sync(
     write_tables(tmp_path, landed_files=[order_file(2, "B", at="2025-02-04 09:00")])
     streaming.incremental_sync(spark, data_dir, workspace.root)
     write_tables(tmp_path, landed_files=[order_file(3, "C", at="2025-02-04 23:00")])
-    assert_rows(nightly(4), [(2, 2), (1, 2)])
-    assert_rows(nightly(4), [(2, 2), (1, 2)])
-    assert loaded_orders(workspace) == ["A", "A", "B", "C"]
+    page = dict(run_id=1, vendor="vendor-a", endpoint="orders", page_no=1, attempt=1)
+    answer = dict(http_status=200, body='{"data": [{"order_id": "late"}]}')
+    write_tables(tmp_path, api_pages=[dict(page, **answer, fetched_at=datetime(2025, 2, 3, 23))])
+    for _ in range(2):
+        assert_rows(nightly(4), [(3, 3), (1, 2)])
+    assert loaded_orders(workspace) == ["A", "A", "B", "C", "late"]
 
 
 def test_retry_failed_loads(spark, data_dir, workspace):
@@ -275,7 +278,7 @@ def test_a_dry_retry_lists_the_files_and_writes_nothing(spark, awkward_dir, work
 
 
 def test_reprocess_date_range(spark, data_dir, workspace):
-    days = days_from(FEBRUARY_3, date(2025, 2, 16))
+    days = Span(FEBRUARY_3, date(2025, 2, 16))
     chosen = {ORDERS.table, INVENTORY.table, SHIPMENTS.table}
     before = rows_per_day(data_dir)
     files = [

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedmill.feeds import FEEDS, TRANSACTIONS
-from feedmill.operators.calendar import days_from
+from feedmill.operators.calendar import Span
 from feedmill.operators.frames import literal_rows
 from feedmill.plans import modelling
 from feedmill.plans.modelling.categories import fill_categories
@@ -68,7 +68,7 @@ def fitted_by_hand(table, counts):
         weights, *_ = np.linalg.lstsq(
             [features(d) for d in training], [counts[d] for d in training]
         )
-        for day in days_from(MARCH, date(2025, 3, 7)):
+        for day in Span(MARCH, date(2025, 3, 7)):
             expected = max(float(np.dot(features(day), weights)), 0.0)
             yield table, day, counts[day], expected, abs(counts[day] - expected) > 0.2 * expected
 

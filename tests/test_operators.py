@@ -13,6 +13,7 @@ from feedmill.operators.frames import literal_rows
 from feedmill.operators.latest import greatest_per_key
 from feedmill.operators.ordered import look_back
 from feedmill.operators.throttle import throttle
+from feedmill.sinks.parquet import append_new
 from feedmill.sinks.versioned import CurrentStateTable, VersionedTable, superseded_folders
 from tests.support import assert_rows
 
@@ -72,6 +73,12 @@ def test_throttle_equals_a_walk_through_time(spark, cooldown):
     assert_rows(throttle(moments, ["key"], "at", cooldown), expected)
 
 
+def test_an_append_ignores_the_task_files_of_a_killed_run(spark, workspace):
+    rows = spark.range(3)
+    rows.write.parquet(workspace.path("numbers/_temporary/0/task_202502030000_0001_m_000000"))
+    assert_rows(append_new(workspace, "numbers", rows, ["id"]).read(), [(0,), (1,), (2,)])
+
+
 def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace):
     schema, monday, tuesday = "day date, n bigint", date(2025, 2, 3), date(2025, 2, 4)
     table = VersionedTable(workspace, "totals", schema, "day")
