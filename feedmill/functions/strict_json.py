@@ -7,6 +7,7 @@ document is exactly one JSON value and every number keeps the digits it was sent
 
 import json
 import re
+from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -48,15 +49,17 @@ def _decode(text: str):
 
 
 def _encode(value) -> str:
-    if isinstance(value, _Number):
+    kind = type(value)
+    if kind is str:
+        return encode_basestring(value)
+    if kind is _Number:
         return value
-    if isinstance(value, str):
-        return json.encoder.encode_basestring(value)
-    if isinstance(value, list):
+    if kind is dict:
+        members = [f"{encode_basestring(key)}:{_encode(item)}" for key, item in value.items()]
+        return "{" + ",".join(members) + "}"
+    if kind is list:
         return "[" + ",".join(map(_encode, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_encode(k)}:{_encode(v)}" for k, v in value.items()) + "}"
-    return json.dumps(value)
+    return "null" if value is None else "true" if value else "false"
 
 
 def _fields(record: dict) -> tuple[list, list]:

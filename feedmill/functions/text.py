@@ -73,8 +73,9 @@ def is_null_word(text: Column) -> Column:
 
 def scrubbed(text: Column) -> Column:
     """The trimmed text, or null if nothing or only a null word remains."""
-    bare = trimmed(text)
-    return F.when((bare != "") & ~is_null_word(bare), bare)
+    padding = r"[ \t\r\n]*+"
+    says_nothing = text.rlike(whole(f"{padding}(?i:{'|'.join(NULL_WORDS)})?{padding}"))
+    return F.when(~says_nothing, trimmed(text))
 
 
 def to_ascii(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.frames import materialize
+from feedmill.operators.frames import materialize, materialize_as_table
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -54,4 +54,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest, settled = _take_stock(links)
         if settled:
             return lowest.withColumnRenamed("lowest", "component")
-        links = materialize(_small_star(materialize(_large_star(links, lowest))))
+        links = materialize_as_table(_small_star(materialize(_large_star(links, lowest))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows whose true size the optimizer should know.
+
+    A checkpoint keeps a mere estimate. That makes a tiny aggregate look too large to broadcast,
+    and in a loop of self-joins it is squared each pass, until planning alone takes minutes.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one evaluation between the actions of a block; lost partitions are recomputed."""
@@ -69,11 +83,12 @@ def attach(
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has few rows per key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregated lookup does not. Stored first, it does, and its real size decides whether it is
-    broadcast.
+    The lookup is stored first, and its size on storage decides the join. Within Spark's broadcast
+    limit, the rows are not shuffled at all. Beyond it, Spark splits the skewed partitions, which
+    it could not do while the lookup was still an aggregation.
     """
-    return rows.join(materialize(lookup), on if isinstance(on, Column) else list(on), how)
+    condition = on if isinstance(on, Column) else list(on)
+    return rows.join(materialize_as_table(lookup), condition, how)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill import period
 from feedmill.functions.dates import age_in_days
-from feedmill.operators.frames import materialize
+from feedmill.operators.frames import materialize_as_table
 from feedmill.sinks.parquet import write_output
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
@@ -88,7 +88,7 @@ def backup_retention(
     Their files are listed in `expired_backup_files/`. No file is removed.
     """
     stored_files = read_table(spark, data_dir, "stored_files")
-    expired = materialize(expired_backups(stored_files, now))
+    expired = materialize_as_table(expired_backups(stored_files, now))
     to_delete = backup_members(stored_files).join(expired, _BACKUP, "left_semi")
     write_output(Workspace(spark, workspace_dir), "expired_backup_files", to_delete)
     return expired

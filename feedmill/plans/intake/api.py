@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.feeds import TRANSACTIONS
 from feedmill.functions.strict_json import page_record_texts
-from feedmill.operators.frames import cached, literal_rows, materialize, spread
+from feedmill.operators.frames import cached, literal_rows, spread
 from feedmill.sinks.outbox import Outbox, raised_here_and_now
 from feedmill.sinks.parquet import append_new, partitioned
 from feedmill.sources.api_pages import (
@@ -68,7 +68,7 @@ def api_fetch(spark: SparkSession, data_dir: str, workspace_dir: str | None = No
     workspace = Workspace(spark, workspace_dir)
     pages = spread(read_table(spark, data_dir, "api_pages"))
     with cached(decode_pages(pages, page_record_texts)) as decoded:
-        fetches = materialize(judge_fetches(decoded))
+        fetches = judge_fetches(decoded)
         _write_json_lines(delivered_records(decoded, fetches), workspace.new_output("api_records"))
     Outbox(workspace, "fetches").post(raised_here_and_now(_fetch_warnings(fetches)))
     return summarise_fetches(fetches)

@@ -22,6 +22,7 @@ from feedmill.sources.feed_files import (
     misfits,
     parse_files,
     read_feed_files,
+    record_key,
     records_of,
     structure_fault,
     target_columns,
@@ -78,9 +79,8 @@ def _has_unreadable(field_names: str, read: Callable[[Column], Column]) -> Colum
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Add the `reason` why a routed CSV record cannot be loaded, or null."""
-    key = cell_named(target_columns()[0], F.col("names"), F.col("cells"))
     content_fault = (
-        F.when(F.isnull(scrubbed(key)), "missing_key")
+        F.when(F.isnull(record_key()), "missing_key")
         .when(_has_unreadable("endswith(name, '_date')", read_date), "bad_date")
         .when(_has_unreadable(f"name IN {AMOUNT_FIELDS}", read_amount), "bad_amount")
     )

@@ -96,7 +96,7 @@ def load_inputs(
 ) -> DataFrame:
     """Validate, clean, append and archive files and pages; return the inputs that were rejected."""
     with cached(parse_files(files)) as parsed, cached(api_pages.decode_pages(pages)) as decoded:
-        fetches = materialize(api_pages.judge_fetches(decoded))
+        fetches = api_pages.judge_fetches(decoded)
         records = _routed(api_pages.delivered_records(decoded, fetches)).select(
             "record.*", "target_table", "_load_date", "_source_file"
         )

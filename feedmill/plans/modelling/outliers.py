@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.feeds import TRANSACTIONS
 from feedmill.functions.numbers import read_amount
-from feedmill.operators.frames import evaluate_once, materialize, union_all
+from feedmill.operators.frames import evaluate_once, materialize, materialize_as_table, union_all
 from feedmill.plans.quality.checks import OUTLIER_AMOUNT
 from feedmill.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def outlier_limits(transactions: DataFrame, max_trims: int = MAX_TRIMS) -> DataF
     marked or rewritten. Types that have settled take no part in later passes.
     """
     sizes = materialize(_size_frequencies(transactions))
-    unsettled = materialize(
+    unsettled = materialize_as_table(
         sizes.groupBy("transaction_type").agg(
             F.min("x").alias("keep_from"), F.max("x").alias("keep_to"), F.avg("x").alias("mean")
         )
@@ -75,7 +75,7 @@ def outlier_limits(transactions: DataFrame, max_trims: int = MAX_TRIMS) -> DataF
     for trims in range(max_trims + 1):
         ranges = unsettled.select("transaction_type", "keep_from", "keep_to", "mean")
         kept = sizes.join(ranges, "transaction_type").where("x BETWEEN keep_from AND keep_to")
-        passes.append(materialize(_describe(kept, trims)))
+        passes.append(materialize_as_table(_describe(kept, trims)))
         unsettled = passes[-1].where("keep_from > lowest OR keep_to < highest")
         if unsettled.isEmpty():
             break

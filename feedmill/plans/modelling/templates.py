@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.frames import attach, materialize
+from feedmill.operators.frames import attach, materialize, materialize_as_table
 from feedmill.sources.log_lines import read_entries
 
 WILDCARD = "<*>"
@@ -75,7 +75,8 @@ def learn_templates(entries: DataFrame, min_variants: int = MIN_VARIANTS) -> Dat
         "message AS example",
     )
     while True:
-        shapes = materialize(_pooled(shapes).withColumn("shape_id", F.md5(F.to_json("words"))))
+        shape_id = F.md5(F.to_json("words"))
+        shapes = materialize_as_table(_pooled(shapes).withColumn("shape_id", shape_id))
         places = materialize(_varying_places(shapes, min_variants))
         if places.isEmpty():
             break

@@ -77,8 +77,8 @@ def daily_usage(requests: DataFrame) -> DataFrame:
 def _write_summaries(usage: DataFrame, folder: str) -> None:
     """A range sort lets a day with many clients span several files, in order by file name."""
     busiest_first = F.expr("if(section = 'status', 0, -request_count)")
-    ordered = usage.orderBy("log_date", "section", busiest_first, "item")
-    ordered.write.partitionBy("log_date", "section").options(**CSV_OPTIONS).csv(folder)
+    ordered = usage.orderBy("section", "log_date", busiest_first, "item")
+    ordered.write.partitionBy("section", "log_date").options(**CSV_OPTIONS).csv(folder)
 
 
 def access_log_report(
@@ -90,7 +90,7 @@ def access_log_report(
 ) -> DataFrame:
     """Summarise daily API usage by endpoint, client and status, for capacity planning and billing.
 
-    CSV summaries go to `access_report/`, one folder per day and section. `log_date` limits the
+    CSV summaries go to `access_report/`, one folder per section and day. `log_date` limits the
     report to one day, as the servers wrote it.
     """
     lines = read_table(spark, data_dir, "access_log").select("line")

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Joins on hot keys rely on adaptive execution splitting oversized partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One value may be a whole file or API page, and 4096 of those do not fit in a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -21,7 +22,9 @@ PREFERRED_SETTINGS = {
 
 # On one machine tasks are cheap, and listing folders is quicker than starting a job for it.
 LOCAL_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmill.feeds import FEEDS, Feed
 from feedmill.functions import delimited
 from feedmill.functions.strict_json import file_records
-from feedmill.functions.text import sql_string
+from feedmill.functions.text import scrubbed, sql_string
 from feedmill.operators.frames import evaluate_once, spread
 from feedmill.sources.tables import read_table
 
@@ -170,6 +170,11 @@ def target_columns() -> Column:
     return F.expr(f"CASE target_table {cases} END")
 
 
+def record_key() -> Column:
+    """A record's scrubbed field named like the business key of its `target_table`."""
+    return scrubbed(delimited.cell_named(target_columns()[0], F.col("names"), F.col("cells")))
+
+
 def field(name: str) -> str:
     """SQL for a record's cell under the last header or key of exactly this name, or null."""
     from_end = f"nullif(array_position(reverse(names), {sql_string(name)}), 0)"

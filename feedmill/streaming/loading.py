@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.feeds import FEEDS, TRANSACTIONS
 from feedmill.functions.dates import read_instant
 from feedmill.functions.numbers import read_amount
-from feedmill.functions.text import is_missing, scrubbed
+from feedmill.functions.text import is_missing
 from feedmill.operators.frames import cached, run_together, spread, union_all
 from feedmill.operators.latest import greatest_per_key, recency
 from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
@@ -61,14 +61,13 @@ def incremental_sync(
             "_file_id AS file_id",
             "_record_no AS record_no",
             f"'{feed.table}' AS target_table",
-            f"{feed.key} AS record_key",
+            "_record_key AS record_key",
             "_load_date",
             "_source_file",
         )
         for feed in FEEDS
     )
-    from_files = appended.where("file_id IS NOT NULL")
-    return from_files.withColumn("record_key", scrubbed(F.col("record_key")))
+    return appended.where("file_id IS NOT NULL")
 
 
 def _newest_transactions(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -97,6 +97,7 @@ _ODD_FILES = {
     ),
     "vendor-a_inventory_page.json": "<html>Bad gateway</html>",
     "vendor-c_shipments_one.csv": "shipment_id\nK1\n\"\"\n",
+    "customer_numbered.csv": "customer_id\n5550100199\n2/3/2025\n",
     "customer_keyless.csv": "email|zip|\nuser1@mail.test|00417|\n",
     "broker_rates.csv": (
         "lane\trate\tvalid from\nSão, Paulo\t(€1,200.5)\t31/1/2025\nx\t(...)\t20250131\n"

@@ -13,6 +13,7 @@ from feedmill.operators.frames import literal_rows
 from feedmill.operators.latest import greatest_per_key
 from feedmill.operators.ordered import look_back
 from feedmill.operators.throttle import throttle
+from feedmill.session import setting
 from feedmill.sinks.parquet import append_new
 from feedmill.sinks.versioned import CurrentStateTable, VersionedTable, superseded_folders
 from tests.support import assert_rows
@@ -53,6 +54,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_rows(connected_components(literal_rows(spark, "a int, b int", links)), expected)
 
 
+def test_components_of_a_chain_that_takes_many_passes(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        components = connected_components(spark.range(9000).selectExpr("id", "id + 1 AS next"))
+    assert_rows(components.groupBy("component").count(), [(0, 9000)])
+
+
 @pytest.mark.parametrize("cooldown", [7, 900])
 def test_throttle_equals_a_walk_through_time(spark, cooldown):
     rng, start = random.Random(3), datetime(2025, 2, 3)

@@ -18,9 +18,9 @@ def test_one_days_summaries_are_written_in_order(spark, awkward_dir, workspace):
     one_day = f"SELECT * FROM ({duckdb_sql.ACCESS_LOG_REPORT}) WHERE log_date = '2025-03-01'"
     assert_matches_sql(result, one_day, awkward_dir)
 
-    (day_folder,) = local_path(workspace.finished_outputs("access_report")[0]).glob("log_date=*")
+    folder = local_path(workspace.finished_outputs("access_report")[0])
     for section in ("endpoint", "client", "status"):
-        parts = sorted((day_folder / f"section={section}").glob("part-*"))
+        parts = sorted(folder.glob(f"section={section}/log_date=*/part-*"))
         written = [row["item"] for part in parts for row in csv.DictReader(part.open())]
         rows = [row for row in result.collect() if row.section == section]
         rows.sort(key=lambda row: (0 if section == "status" else -row.request_count, row.item))
