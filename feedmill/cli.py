@@ -32,8 +32,17 @@ from feedmill.session import build_session
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
     for package in (
-        *(intake, conversion, loading, cleansing, quality, traffic),
-        *(operations, housekeeping, publishing, modelling, streaming),
+        intake,
+        conversion,
+        loading,
+        cleansing,
+        quality,
+        traffic,
+        operations,
+        housekeeping,
+        publishing,
+        modelling,
+        streaming,
     )
     for name in package.__all__
 }

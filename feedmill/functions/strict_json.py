@@ -26,6 +26,8 @@ _PAGE_RECORDS = pa.list_(pa.struct({"names": _TEXTS, "cells": _TEXTS}))
 _FILE_RECORDS = pa.list_(pa.struct({"names": _TEXTS, "cells": _TEXTS, "kinds": _TEXTS}))
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
+FILE_RECORDS_TYPE = from_arrow_type(_FILE_RECORDS)
+
 
 class _Number(str):
     """A JSON number as it was spelled."""

@@ -12,7 +12,7 @@ from feedmill.operators.frames import materialize
 from feedmill.plans.conversion.lineage import header_with_lineage, lines_with_lineage
 from feedmill.sinks.csv import write_csv_by_layout
 from feedmill.sinks.parquet import append_new
-from feedmill.sources.feed_files import FILE_COLUMNS, feed_files, parse_files, read_feed_files
+from feedmill.sources.feed_files import FILE_COLUMNS, feed_files, parse_csv_files, read_feed_files
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
 
@@ -50,7 +50,7 @@ def csv_transform(
     header unless `delimiter` names one.
     """
     workspace = Workspace(spark, workspace_dir)
-    parsed = parse_files(read_feed_files(spark, data_dir, ["csv"]), ["csv"], delimiter)
+    parsed = parse_csv_files(read_feed_files(spark, data_dir, ["csv"]), delimiter)
     files = materialize(standardise_files(parsed))
     output = files.where("verdict = 'valid'").select(
         "file_id",
@@ -101,7 +101,7 @@ def vendor_data_fix(
     respelled. Repaired CSV files and untouched JSON files are written under their own names to
     `repaired/`, which later jobs can take as their data folder.
     """
-    parsed = parse_files(read_feed_files(spark, data_dir, ["csv"]), ["csv"])
+    parsed = parse_csv_files(read_feed_files(spark, data_dir, ["csv"]))
     files = materialize(repair_files(parsed))
     text = "if(header_line IS NULL, '', concat_ws('\\n', header_line, fixed.fixed_line, ''))"
     repaired = files.withColumn("content", F.expr(text)).select(*FILE_COLUMNS)

@@ -56,7 +56,11 @@ def backup_listing(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(f"position <= {LISTED_BACKUPS}")
         .selectExpr(
             *_BACKUP,
-            *("position", "finished_at", "file_count", "size_bytes", "has_manifest"),
+            "position",
+            "finished_at",
+            "file_count",
+            "size_bytes",
+            "has_manifest",
             "backup_type = 'full' AND position = 1 AS is_restore_default",
         )
     )

@@ -58,7 +58,11 @@ def cleanup_old_data(
     stored_files = read_table(spark, data_dir, "stored_files")
     decided = with_cleanup_action(stored_files, now)
     actions = decided.where("action IS NOT NULL").selectExpr(
-        *("host", "area", "path", "action", "age_days"),
+        "host",
+        "area",
+        "path",
+        "action",
+        "age_days",
         "if(action = 'delete', size_bytes, 0) AS freed_bytes",
     )
     outputs = {

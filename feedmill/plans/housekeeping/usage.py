@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.sinks.parquet import write_batch
-from feedmill.sources.folders import list_files
+from feedmill.sources.folders import as_stored_files, list_files
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
 
@@ -35,5 +35,6 @@ def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_listing(spark: SparkSession, workspace_dir: str, *, hosts_dir: str) -> DataFrame:
     """List the files under `<hosts_dir>/<host>/<area>/` as the new `tables/stored_files`."""
     workspace = Workspace(spark, workspace_dir)
-    write_batch(workspace, "tables/stored_files", list_files(spark, hosts_dir), "listing")
+    listing = as_stored_files(list_files(spark, hosts_dir))
+    write_batch(workspace, "tables/stored_files", listing, "listing")
     return storage_usage(spark, workspace.path("tables")).where("depth = 0")

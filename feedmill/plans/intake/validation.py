@@ -20,6 +20,7 @@ from feedmill.sources.feed_files import (
     FILE_COLUMNS,
     bound_columns,
     misfits,
+    parse_csv_files,
     parse_files,
     read_feed_files,
     record_key,
@@ -98,7 +99,7 @@ def quarantine_bad_rows(
     workspace = Workspace(spark, workspace_dir)
     files = read_feed_files(spark, data_dir, ["csv"]).where("target_table IS NOT NULL")
     key, lineage = ["file_id", "line_no"], ["_load_date", "_source_file"]
-    judged = judge_records(records_of(parse_files(files, ["csv"]))).selectExpr(
+    judged = judge_records(records_of(parse_csv_files(files))).selectExpr(
         *key,
         "target_table",
         "reason",

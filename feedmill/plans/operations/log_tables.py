@@ -30,8 +30,16 @@ def job_log_parse(
     workspace = Workspace(spark, workspace_dir)
     table = append_new(workspace, "typed/job_log", parsed.drop("line"), ["line_id"], "written_on")
     return table.read().selectExpr(
-        *("line_id", "kind", "logged_at", "lag_seconds", "level"),
-        *("script", "script_line", "check_type", "target", "message"),
+        "line_id",
+        "kind",
+        "logged_at",
+        "lag_seconds",
+        "level",
+        "script",
+        "script_line",
+        "check_type",
+        "target",
+        "message",
     )
 
 

@@ -154,7 +154,11 @@ def plan_transfers(
         .join(targets, ["host", "target_area", "target_path"], "left")
         .withColumn("action", F.expr(action))
         .selectExpr(
-            *("host", "direction", "path AS source_path", "target_path", "action"),
+            "host",
+            "direction",
+            "path AS source_path",
+            "target_path",
+            "action",
             "if(action IN ('new', 'changed'), size_bytes, 0) AS transfer_bytes",
         )
     )

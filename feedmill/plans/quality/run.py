@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import period
+from feedmill.feeds import FEEDS
 from feedmill.operators.calendar import Span
 from feedmill.operators.frames import materialize, union_all
 from feedmill.plans.quality import checks
@@ -25,59 +27,79 @@ RESULTS_TABLE = "quality/results"
 EXIT_CODE = "coalesce(min(CASE status WHEN 'FAIL' THEN 1 WHEN 'WARN' THEN 2 END), 0)"
 
 
-def _as_results(judged: DataFrame, kind: str, target: str, metric: str, details: str) -> DataFrame:
-    return judged.selectExpr(
-        "check_date",
-        f"'{kind}' AS check_type",
-        f"{target} AS target",
-        f"cast({metric} AS decimal(18,2)) AS metric",
-        "status",
-        f"concat({details}) AS details",
-    )
+@dataclass(frozen=True)
+class _Family:
+    """One kind of check: its field in a suite, its judge, and the SQL that words its results."""
+
+    check_type: str
+    suite_field: str
+    judge: Callable[[DataFrame, Suite], DataFrame]
+    target: str
+    metric: str
+    details: str
+
+    def results(self, measures: DataFrame, suite: Suite) -> DataFrame:
+        return self.judge(measures, suite).selectExpr(
+            "check_date",
+            f"'{self.check_type}' AS check_type",
+            f"{self.target} AS target",
+            f"cast({self.metric} AS decimal(18,2)) AS metric",
+            "status",
+            f"concat({self.details}) AS details",
+        )
+
+
+_KEY_TARGETS = " ".join(f"WHEN '{feed.table}' THEN '{feed.table}.{feed.key}'" for feed in FEEDS)
+
+_FAMILIES = (
+    _Family(
+        check_type="row_count",
+        suite_field="steady_volume",
+        judge=checks.judge_row_counts,
+        target="table_name",
+        metric="row_count",
+        details="row_count, ' rows against a usual ', baseline",
+    ),
+    _Family(
+        check_type="null_rate",
+        suite_field="null_limits",
+        judge=checks.judge_null_rates,
+        target="table_name || '.' || column_name",
+        metric="null_pct",
+        details="missing_count, ' of ', row_count, ' are missing; the limit is ', max_pct, '%'",
+    ),
+    _Family(
+        check_type="duplicates",
+        suite_field="unique_keys",
+        judge=checks.judge_duplicate_keys,
+        target=f"CASE table_name {_KEY_TARGETS} END",
+        metric="duplicate_keys",
+        details="duplicate_keys, ' keys repeat, in ', surplus_rows, ' surplus rows'",
+    ),
+    _Family(
+        check_type="freshness",
+        suite_field="loaded_daily",
+        judge=checks.judge_freshness,
+        target="table_name",
+        metric="days_stale",
+        details="coalesce('last loaded on ' || last_load_date, 'never loaded')",
+    ),
+    _Family(
+        check_type="biz_rule",
+        suite_field="rules",
+        judge=checks.judge_business_rules,
+        target="rule_name",
+        metric="violations",
+        details="violations, ' of ', row_count, ' break the rule; ', unreadable, ' are unreadable'",
+    ),
+)
 
 
 def check_results(measures: DataFrame, suite: Suite) -> DataFrame:
     """All of a suite's verdicts in one shape: day, type, target, metric, status and details."""
     measures = materialize(measures)
-    key_targets = " ".join(f"WHEN '{f.table}' THEN '{f.table}.{f.key}'" for f in suite.unique_keys)
-    families = [
-        (
-            suite.steady_volume,
-            checks.judge_row_counts,
-            ("row_count", "table_name", "row_count"),
-            "row_count, ' rows against a usual ', baseline,"
-            " coalesce(', off by ' || deviation_pct || '%', '')",
-        ),
-        (
-            suite.null_limits,
-            checks.judge_null_rates,
-            ("null_rate", "table_name || '.' || column_name", "null_pct"),
-            "missing_count, ' of ', row_count, ' values are missing; the limit is ', max_pct, '%'",
-        ),
-        (
-            suite.unique_keys,
-            checks.judge_duplicate_keys,
-            ("duplicates", f"CASE table_name {key_targets} END", "duplicate_keys"),
-            "duplicate_keys, ' keys repeat, in ', surplus_rows, ' surplus rows'",
-        ),
-        (
-            suite.loaded_daily,
-            checks.judge_freshness,
-            ("freshness", "table_name", "days_stale"),
-            "coalesce('last loaded on ' || last_load_date, 'never loaded')",
-        ),
-        (
-            suite.rules,
-            checks.judge_business_rules,
-            ("biz_rule", "rule_name", "violations"),
-            "violations, ' of ', row_count, ' rows break the rule; ', unreadable, ' unreadable'",
-        ),
-    ]
-    results = union_all(
-        _as_results(judge(measures, suite), *naming, details)
-        for wanted, judge, naming, details in families
-        if wanted
-    )
+    families = [family for family in _FAMILIES if getattr(suite, family.suite_field)]
+    results = union_all(family.results(measures, suite) for family in families)
     return materialize(results.hint("rebalance"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmill.feeds import FEEDS, Feed
 from feedmill.functions import delimited
-from feedmill.functions.strict_json import file_records
+from feedmill.functions.strict_json import FILE_RECORDS_TYPE, file_records
 from feedmill.functions.text import scrubbed, sql_string
 from feedmill.operators.frames import evaluate_once, spread
 from feedmill.sources.tables import read_table
@@ -56,19 +56,15 @@ def read_feed_files(
     return spread(feed_files(landed, formats))
 
 
-def _with_csv(files: DataFrame, content: Column, delimiter: str | None) -> DataFrame:
-    header_line = F.expr("get(_lines, 0).raw_line")
-    lined = evaluate_once(files, _lines=delimited.filled_lines(content))
-    chosen = F.lit(delimiter) if delimiter else delimited.delimiter_of(header_line)
-    split = evaluate_once(
-        evaluate_once(lined, _delimiter=chosen),
-        _rows=F.transform(
-            "_lines",
-            lambda line: line.withField(
-                "cells", delimited.split_cells(line.raw_line, F.col("_delimiter"))
-            ),
-        ),
-    )
+def _with_csv(files: DataFrame, delimiter: str | None = None) -> DataFrame:
+    def with_cells(line: Column) -> Column:
+        return line.withField("cells", delimited.split_cells(line.raw_line, F.col("_delimiter")))
+
+    text = F.when(F.col("format") == "csv", F.col("content"))
+    detected = delimited.delimiter_of(F.get("_lines", 0).raw_line)
+    split = evaluate_once(files, _lines=delimited.filled_lines(text))
+    split = evaluate_once(split, _delimiter=F.lit(delimiter) if delimiter else detected)
+    split = evaluate_once(split, _rows=F.transform("_lines", with_cells))
     return split.selectExpr(
         "* EXCEPT (_lines, _delimiter, _rows)",
         "get(_rows, 0).cells AS header",
@@ -76,6 +72,10 @@ def _with_csv(files: DataFrame, content: Column, delimiter: str | None) -> DataF
     )
 
 
+def _with_json(files: DataFrame, text: Column) -> DataFrame:
+    return evaluate_once(files, json_records=file_records(F.when(F.col("format") == "json", text)))
+
+
 def misfits() -> Column:
     """The CSV records of a parsed file that have another number of cells than the header."""
     return F.expr("filter(csv_records, record -> size(record.cells) <> size(header))")
@@ -92,39 +92,30 @@ def _with_verdict(parsed: DataFrame) -> DataFrame:
     return evaluate_once(parsed, verdict=verdict, record_count=counted)
 
 
-def _parse(
-    files: DataFrame, json_text: Column, formats: Iterable[str], delimiter: str | None
-) -> DataFrame:
-    parsed = _with_csv(files, F.expr("if(format = 'csv', content, NULL)"), delimiter)
-    if "json" not in formats:
-        texts = "array<string>"
-        no_records = f"array<struct<names: {texts}, cells: {texts}, kinds: {texts}>>"
-        return parsed.withColumn("json_records", F.lit(None).cast(no_records))
-    decoded = file_records(F.when(F.col("format") == "json", json_text))
-    return evaluate_once(parsed, json_records=decoded)
-
-
-def parse_files(
-    files: DataFrame, formats: Iterable[str] = FORMATS, delimiter: str | None = None
-) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
     """Parse routed files and judge their structure; still one row per file.
 
     CSV files gain `header` and `csv_records` (line_no, raw_line, cells), JSON files
     `json_records` (names, cells, kinds). All gain `record_count` and a `verdict`: `valid`,
-    `empty`, `invalid_json` or `inconsistent_columns`. The delimiter is taken from each header
-    unless one is given. Naming only `csv` in `formats` keeps Python out of the plan.
+    `empty`, `invalid_json` or `inconsistent_columns`.
     """
-    return _with_verdict(_parse(files, F.col("content"), formats, delimiter))
+    return _with_verdict(_with_csv(_with_json(files, F.col("content"))))
+
+
+def parse_csv_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """`parse_files` for CSV alone, which needs no Python and may be told its delimiter."""
+    no_json = F.lit(None).cast(FILE_RECORDS_TYPE)
+    return _with_verdict(_with_csv(files, delimiter).withColumn("json_records", no_json))
 
 
-def parse_repaired_files(files: DataFrame, formats: Iterable[str] = FORMATS) -> DataFrame:
+def parse_repaired_files(files: DataFrame) -> DataFrame:
     """Like `parse_files`, after the structural repairs that are safe to make.
 
     JSON loses a leading byte order mark. CSV loses filler records, counted in `fillers_dropped`,
     and trailing empty cells beyond the header's count. Short records are never padded.
     """
     header = F.col("header")
-    parsed = _parse(files, delimited.without_bom(F.col("content")), formats, None)
+    parsed = _with_csv(_with_json(files, delimited.without_bom(F.col("content"))))
     kept = F.transform(
         F.filter("csv_records", lambda record: ~delimited.is_filler(record.cells, header)),
         lambda record: record.withField(
@@ -141,15 +132,20 @@ def parse_repaired_files(files: DataFrame, formats: Iterable[str] = FORMATS) ->
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """One row per record of parsed files, its fields as parallel arrays `names` and `cells`."""
-    either = "arrays_zip(coalesce(csv_records, array()), coalesce(json_records, array()))"
     lineage = ["file_id", "modified_at", "format", "target_table", "_load_date", "_source_file"]
-    return parsed.selectExpr(*lineage, "header", f"posexplode({either}) AS (at, pair)").selectExpr(
-        *lineage,
-        "bigint(at) + 1 AS record_no",
-        "pair['0'].line_no AS line_no",
-        "pair['0'].raw_line AS raw_line",
-        "coalesce(header, pair['1'].names) AS names",
-        "coalesce(pair['0'].cells, pair['1'].cells) AS cells",
+    # A file has one kind of records or the other, so zipping the two just lists those it has.
+    kinds = {kind: F.coalesce(f"{kind}_records", F.array()) for kind in FORMATS}
+    return (
+        parsed.withColumns(kinds)
+        .selectExpr(*lineage, "header", "posexplode(arrays_zip(csv, json)) AS (at, record)")
+        .selectExpr(
+            *lineage,
+            "bigint(at) + 1 AS record_no",
+            "record.csv.line_no",
+            "record.csv.raw_line",
+            "coalesce(header, record.json.names) AS names",
+            "coalesce(record.csv.cells, record.json.cells) AS cells",
+        )
     )
 
 

@@ -1,53 +1,119 @@
 """Real folders in the shape of the input tables.
 
-Spark's file listing passes over empty files and names that start with a dot or an underscore.
+Spark's own file source gathers a whole listing in one process, and passes over empty files and
+names that start with a dot. Here tasks do the listing, and every file counts: an empty delivery has
+to reach the quarantine.
 """
 
-from __future__ import annotations
+import itertools
+import os
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.sources.tables import ANY_AGE
-from feedmill.storage import Storage
+from feedmill.operators.frames import literal_rows, materialize
+from feedmill.session import ship_with_tasks
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+ship_with_tasks(__name__)
 
+_ENTRY_DDL = "path string, is_file boolean, size_bytes bigint, modified_at timestamp"
+_ENTRY = pa.struct(
+    {
+        "path": pa.string(),
+        "is_file": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
+_ENTRIES_PER_BATCH = 10_000
 
-def _with_pieces(files: DataFrame, folder: str) -> DataFrame:
-    """Add the `pieces` of each file's path below `folder`."""
-    root = Storage(files.sparkSession, folder).absolute(folder)
-    return files.withColumn("pieces", F.split(F.substr("path", F.lit(len(root) + 2)), "/"))
 
+class Folder:
+    """A folder, given by path or URI, that tasks can list and read. Paths are relative to it."""
 
-def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a landing folder, as they appear, as rows of `landed_files`.
+    def __init__(self, location: str):
+        location = location.removeprefix("file:")
+        uri = location if "://" in location else os.path.abspath(location)
+        self._files, root = fs.FileSystem.from_uri(uri)
+        self._root = root.rstrip("/") + "/"
+
+    def entries(self, below: str = "", recursive: bool = True) -> Iterator[tuple]:
+        """`(path, is_file, size, modified)` of what lies below a path, if it still exists."""
+        selector = fs.FileSelector(self._root + below, allow_not_found=True, recursive=recursive)
+        for entry in self._files.get_file_info(selector):
+            yield entry.path.removeprefix(self._root), entry.is_file, entry.size, entry.mtime
+
+    def has_file(self, path: str) -> bool:
+        return self._files.get_file_info(self._root + path).is_file
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self._files.open_input_file(self._root + path)
 
-    A file that is not valid UTF-8 is read as Latin-1, which one vendor falls back to.
-    """
-    files = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, maxFileAge=ANY_AGE
-    )
-    return _with_pieces(files, folder).selectExpr(
-        "xxhash64(pieces, modificationTime) AS file_id",
-        "array_join(slice(pieces, 1, size(pieces) - 1), '/') AS folder",
-        "element_at(pieces, -1) AS file_name",
-        "modificationTime AS modified_at",
-        "coalesce(try_validate_utf8(string(content)), decode(content, 'ISO-8859-1')) AS content",
-    )
 
+def _open_folders(folder: Folder, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Replace each folder by what it holds; files pass through."""
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        paths = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
+        found = (entry for path in paths for entry in folder.entries(path, recursive))
+        for some in itertools.batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under `<folder>/<host>/<area>/` as rows of `stored_files`. None is opened."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """Every file under a folder. Its top two levels are dealt out to tasks, which list the rest."""
+    entries = literal_rows(spark, _ENTRY_DDL, [("", False, None, None)])
+    for recursive in (False, False, True):
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = dealt.mapInArrow(partial(_open_folders, Folder(location), recursive), _ENTRY_DDL)
+    return materialize(entries.where("is_file").drop("is_file"))
+
+
+def as_stored_files(listing: DataFrame) -> DataFrame:
+    """The listed files under `<host>/<area>/` as rows of `stored_files`."""
     return (
-        _with_pieces(files, folder)
-        .where("size(pieces) > 2")
+        listing.withColumn("pieces", F.split("path", "/", 3))
+        .where("size(pieces) = 3")
         .selectExpr(
             "pieces[0] AS host",
             "pieces[1] AS area",
-            "array_join(slice(pieces, 3, size(pieces)), '/') AS path",
-            "length AS size_bytes",
-            "modificationTime AS modified_at",
+            "pieces[2] AS path",
+            "size_bytes",
+            "modified_at",
         )
     )
+
+
+def as_deliveries(listing: DataFrame) -> DataFrame:
+    """Listed files with their id, folder and name. A file that is written anew is a new one."""
+    return listing.selectExpr(
+        "xxhash64(path, modified_at) AS file_id",
+        "regexp_extract(path, '(?s)(.*)/', 1) AS folder",
+        "substring_index(path, '/', -1) AS file_name",
+        "modified_at",
+        "path",
+    )
+
+
+def with_content(deliveries: DataFrame, location: str) -> DataFrame:
+    """Deliveries as rows of `landed_files`; what is not UTF-8 is read as Latin-1."""
+    folder = Folder(location)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, path in enumerate(batch["path"].to_pylist()):
+                if folder.has_file(path):
+                    with folder.open(path) as file:
+                        yield batch.slice(place, 1).append_column("bytes", [file.read()])
+
+    schema = deliveries.withColumn("bytes", F.lit(b"")).schema
+    text = "coalesce(try_validate_utf8(string(bytes)), decode(bytes, 'ISO-8859-1'))"
+    return (
+        deliveries.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id")
+        .mapInArrow(read, schema)
+        .selectExpr("* EXCEPT (path, bytes)", f"{text} AS content")
+    )

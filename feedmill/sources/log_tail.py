@@ -6,19 +6,19 @@ last line is thus held back until it is finished, and a large range can be cut a
 many tasks. A file that has shrunk was rotated and is read from its start again.
 """
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedmill.session import ship_with_tasks
+from feedmill.sources.folders import Folder
 
 ship_with_tasks(__name__)
 
@@ -77,10 +77,7 @@ def read_range(file: pa.NativeFile, piece: ByteRange) -> pa.RecordBatch:
 
 class _TailReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
-        folder = options["path"].removeprefix("file:")
-        is_remote = "://" in folder
-        self._files, root = fs.FileSystem.from_uri(folder if is_remote else os.path.abspath(folder))
-        self._root = root.rstrip("/") + "/"
+        self._folder = Folder(options["path"])
         self._pattern = options["pattern"]
         self._limit = int(options["bytes_per_task"])
 
@@ -88,11 +85,10 @@ class _TailReader(DataSourceStreamReader):
         return {"sizes": {}}
 
     def latestOffset(self) -> dict:
-        everything = fs.FileSelector(self._root, allow_not_found=True, recursive=True)
         sizes = {
-            entry.path.removeprefix(self._root): entry.size
-            for entry in self._files.get_file_info(everything)
-            if entry.is_file and fnmatchcase(entry.base_name, self._pattern)
+            path: size
+            for path, is_file, size, _ in self._folder.entries()
+            if is_file and fnmatchcase(basename(path), self._pattern)
         }
         return {"sizes": dict(sorted(sizes.items()))}
 
@@ -106,8 +102,8 @@ class _TailReader(DataSourceStreamReader):
         for piece in partition.value:
             if piece.start == piece.end:
                 yield pa.record_batch([[piece.path], [0], [piece.position], [None]], schema=_ROWS)
-            elif self._files.get_file_info(self._root + piece.path).is_file:
-                with self._files.open_input_file(self._root + piece.path) as file:
+            elif self._folder.has_file(piece.path):
+                with self._folder.open(piece.path) as file:
                     yield read_range(file, piece)
 
 

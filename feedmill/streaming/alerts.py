@@ -58,6 +58,16 @@ def _health_alerts(history: DataFrame) -> DataFrame:
     )
 
 
+def _health_messages(history: DataFrame) -> DataFrame:
+    return _health_alerts(history).selectExpr(
+        "concat_ws('/', host, unix_micros(checked_at)) AS alert_id",
+        "host",
+        "checked_at AS raised_at",
+        "'WARNING' AS severity",
+        "concat(failed_count, ' of ', total_checks, ' checks fail: ', failed_checks) AS message",
+    )
+
+
 def health_change_alerts(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
@@ -88,14 +98,7 @@ def health_change_alerts(
         day_ends.merge(
             batch_id, batch.drop("total_checks"), lambda rows: _last_runs(rows, ["host", "day"])
         )
-        alerts = _health_alerts(history.written_by(batch_id)).selectExpr(
-            "concat_ws('/', host, unix_micros(checked_at)) AS alert_id",
-            "host",
-            "checked_at AS raised_at",
-            "'WARNING' AS severity",
-            "concat(failed_count, ' of ', total_checks, ' failing: ', failed_checks) AS message",
-        )
-        Outbox(workspace, "health").post(alerts)
+        Outbox(workspace, "health").post(_health_messages(history.written_by(batch_id)))
 
     catch_up(runs, workspace, "health_change_alerts", judge)
     return _health_alerts(history.read())
@@ -119,6 +122,16 @@ def _sent_alerts(history: DataFrame) -> DataFrame:
     return alerts.select("line_id", *_LOG_FILE, "sent_at", before)
 
 
+def _grave_line_messages(history: DataFrame) -> DataFrame:
+    return history.where("written_at = sent_at").selectExpr(
+        "line_id AS alert_id",
+        "host",
+        "sent_at AS raised_at",
+        "'WARNING' AS severity",
+        "concat('Line ', line_id, ' of ', log_file, ' holds a grave pattern') AS message",
+    )
+
+
 def stream_alert_cooldown(
     spark: SparkSession,
     data_dir: str,
@@ -148,14 +161,7 @@ def stream_alert_cooldown(
         moments = _per_moment(union_all([batch, known]))
         judged = throttle(moments, _LOG_FILE, "written_at", cooldown_seconds)
         history.replace_periods(batch_id, judged.where(affected))
-        alerts = history.written_by(batch_id).where("written_at = sent_at").selectExpr(
-            "line_id AS alert_id",
-            "host",
-            "sent_at AS raised_at",
-            "'WARNING' AS severity",
-            "concat('Line ', line_id, ' of ', log_file, ' holds a grave pattern') AS message",
-        )
-        Outbox(workspace, "grave_lines").post(alerts)
+        Outbox(workspace, "grave_lines").post(_grave_line_messages(history.written_by(batch_id)))
 
     catch_up(triggers, workspace, "alert_cooldown", judge)
     return _sent_alerts(history.read())

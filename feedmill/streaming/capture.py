@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.operators.frames import cached
 from feedmill.sinks.parquet import AppendTable
-from feedmill.sources.folders import stream_deliveries
+from feedmill.sources.folders import as_deliveries, list_files, with_content
 from feedmill.sources.log_tail import tail
 from feedmill.sources.tables import SCHEMAS
 from feedmill.streaming.runner import catch_up, progress_folder
@@ -89,13 +89,17 @@ def capture_logs(
     return captured.read().groupBy("host").agg(F.count("*").alias("line_count"))
 
 
-def capture_deliveries(spark: SparkSession, workspace_dir: str, *, landing_dir: str) -> DataFrame:
+def capture_deliveries(
+    spark: SparkSession, workspace_dir: str, *, landing_dir: str, settle_seconds: int = 30
+) -> DataFrame:
     """Add the new files under `landing_dir` to `tables/landed_files`.
 
-    Files must appear there whole, as they do when uploaded under a temporary name and renamed.
+    A file that changed within the last `settle_seconds` may still be growing and is left for later.
     """
     workspace = Workspace(spark, workspace_dir)
     captured = AppendTable(workspace, "tables/landed_files", SCHEMAS["landed_files"], ["file_id"])
-    deliveries = stream_deliveries(spark, landing_dir)
-    catch_up(deliveries, workspace, "capture_deliveries", lambda new, _: captured.append_new(new))
+    is_settled = f"modified_at <= now() - INTERVAL {settle_seconds} SECONDS"
+    settled = as_deliveries(list_files(spark, landing_dir).where(is_settled))
+    new = settled.join(captured.read(), "file_id", "left_anti")
+    captured.append_new(with_content(new, landing_dir))
     return captured.read().drop("content")

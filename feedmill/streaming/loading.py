@@ -94,9 +94,13 @@ def stream_transaction_upsert(
 
     catch_up(stream_table(spark, data_dir, TRANSACTIONS.table), workspace, "transactions", merge)
     return table.read().select(
-        *("transaction_id", "account_id", "transaction_type"),
+        "transaction_id",
+        "account_id",
+        "transaction_type",
         read_amount(F.col("amount")).alias("amount"),
         "currency",
         read_instant(F.col("timestamp")).alias("transaction_at"),
-        *("status", "_load_date", "first_load_date"),
+        "status",
+        "_load_date",
+        "first_load_date",
     )

@@ -57,11 +57,25 @@ def test_captured_log_lines_keep_their_order(spark, tmp_path, workspace):
     ]
 
 
+def capture(workspace, landing, settle_seconds=0):
+    return streaming.capture_deliveries(
+        workspace.spark, workspace.root, landing_dir=str(landing), settle_seconds=settle_seconds
+    )
+
+
+def test_empty_and_hidden_files_are_captured_once_they_have_settled(tmp_path, workspace):
+    for name in ("empty é.csv", ".hidden"):
+        append(tmp_path / "landing" / name, b"")
+    assert capture(workspace, tmp_path / "landing", settle_seconds=3600).isEmpty()
+    files = capture(workspace, tmp_path / "landing")
+    assert_rows(files.select("folder", "file_name"), [("", "empty é.csv"), ("", ".hidden")])
+
+
 def test_files_in_a_landing_folder_reach_the_warehouse_once(spark, tmp_path, workspace):
     landing = tmp_path / "landing zone"
     for folder, encoding in (("ftp", "latin-1"), ("drops/2025/02/03", "utf-8")):
         append(landing / folder / "customer_100% new.csv", "customer_id\nZoë\n".encode(encoding))
-        files = streaming.capture_deliveries(spark, workspace.root, landing_dir=str(landing))
+        files = capture(workspace, landing)
         loaded = streaming.incremental_sync(spark, workspace.path("tables"), workspace.root)
     assert_rows(files.select("folder"), [("ftp",), ("drops/2025/02/03",)])
     assert_rows(loaded.select("record_key", "_source_file"), [("Zoë", "customer_100% new.csv")] * 2)

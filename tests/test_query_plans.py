@@ -7,7 +7,7 @@ import pytest
 from feedmill.operators.frames import attach
 from feedmill.plans import cleansing, housekeeping, operations, quality, traffic
 from feedmill.session import prepare, setting
-from feedmill.sources.feed_files import feed_files, parse_files, records_of
+from feedmill.sources.feed_files import feed_files, parse_csv_files, parse_files, records_of
 from feedmill.sources.log_lines import requests_in
 from feedmill.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def test_attach_lets_spark_split_a_hot_key(spark, plan_of):
 
 def test_files_are_split_once_without_a_shuffle_or_python(spark, awkward_dir, plan_of):
     files = feed_files(read_table(spark, awkward_dir, "landed_files"), ["csv"])
-    plan = plan_of(records_of(parse_files(files, ["csv"]).where("verdict = 'valid'")))
+    plan = plan_of(records_of(parse_csv_files(files).where("verdict = 'valid'")))
     assert plan.count("regexp_extract_all(") == 1
     assert "StringEndsWith(file_name,.csv)" in plan
     assert "Exchange" not in plan and "Python" not in plan
