@@ -10,7 +10,8 @@ ACCESS_LOG_REPORT = f"""
     WITH requests AS (SELECT *, count(*) OVER (PARTITION BY log_date) AS total FROM ({REQUESTS}))
     SELECT log_date, section, item, count(*) AS request_count,
            count(*) FILTER (status >= 400) AS error_count, sum(bytes)::BIGINT AS bandwidth_bytes,
-           avg(response_ms) AS avg_response_ms, {percentage("count(*)", "max(total)")} AS percentage
+           round(avg(response_ms), 10) AS avg_response_ms,
+           {percentage("count(*)", "max(total)")} AS percentage
     FROM (SELECT *, 'endpoint' AS section, method || ' ' || endpoint AS item FROM requests
           UNION ALL SELECT *, 'client', client_ip FROM requests
           UNION ALL SELECT *, 'status', printf('%03d', status) FROM requests)

@@ -62,7 +62,8 @@ def daily_usage(requests: DataFrame) -> DataFrame:
             F.expr("count(*) AS request_count"),
             F.expr("count_if(status >= 400) AS error_count"),
             F.expr("sum(bytes) AS bandwidth_bytes"),
-            F.expr("avg(response_ms) AS avg_response_ms"),
+            # Rounding drops the last bits, which depend on the order of summing.
+            F.expr("round(avg(response_ms), 10) AS avg_response_ms"),
         )
     )
     totals = (
