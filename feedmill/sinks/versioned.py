@@ -37,6 +37,14 @@ def _period_folders(storage: Storage, table: str) -> list[tuple[date, str]]:
     ]
 
 
+def read_versioned(workspace: Workspace, name: str) -> DataFrame:
+    """The current rows of a versioned table, for readers that do not know its schema."""
+    current = dict(_period_folders(workspace.storage, workspace.path(name)))
+    if not current:
+        raise FileNotFoundError(f"{workspace.path(name)} has no finished version with rows")
+    return workspace.spark.read.parquet(*current.values(), recursiveFileLookup=True)
+
+
 def superseded_folders(workspace: Workspace) -> list[str]:
     """What no reader of a workspace's versioned tables needs: whole versions, or their periods."""
     storage, unneeded = workspace.storage, set()

@@ -15,7 +15,12 @@ from feedmill.operators.ordered import look_back
 from feedmill.operators.throttle import throttle
 from feedmill.session import setting
 from feedmill.sinks.parquet import append_new
-from feedmill.sinks.versioned import CurrentStateTable, VersionedTable, superseded_folders
+from feedmill.sinks.versioned import (
+    CurrentStateTable,
+    VersionedTable,
+    read_versioned,
+    superseded_folders,
+)
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -102,7 +107,8 @@ def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace
     assert_rows(table.read(), [(monday, 1), (tuesday, 1)])
     add(1, [(tuesday, 5)])
     add(1, [(tuesday, 5)])
-    assert_rows(table.read(), [(monday, 1), (tuesday, 6)])
+    for rows in (table.read(), read_versioned(workspace, "totals")):
+        assert_rows(rows, [(monday, 1), (tuesday, 6)])
     assert [folder.rsplit("=")[-1] for folder in superseded_folders(workspace)] == [str(tuesday)]
 
 
