@@ -18,6 +18,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One value may be a whole file or API page, and 4096 of those do not fit in a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Merge joins read sorted buckets as they lie, without sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 # On one machine tasks are cheap, and listing folders is quicker than starting a job for it.
