@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -91,7 +91,7 @@ class LineHistory:
     def _write(self, entries: DataFrame) -> str:
         run = unique_name()
         with self._table(run) as name:
-            _combined(entries.repartition(self._buckets, *HASH)).write.insertInto(name)
+            entries.write.insertInto(name)
         return run
 
     def _runs(self) -> list[DataFrame]:
@@ -113,7 +113,8 @@ class LineHistory:
         )
         # Every line adds to its count, but only a line that no run has yet gets an owner.
         claims = self.unseen(own).withColumn("n_documents", F.lit(0))
-        run = self._write(union_all([own.drop("owner"), claims]))
+        entries = union_all([own.drop("owner"), claims]).repartition(self._buckets, *HASH)
+        run = self._write(_combined(entries))
         self._save(self._compacted(self.levels, run), [*self.batches, name])
 
     def _compacted(self, levels: list[list[str]], run: str) -> list[list[str]]:
@@ -121,7 +122,7 @@ class LineHistory:
         lowest, *higher = levels or [[]]
         if len(lowest) + 1 < self._runs_per_level:
             return [[*lowest, run], *higher]
-        merged = self._write(union_all(map(self._read, [*lowest, run])))
+        merged = self._write(_merged(map(self._read, [*lowest, run])))
         return [[], *self._compacted(higher, merged)]
 
     def _save(self, levels: list[list[str]], batches: list[str]) -> None:
@@ -135,7 +136,7 @@ class LineHistory:
         """Those of the `hash_lines` rows that enough documents have and another document owns."""
         if not self.levels:
             return lines.limit(0)
-        common = _combined(union_all(self._runs())).where(F.col("n_documents") >= min_documents)
+        common = _merged(self._runs()).where(F.col("n_documents") >= min_documents)
         owned = attach(lines, common.select(*HASH, "owner"), HASH)
         return owned.where("row.doc_id IS DISTINCT FROM owner").drop("owner")
 
@@ -145,6 +146,15 @@ def _combined(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*HASH).agg(*totals)
 
 
+def _merged(runs: Iterable[DataFrame]) -> DataFrame:
+    """Several runs as one, merged bucket by bucket.
+
+    Spark 4.1 lays a union of bare Parquet scans end to end although it plans as if their buckets
+    were zipped. Aggregating each run first makes it really zip them.
+    """
+    return _combined(union_all(map(_combined, runs)))
+
+
 def _without(docs: DataFrame, surplus: DataFrame) -> DataFrame:
     drops = surplus.groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
     wrapped = docs.select(row_key().alias("row"), F.struct("*").alias("document"))
