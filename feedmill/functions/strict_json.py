@@ -7,6 +7,7 @@ document is exactly one JSON value and every number keeps the digits it was sent
 
 import json
 import re
+from collections.abc import Callable, Iterable
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -22,39 +23,78 @@ ship_with_tasks(__name__)
 ENVELOPE_KEYS = ("data", "results", "records")
 
 _TEXTS = pa.list_(pa.string())
+_KEYS = pa.list_(pa.struct({"names": _TEXTS}))
 _PAGE_RECORDS = pa.list_(pa.struct({"names": _TEXTS, "cells": _TEXTS}))
 _FILE_RECORDS = pa.list_(pa.struct({"names": _TEXTS, "cells": _TEXTS, "kinds": _TEXTS}))
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+
+_SURROGATE = r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
+_SOUND_ESCAPE_OR_SURROGATE = re.compile(rf"(\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F]..)|{_SURROGATE}")
+# Strings, brackets, and the letters with which NaN and Infinity begin.
+_STRUCTURE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}NI]', re.DOTALL)
+_LAYER_DEPTH = 100
 
 FILE_RECORDS_TYPE = from_arrow_type(_FILE_RECORDS)
 
 
-class _Number(str):
-    """A JSON number as it was spelled."""
+class _Verbatim(str):
+    """JSON text that is passed on as it is: a number, or a value deep within another."""
+
+
+_KINDS = {str: "string", _Verbatim: "number", bool: "boolean", type(None): "null"}
+
 
+def _decode(text: str, inner_values: Iterable[_Verbatim] = ()):
+    """Decode a document; `inner_values` take the places that are marked `NaN` in it."""
+    supply = iter(inner_values)
 
-_KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null"}
+    def constant(name: str) -> _Verbatim:
+        if value := next(supply, None):
+            return value
+        raise ValueError(f"{name} is not JSON")
 
+    if re.search(_SURROGATE, text):
+        # Half a surrogate pair is valid JSON, but no character that can be stored.
+        text = _SOUND_ESCAPE_OR_SURROGATE.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", text)
+    return json.loads(text, parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=constant)
 
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
 
+def _decode_in_layers(text: str):
+    """Decode a document of any depth, from the inside out, in layers that the stack can hold."""
+    parts, values, outer_layers, depth, taken = [], [], [], 0, 0
+    for mark in _STRUCTURE.finditer(text):
+        if mark[0] in "NI":
+            raise ValueError("NaN and Infinity are not JSON")
+        depth += mark[0] in "[{"
+        if depth > 0 and depth % _LAYER_DEPTH == 0 and mark[0] in "[{":
+            parts.append(f"{text[taken : mark.start()]}NaN")
+            outer_layers.append((parts, values))
+            parts, values, taken = [], [], mark.start()
+        elif depth > 0 and depth % _LAYER_DEPTH == 0 and mark[0] in "]}":
+            inner = _encode(_decode("".join(parts) + text[taken : mark.end()], values))
+            (parts, values), taken = outer_layers.pop(), mark.end()
+            values.append(_Verbatim(inner))
+        depth -= mark[0] in "]}"
+    if outer_layers:
+        raise ValueError("A bracket is never closed")
+    return _decode("".join(parts) + text[taken:], values)
 
-def _decode(text: str):
-    value = json.loads(
-        text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse_constant
-    )
-    if _SURROGATE_ESCAPE.search(text):
-        # Half a surrogate pair is no text that can be stored; encoding raises on it.
-        _encode(value).encode()
-    return value
+
+def _extracted(document: str | None, extract: Callable):
+    """What `extract` makes of the decoded document; None if the text is not strict JSON."""
+    try:
+        try:
+            return None if document is None else extract(_decode(document))
+        except RecursionError:
+            return extract(_decode_in_layers(document))
+    except ValueError:
+        return None
 
 
 def _encode(value) -> str:
     kind = type(value)
     if kind is str:
         return encode_basestring(value)
-    if kind is _Number:
+    if kind is _Verbatim:
         return value
     if kind is dict:
         members = [f"{encode_basestring(key)}:{_encode(item)}" for key, item in value.items()]
@@ -73,6 +113,10 @@ def _kinds(record: dict) -> list:
     return [_KINDS.get(type(value), "nested") for value in record.values()]
 
 
+def _objects(value) -> list[dict]:
+    return [e for e in (value if isinstance(value, list) else [value]) if isinstance(e, dict)]
+
+
 def _page_elements(page) -> list:
     if isinstance(page, dict):
         for key in ENVELOPE_KEYS:
@@ -81,17 +125,11 @@ def _page_elements(page) -> list:
     return []
 
 
-def _per_document(text: Column, extract, result_type: pa.DataType) -> Column:
+def _per_document(text: Column, extract: Callable, result_type: pa.DataType) -> Column:
     """Apply `extract` to each decoded document; null where the text is not strict JSON."""
 
-    def one(document: str | None):
-        try:
-            return None if document is None else extract(_decode(document))
-        except (ValueError, RecursionError):
-            return None
-
     def decode_json(documents: pa.Array) -> pa.Array:
-        return pa.array((one(document.as_py()) for document in documents), result_type)
+        return pa.array((_extracted(text.as_py(), extract) for text in documents), result_type)
 
     return F.arrow_udf(decode_json, from_arrow_type(result_type))(text)
 
@@ -102,11 +140,15 @@ def file_records(content: Column) -> Column:
     Strings are decoded; numbers, booleans and nested values stand for their JSON text.
     """
 
-    def objects(value) -> list:
-        elements = value if isinstance(value, list) else [value]
-        return [(*_fields(e), _kinds(e)) for e in elements if isinstance(e, dict)]
+    def described(value) -> list:
+        return [(*_fields(record), _kinds(record)) for record in _objects(value)]
+
+    return _per_document(content, described, _FILE_RECORDS)
 
-    return _per_document(content, objects, _FILE_RECORDS)
+
+def file_keys(content: Column) -> Column:
+    """`file_records` with only the `names`, for checks that never look at a value."""
+    return _per_document(content, lambda value: [(list(r),) for r in _objects(value)], _KEYS)
 
 
 def page_records(body: Column) -> Column:
@@ -125,7 +167,4 @@ def page_record_texts(body: Column) -> Column:
 
 def count_page_records(body: str | None) -> int:
     """The number of records in one API response, for code that is paging as it goes."""
-    try:
-        return len(_page_elements(_decode(body or "")))
-    except (ValueError, RecursionError):
-        return 0
+    return len(_extracted(body, _page_elements) or [])

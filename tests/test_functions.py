@@ -74,7 +74,19 @@ def test_percentages_round_half_up_exactly(spark):
 
 def test_only_strict_json_is_accepted(spark):
     # Deliberately broken documents, made up for the test.
-    broken = ["[1,]", "{'a': 1}", "[01]", "[] x", "\ufeff[]", "[Infinity]", '["\t"]', '["\\ud800"]']
-    sound = ['["\\ud83d\\ude00"]', " null ", "[" + "9" * 5000 + "]"]
+    broken = ["[1,]", "{'a': 1}", "[01]", "[] x", "\N{BOM}[]", "[Infinity]", '["\t"]', '["\\ud8"]']
+    sound = ['["\\ud83d\\ude00"]', '["\\ud800"]', " null ", "[" + "9" * 5000 + "]", '"NI]\\"["']
+    for documents in (broken, sound):
+        documents += [f"{'[' * 20_000}{document}{']' * 20_000}" for document in documents]
     found = applied(spark, strict_json.file_records, [*broken, "[" * 100_000, *sound])
     assert [document for document, records in found.items() if records is not None] == sound
+
+
+@pytest.mark.parametrize("depth", [600, 1200, 30_000])
+def test_deep_values_and_lone_surrogates_are_read_from_files_and_pages(spark, depth):
+    nested = '[1.0,{"k":' * (depth // 2) + '"]"' + "},[]]" * (depth // 2)
+    record = rf'{{"deep": {nested}, "half": "\ud83d|\\ud83d|😀|\ude00"}}'
+    readers = {strict_json.file_records: record, strict_json.page_records: f'{{"data":[{record}]}}'}
+    for read, document in readers.items():
+        (found,) = applied(spark, read, [document])[document]
+        assert found.cells == [nested, "\N{REPLACEMENT CHARACTER}|\\ud83d|😀|\N{REPLACEMENT CHARACTER}"]
