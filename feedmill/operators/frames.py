@@ -39,16 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, for rows whose true size the optimizer should know.
 
     A checkpoint keeps a mere estimate. That makes a tiny aggregate look too large to broadcast,
     and in a loop of self-joins it is squared each pass, until planning alone takes minutes.
+    A filter on the `partition_by` columns of the result reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     shared_folder(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -12,6 +12,7 @@ from feedmill.feeds import FEEDS
 from feedmill.functions.dates import read_date
 from feedmill.functions.delimited import cell_named
 from feedmill.functions.numbers import read_amount
+from feedmill.functions.strict_json import file_keys
 from feedmill.functions.text import scrubbed
 from feedmill.operators.frames import cached, evaluate_once, materialize, run_together
 from feedmill.sinks.files import Quarantine
@@ -56,7 +57,7 @@ def validate_landed_files(
     Valid files are passed on to `validated/`, which later jobs can take as their data folder.
     """
     workspace = Workspace(spark, workspace_dir)
-    with cached(parse_files(read_feed_files(spark, data_dir))) as parsed:
+    with cached(parse_files(read_feed_files(spark, data_dir), file_keys)) as parsed:
         verdicts = materialize(file_verdicts(parsed))
         valid = parsed.where("verdict = 'valid'").select(*FILE_COLUMNS)
         run_together(
@@ -145,4 +146,4 @@ def column_differences(parsed: DataFrame) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files with added, lost or reordered columns before a load drops their data."""
     files = read_feed_files(spark, data_dir).where("target_table IS NOT NULL")
-    return column_differences(parse_files(files))
+    return column_differences(parse_files(files, file_keys))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import socket
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 _KEY = ["alert_id", "channel"]
 
 
+class Alert(NamedTuple):
+    """An alert that a job raises about its own run."""
+
+    severity: str
+    message: str
+    alert_id: str
+
+
 def route_alerts(alerts: DataFrame) -> DataFrame:
     """Fan `(host, raised_at, severity, message)` rows out to one row per delivery channel.
 
@@ -77,7 +86,11 @@ class Outbox:
     def alert(self, severity: str, message: str, alert_id: str | None = None) -> None:
         """Queue one alert about the running job; without an id it is always a new one."""
         log.log(logging.getLevelNamesMapping()[severity], message)
-        self.post(self._one(alert_id or unique_name(), severity, message))
+        self.alert_all([Alert(severity, message, alert_id or unique_name())])
+
+    def alert_all(self, alerts: Iterable[Alert]) -> None:
+        """Queue several alerts about the running job in one write."""
+        self.post(self._rows(alerts))
 
     @contextmanager
     def critical_on_failure(self, title: str) -> Iterator[None]:
@@ -91,15 +104,14 @@ class Outbox:
 
     def email(self, subject: str, body: str) -> None:
         """Queue a message that is meant for email alone, once per subject."""
-        routed = route_alerts(self._one(subject, "INFO", subject))
+        routed = route_alerts(self._rows([Alert("INFO", subject, subject)]))
         letter = F.to_json(F.struct(F.lit(subject).alias("subject"), F.lit(body).alias("body")))
         for_email = {"channel": F.lit("email"), "color": F.lit(None), "payload": letter}
         self._queue(routed.withColumns(for_email))
 
-    def _one(self, alert_id: str, severity: str, message: str) -> DataFrame:
-        schema = "alert_id string, severity string, message string"
-        alert = literal_rows(self._spark, schema, [(alert_id, severity, message)])
-        return raised_here_and_now(alert)
+    def _rows(self, alerts: Iterable[Alert]) -> DataFrame:
+        schema = "severity string, message string, alert_id string"
+        return raised_here_and_now(literal_rows(self._spark, schema, alerts))
 
     def _queue(self, routed: DataFrame) -> None:
         columns = (f"cast({name} AS {kind})" for name, kind in _COLUMNS.items())

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -62,13 +63,16 @@ class AppendTable:
             self._append(rows)
             return
         with cached(rows):
-            self._append(rows.join(self._rivals_of(rows), self._keys, "left_anti"))
+            self._append(self.absent(rows))
 
-    def _rivals_of(self, rows: DataFrame) -> DataFrame:
-        """The stored keys that `rows` could repeat. Files outside their range are skipped."""
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not there yet. Files outside their range are skipped."""
+        if not self.exists():
+            return rows
         column = self._day or self._keys[0]
         lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(lowest, highest)).select(*self._keys)
+        rivals = self.read().where(F.col(column).between(lowest, highest)).select(*self._keys)
+        return rows.join(rivals, self._keys, "left_anti")
 
     def _append(self, rows: DataFrame) -> None:
         by_day = [self._day] if self._day else []
@@ -86,6 +90,21 @@ def append_new(
     return table
 
 
+def unwritten(workspace: Workspace, rows: DataFrame, key: str, *tables: str) -> DataFrame:
+    """Leave out the rows whose `key` one of the tables has, so that they are not parsed again."""
+    for name in tables:
+        rows = AppendTable(workspace, name, f"{key} bigint", [key]).absent(rows)
+    return rows
+
+
+@contextmanager
+def unhandled_files(workspace: Workspace, job: str, files: DataFrame) -> Iterator[DataFrame]:
+    """The files that a job has not seen yet. They count as seen once the block has ended well."""
+    new = unwritten(workspace, files, "file_id", f"state/handled/{job}")
+    yield new
+    append_new(workspace, f"state/handled/{job}", new.select("file_id"), ["file_id"])
+
+
 def write_batch(
     workspace: Workspace, name: str, rows: DataFrame, batch: str | int, column: str = "_batch"
 ) -> None:

@@ -8,14 +8,14 @@ again, so replaying a stream's batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.frames import cached, literal_rows
+from feedmill.operators.frames import cached, literal_rows, materialize_as_table
 from feedmill.sinks.parquet import partitioned
 from feedmill.storage import Storage
 from feedmill.workspace import Workspace, unique_name
@@ -103,16 +103,33 @@ class VersionedTable:
             self.replace_periods(version, combine(changes))
             return
         with cached(changes):
-            touched = {row[0] for row in changes.selectExpr(self._period).distinct().collect()}
-            old = self.read(touched.__contains__)
-            self.replace_periods(version, combine(changes.unionByName(old)))
+            self.replace_periods(version, combine(changes.unionByName(self.beside(changes))))
+
+    def replace_rows(self, version: int, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put `rows` in place of those with the same period and keys; the others pass through."""
+        if self._versions():
+            rows = materialize_as_table(rows)
+            rows = rows.unionByName(self.beside(rows).join(rows, list(keys), "left_anti"))
+        self.replace_periods(version, rows)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the periods that `rows` fall in."""
+        periods = {row[0] for row in rows.selectExpr(self._period).distinct().collect()}
+        return self.read(periods.__contains__)
+
+    def periods_since(self, version: int) -> set[date]:
+        """The periods that this or a later version has written."""
+        newer = {folder for number, folder in self._versions().items() if number >= version}
+        folders = _period_folders(self._workspace.storage, self.path)
+        return {period for period, folder in folders if dirname(folder) in newer}
 
 
 class CurrentStateTable(VersionedTable):
     """One row per key. A key stays in the period of the `_load_date` it was first merged with.
 
     Resends mostly concern recent keys, so an upsert reads the key column and rewrites a few recent
-    days, where hashing keys to buckets would rewrite the whole table every time.
+    days, where hashing keys to buckets would rewrite the whole table every time. A day in which no
+    row really changes is not rewritten at all.
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: str, key: str):
@@ -127,8 +144,12 @@ class CurrentStateTable(VersionedTable):
         if not self._versions():
             self.replace_periods(version, changes.withColumn("home_day", F.col("_load_date")))
             return
-        homes = self.read().select(self._key, "home_day")
-        placed = changes.join(homes, self._key, "left").withColumn(
+        key, changes = self._key, materialize_as_table(changes)
+        homes = self.read().select(key, "home_day").join(changes, key, "left_semi")
+        homes = materialize_as_table(homes)
+        stored = materialize_as_table(self.beside(homes).join(homes, key, "left_semi"))
+        placed = changes.join(homes, key, "left").withColumn(
             "home_day", F.coalesce("home_day", "_load_date")
         )
-        self.merge(version, placed, lambda both: winners(both, [self._key, "home_day"]))
+        merged = winners(placed.unionByName(stored), [key, "home_day"]).select(*stored.columns)
+        self.replace_rows(version, merged.exceptAll(stored), [key])

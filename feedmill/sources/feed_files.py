@@ -6,12 +6,12 @@ file loads whole or not at all therefore costs no shuffle, whatever the number o
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import FEEDS, Feed
+from feedmill.feeds import FEEDS, ORDERS, Feed
 from feedmill.functions import delimited
 from feedmill.functions.strict_json import FILE_RECORDS_TYPE, file_records
 from feedmill.functions.text import scrubbed, sql_string
@@ -21,6 +21,13 @@ from feedmill.sources.tables import read_table
 FORMATS = ("csv", "json")
 FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "content")
 
+# Where the legacy vendor's files lie once converted. They hold orders whatever they are called,
+# and name an order's total differently.
+CONVERTED_FOLDER = "ftp/converted_orders"
+_HEADER = f"""if(folder = '{CONVERTED_FOLDER}',
+    transform(get(_rows, 0).cells, name -> if(name = 'amount', 'total_amount', name)),
+    get(_rows, 0).cells)"""
+
 
 def target_of(name: Column) -> Column:
     """The table a file name is routed to, or null."""
@@ -29,11 +36,11 @@ def target_of(name: Column) -> Column:
 
 def route_files(landed: DataFrame) -> DataFrame:
     """Add each file's `format`, `target_table` and the lineage its rows will carry."""
-    name = F.col("file_name")
+    name, is_converted = F.col("file_name"), F.col("folder") == CONVERTED_FOLDER
     return landed.withColumns(
         {
             "format": F.substring_index(name, ".", -1),
-            "target_table": target_of(name),
+            "target_table": F.when(is_converted, ORDERS.table).otherwise(target_of(name)),
             "_load_date": F.to_date("modified_at"),
             "_source_file": name,
         }
@@ -67,13 +74,13 @@ def _with_csv(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     split = evaluate_once(split, _rows=F.transform("_lines", with_cells))
     return split.selectExpr(
         "* EXCEPT (_lines, _delimiter, _rows)",
-        "get(_rows, 0).cells AS header",
+        f"{_HEADER} AS header",
         "slice(_rows, 2, array_size(_rows)) AS csv_records",
     )
 
 
-def _with_json(files: DataFrame, text: Column) -> DataFrame:
-    return evaluate_once(files, json_records=file_records(F.when(F.col("format") == "json", text)))
+def _with_json(files: DataFrame, text: Column, decode: Callable = file_records) -> DataFrame:
+    return evaluate_once(files, json_records=decode(F.when(F.col("format") == "json", text)))
 
 
 def misfits() -> Column:
@@ -92,14 +99,14 @@ def _with_verdict(parsed: DataFrame) -> DataFrame:
     return evaluate_once(parsed, verdict=verdict, record_count=counted)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, decode: Callable[[Column], Column] = file_records) -> DataFrame:
     """Parse routed files and judge their structure; still one row per file.
 
     CSV files gain `header` and `csv_records` (line_no, raw_line, cells), JSON files
-    `json_records` (names, cells, kinds). All gain `record_count` and a `verdict`: `valid`,
-    `empty`, `invalid_json` or `inconsistent_columns`.
+    `json_records` (names, cells, kinds), or what else `decode` makes of them. All gain
+    `record_count` and a `verdict`: `valid`, `empty`, `invalid_json` or `inconsistent_columns`.
     """
-    return _with_verdict(_with_csv(_with_json(files, F.col("content"))))
+    return _with_verdict(_with_csv(_with_json(files, F.col("content"), decode)))
 
 
 def parse_csv_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
@@ -130,14 +137,19 @@ def parse_repaired_files(files: DataFrame) -> DataFrame:
     return _with_verdict(repaired)
 
 
-def records_of(parsed: DataFrame) -> DataFrame:
-    """One row per record of parsed files, its fields as parallel arrays `names` and `cells`."""
+def records_of(parsed: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
+    """One row per record of parsed files, its fields as parallel arrays `names` and `cells`.
+
+    If `file_columns` are asked for too, a file without records gives one row to carry them.
+    """
+    explode = "posexplode_outer" if file_columns else "posexplode"
     lineage = ["file_id", "modified_at", "format", "target_table", "_load_date", "_source_file"]
+    lineage += file_columns
     # A file has one kind of records or the other, so zipping the two just lists those it has.
     kinds = {kind: F.coalesce(f"{kind}_records", F.array()) for kind in FORMATS}
     return (
         parsed.withColumns(kinds)
-        .selectExpr(*lineage, "header", "posexplode(arrays_zip(csv, json)) AS (at, record)")
+        .selectExpr(*lineage, "header", f"{explode}(arrays_zip(csv, json)) AS (at, record)")
         .selectExpr(
             *lineage,
             "bigint(at) + 1 AS record_no",

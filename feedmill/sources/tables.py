@@ -31,6 +31,9 @@ SCHEMAS = {
     "stored_files": (
         "host string, area string, path string, size_bytes bigint, modified_at timestamp"
     ),
+    "disk_samples": (
+        "host string, volume string, sampled_at timestamp, used_bytes bigint, total_bytes bigint"
+    ),
     **{feed.table: feed.schema for feed in FEEDS},
 }
 
@@ -78,6 +81,12 @@ def read_feed_tables(
     return dict(zip(feeds, _read(spark, data_dir, [feed.table for feed in feeds])))
 
 
+def retired_from(spark: SparkSession, data_dir: str, name: str) -> set[str]:
+    """The partitions that were dropped from a table, each as `_batch=.../_load_date=...`."""
+    storage = Storage(spark, data_dir)
+    return retired_partitions(storage, _locate(storage, data_dir, name))
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     storage = Storage(spark, data_dir)
     return storage.exists(_locate(storage, data_dir, name))

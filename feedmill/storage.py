@@ -1,4 +1,4 @@
-"""Listings and small text files on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -35,10 +35,22 @@ class Storage:
         """The bytes of all files under `path`."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def modified(self, path: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder with its content. Only for one that the running job has itself made."""
+        self._files.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str, start: int = 0, limit: int = 2**31 - 1) -> bytes:
         stream = self._files.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 

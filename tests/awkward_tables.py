@@ -306,6 +306,21 @@ def _stored_files(rng: random.Random) -> list[dict]:
     ]
 
 
+def _disk_samples(rng: random.Random) -> list[dict]:
+    samples = [
+        dict(
+            host=host,
+            volume=volume,
+            sampled_at=datetime(2025, 2, 3, 22) + timedelta(seconds=second),
+            used_bytes=rng.choice([None, -1, 0, 800, 801, 950, 951, 951, 2**63 - 1]),
+            total_bytes=rng.choice([None, 0, 1000, 1000, 1000, 1000]),
+        )
+        for host, volume in (("a", "/"), ("a", "/data"), ("A", "/"))
+        for second in rng.sample(range(0, 15_000, 100), 70)
+    ]
+    return samples + samples[::7]
+
+
 def build(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     return {
@@ -316,4 +331,5 @@ def build(seed: int) -> dict[str, list[dict]]:
         "job_log": _job_log(rng),
         "health_runs": _health_runs(rng),
         "stored_files": _stored_files(rng),
+        "disk_samples": _disk_samples(rng),
     }

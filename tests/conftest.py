@@ -41,15 +41,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_named(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+    return sample_named(request.config.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """The smallest sample that has enough rows to judge a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_named("sf0.01")
 
 
 @pytest.fixture(scope="session")

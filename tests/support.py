@@ -31,6 +31,9 @@ ARROW_TYPES = {
         host=_TEXT, checked_at=_TIME, checks=pa.list_(pa.struct({"name": _TEXT, "ok": pa.bool_()}))
     ),
     "stored_files": dict(host=_TEXT, area=_TEXT, path=_TEXT, size_bytes=_LONG, modified_at=_TIME),
+    "disk_samples": dict(
+        host=_TEXT, volume=_TEXT, sampled_at=_TIME, used_bytes=_LONG, total_bytes=_LONG
+    ),
     **{
         feed.table: dict.fromkeys(feed.columns, _TEXT)
         | dict(_load_date=pa.date32(), _source_file=_TEXT)
