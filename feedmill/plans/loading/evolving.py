@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.feeds import INVENTORY
-from feedmill.functions.text import sql_name
-from feedmill.operators.frames import cached, materialize
-from feedmill.session import setting
+from feedmill.operators.frames import cached, evaluate_once, materialize_as_table, union_all
+from feedmill.session import own_session
 from feedmill.sinks.files import Quarantine
-from feedmill.sinks.parquet import append_new
-from feedmill.sources.feed_files import field, parse_files, read_feed_files, records_of
+from feedmill.sinks.parquet import AppendTable, append_new, unhandled_files
+from feedmill.sources.feed_files import parse_files, read_feed_files, records_of
 from feedmill.workspace import Workspace
 
-# A feed with more keys than this uses them as data, and no table can give each a column.
-MAX_COLUMNS = 10_000
-
 _OWN_COLUMNS = ["_load_date", "_source_file", "_file_id", "_record_no"]
 
 
@@ -33,56 +31,56 @@ def column_names(keys: list[str]) -> list[str]:
     return names
 
 
-def _key_history(valid: DataFrame, workspace: Workspace, table: str) -> DataFrame:
-    """When and in how many files each key was seen, over this and all earlier loads."""
-    sightings = valid.selectExpr(
-        "file_id", "_load_date", "explode(array_distinct(flatten(json_records.names))) AS key"
-    )
-    every_load = append_new(workspace, f"{table}_keys", sightings, ["file_id", "key"]).read()
-    return every_load.groupBy(F.col("key").alias("column_name")).agg(
-        F.min("_load_date").alias("first_seen"),
-        F.max("_load_date").alias("last_seen"),
-        F.count("*").alias("file_count"),
-    )
+def _key_history(workspace: Workspace, table: str) -> AppendTable:
+    """Per file and key, the rows that fill it. Under a null key stand all of the file's rows."""
+    schema = "file_id bigint, _load_date date, key string, filled bigint"
+    return AppendTable(workspace, f"{table}_keys", schema, ["file_id"])
 
 
-def _known_keys(history: DataFrame) -> list[str]:
-    keys = sorted(row.column_name for row in history.take(MAX_COLUMNS + 1))
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"The feed has more than {MAX_COLUMNS} different keys")
-    return keys
+def _key_counts(records: DataFrame) -> DataFrame:
+    file = ["file_id", "_load_date"]
+    cells = records.selectExpr(*file, "inline(arrays_zip(names, cells)) AS (key, cell)")
+    with_rows = union_all([cells, records.selectExpr(*file, "'' AS cell")])
+    return with_rows.groupBy(*file, "key").agg(F.count("cell").alias("filled"))
 
 
-def _as_columns(valid: DataFrame, keys: list[str]) -> DataFrame:
+def _as_columns(records: DataFrame, keys: list[str]) -> DataFrame:
+    no_cells = F.from_json(F.lit(json.dumps(dict.fromkeys(keys))), "map<string, string>")
+    cells = F.map_zip_with(no_cells, F.map_from_arrays("names", "cells"), lambda k, _, cell: cell)
     origin = ["_load_date", "_source_file", "file_id", "record_no"]
-    rows = records_of(valid).selectExpr(*map(field, keys), *origin)
+    in_order = evaluate_once(records, ordered=F.map_values(cells))
+    rows = in_order.selectExpr(*(f"ordered[{place}]" for place in range(len(keys))), *origin)
     return rows.toDF(*column_names(keys), *_OWN_COLUMNS)
 
 
-def _fill_counts(table: DataFrame, keys: list[str]) -> DataFrame:
-    pairs = []
-    for key, name in zip(keys, column_names(keys)):
-        pairs += [F.lit(key), F.count(sql_name(name))]
-    filled = F.create_map(*pairs).cast("map<string, bigint>")
-    totals = table.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-    return totals.selectExpr("row_count", "explode(filled) AS (column_name, filled_rows)")
-
+def ingest_evolving(files: DataFrame, workspace: Workspace, table: str) -> None:
+    """Add routed JSON files to a table of text columns, in a session that is case sensitive.
 
-def ingest_evolving(files: DataFrame, workspace: Workspace, table: str) -> DataFrame:
-    """Add routed JSON files to a table of text columns, and describe each of its columns."""
-    # Keys that differ only in case are different columns.
-    with setting(workspace.spark, "spark.sql.caseSensitive", "true"):
-        with cached(parse_files(files)) as parsed:
-            Quarantine(workspace).hold(parsed.where("verdict <> 'valid'"))
-            valid = parsed.where("verdict = 'valid'")
-            history = materialize(_key_history(valid, workspace, table))
-            keys = _known_keys(history)
-            rows = _as_columns(valid, keys)
-            written = append_new(workspace, table, rows, ["_file_id", "_record_no"], "_load_date")
-        described = history.join(_fill_counts(written.read(), keys), "column_name")
-        return materialize(
-            described.selectExpr("* EXCEPT (row_count)", "row_count - filled_rows AS null_rows")
-        )
+    A load writes only the columns that its own files have, so one very wide file costs later
+    loads nothing. Read the table with `mergeSchema` to see all of them.
+    """
+    with unhandled_files(workspace, table, files) as new, cached(parse_files(new)) as parsed:
+        Quarantine(workspace).hold(parsed.where("verdict <> 'valid'"))
+        records = records_of(parsed.where("verdict = 'valid'"))
+        counts = materialize_as_table(_key_counts(records))
+        keys = sorted(row.key for row in counts.select("key").dropna().distinct().collect())
+        rows = _as_columns(records, keys)
+        append_new(workspace, table, rows, ["_file_id", "_record_no"], "_load_date")
+        _key_history(workspace, table).append_new(counts)
+
+
+def describe_columns(workspace: Workspace, table: str) -> DataFrame:
+    """When each column was seen and how well it is filled, without reading the table itself."""
+    history = _key_history(workspace, table).read()
+    (row_count,) = history.where("key IS NULL").agg(F.sum("filled")).first()
+    per_key = history.where("key IS NOT NULL").groupBy(F.col("key").alias("column_name"))
+    return per_key.agg(
+        F.min("_load_date").alias("first_seen"),
+        F.max("_load_date").alias("last_seen"),
+        F.count("*").alias("file_count"),
+        F.sum("filled").alias("filled_rows"),
+        ((row_count or 0) - F.sum("filled")).alias("null_rows"),
+    )
 
 
 def ingest_inventory_evolving(
@@ -93,5 +91,9 @@ def ingest_inventory_evolving(
     Rows loaded before a column appeared read as null in it. The result tells when each column was
     seen and how well it is filled.
     """
-    files = read_feed_files(spark, data_dir, ["json"], INVENTORY)
-    return ingest_evolving(files, Workspace(spark, workspace_dir), f"evolving/{INVENTORY.table}")
+    workspace, table = Workspace(spark, workspace_dir), f"evolving/{INVENTORY.table}"
+    # Keys that differ only in case are different columns.
+    exact = own_session(spark, {"spark.sql.caseSensitive": "true"})
+    files = read_feed_files(exact, data_dir, ["json"], INVENTORY)
+    ingest_evolving(files, Workspace(exact, workspace.root), table)
+    return describe_columns(workspace, table)
