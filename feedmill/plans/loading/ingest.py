@@ -2,7 +2,7 @@
 
 Each job reads the feed's CSV and JSON files against its declared columns and adds their records to
 `typed/<table>` by load date. Malformed JSON files, filler records and records with a wrong number
-of cells go to `quarantine/<table>` with a reason. A rerun adds nothing twice.
+of cells go to `quarantine/<table>` with a reason. A rerun parses only files that are new.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS, Feed
 from feedmill.operators.frames import cached, union_all
-from feedmill.sinks.parquet import append_new
+from feedmill.sinks.parquet import append_new, unhandled_files
 from feedmill.sources.feed_files import parse_files, read_feed_files, records_of, structure_fault
 from feedmill.sources.typed_records import typed_rows
 from feedmill.workspace import Workspace
@@ -22,7 +22,10 @@ _LINEAGE = ["_load_date", "_source_file"]
 
 def ingest_files(files: DataFrame, feed: Feed, workspace: Workspace) -> DataFrame:
     """Add the routed files of one feed to its typed table, and return that table."""
-    with cached(parse_files(files)) as parsed:
+    with (
+        unhandled_files(workspace, f"ingest_{feed.table}", files) as new,
+        cached(parse_files(new)) as parsed,
+    ):
         records = records_of(parsed).withColumn("reason", structure_fault())
         bad_records = records.where("reason IS NOT NULL").selectExpr(
             *_IDENTITY, *_LINEAGE, "reason", "raw_line AS raw_text"

@@ -9,7 +9,7 @@ from feedmill.feeds import ORDERS
 from feedmill.functions.text import scrubbed
 from feedmill.operators.frames import cached, union_all
 from feedmill.operators.latest import greatest_per_key
-from feedmill.sinks.parquet import ddl_of, write_output
+from feedmill.sinks.parquet import ddl_of, unhandled_files, write_output
 from feedmill.sinks.versioned import CurrentStateTable
 from feedmill.sources.feed_files import (
     bound_columns,
@@ -76,11 +76,9 @@ def upsert_orders(
     The table `current/vendor_a_orders` keeps all columns and stays readable if the job stops.
     `action` tells what the files did to each order compared with the appended history.
     """
-    current = merge_orders(
-        read_table(spark, data_dir, ORDERS.table),
-        read_feed_files(spark, data_dir, feed=ORDERS),
-        Workspace(spark, workspace_dir),
-    )
+    workspace, files = Workspace(spark, workspace_dir), read_feed_files(spark, data_dir, feed=ORDERS)
+    with unhandled_files(workspace, "upsert_orders", files) as new:
+        current = merge_orders(read_table(spark, data_dir, ORDERS.table), new, workspace)
     shown = ["customer_id", "product_code", "quantity", "total_amount", "order_date", "status"]
     return current.select(
         ORDERS.key,

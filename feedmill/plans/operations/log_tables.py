@@ -9,7 +9,7 @@ from feedmill.functions.dates import seconds_between
 from feedmill.functions.text import whole
 from feedmill.operators.frames import materialize, spread
 from feedmill.sinks.outbox import Outbox, route_alerts
-from feedmill.sinks.parquet import append_new
+from feedmill.sinks.parquet import append_new, unwritten
 from feedmill.sources.log_lines import parse_job_log, read_entries
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
@@ -21,13 +21,13 @@ def job_log_parse(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
     """Turn run logs and quality reports into the table `typed/job_log`, by day of writing."""
-    parsed = parse_job_log(spread(read_table(spark, data_dir, "job_log"))).withColumns(
+    workspace, lines = Workspace(spark, workspace_dir), spread(read_table(spark, data_dir, "job_log"))
+    parsed = parse_job_log(unwritten(workspace, lines, "line_id", "typed/job_log")).withColumns(
         {
             "lag_seconds": seconds_between("logged_at", "written_at"),
             "written_on": F.to_date("written_at"),
         }
     )
-    workspace = Workspace(spark, workspace_dir)
     table = append_new(workspace, "typed/job_log", parsed.drop("line"), ["line_id"], "written_on")
     return table.read().selectExpr(
         "line_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import percentage
 from feedmill.operators.frames import attach, cached, materialize, spread, union_all
 from feedmill.sinks.csv import CSV_OPTIONS
-from feedmill.sinks.parquet import append_new
+from feedmill.sinks.parquet import append_new, unwritten
 from feedmill.sources.log_lines import parse_access_log, read_requests, requests_in
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
@@ -40,7 +40,9 @@ def access_log_parse(
     Unreadable lines go to `quarantine/access_log` and show in the result with `parsed` false.
     """
     workspace = Workspace(spark, workspace_dir)
-    lines = parse_access_log(spread(read_table(spark, data_dir, "access_log")))
+    lines = spread(read_table(spark, data_dir, "access_log"))
+    new = unwritten(workspace, lines, "line_id", "typed/requests", "quarantine/access_log")
+    lines = parse_access_log(new)
     with cached(lines.withColumn("line", F.expr("if(parsed, NULL, line)"))) as parsed:
         unreadable = parsed.where("NOT parsed").select("line_id", "host", "line")
         quarantine = append_new(workspace, "quarantine/access_log", unreadable, ["line_id"])
