@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from feedmill.feeds import CUSTOMERS, FEEDS, ORDERS, SHIPMENTS, TRANSACTIONS, Fe
 from feedmill.functions.dates import read_date
 from feedmill.functions.numbers import percentage, quotient, read_amount, rounded_quotient
 from feedmill.functions.text import is_missing, scrubbed
-from feedmill.operators.calendar import Span, business_keys, table_days
+from feedmill.operators.calendar import Span, business_keys, daily_row_counts, table_days
 from feedmill.operators.frames import literal_rows, materialize, union_all
 
 BASELINE_DAYS = 7
@@ -138,30 +139,46 @@ def _with_history(days: DataFrame) -> DataFrame:
     )
 
 
+def _daily_counts(tables: FeedTables, suite: Suite, earlier: list[DataFrame]) -> DataFrame:
+    flagged = union_all([*(_flagged_rows(tables[f], f, suite) for f in tables), *earlier])
+    counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in flagged.columns[len(_TABLE_DAY) :]]
+    daily = flagged.groupBy(*_TABLE_DAY).agg(F.count("*").alias("row_count"), *counts)
+    if not suite.unique_keys:
+        return daily
+    return daily.join(_repeated_keys({f: tables[f] for f in suite.unique_keys}), _TABLE_DAY, "left")
+
+
+def count_span(tables: FeedTables, suite: Suite, span: Span) -> DataFrame:
+    """The counts of a span's days, and the numbers of rows in the week before it."""
+    week = Span(span.first - timedelta(days=BASELINE_DAYS), span.first - timedelta(days=1))
+    before = business_keys(tables).where(week.holds("load_date")).drop("business_key")
+    within = {feed: rows.where(span.holds("_load_date")) for feed, rows in tables.items()}
+    return _daily_counts(within, suite, [before])
+
+
+def _with_last_loads(daily: DataFrame, tables: FeedTables, first_day: date) -> DataFrame:
+    """Search further back only in those tables that had no load in the week up to `first_day`."""
+    recent = daily.where(F.col("load_date") <= first_day).select("table_name")
+    loaded = {row.table_name for row in recent.collect()}
+    silent = {feed: rows for feed, rows in tables.items() if feed.table not in loaded}
+    if not silent:
+        return daily
+    return union_all([daily, daily_row_counts(silent).where(F.col("load_date") < first_day)])
+
+
 def measure(tables: FeedTables, suite: Suite, span: Span | None = None) -> DataFrame:
     """Everything the suite needs to know, per `table_name` and `check_date`.
 
     Every day of `span` gets a row, by default from the first to the last load of the suite's
-    tables. Of the days before a given span only the numbers of rows are read.
+    tables. With a span, the cost follows its length and not that of the tables' history.
     """
     checked = {feed: tables[feed] for feed in suite.feeds}
-    earlier = []
-    if span:
-        history = business_keys(checked).where(F.col("load_date") < span.first)
-        earlier = [history.drop("business_key")]
-        checked = {feed: rows.where(span.holds("_load_date")) for feed, rows in checked.items()}
-
-    flagged = union_all([*(_flagged_rows(checked[f], f, suite) for f in checked), *earlier])
-    counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in flagged.columns[len(_TABLE_DAY) :]]
-    daily = flagged.groupBy(*_TABLE_DAY).agg(F.count("*").alias("row_count"), *counts)
-    if suite.unique_keys:
-        repeated = _repeated_keys({feed: checked[feed] for feed in suite.unique_keys})
-        daily = daily.join(repeated, _TABLE_DAY, "left")
-    daily = materialize(daily)
-
     if span:
+        daily = materialize(count_span(checked, suite, span))
+        daily = _with_last_loads(daily, {f: tables[f] for f in suite.loaded_daily}, span.first)
         bounds = literal_rows(daily.sparkSession, "first_day date, last_day date", [astuple(span)])
     else:
+        daily = materialize(_daily_counts(checked, suite, []))
         bounds = daily.selectExpr("min(load_date) AS first_day", "max(load_date) AS last_day")
     every_day = table_days(bounds, checked).join(daily, _TABLE_DAY, "full").fillna(0)
     measures = _with_history(every_day).withColumnRenamed("load_date", "check_date")

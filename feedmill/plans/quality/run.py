@@ -16,7 +16,7 @@ from feedmill.operators.calendar import Span
 from feedmill.operators.frames import materialize, union_all
 from feedmill.plans.quality import checks
 from feedmill.plans.quality.checks import STANDARD_SUITE, Suite
-from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.outbox import Alert, Outbox
 from feedmill.sinks.parquet import write_batch
 from feedmill.sources.tables import read_feed_tables
 from feedmill.workspace import Workspace
@@ -108,19 +108,49 @@ def store_results(workspace: Workspace, results: DataFrame, run_id: str) -> None
     write_batch(workspace, RESULTS_TABLE, results, run_id, column="run_id")
 
 
-def report_text(results: list[Row], run_id: str, check_date: date) -> str:
-    """One finding per line, in the form that the log jobs read, and the totals."""
-    stamp = f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}"
-    tally = Counter(result.status for result in results)
-    lines = [
-        f"Quality run {run_id} on the loads of {check_date}",
-        "",
-        *(f"[{stamp}] [{r.status}] {r.check_type}:{r.target}: {r.details}" for r in results),
-        "",
-        f"total {len(results)}, passed {tally['PASS']}, warned {tally['WARN']},"
-        f" failed {tally['FAIL']}",
-    ]
-    return "\n".join(lines) + "\n"
+@dataclass(frozen=True)
+class Report:
+    """One day's results as text, and the alert that they call for."""
+
+    run_id: str
+    check_date: date
+    results: list[Row]
+    made_at: datetime
+
+    @property
+    def name(self) -> str:
+        return f"dq_report_{self.check_date:%Y%m%d}.txt"
+
+    @property
+    def severity(self) -> str | None:
+        statuses = {result.status for result in self.results}
+        return "CRITICAL" if "FAIL" in statuses else "WARNING" if "WARN" in statuses else None
+
+    def lines(self) -> list[str]:
+        """One finding per line, in the form that the log jobs read, and the totals."""
+        stamp, results = f"{self.made_at:%Y-%m-%d %H:%M:%S}", self.results
+        tally = Counter(result.status for result in results)
+        return [
+            f"Quality run {self.run_id} on the loads of {self.check_date}",
+            "",
+            *(f"[{stamp}] [{r.status}] {r.check_type}:{r.target}: {r.details}" for r in results),
+            "",
+            f"total {len(results)}, passed {tally['PASS']}, warned {tally['WARN']},"
+            f" failed {tally['FAIL']}",
+        ]
+
+    def write(self, workspace: Workspace) -> None:
+        text = "".join(f"{line}\n" for line in self.lines())
+        workspace.storage.write_text(workspace.path(f"reports/{self.name}"), text)
+
+    def alerts(self) -> list[Alert]:
+        """A critical alert if a check failed, else a warning if one warned, else none."""
+        troubled = sum(result.status != "PASS" for result in self.results)
+        message = (
+            f"Quality run {self.run_id}: {troubled} of {len(self.results)} checks did not pass;"
+            f" see reports/{self.name}"
+        )
+        return [Alert(self.severity, message, f"{self.run_id}/{self.severity}")] * bool(troubled)
 
 
 def data_quality_run(
@@ -147,13 +177,9 @@ def data_quality_run(
         results = check_results(checks.measure(tables, suite, Span(run_date, run_date)), suite)
         store_results(workspace, results, run_id)
 
-    findings = results.collect()
-    report = workspace.path(f"reports/dq_report_{run_date:%Y%m%d}.txt")
-    workspace.storage.write_text(report, report_text(findings, run_id, run_date))
-    (exit_code,) = results.selectExpr(EXIT_CODE).first()
-    if exit_code:
-        troubled = sum(finding.status != "PASS" for finding in findings)
-        severity = "CRITICAL" if exit_code == 1 else "WARNING"
-        message = f"Quality run {run_id}: {troubled} of {len(findings)} checks did not pass"
-        outbox.alert(severity, f"{message}; see {report}", f"{run_id}/{severity}")
+    report = Report(run_id, run_date, results.collect(), datetime.now(timezone.utc))
+    report.write(workspace)
+    for alert in report.alerts():
+        outbox.alert(*alert)
+    exit_code = {"CRITICAL": 1, "WARNING": 2, None: 0}[report.severity]
     return results.drop("check_date").withColumn("exit_code", F.lit(exit_code))

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from feedmill.feeds import ORDERS
+from feedmill.feeds import FEEDS, ORDERS
 from feedmill.plans import quality
 from feedmill.plans.quality import checks
 from feedmill.plans.quality.checks import NullLimit, Suite
@@ -55,6 +55,14 @@ def test_null_rates_are_cut_to_whole_percentages(spark, tmp_path):
     )
 
 
+def test_freshness_looks_beyond_a_silent_week(spark, tmp_path):
+    loads = {feed.table: [] for feed in FEEDS}
+    loads[ORDERS.table] = [dict(_load_date=date(2025, month, 8)) for month in (1, 2, 3)]
+    results = quality.data_quality_run(spark, write_tables(tmp_path, **loads))
+    stale = results.where("check_type = 'freshness' AND metric IS NOT NULL")
+    assert_rows(stale.select("target", "metric"), [(ORDERS.table, Decimal("27.00"))])
+
+
 def test_a_repeated_run_stores_reports_and_alerts_once(spark, awkward_dir, workspace):
     for _ in range(2):
         results = quality.data_quality_run(
