@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import percentage
 from feedmill.functions.severity import error_rate_severity
 from feedmill.functions.strict_json import page_record_texts
-from feedmill.operators.frames import spread
-from feedmill.sources.api_pages import FETCH, decode_pages
+from feedmill.operators.frames import materialize_as_table, spread
+from feedmill.sources.api_pages import FETCH, decode_pages, delivered_pages, judge_fetches
 from feedmill.sources.tables import read_table
 
 
@@ -39,20 +39,15 @@ def api_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_pages(pages: DataFrame) -> DataFrame:
-    """The fetches in which a page holds exactly the records of an earlier page.
+    """The delivered fetches in which a taken page holds exactly the records of an earlier one.
 
     Envelopes are left aside, as they may differ in their page number. Only digests are shuffled.
     """
-    digest = "sha2(array_join(records, ','), 256)"
-    answer = f"struct(attempt, {digest} AS digest, array_size(records) AS size)"
-    answers = (
-        decode_pages(pages, page_record_texts)
-        .where("usable")
-        .groupBy(*FETCH, "page_no")
-        .agg(F.expr(f"min({answer}) AS answer"))
-        .where("answer.size > 0")
-    )
-    first_seen = f"min(page_no) OVER (PARTITION BY {', '.join(FETCH)}, answer.digest)"
+    digest = "sha2(array_join(records, ','), 256) AS digest"
+    decoded = decode_pages(pages, page_record_texts).selectExpr("* EXCEPT (records)", digest)
+    decoded = materialize_as_table(decoded)
+    answers = delivered_pages(decoded, judge_fetches(decoded)).where("size > 0")
+    first_seen = f"min(page_no) OVER (PARTITION BY {', '.join(FETCH)}, digest)"
     return (
         answers.withColumn("first_seen", F.expr(first_seen))
         .where("page_no > first_seen")
@@ -60,7 +55,7 @@ def repeated_pages(pages: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(page_no) AS first_repeat"),
             F.expr("count(*) AS pages_repeated"),
-            F.expr("sum(answer.size) AS records_repeated"),
+            F.expr("sum(size) AS records_repeated"),
         )
     )
 
