@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import date_in_layout
+from feedmill.functions.delimited import filled_lines, join_cells
 from feedmill.functions.numbers import read_amount
-from feedmill.operators.frames import materialize
-from feedmill.sinks.csv import CSV_OPTIONS
-from feedmill.sources.fixed_width import fixed_width_records
+from feedmill.sinks.files import converted_files
+from feedmill.sources.feed_files import CONVERTED_FOLDER
+from feedmill.sources.fixed_width import fixed_width_fields
 from feedmill.sources.tables import read_table
 from feedmill.workspace import Workspace
 
@@ -25,32 +26,57 @@ ORDER_LAYOUT = {
 }
 
 
+def _fields(line: Column) -> dict[str, Column]:
+    fields = fixed_width_fields(line, ORDER_LAYOUT)
+    return fields | {
+        "order_date": date_in_layout(fields["order_date"], "M/d/yyyy"),
+        "amount": read_amount(fields["amount"]),
+        "notes": F.translate(fields["notes"], ",", ";"),
+    }
+
+
+def _legacy_files(landed: DataFrame) -> DataFrame:
+    files = landed.where("endswith(file_name, '.dat')")
+    return files.withColumn("csv_name", F.regexp_replace("file_name", r"\.dat\z", ".csv"))
+
+
 def legacy_orders(landed: DataFrame) -> DataFrame:
     """One typed order per non-blank line of every `.dat` file."""
-    files = landed.where("endswith(file_name, '.dat')").select("file_id", "file_name", "content")
-    return (
-        fixed_width_records(files, ORDER_LAYOUT)
-        .withColumns(
-            {
-                "order_date": date_in_layout(F.col("order_date"), "M/d/yyyy"),
-                "amount": read_amount(F.col("amount")),
-                "notes": F.translate("notes", ",", ";"),
-                "csv_name": F.regexp_replace("file_name", r"\.dat\z", ".csv"),
-            }
+    lines = _legacy_files(landed).select("*", F.inline(filled_lines(F.col("content"))))
+    fields = (value.alias(name) for name, value in _fields(F.col("raw_line")).items())
+    return lines.select("file_id", "line_no", *fields, "csv_name")
+
+
+def _csv_line(line: Column) -> Column:
+    cells = F.array(*(value.cast("string") for value in _fields(line.raw_line).values()))
+    return join_cells(cells, quote_if=r'[",\r\uFEFF]')
+
+
+def convert_new_files(workspace: Workspace, landed: DataFrame) -> None:
+    """Put each `.dat` file, once, where the FTP pickup looks: as CSV with a header row."""
+    converted = converted_files(workspace)
+    files = _legacy_files(landed).withColumn("file_id", F.xxhash64(F.lit("converted"), "file_id"))
+    lines = F.transform(filled_lines(F.col("content")), _csv_line)
+    if not (new := converted.absent(files)).isEmpty():
+        converted.append_new(
+            new.select(
+                "file_id",
+                F.lit(CONVERTED_FOLDER).alias("folder"),
+                F.col("csv_name").alias("file_name"),
+                "modified_at",
+                F.concat_ws("\n", F.lit(",".join(ORDER_LAYOUT)), lines, F.lit("")).alias("content"),
+            )
         )
-        .drop("file_name")
-    )
 
 
 def legacy_fixed_width_sync(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
-    """Convert fixed-width order files into a seven-column CSV feed under `legacy_orders/`.
+    """Convert each fixed-width order file into a seven-column CSV file for the nightly pickup.
 
-    Without any orders the job succeeds and writes nothing.
+    The files lie in `converted/landed_files` under their `csv_name`, where the pickup and the
+    nightly run find them. Without new `.dat` files the job succeeds and writes nothing.
     """
-    orders = materialize(legacy_orders(read_table(spark, data_dir, "landed_files")))
-    if not orders.isEmpty():
-        folder = Workspace(spark, workspace_dir).new_output("legacy_orders")
-        orders.select(*ORDER_LAYOUT).write.options(**CSV_OPTIONS).csv(folder)
-    return orders
+    landed = read_table(spark, data_dir, "landed_files")
+    convert_new_files(Workspace(spark, workspace_dir), landed)
+    return legacy_orders(landed)

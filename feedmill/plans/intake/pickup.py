@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import YEAR
 from feedmill.functions.text import whole
+from feedmill.sinks.files import all_deliveries
 from feedmill.sinks.parquet import AppendTable
-from feedmill.sources.feed_files import FILE_COLUMNS
-from feedmill.sources.tables import SCHEMAS, read_table
+from feedmill.sources.feed_files import CONVERTED_FOLDER, FILE_COLUMNS
+from feedmill.sources.tables import SCHEMAS
 from feedmill.workspace import Workspace
 
-_MARKERS = "state/pickups"
+_IS_FTP = f"folder IN ('ftp', '{CONVERTED_FOLDER}')"
 
 
 def plan_pickups(landed: DataFrame, next_pickup: date = date.min) -> DataFrame:
@@ -26,11 +27,11 @@ def plan_pickups(landed: DataFrame, next_pickup: date = date.min) -> DataFrame:
     folder_day = F.try_to_date(
         F.regexp_extract("folder", whole(rf"drops/({YEAR}/\d\d/\d\d)"), 1), "yyyy/MM/dd"
     )
-    dropped = landed.where("folder = 'ftp' OR startswith(folder, 'drops/')").withColumns(
+    dropped = landed.where(f"{_IS_FTP} OR startswith(folder, 'drops/')").withColumns(
         {
-            "channel": F.expr("if(folder = 'ftp', 'ftp', 'object_store')"),
+            "channel": F.expr(f"if({_IS_FTP}, 'ftp', 'object_store')"),
             "first_seen": F.greatest(F.to_date("modified_at"), F.expr(f"DATE '{next_pickup}'")),
-            "folder_day": F.when(F.col("folder") != "ftp", folder_day),
+            "folder_day": F.when(~F.expr(_IS_FTP), folder_day),
         }
     )
     looked_for = "if(channel = 'ftp' AND endswith(file_name, '.csv'), first_seen, folder_day)"
@@ -42,11 +43,31 @@ def plan_pickups(landed: DataFrame, next_pickup: date = date.min) -> DataFrame:
     )
 
 
-def _next_pickup(workspace: Workspace) -> date:
-    markers = workspace.storage.find(workspace.path(_MARKERS), "*")
-    if not markers:
-        return date.min
-    return date.fromisoformat(markers[-1].rsplit("/", 1)[1]) + timedelta(days=1)
+class Pickups:
+    """A series of daily pickups into the workspace's input area, with its own marker."""
+
+    def __init__(self, workspace: Workspace, series: str = "pickups"):
+        schema = f"{SCHEMAS['landed_files']}, pickup_date date"
+        self._storage, self._markers = workspace.storage, workspace.path(f"state/{series}")
+        self.input_area = AppendTable(
+            workspace, "input/landed_files", schema, ["file_id"], "pickup_date"
+        )
+
+    def _next(self) -> date:
+        markers = self._storage.find(self._markers, "*")
+        if not markers:
+            return date.min
+        return date.fromisoformat(markers[-1].rsplit("/", 1)[1]) + timedelta(days=1)
+
+    def collect(self, landed: DataFrame, until: date | None = None) -> DataFrame:
+        """Run the pickups up to `until`, or to the last that has anything to take; return the plan."""
+        planned = plan_pickups(landed, self._next())
+        waiting = planned.join(self.input_area.read().select("file_id"), "file_id", "left_anti")
+        if last := until or waiting.agg(F.max("due_date")).first()[0]:
+            due = waiting.where(F.col("due_date") <= last)
+            self.input_area.append_new(due.selectExpr(*FILE_COLUMNS, "due_date AS pickup_date"))
+            self._storage.write_text(f"{self._markers}/{last}", "")
+        return planned
 
 
 def collect_file_drops(
@@ -59,20 +80,13 @@ def collect_file_drops(
     """Collect dropped files into the input area by pickup date, and show what pickups miss.
 
     All pickups since the workspace's marker are run, up to `run_date` or else to the last one
-    that is due. Without a marker every waiting FTP file is taken. No file is collected twice.
+    that has a file to take, so an idle run leaves the marker alone. Without a marker every waiting
+    FTP file is taken, converted ones included. No file is collected twice.
     """
     workspace = Workspace(spark, workspace_dir)
-    planned = plan_pickups(read_table(spark, data_dir, "landed_files"), _next_pickup(workspace))
-    last_pickup = run_date or planned.agg(F.max("due_date")).first()[0]
-    schema = f"{SCHEMAS['landed_files']}, pickup_date date"
-    input_area = AppendTable(workspace, "input/landed_files", schema, ["file_id"], "pickup_date")
-    if last_pickup:
-        due = planned.where(F.col("due_date") <= last_pickup)
-        due = due.join(input_area.read().select("file_id"), "file_id", "left_anti")
-        input_area.append_new(due.selectExpr(*FILE_COLUMNS, "due_date AS pickup_date"))
-        workspace.storage.write_text(workspace.path(f"{_MARKERS}/{last_pickup}"), "")
-
-    collected = input_area.read().select("file_id", "pickup_date")
+    pickups = Pickups(workspace)
+    planned = pickups.collect(all_deliveries(workspace, data_dir), run_date)
+    collected = pickups.input_area.read().select("file_id", "pickup_date")
     return planned.join(collected, "file_id", "left").selectExpr(
         "file_id",
         "file_name",

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.delimited import filled_lines
 
-
-def fixed_width_records(files: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """One row per non-blank line of each file's `content`, cut into fields of the given widths.
+def fixed_width_fields(line: Column, widths: Mapping[str, int]) -> dict[str, Column]:
+    """A line cut into fields of the given widths.
 
     Widths count code points. Fields lose spaces and tabs at both ends and are null if nothing is
     left, as they are past the end of a short line.
     """
-    lines = files.select("*", F.inline(filled_lines(F.col("content"))))
-    fields, start = [], 1
+    fields, start = {}, 1
     for name, width in widths.items():
-        cut = f"btrim(substring(raw_line, {start}, {width}), ' \\t')"
-        fields.append(f"nullif({cut}, '') AS `{name}`")
+        text = F.btrim(F.substring(line, start, width), F.lit(" \t"))
+        fields[name] = F.when(text != "", text)
         start += width
-    return lines.selectExpr("* EXCEPT (content, raw_line)", *fields)
+    return fields

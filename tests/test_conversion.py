@@ -5,6 +5,7 @@ from feedmill.operators.frames import literal_rows
 from feedmill.plans import conversion
 from feedmill.sinks.csv import write_csv_by_layout
 from feedmill.sources.tables import read_table
+from feedmill.sinks.files import converted_files
 from tests import by_hand
 from tests.support import assert_rows, landed, local_path, table_rows, write_tables
 
@@ -124,12 +125,17 @@ def test_legacy_fixed_width_sync(spark, data_dir, workspace):
                 fields[3], fields[4] = by_hand.us_day(fields[3]), by_hand.amount(fields[4])
                 fields[6] = fields[6] and fields[6].replace(",", ";")
                 expected.append((file["file_id"], line_no, *fields, file["file_name"][:-3] + "csv"))
-    assert_rows(conversion.legacy_fixed_width_sync(spark, data_dir, workspace.root), expected)
+    for _ in range(2):
+        assert_rows(conversion.legacy_fixed_width_sync(spark, data_dir, workspace.root), expected)
 
     header = "order_id customer_name product_code order_date amount status notes".split()
-    assert written_records(workspace, "legacy_orders") == sorted(
-        [(name, "" if value is None else str(value)) for name, value in zip(header, row[2:])]
-        for row in expected
+    written = []
+    for file in converted_files(workspace).read().collect():
+        first, *rest = (by_hand.cells(line, ",") for _, line in by_hand.numbered_lines(file["content"]))
+        assert first == header
+        written += [[*cells, file["file_name"]] for cells in rest]
+    assert sorted(written) == sorted(
+        ["" if value is None else str(value) for value in row[2:]] for row in expected
     )
 
 

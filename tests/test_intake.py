@@ -1,5 +1,4 @@
 import json
-from collections import defaultdict
 from datetime import date, datetime
 from urllib.parse import parse_qs, urlsplit
 
@@ -11,7 +10,6 @@ from feedmill.operators.frames import literal_rows
 from feedmill.plans import intake
 from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import read_outbox
-from feedmill.sources.api_pages import PAGE_SIZES
 from feedmill.sources.tables import read_table
 from feedmill.sources.vendor_api import VendorApi, pull_pages, walk_pages
 from tests import by_hand
@@ -119,20 +117,27 @@ def test_only_finished_fetches_are_written_and_the_others_warned_of(spark, awkwa
 
 
 def test_api_repeated_pages(spark, data_dir):
-    answers = defaultdict(dict)
-    for row in sorted(table_rows(data_dir, "api_pages"), key=lambda row: -row["attempt"]):
-        if row["http_status"] == 200 and 1 <= row["page_no"] <= 100 and row["vendor"] in PAGE_SIZES:
-            fetch = row["run_id"], row["vendor"], row["endpoint"]
-            answers[fetch][row["page_no"]] = by_hand.page_records(row["body"])
     expected = []
-    for fetch, pages in answers.items():
-        repeats = [n for n in pages if pages[n] and pages[n] in (pages[m] for m in pages if m < n)]
-        if repeats:
-            records = sum(len(pages[n]) for n in repeats)
-            expected.append((*fetch, min(repeats), len(repeats), records))
+    for fetch in by_hand.fetches(data_dir):
+        pages = fetch.pages or []
+        if repeats := [n for n, page in enumerate(pages) if page and page in pages[:n]]:
+            figures = repeats[0] + 1, len(repeats), sum(len(pages[n]) for n in repeats)
+            expected.append((fetch.run_id, *fetch.name.split("_", 1), *figures))
     assert_rows(intake.api_repeated_pages(spark, data_dir), expected)
 
 
+def test_repeats_of_pages_that_are_never_loaded_are_not_reported(spark, tmp_path):
+    sizes = {"after the short page": [1, 1], "failed": [200, 200], "loaded": [200, 200, 0]}
+    answer = dict(run_id=1, vendor="vendor-c", attempt=1, fetched_at=datetime(2025, 2, 3))
+    pages = [
+        dict(answer, endpoint=name, page_no=number, http_status=200, body=_page(size)[1])
+        for name, fetch in sizes.items()
+        for number, size in enumerate(fetch, 1)
+    ]
+    found = intake.api_repeated_pages(spark, write_tables(tmp_path, api_pages=pages))
+    assert_rows(found, [(1, "vendor-c", "loaded", 2, 1, 200)])
+
+
 def test_archive_takes_late_files_and_reruns_without_doubles(spark, tmp_path, workspace):
     files = [landed(1, "a.csv", "x", "2025-02-03"), landed(2, "a.csv", "y", "2025-02-05")]
     data_dir = write_tables(tmp_path, landed_files=files)
@@ -167,6 +172,15 @@ def test_pickups_resume_from_their_marker(spark, tmp_path, workspace):
     assert read_table(spark, workspace.path("input"), "landed_files").count() == 4
 
 
+def test_an_idle_pickup_leaves_the_marker_alone(spark, tmp_path, workspace):
+    ftp = landed(1, "a.csv", "x", "2025-02-03", "ftp")
+    punctual = landed(2, "b.csv", "x", "2025-02-04 08:00", "drops/2025/02/04")
+    for files in [ftp], [], [punctual]:
+        data_dir = write_tables(tmp_path, landed_files=files)
+        result = intake.collect_file_drops(spark, data_dir, workspace.root)
+    assert_rows(result.selectExpr("outcome", "day(pickup_date)"), [("collected", 3), ("collected", 4)])
+
+
 SHIPMENT_FETCH = dict(
     run_id=1, vendor="vendor-c", endpoint="shipments", fetch_date=date(2025, 2, 3)
 )
