@@ -7,6 +7,7 @@ from feedmill.plans.housekeeping.retention import (
     cleanup_old_data,
     released_folders,
     table_retention,
+    warehouse_vacuum,
 )
 from feedmill.plans.housekeeping.usage import capture_listing, storage_usage
 
@@ -22,4 +23,5 @@ __all__ = [
     "restore_backup",
     "storage_usage",
     "table_retention",
+    "warehouse_vacuum",
 ]

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import period
-from feedmill.feeds import FEEDS
+from feedmill.feeds import FEEDS, Feed
 from feedmill.functions.dates import age_in_days
 from feedmill.operators.calendar import daily_row_counts
 from feedmill.operators.frames import attach, literal_rows, materialize, run_together, union_all
+from feedmill.plans.publishing.lake import withdrawn_folders
+from feedmill.sinks import ledger
 from feedmill.sinks.parquet import write_output
 from feedmill.sinks.versioned import superseded_folders
 from feedmill.sinks.warehouse import Warehouse
@@ -110,11 +112,18 @@ def archive_copy_gaps(
     return unprotected_archives(read_table(spark, data_dir, "stored_files"), now)
 
 
+def _first_kept_day(run_date: date, keep_days: int) -> date:
+    if keep_days < 0:
+        raise ValueError(f"keep_days must not be negative, but is {keep_days}")
+    return run_date - timedelta(days=keep_days)
+
+
 def expire_days(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Drop the days before `cutoff` from every table, and tell what went and what stays."""
     expired = daily_row_counts(warehouse.tables(), "dropped").where(F.col("load_date") < cutoff)
     expired = materialize(expired.drop("load_date"))
     warehouse.drop_days_before(cutoff)
+    warehouse.purge()
     names = literal_rows(expired.sparkSession, "table_name string", [[f.table] for f in FEEDS])
     return materialize(
         union_all([names, expired, daily_row_counts(warehouse.tables(), "kept")])
@@ -138,22 +147,72 @@ def table_retention(
 ) -> DataFrame:
     """Drop load dates more than `keep_days` before `run_date` from the workspace's warehouse.
 
-    Whole partitions are dropped, so no kept row is rewritten; `released_folders` then lists their
-    files for expiry. The data folder is only read.
+    Whole partitions are dropped, so no kept row is rewritten. Files that this run copied in are
+    deleted; `released_folders` lists those of earlier runs. The data folder is only read.
     """
-    if keep_days < 0:
-        raise ValueError(f"keep_days must not be negative, but is {keep_days}")
-    warehouse = Warehouse(Workspace(spark, workspace_dir))
-    warehouse.start_from(data_dir)
-    return expire_days(warehouse, run_date - timedelta(days=keep_days))
+    cutoff = _first_kept_day(run_date, keep_days)
+    return expire_days(Warehouse(Workspace(spark, workspace_dir)).start_from(data_dir), cutoff)
+
+
+def _storage_by_day(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    sizes = (f"coalesce(octet_length(`{name}`), 0)" for name in (*feed.columns, "_source_file"))
+    day = F.lit(feed.table).alias("table_name"), F.col("_load_date").alias("load_date")
+    stored = warehouse.stored_rows(feed).select("*", "_metadata.file_path")
+    return stored.groupBy(*day).agg(
+        F.expr("count(*) AS rows_stored"),
+        F.expr(f"sum(0L + {' + '.join(sizes)}) AS text_bytes"),
+        F.expr("count(DISTINCT file_path) AS files_left"),
+    )
+
+
+def vacuum(workspace: Workspace, warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Drop the days before `cutoff`, merge the other days' small files, and measure what is left."""
+
+    @cache
+    def is_settled(batch: str) -> bool:
+        return not ledger.is_unfinished(workspace, batch)
+
+    spark = workspace.spark
+    warehouse.drop_days_before(cutoff)
+    run_together(spark, [partial(warehouse.merge_small_files, feed, is_settled) for feed in FEEDS])
+    schema = "table_name string, load_date date, files_removed bigint, freed_bytes bigint"
+    removals = literal_rows(spark, schema, warehouse.purge())
+    figures = ["rows_stored", "text_bytes", "files_left", "files_removed", "freed_bytes"]
+    return materialize(
+        union_all([removals, *(_storage_by_day(warehouse, feed) for feed in FEEDS)])
+        .groupBy("table_name", "load_date")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+    )
+
+
+def warehouse_vacuum(
+    spark: SparkSession,
+    data_dir: str,
+    workspace_dir: str | None = None,
+    *,
+    run_date: date = period.CLOSE.date(),
+    keep_days: int = RETENTION_DAYS["output"],
+) -> DataFrame:
+    """Expire old load dates and merge the small files that appends leave, changing no live row.
+
+    The result tells per table and day what is still stored and what was freed. Files that this run
+    wrote are deleted once unused; those of earlier runs go to `released_folders` for expiry.
+    """
+    cutoff, workspace = _first_kept_day(run_date, keep_days), Workspace(spark, workspace_dir)
+    report = vacuum(workspace, Warehouse(workspace).start_from(data_dir), cutoff)
+    released_folders(spark, workspace.root)
+    return report
 
 
 def released_folders(spark: SparkSession, workspace_dir: str) -> DataFrame:
     """List the folders that a workspace's tables no longer use, for storage rules to expire."""
     workspace = Workspace(spark, workspace_dir)
+    storage = workspace.storage
     released = [(folder, "superseded") for folder in superseded_folders(workspace)]
     for table in (workspace.path(f"tables/{feed.table}") for feed in FEEDS):
-        dropped = retired_partitions(workspace.storage, table)
-        released += [(f"{table}/{partition}", "dropped") for partition in sorted(dropped)]
+        dropped = (f"{table}/{name}" for name in sorted(retired_partitions(storage, table)))
+        released += [(folder, "dropped") for folder in dropped if storage.exists(folder)]
+    withdrawn = withdrawn_folders(storage, workspace.path("lake"))
+    released += [(folder, "withdrawn") for folder in withdrawn]
     listing = literal_rows(spark, "folder string, reason string", released)
     return write_output(workspace, "released_folders", listing)

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from feedmill import period
 from feedmill.feeds import Feed, FeedTables
 from feedmill.functions.text import sql_string
-from feedmill.operators.calendar import daily_row_counts, loaded_on
+from feedmill.operators.calendar import Span, daily_row_counts, loaded_on
 from feedmill.operators.frames import literal_rows, run_together, union_all
 from feedmill.sinks.parquet import write_output
 from feedmill.sources.tables import read_feed_tables, read_table
+from feedmill.storage import Storage
 from feedmill.workspace import Workspace
 
 PROCESSED_PREFIX = "processed"
 LOOKUP_PREFIX = "reference"
 DIRECTIONS = ("upload", "download")
+# Marks a published folder whose day has no rows any more. Publishing rows again replaces it.
+WITHDRAWN = "_WITHDRAWN"
 
 
 def _day_folder(lake: str, feed: Feed, day: date) -> str:
@@ -57,22 +60,43 @@ def publish_days(rows: DataFrame, feed: Feed, days: Sequence[date], lake: str) -
 def read_published(spark: SparkSession, lake: str, feed: Feed, days: Sequence[date]) -> DataFrame:
     """A table's published rows of the given days, with the `_lake_file` that holds each.
 
-    Only Parquet files count, so stray `.tmp`, `.lock` and `.DS_Store` files do no harm.
+    Only Parquet files count, so stray `.tmp`, `.lock` and `.DS_Store` files do no harm. A day that
+    was never published or was withdrawn has no rows.
     """
-    if not days:
+    storage = Storage(spark, lake)
+    folders = [
+        folder
+        for folder in (_day_folder(lake, feed, day) for day in days)
+        if storage.exists(folder) and not storage.exists(f"{folder}/{WITHDRAWN}")
+    ]
+    if not folders:
         return literal_rows(spark, f"{feed.schema}, _lake_file string")
-    folders = [_day_folder(lake, feed, day) for day in days]
     rows = spark.read.schema(feed.schema).parquet(*folders, pathGlobFilter="*.parquet")
     return rows.selectExpr("*", "_metadata.file_path AS _lake_file")
 
 
-def publish(tables: FeedTables, workspace: Workspace) -> DataFrame:
-    """Publish every day that the tables hold, and describe each folder as read back."""
-    spark, lake = workspace.spark, workspace.path("lake")
+def withdrawn_folders(storage: Storage, lake: str) -> list[str]:
+    marks = storage.find(f"{lake}/{PROCESSED_PREFIX}", f"*/*/*/*/{WITHDRAWN}")
+    return [mark.removesuffix(f"/{WITHDRAWN}") for mark in marks]
+
+
+def _withdraw_emptied(storage: Storage, lake: str, span: Span, days: dict[Feed, list[date]]) -> None:
+    """Mark the folders within `span` that were published earlier but have no rows now."""
+    for feed, filled in days.items():
+        for day in set(span).difference(filled):
+            if storage.exists(folder := _day_folder(lake, feed, day)):
+                storage.write_text(f"{folder}/{WITHDRAWN}", "")
+
+
+def publish(tables: FeedTables, workspace: Workspace, load_date: date | None = None) -> DataFrame:
+    """Publish one day, or all from the tables' first to their last, and describe the folders."""
+    spark, lake, tables = workspace.spark, workspace.path("lake"), loaded_on(tables, load_date)
     loads = daily_row_counts(tables).collect()
     days = {f: [load.load_date for load in loads if load.table_name == f.table] for f in tables}
     writes = [partial(publish_days, tables[f], f, days[f], lake) for f in tables if days[f]]
     run_together(spark, writes)
+    if covered := [load_date] if load_date else [load.load_date for load in loads]:
+        _withdraw_emptied(workspace.storage, lake, Span(min(covered), max(covered)), days)
     published = union_all(
         read_published(spark, lake, feed, days[feed]).selectExpr(
             f"'{feed.table}' AS table_name", "_load_date", f"{feed.key} AS key", "_lake_file"
@@ -96,9 +120,12 @@ def lake_publish(
     *,
     load_date: date | None = None,
 ) -> DataFrame:
-    """Publish the warehouse, or one `load_date` of it, to `lake/processed/yyyy/MM/dd/<table>`."""
-    tables = loaded_on(read_feed_tables(spark, data_dir), load_date)
-    return publish(tables, Workspace(spark, workspace_dir))
+    """Publish the warehouse, or one `load_date` of it, to `lake/processed/yyyy/MM/dd/<table>`.
+
+    Publishing a day again replaces it. A table's folder whose day has lost all its rows gets a
+    `_WITHDRAWN` mark: `read_published` then finds it empty, and `released_folders` lists it.
+    """
+    return publish(read_feed_tables(spark, data_dir), Workspace(spark, workspace_dir), load_date)
 
 
 def _uploads(stored_files: DataFrame, prefix: str, day: date) -> DataFrame:

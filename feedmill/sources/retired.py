@@ -6,6 +6,8 @@ the catalog can pass over them and the storage's lifecycle rules can expire them
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from feedmill.storage import Storage
 from feedmill.workspace import unique_name
 
@@ -14,10 +16,20 @@ _LISTS = "_retired"
 
 def retired_partitions(storage: Storage, table: str) -> set[str]:
     """The retired folders of a table, each as `_batch=.../_load_date=...`."""
-    lists = storage.find(f"{table}/{_LISTS}", "*")
-    return {partition for listed in lists for partition in storage.read_text(listed).split()}
-
-
-def retire_partitions(storage: Storage, table: str, partitions: set[str]) -> None:
-    if new := partitions - retired_partitions(storage, table):
-        storage.write_text(f"{table}/{_LISTS}/{unique_name()}", "\n".join(sorted(new)))
+    retired = set()
+    for listed in storage.find(f"{table}/{_LISTS}", "*"):
+        for entry in storage.read_text(listed).split():
+            if entry.startswith("+"):
+                retired.discard(entry[1:])
+            else:
+                retired.add(entry)
+    return retired
+
+
+def retire_partitions(
+    storage: Storage, table: str, partitions: set[str], in_favour_of: Iterable[str] = ()
+) -> None:
+    """Retire partitions and, in the same write, bring retired ones into use in their place."""
+    new = sorted(partitions - retired_partitions(storage, table))
+    if entries := [*new, *(f"+{partition}" for partition in in_favour_of)]:
+        storage.write_text(f"{table}/{_LISTS}/{unique_name()}", "\n".join(entries))

@@ -8,8 +8,10 @@ from pyspark.errors import AnalysisException
 from feedmill.feeds import FEEDS, ORDERS
 from feedmill.plans import housekeeping
 from feedmill.plans.housekeeping.backups import take_backup
+from feedmill.plans.housekeeping.retention import vacuum
 from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
+from feedmill.sources.retired import retire_partitions
 from feedmill.sources.tables import read_table
 from tests.support import assert_rows, local_path, table_rows, write_tables
 
@@ -97,12 +99,54 @@ def test_retention_drops_days_once_and_only_from_the_workspace(spark, orders_dir
         )
     assert read_table(spark, workspace.path("tables"), ORDERS.table).count() == 6
     assert len(table_rows(orders_dir, ORDERS.table)) == 9
+    assert spark.read.parquet(workspace.path(f"tables/{ORDERS.table}")).count() == 6
+    assert housekeeping.released_folders(spark, workspace.root).isEmpty()
 
+
+def test_the_files_of_an_earlier_run_are_released_but_never_deleted(spark, orders_dir, workspace):
+    Warehouse(workspace).start_from(orders_dir)
+    housekeeping.table_retention(spark, orders_dir, workspace.root, run_date=date(2025, 2, 9))
+    assert read_table(spark, workspace.path("tables"), ORDERS.table).count() == 6
     (released,) = housekeeping.released_folders(spark, workspace.root).collect()
     assert released.folder.endswith("_load_date=2025-02-01")
     assert local_path(released.folder).exists()
 
 
+def test_a_vacuum_merges_files_and_survives_a_stop(spark, orders_dir, workspace, monkeypatch):
+    def stop_before_the_swap(*arguments, in_favour_of=()):
+        if in_favour_of:
+            raise InterruptedError("stopped for the test")
+        retire_partitions(*arguments)
+
+    def assert_every_row_once():
+        expected = [(key, day) for day in (2, 3) for key in ("", "", None)] * 2
+        plain = read_table(spark, workspace.path("tables"), ORDERS.table)
+        for rows in live_orders(workspace), plain.selectExpr("order_id", "day(_load_date)"):
+            assert_rows(rows, expected)
+
+    warehouse = Warehouse(workspace).start_from(orders_dir)
+    warehouse.load({ORDERS: read_table(spark, orders_dir, ORDERS.table)}, "again")
+    monkeypatch.setattr("feedmill.sinks.warehouse.retire_partitions", stop_before_the_swap)
+    with pytest.raises(InterruptedError):
+        vacuum(workspace, warehouse, date(2025, 2, 2))
+    assert_every_row_once()
+
+    monkeypatch.undo()
+    for expected in [(1, 0, 0, 2), (2, 6, 1, 3), (3, 6, 1, 3)], [(2, 6, 1, 0), (3, 6, 1, 0)]:
+        report = vacuum(workspace, warehouse, date(2025, 2, 2))
+        figures = "day(load_date)", "rows_stored", "files_left", "files_removed"
+        assert_rows(report.selectExpr(*figures), expected)
+        assert_every_row_once()
+
+
+def test_a_vacuum_leaves_an_unfinished_load_replaceable(spark, orders_dir, workspace):
+    warehouse = Warehouse(workspace).start_from(orders_dir)
+    warehouse.load({ORDERS: read_table(spark, orders_dir, ORDERS.table)}, "nightly_0")
+    housekeeping.warehouse_vacuum(spark, orders_dir, workspace.root, run_date=date(2025, 2, 4))
+    warehouse.discard("nightly_0")
+    assert live_orders(workspace).count() == 9
+
+
 def test_dropped_days_stay_dropped_when_the_catalog_forgets(spark, orders_dir, workspace):
     def reopened():
         spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
