@@ -50,8 +50,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # How a job's result becomes the exit status; other jobs exit with 0 unless they raise.
 EXIT_STATUS = {
     "api_fetch": "count_if(outcome IN ('failed', 'unknown_vendor')) > 0",
+    "archive_replay": "count_if(files_failed > 0) > 0",
+    "bulk_load": "count_if(outcome <> 'loaded') > 0",
     "data_quality_run": "max(exit_code)",
     "nightly_etl": "count_if(target_table = 'unrouted' AND inputs_rejected > 0) > 0",
+    "nightly_run_trail": "max(exit_code)",
     "reprocess_date_range": "count_if(files_failed > 0) > 0",
     "warehouse_load": "count_if(outcome <> 'loaded') > 0",
 }

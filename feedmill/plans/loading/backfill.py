@@ -1,59 +1,105 @@
-"""Replacing a range of load dates by what the archived files of those days hold."""
+"""Replacing a range of load dates by what the archived files and fetches of those days hold."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.feeds import Feed, feeds_matching
+from feedmill.feeds import FEEDS, Feed, feeds_matching
 from feedmill.operators.calendar import Span, daily_row_counts
-from feedmill.operators.frames import cached, materialize, spread, union_all
-from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
-from feedmill.sinks.files import Archive
-from feedmill.sinks.ledger import commit_load
+from feedmill.operators.frames import materialize, run_together, spread, union_all
+from feedmill.plans.loading.bulk import whole_files
+from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table
+from feedmill.plans.loading.staging import Staged, stage_fetches, stage_files
+from feedmill.sinks import ledger
+from feedmill.sinks.files import Archive, all_deliveries
 from feedmill.sinks.outbox import Outbox
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.feed_files import feed_files, parse_repaired_files
-from feedmill.sources.tables import read_table
+from feedmill.sources.feed_files import FILE_COLUMNS, feed_files, parse_repaired_files
 from feedmill.workspace import Workspace
 
-_COUNTS = ["rows_before", "rows_deleted", "files_ok", "files_failed", "rows_reloaded", "rows_after"]
+_TABLE_DAY = ["table_name", "load_date"]
+
+
+def _stage(files: DataFrame, workspace: Workspace, days: Span, tables: list[str]) -> Staged:
+    """Stage the given files of the range, and the huge files and fetches that the archive holds."""
+    archive, is_chosen = Archive(workspace), F.col("target_table").isin(tables)
+    files = feed_files(files.where(days.holds("modified_at")).select(*FILE_COLUMNS))
+    files = spread(files.union(archive.read_pieces(days).select(*files.columns)).where(is_chosen))
+    steps = [partial(stage_files, parse_repaired_files(files), Cleaning.VENDOR_FIXES_FIRST)]
+    if not (pages := archive.read_pages(days)).isEmpty():
+        steps.append(partial(stage_fetches, spread(pages)))
+    inputs, rows = reduce(Staged.plus, run_together(workspace.spark, steps))
+    return Staged(materialize(whole_files(inputs.where(is_chosen))), rows)
+
+
+def _rows_by_origin(warehouse: Warehouse) -> DataFrame:
+    return union_all(
+        warehouse.table(feed, with_origin=True).selectExpr(
+            f"'{feed.table}' AS table_name",
+            "_load_date AS load_date",
+            "1 AS rows_after",
+            "int(_file_id IS NOT NULL) AS file_rows",
+            "int(_file_id IS NULL AND _record_no IS NOT NULL) AS api_rows",
+        )
+        for feed in FEEDS
+    )
 
 
 def backfill(
-    archived: DataFrame, workspace: Workspace, warehouse: Warehouse, days: Span, feeds: list[Feed]
+    files: DataFrame, workspace: Workspace, warehouse: Warehouse, days: Span, feeds: list[Feed]
 ) -> DataFrame:
     """Replace the given days of the feeds' tables, and count what changed per table and day."""
     tables = [feed.table for feed in feeds]
-    in_range = feed_files(archived.where(days.holds("modified_at")))
-    files = spread(in_range.where(F.col("target_table").isin(tables)))
     replaced = F.col("table_name").isin(tables) & days.holds("load_date")
     before = materialize(
         daily_row_counts(warehouse.tables(), "rows_before").withColumn(
             "rows_deleted", F.when(replaced, F.col("rows_before"))
         )
     )
-    with cached(parse_repaired_files(files)) as repaired:
-        outcomes = materialize(
-            repaired.selectExpr(
-                "target_table AS table_name",
-                "_load_date AS load_date",
-                f"int({LOADABLE}) AS files_ok",
-                f"int(NOT {LOADABLE}) AS files_failed",
-                f"if({LOADABLE}, record_count, 0) AS rows_reloaded",
-            )
-        )
-        rows = file_rows(repaired, Cleaning.VENDOR_FIXES_FIRST)
-        warehouse.replace_days(by_table(rows, feeds), days)
-        commit_load(workspace, "backfill", repaired.where(LOADABLE))
-    after = daily_row_counts(warehouse.tables(), "rows_after")
-    return materialize(
-        union_all([before, outcomes, after])
-        .groupBy("table_name", "load_date")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS))
+    inputs, rows = _stage(files, workspace, days, tables)
+    warehouse.replace_days(by_table(rows, feeds), days)
+    is_replaced = F.col("target_table").isin(tables) & days.holds("_load_date")
+    ledger.replace(workspace, is_replaced, inputs.where(LOADABLE), "backfill")
+
+    outcomes = inputs.selectExpr(
+        "target_table AS table_name",
+        "_load_date AS load_date",
+        f"int({LOADABLE} AND file_id IS NOT NULL) AS files_ok",
+        f"int(NOT {LOADABLE} AND file_id IS NOT NULL) AS files_failed",
+        f"int({LOADABLE} AND file_id IS NULL) AS fetches_reloaded",
+        f"if({LOADABLE}, record_count, 0) AS rows_reloaded",
     )
+    figures = union_all([before, outcomes, _rows_by_origin(warehouse)])
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures.columns[2:])
+    return materialize(figures.groupBy(*_TABLE_DAY).agg(*totals))
+
+
+def _chosen_feeds(tables: str | None) -> list[Feed]:
+    if not (feeds := feeds_matching(tables)):
+        raise ValueError(f"No table matches {tables!r}")
+    return feeds
+
+
+def _announced_backfill(
+    files: DataFrame, workspace: Workspace, warehouse: Warehouse, days: Span, feeds: list[Feed]
+) -> DataFrame:
+    outbox, title = Outbox(workspace, "backfills"), f"Backfill of {days.first} to {days.last}"
+    outbox.alert("WARNING", f"{title} begun for {', '.join(feed.table for feed in feeds)}")
+    with outbox.critical_on_failure(title):
+        changes = backfill(files, workspace, warehouse, days, feeds)
+    counted = changes.agg(*map(F.sum, ["files_ok", "fetches_reloaded", "files_failed"])).first()
+    ok, fetches, failed = (count or 0 for count in counted)
+    summary = f"{title} loaded {ok} files and {fetches} fetches; {failed} files failed"
+    outbox.alert("WARNING" if failed else "INFO", summary)
+    return changes
+
+
+def _with_counts(changes: DataFrame, *counts: str) -> DataFrame:
+    return changes.select(*_TABLE_DAY, *counts).where(F.greatest(*counts) > 0)
 
 
 def reprocess_date_range(
@@ -70,22 +116,29 @@ def reprocess_date_range(
 
     `tables` picks the tables whose name contains any of its comma-separated items. Files come from
     the data folder or, with `from_archive`, from the workspace's archive. They get the vendor fixes
-    and the standard cleaning, and keep their own day. Running twice leaves the same tables.
+    and the standard cleaning, and keep their own day. The fetches and huge files that the archive
+    holds for those days are always reloaded too. Running twice leaves the same tables.
     """
-    days, feeds = Span(start, end), feeds_matching(tables)
-    if not feeds:
-        raise ValueError(f"No table matches {tables!r}")
+    days, feeds = Span(start, end), _chosen_feeds(tables)
     workspace = Workspace(spark, workspace_dir)
     warehouse = Warehouse(workspace).start_from(data_dir)
-    if from_archive:
-        archived = Archive(workspace).read(days)
-    else:
-        archived = read_table(spark, data_dir, "landed_files")
+    files = Archive(workspace).read(days) if from_archive else all_deliveries(workspace, data_dir)
+    changes = _announced_backfill(files, workspace, warehouse, days, feeds)
+    counts = "rows_before rows_deleted files_ok files_failed rows_reloaded rows_after"
+    return _with_counts(changes, *counts.split())
 
-    outbox, title = Outbox(workspace, "backfills"), f"Backfill of {start} to {end}"
-    outbox.alert("WARNING", f"{title} begun for {', '.join(feed.table for feed in feeds)}")
-    with outbox.critical_on_failure(title):
-        changes = backfill(archived, workspace, warehouse, days, feeds)
-    ok, failed = (n or 0 for n in changes.agg(F.sum("files_ok"), F.sum("files_failed")).first())
-    outbox.alert("WARNING" if failed else "INFO", f"{title} loaded {ok} files; {failed} failed")
-    return changes
+
+def archive_replay(
+    spark: SparkSession, workspace_dir: str, *, start: date, end: date, tables: str | None = None
+) -> DataFrame:
+    """Rebuild a range of load dates from the workspace's own archive of files and API fetches.
+
+    Neither the vendors nor the landing area are read. The ledger follows the tables, so replaying
+    again or rerunning the nightly load changes nothing. The result tells per table and day what
+    was deleted and reloaded, and how many of its rows now come from files and from fetches.
+    """
+    days, feeds, workspace = Span(start, end), _chosen_feeds(tables), Workspace(spark, workspace_dir)
+    files = Archive(workspace).read(days)
+    changes = _announced_backfill(files, workspace, Warehouse(workspace), days, feeds)
+    counts = "rows_deleted files_reloaded fetches_reloaded file_rows api_rows files_failed"
+    return _with_counts(changes.withColumnRenamed("files_ok", "files_reloaded"), *counts.split())

@@ -8,126 +8,114 @@ picks up what came late or was cut short by a stop, and nothing else.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from collections import Counter
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import period
+from feedmill.feeds import FEEDS
 from feedmill.operators.calendar import Span
-from feedmill.operators.frames import (
-    attach,
-    cached,
-    literal_rows,
-    materialize,
-    run_together,
-    spread,
-    union_all,
-)
-from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
+from feedmill.operators.frames import attach, literal_rows, run_together, spread, union_all
+from feedmill.plans.intake.pickup import Pickups
+from feedmill.plans.loading.append import table_sizes
+from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table
+from feedmill.plans.loading.staging import quarantine_refused, stage_fetches, stage_files
+from feedmill.plans.loading.trail import Night, StepClock, read_trail
 from feedmill.plans.quality.checks import STANDARD_SUITE, measure
 from feedmill.plans.quality.run import check_results, store_results
 from feedmill.sinks import ledger
-from feedmill.sinks.files import Archive, Quarantine
-from feedmill.sinks.outbox import Outbox, raised_here_and_now
+from feedmill.sinks.files import Archive, all_deliveries
+from feedmill.sinks.outbox import Outbox
 from feedmill.sinks.parquet import append_new, write_output
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources import api_pages
-from feedmill.sources.api_pages import FETCH, RESPONSE
-from feedmill.sources.feed_files import feed_files, parse_files, target_of
+from feedmill.sources.api_pages import FETCH
+from feedmill.sources.feed_files import feed_files, parse_files
 from feedmill.sources.tables import SCHEMAS, has_table, read_table
 from feedmill.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 _JOB = "nightly"
-
-
-def _new_files(workspace: Workspace, data_dir: str, days: Span) -> DataFrame:
-    landed = read_table(workspace.spark, data_dir, "landed_files").where(days.holds("modified_at"))
-    return ledger.not_yet_loaded(workspace, spread(feed_files(landed)))
+_DAILY_LOADS = (
+    "load_date date, target_table string, inputs_loaded bigint, inputs_rejected bigint,"
+    " rows_loaded bigint, rows_after bigint, row_count_status string"
+)
 
 
 def _new_pages(workspace: Workspace, data_dir: str, days: Span) -> DataFrame:
-    """All pages of the unloaded fetches that began on the given days, with that `fetch_date`."""
+    """All pages of the unloaded fetches that began on the given days, with that `fetch_date`.
+
+    The runs that were active on those days are found first, so other runs' pages are not read.
+    """
     if has_table(workspace.spark, data_dir, "api_pages"):
         pages = read_table(workspace.spark, data_dir, "api_pages")
     else:
         log.warning("%s has no API pages; loading file drops only", data_dir)
         pages = literal_rows(workspace.spark, SCHEMAS["api_pages"])
+    active = pages.where(days.holds("fetched_at")).agg(F.min("run_id"), F.max("run_id")).first()
+    pages = pages.where(F.col("run_id").between(*active))
     fetches = pages.groupBy(*FETCH).agg(F.expr("date(min(fetched_at)) AS fetch_date"))
     due = ledger.not_yet_loaded(workspace, fetches.where(days.holds("fetch_date")), FETCH)
     return attach(spread(pages.where(F.col("fetched_at") >= days.first)), due, FETCH)
 
 
-def _routed(fetches: DataFrame) -> DataFrame:
-    """Route by vendor and endpoint, joined like a file name, and add the lineage of files."""
-    return fetches.withColumns(
-        {
-            "target_table": target_of(F.concat_ws("_", "vendor", "endpoint")),
-            "_load_date": F.col("fetch_date"),
-            "_source_file": F.concat_ws("_", "vendor", "endpoint", "run_id"),
-        }
-    )
-
-
-def _judged_inputs(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Every file and fetch with the `stage` that rejects it and the `reason`, or nulls."""
-    common = ["_load_date", "target_table", "record_count"]
-    files = parsed.selectExpr(
-        "file_id", *common, "'validate' AS checked_in", "nullif(verdict, 'valid') AS fault"
-    )
-    fetched = (
-        _routed(fetches)
-        .withColumn("record_count", api_pages.delivered_record_count())
-        .withColumn("fault", F.when(~api_pages.is_delivered(), F.col("outcome")))
-        .selectExpr(*FETCH, *common, "'fetch' AS checked_in", "fault")
-    )
-    return union_all([files, fetched]).selectExpr(
-        "* EXCEPT (checked_in, fault)",
-        "if(target_table IS NULL, 'load', if(fault IS NULL, NULL, checked_in)) AS stage",
-        "if(target_table IS NULL, 'no_route', fault) AS reason",
+def _quarantine_fetches(workspace: Workspace, fetches: DataFrame) -> None:
+    refused = fetches.where(f"NOT {LOADABLE}").selectExpr(
+        *FETCH,
+        "_load_date",
+        "target_table",
+        "if(verdict = 'valid', 'load', 'fetch') AS stage",
+        "if(verdict = 'valid', 'no_route', verdict) AS reason",
     )
+    append_new(workspace, "quarantine/fetches", refused, FETCH)
 
 
 def load_inputs(
-    files: DataFrame, pages: DataFrame, workspace: Workspace, warehouse: Warehouse
+    data_dir: str, workspace: Workspace, warehouse: Warehouse, days: Span, clock: StepClock
 ) -> DataFrame:
-    """Validate, clean, append and archive files and pages; return the inputs that were rejected."""
-    with cached(parse_files(files)) as parsed, cached(api_pages.decode_pages(pages)) as decoded:
-        fetches = api_pages.judge_fetches(decoded)
-        records = _routed(api_pages.delivered_records(decoded, fetches)).select(
-            "record.*", "target_table", "_load_date", "_source_file"
-        )
-        inputs, fetched_rows = run_together(
-            workspace.spark,
-            [partial(materialize, _judged_inputs(parsed, fetches)), partial(materialize, records)],
-        )
-        rows = union_all([file_rows(parsed, Cleaning.STANDARD), fetched_rows])
-        rejected = inputs.where("stage IS NOT NULL")
-        rejected_fetches = rejected.where("file_id IS NULL").drop("file_id")
-        run_together(
-            workspace.spark,
-            [
-                partial(warehouse.load, by_table(rows), ledger.next_batch(workspace, _JOB)),
-                partial(Quarantine(workspace).hold, parsed.where(f"NOT {LOADABLE}")),
-                partial(append_new, workspace, "quarantine/fetches", rejected_fetches, FETCH),
-                partial(Archive(workspace).add, parsed),
-                partial(append_new, workspace, "archive/api_pages", pages, RESPONSE, "fetch_date"),
-            ],
-        )
-    ledger.commit_load(workspace, _JOB, inputs.where("stage IS NULL"))
-    return rejected
+    """Validate, clean, append and archive the days' new inputs; return those that were rejected."""
+    spark, landed = workspace.spark, all_deliveries(workspace, data_dir)
+    files = spread(feed_files(landed.where(days.holds("modified_at"))))
+    files, pages = ledger.not_yet_loaded(workspace, files), _new_pages(workspace, data_dir, days)
+    # A pickup closes its day, so that of a day still under way is left to a later run.
+    last_pickup = min(days.last, datetime.now(timezone.utc).date() - timedelta(days=1))
+    stage = partial(stage_files, parse_files(files), Cleaning.STANDARD)
+    archive = Archive(workspace)
+    keep_raw = [partial(archive.add, files), partial(archive.add_pages, pages)]
+    fetched, delivered, *_ = run_together(
+        spark,
+        [
+            clock.timed(partial(stage_fetches, pages), "Fetch"),
+            clock.timed(stage, "Validate", "Transform"),
+            clock.timed(partial(Pickups(workspace).collect, landed, last_pickup), "Collect"),
+            clock.timed(partial(run_together, spark, keep_raw), "Archive"),
+        ],
+    )
+    inputs, rows = delivered.plus(fetched)
+    append = partial(warehouse.load, by_table(rows), ledger.next_batch(workspace, _JOB))
+    run_together(
+        spark,
+        [
+            clock.timed(append, "Load"),
+            partial(quarantine_refused, workspace, files, delivered.inputs),
+            partial(_quarantine_fetches, workspace, fetched.inputs),
+        ],
+    )
+    ledger.commit_load(workspace, _JOB, inputs.where(LOADABLE))
+    return inputs.where(f"NOT {LOADABLE}")
 
 
-def _daily_loads(inputs: DataFrame, results: DataFrame) -> DataFrame:
+def _daily_loads(loaded: DataFrame, rejected: DataFrame, results: DataFrame) -> DataFrame:
     """One row per day and target, zeros included, beside that table's row count check."""
-    judged = inputs.selectExpr(
+    judged = union_all([loaded, rejected]).selectExpr(
         "_load_date AS load_date",
         "coalesce(target_table, 'unrouted') AS target_table",
-        "if(stage IS NULL, record_count, NULL) AS loaded",
-        "stage",
+        "if(verdict IS NULL, record_count, NULL) AS loaded",
+        "verdict",
+        "file_id",
     )
     checked = results.where("check_type = 'row_count'").selectExpr(
         "check_date AS load_date", "target AS target_table", "metric", "status"
@@ -138,35 +126,73 @@ def _daily_loads(inputs: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy("load_date", "target_table")
         .agg(
             F.expr("count(loaded) AS inputs_loaded"),
-            F.expr("count(stage) AS inputs_rejected"),
+            F.expr("count(verdict) AS inputs_rejected"),
             F.expr("coalesce(sum(loaded), 0) AS rows_loaded"),
             F.expr("bigint(max(metric)) AS rows_after"),
             F.expr("max(status) AS row_count_status"),
+            F.expr("count_if(verdict <> 'valid' AND file_id IS NULL) AS fetches_failed"),
+            F.expr("count_if(verdict = 'valid') AS inputs_unplaced"),
         )
     )
 
 
-def _run_summaries(inputs: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per day. Only an input that could not be placed in any table fails the run."""
-    checks = results.selectExpr(
-        "check_date AS _load_date", "if(status = 'PASS', NULL, 'quality') AS stage"
-    )
-    message = """concat('Nightly run of ', load_date, ' loaded ', rows_loaded, ' rows',
-        if(size(failed_steps) = 0, '', '; trouble in: '), array_join(failed_steps, ', '))"""
-    return (
-        union_all([inputs, checks])
-        .groupBy(F.col("_load_date").alias("load_date"))
-        .agg(
-            F.expr("coalesce(sum(record_count) FILTER (WHERE stage IS NULL), 0) AS rows_loaded"),
-            F.expr("sort_array(collect_set(stage)) AS failed_steps"),
+def _nights(
+    days: Span, loads: list[Row], checks: list[Row], sizes: list[Row], clock: StepClock
+) -> list[Night]:
+    """Each day's run, with table totals as if the days had been loaded one after another."""
+    totals, nights, duration = Counter(dict(sizes)), [], clock.seconds()
+    for day in reversed(list(days)):
+        own = {load.target_table: load for load in loads if load.load_date == day}
+        added = {feed.table: own[feed.table].rows_loaded for feed in FEEDS}
+        nights.append(
+            Night(
+                day=day,
+                loads={table: (rows, totals[table]) for table, rows in added.items()},
+                inputs_rejected=sum(load.inputs_rejected for load in own.values()),
+                fetches_failed=sum(load.fetches_failed for load in own.values()),
+                inputs_unplaced=own["unrouted"].inputs_unplaced,
+                checks=[check for check in checks if check.check_date == day],
+                steps=clock.steps,
+                duration_seconds=duration,
+            )
         )
-        .selectExpr(
-            "*",
-            "int(array_contains(failed_steps, 'load')) AS exit_status",
-            "if(size(failed_steps) = 0, 'INFO', 'WARNING') AS severity",
-            f"{message} AS message",
+        totals.subtract(added)
+    return nights[::-1]
+
+
+def run_nights(data_dir: str, workspace: Workspace, warehouse: Warehouse, days: Span) -> DataFrame:
+    """Load and check the given days, and leave each one's trail. Only daily totals are collected."""
+    spark, clock, outbox = workspace.spark, StepClock(days), Outbox(workspace, _JOB)
+    run_id = f"{_JOB}_{days.first:%Y%m%d}_{days.last:%Y%m%d}"
+    with outbox.critical_on_failure(f"Run {run_id}"):
+        rejected = load_inputs(data_dir, workspace, warehouse, days, clock)
+        results = check_results(measure(warehouse.tables(), STANDARD_SUITE, days), STANDARD_SUITE)
+        loaded = ledger.loaded_inputs(workspace, _JOB).where(days.holds("_load_date"))
+        loads, checks, sizes, _ = run_together(
+            spark,
+            [
+                _daily_loads(loaded, rejected, results).collect,
+                results.collect,
+                lambda: table_sizes(warehouse).collect(),
+                partial(store_results, workspace, results, run_id),
+            ],
         )
+
+    nights = _nights(days, loads, checks, sizes, clock)
+    summaries = literal_rows(
+        spark,
+        "load_date date, run_id string" + "".join(f", {n} bigint" for n in nights[0].summary()),
+        [(night.day, night.run_id, *night.summary().values()) for night in nights],
+    )
+    run_together(
+        spark,
+        [
+            partial(write_output, workspace, "nightly_runs", summaries),
+            partial(outbox.alert_all, [alert for night in nights for alert in night.alerts()]),
+            *(partial(night.write, workspace) for night in nights),
+        ],
     )
+    return literal_rows(spark, _DAILY_LOADS, [load[:-2] for load in loads])
 
 
 def nightly_etl(
@@ -179,26 +205,27 @@ def nightly_etl(
 ) -> DataFrame:
     """Run the nightly load for `run_date`, or for every day from `since` up to it.
 
-    Each day's feed files and API fetches are validated, cleaned and appended to the warehouse, or
-    else quarantined whole. Raw inputs are archived, the quality checks run on the loaded tables,
-    and each day gets a summary in `nightly_runs/` and an alert. The result counts inputs and rows
-    per day and table.
+    Drops are collected, and each day's feed files and API fetches are validated, cleaned and
+    appended to the warehouse, or else quarantined whole. Raw inputs are archived and the quality
+    checks run on the loaded tables. Each day gets a log, a summary in `nightly_runs/`, a quality
+    report and an alert, and a failed check pages. The result counts inputs and rows per day and
+    table.
     """
-    days = Span(since or run_date, run_date)
-    run_id = f"{_JOB}_{days.first:%Y%m%d}_{days.last:%Y%m%d}"
-    workspace = Workspace(spark, workspace_dir)
-    outbox = Outbox(workspace, _JOB)
-    with outbox.critical_on_failure(f"Run {run_id}"):
+    days, workspace = Span(since or run_date, run_date), Workspace(spark, workspace_dir)
+    with Outbox(workspace, _JOB).critical_on_failure("Opening the warehouse"):
         warehouse = Warehouse(workspace).start_from(data_dir)
-        files, pages = _new_files(workspace, data_dir, days), _new_pages(workspace, data_dir, days)
-        rejected = load_inputs(files, pages, workspace, warehouse)
+    return run_nights(data_dir, workspace, warehouse, days)
 
-        results = check_results(measure(warehouse.tables(), STANDARD_SUITE, days), STANDARD_SUITE)
-        store_results(workspace, results, run_id)
-
-    loaded = ledger.loaded_inputs(workspace, _JOB).where(days.holds("_load_date"))
-    inputs = union_all([loaded, rejected])
-    summaries = _run_summaries(inputs, results).withColumn("run_id", F.lit(run_id))
-    written = write_output(workspace, "nightly_runs", summaries)
-    outbox.post(raised_here_and_now(written.withColumn("alert_id", F.md5("message"))))
-    return _daily_loads(inputs, results)
+
+def nightly_run_trail(
+    spark: SparkSession,
+    data_dir: str,
+    workspace_dir: str | None = None,
+    *,
+    run_date: date = period.LAST_DAY,
+    since: date | None = period.FIRST_DAY,
+) -> DataFrame:
+    """Run the nightly load, and sum up each night from the log and report that it has written."""
+    workspace = Workspace(spark, workspace_dir)
+    nightly_etl(spark, data_dir, workspace.root, run_date=run_date, since=since)
+    return read_trail(workspace, Span(since or run_date, run_date))

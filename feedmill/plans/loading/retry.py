@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.strict_json import file_keys
 from feedmill.operators.frames import materialize
-from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
+from feedmill.plans.loading.rows import LOADABLE, Cleaning, as_rows, by_table
 from feedmill.sinks import ledger
 from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import Outbox
+from feedmill.sinks.parquet import unhandled_files
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.feed_files import (
     parse_files,
     parse_repaired_files,
     read_feed_files,
+    records_of,
     route_files,
 )
 from feedmill.workspace import Workspace
@@ -40,7 +43,7 @@ def retry_quarantined(workspace: Workspace, max_retries: int = 1) -> DataFrame:
     files, failed = retried.agg(F.count("*"), F.count("stage")).first()
     if files:
         recovered = retried.where(LOADABLE)
-        rows = file_rows(recovered, Cleaning.VENDOR_FIXES_FIRST)
+        rows = as_rows(records_of(recovered), Cleaning.VENDOR_FIXES_FIRST)
         Warehouse(workspace).load(by_table(rows), batch)
         Archive(workspace).add(recovered)
         quarantine.record_failed_retries(retried.where(f"NOT {LOADABLE}"))
@@ -57,6 +60,10 @@ def retry_quarantined(workspace: Workspace, max_retries: int = 1) -> DataFrame:
     )
 
 
+def _malformed(files: DataFrame) -> DataFrame:
+    return parse_files(files, file_keys).where("verdict <> 'valid'")
+
+
 def retry_failed_loads(
     spark: SparkSession,
     data_dir: str,
@@ -67,15 +74,16 @@ def retry_failed_loads(
 ) -> DataFrame:
     """Repair malformed files with the vendor fixes and load those that now pass.
 
-    The data folder's malformed files join the workspace's quarantine first. Recovered files are
-    archived and released; the others stay with their failing stage until `max_retries` is used up.
-    A dry run lists the files that would be retried and writes nothing.
+    Files that no job has loaded or checked yet join the quarantine first if they are malformed.
+    Recovered files are archived and released; the others stay with their failing stage until
+    `max_retries` is used up. A dry run lists the files that would be retried and writes nothing.
     """
     workspace = Workspace(spark, workspace_dir)
     quarantine = Quarantine(workspace)
-    malformed = parse_files(read_feed_files(spark, data_dir)).where("verdict <> 'valid'")
+    files = ledger.not_yet_loaded(workspace, read_feed_files(spark, data_dir))
     if dry_run:
-        due = quarantine.held(as_if_holding=malformed).where(f"retries < {max_retries}")
+        due = quarantine.held(as_if_holding=_malformed(files)).where(f"retries < {max_retries}")
         return due.drop("content")
-    quarantine.hold(malformed)
+    with unhandled_files(workspace, _JOB, files) as new:
+        quarantine.hold(_malformed(new))
     return retry_quarantined(workspace, max_retries)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +9,13 @@ from feedmill.feeds import FEEDS, TRANSACTIONS
 from feedmill.functions.dates import read_instant
 from feedmill.functions.numbers import read_amount
 from feedmill.functions.text import is_missing
-from feedmill.operators.frames import cached, run_together, spread, union_all
+from feedmill.operators.frames import spread, union_all
 from feedmill.operators.latest import greatest_per_key, recency
-from feedmill.plans.loading.rows import LOADABLE, Cleaning, by_table, file_rows
-from feedmill.sinks import ledger
-from feedmill.sinks.files import Archive, Quarantine
+from feedmill.plans.loading.staging import load_new_files
 from feedmill.sinks.parquet import write_batch
 from feedmill.sinks.versioned import CurrentStateTable
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.feed_files import feed_files, parse_files
+from feedmill.sources.feed_files import feed_files
 from feedmill.sources.tables import stream_table
 from feedmill.streaming.runner import catch_up
 from feedmill.workspace import Workspace
@@ -27,23 +23,6 @@ from feedmill.workspace import Workspace
 _SYNC = "sync"
 
 
-def sync_files(landed: DataFrame, workspace: Workspace, warehouse: Warehouse) -> None:
-    """Load, archive or quarantine those of some delivered files that no job has loaded yet."""
-    batch = ledger.next_batch(workspace, _SYNC)
-    files = ledger.not_yet_loaded(workspace, spread(feed_files(landed)))
-    with cached(parse_files(files)) as parsed:
-        Quarantine(workspace).hold(parsed.where(f"NOT {LOADABLE}"))
-        loadable = parsed.where(LOADABLE)
-        run_together(
-            landed.sparkSession,
-            [
-                partial(warehouse.load, by_table(file_rows(parsed, Cleaning.STANDARD)), batch),
-                partial(Archive(workspace).add, loadable),
-            ],
-        )
-        ledger.commit_load(workspace, _SYNC, loadable)
-
-
 def incremental_sync(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
@@ -54,8 +33,11 @@ def incremental_sync(
     """
     workspace = Workspace(spark, workspace_dir)
     warehouse = Warehouse(workspace)
-    landed = stream_table(spark, data_dir, "landed_files")
-    catch_up(landed, workspace, _SYNC, lambda new, _: sync_files(new, workspace, warehouse))
+
+    def load(landed: DataFrame, _batch_id: int) -> None:
+        load_new_files(spread(feed_files(landed)), workspace, warehouse, _SYNC)
+
+    catch_up(stream_table(spark, data_dir, "landed_files"), workspace, _SYNC, load)
     appended = union_all(
         warehouse.table(feed, with_origin=True).selectExpr(
             "_file_id AS file_id",

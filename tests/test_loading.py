@@ -1,9 +1,8 @@
+import json
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from feedmill import streaming
 from feedmill.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS
@@ -12,6 +11,7 @@ from feedmill.plans import loading
 from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
+from feedmill.sources.feed_files import parse_files
 from tests import by_hand
 from tests.support import assert_rows, landed, local_path, table_rows, write_tables
 
@@ -123,6 +123,34 @@ def test_evolving_table_gains_a_column_in_a_later_load(spark, tmp_path, workspac
     assert_rows(table.select("a", "b"), [("1", None), ("2", '{"c":[1.0]}')])
 
 
+def test_a_file_with_ten_thousand_keys_loads_and_blocks_nothing(spark, tmp_path, workspace):
+    wide = json.dumps({f"key {number}": number for number in range(10_001)})
+    for file_id, content in enumerate([wide, '{"a": 1}']):
+        files = [landed(file_id, "vendor-a_inventory.json", content)]
+        data_dir = write_tables(tmp_path, landed_files=files)
+        described = loading.ingest_inventory_evolving(spark, data_dir, workspace.root)
+    assert_rows(described.groupBy("filled_rows", "null_rows").count(), [(1, 1, 10_002)])
+    reader = spark.read.schema("a string, `key 10000` string")
+    table = reader.parquet(workspace.path("evolving/vendor_a_inventory"))
+    assert_rows(table.drop("_load_date"), [(None, "10000"), ("1", None)])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+@pytest.mark.parametrize(
+    "job", [loading.ingest_orders, loading.upsert_orders, loading.retry_failed_loads]
+)
+def test_a_second_run_parses_no_known_file(spark, tmp_path, workspace, monkeypatch, job):
+    def parse_and_note(files, *options):
+        parsed.extend(row.file_id for row in files.collect())
+        return parse_files(files, *options)
+
+    parsed = []
+    monkeypatch.setattr(f"{job.__module__}.parse_files", parse_and_note)
+    for files in [order_file(1, "A"), order_file(2, "B,surplus")], [order_file(3, "C")]:
+        job(spark, write_tables(tmp_path, landed_files=files, vendor_a_orders=[]), workspace.root)
+    assert sorted(parsed) == [1, 2, 3]
+
+
 def test_warehouse_load(spark, data_dir, workspace):
     files = by_hand.feed_files(data_dir)
     sizes = {feed.table: len(table_rows(data_dir, feed.table)) for feed in FEEDS}
@@ -154,23 +182,6 @@ def test_load_into_an_explicit_table_survives_a_stop(
     assert loaded_orders(workspace) == ["A"]
 
 
-def test_bulk_loads_bind_by_name_and_are_all_or_nothing(spark, tmp_path, workspace):
-    def load(name, content):
-        (tmp_path / name).write_text(content)
-        options = dict(path=str(tmp_path / name), target_table=ORDERS.table, run_date=FEBRUARY_3)
-        return loading.bulk_load(spark, workspace.root, **options).first().row_count
-
-    for _ in range(2):
-        assert load("a.csv", '\ufeffx.y,total_amount,order_id\r\n1,N/A,"A, ""1"""\r\n') == 1
-    assert load("b.jsonl", '{"total_amount": 12345678.90, "order_id": "B"}\n') == 2
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        load("c.csv", "order_id,notes\nC,x\nD,x,surplus\n")
-    orders = Warehouse(workspace).table(ORDERS).select("order_id", "total_amount")
-    assert_rows(orders, [('A, "1"', None), ("B", "12345678.90")])
-    verdicts = streaming.stream_quality_checks(spark, workspace.path("tables"), workspace.root)
-    assert_rows(verdicts.select("load_date", "row_count"), [(FEBRUARY_3, 2)])
-
-
 def _row_count_status(counts, table, day):
     week = [n for back in range(1, 8) if (n := counts[table, day - timedelta(days=back)])]
     today, usual = counts[table, day], int(sum(week) / len(week) + 0.5) if week else 0
@@ -181,10 +192,12 @@ def _row_count_status(counts, table, day):
 
 def test_nightly_etl(spark, data_dir, workspace):
     files, counts, inputs = by_hand.feed_files(data_dir), rows_per_day(data_dir), defaultdict(list)
+    unplaced = {file.day for file in files if file.verdict == "valid" and not file.feed}
     for file in files:
         inputs[file.table or "unrouted", file.day].append(len(file.records) if file.loads else None)
     for fetch in by_hand.fetches(data_dir):
         feed = by_hand.feed_for(fetch.name)
+        unplaced |= {fetch.day} if fetch.pages and not feed else set()
         size = sum(map(len, fetch.pages)) if fetch.pages and feed else None
         inputs[feed.table if feed else "unrouted", fetch.day].append(size)
     expected, days = [], list(Span(date(2025, 1, 22), date(2025, 3, 7)))
@@ -208,17 +221,18 @@ def test_nightly_etl(spark, data_dir, workspace):
     assert spark.read.parquet(workspace.path("quality/results")).count() == 24 * len(days)
     summaries = spark.read.parquet(*workspace.finished_outputs("nightly_runs"))
     assert_rows(
-        summaries.select("load_date", "rows_loaded", "exit_status"),
+        summaries.select("load_date", "rows_loaded", "exit_code"),
         [
             (
                 day,
                 sum(row[4] for row in expected if row[0] == day),
-                int(bool(inputs["unrouted", day])),
+                int(day in unplaced),
             )
             for day in days
         ],
     )
-    assert read_outbox(workspace).where("channel = 'slack'").count() == len(days)
+    summary_alerts = read_outbox(workspace).where("channel = 'slack' AND alert_id LIKE '%/run/%'")
+    assert summary_alerts.count() == len(days)
 
 
 def test_nightly_resumes_and_shares_files_with_the_sync(

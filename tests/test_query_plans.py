@@ -1,15 +1,22 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
+import re
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 
+from feedmill.feeds import ORDERS
+from feedmill.operators.calendar import Span
 from feedmill.operators.frames import attach
 from feedmill.plans import cleansing, housekeeping, operations, quality, traffic
+from feedmill.plans.loading.rows import Cleaning, by_table
+from feedmill.plans.loading.staging import stage_files
+from feedmill.plans.quality.checks import STANDARD_SUITE, count_span
 from feedmill.session import prepare, setting
 from feedmill.sources.feed_files import feed_files, parse_csv_files, parse_files, records_of
 from feedmill.sources.log_lines import requests_in
-from feedmill.sources.tables import read_table
+from feedmill.sources.tables import read_feed_tables, read_table
 
 
 @pytest.fixture
@@ -47,6 +54,21 @@ def test_files_are_split_once_without_a_shuffle_or_python(spark, awkward_dir, pl
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_checking_one_day_reads_only_that_day_and_the_week_before(spark, awkward_dir, plan_of):
+    day = Span(date(2025, 3, 7), date(2025, 3, 7))
+    counts = count_span(read_feed_tables(spark, awkward_dir), STANDARD_SUITE, day)
+    scans = [line for line in plan_of(counts).splitlines() if line.startswith("PushedFilters")]
+    bounds = {re.search(r"GreaterThanOrEqual\(_load_date,(.*?)\)", scan)[1] for scan in scans}
+    assert bounds == {"2025-02-28", "2025-03-07"}
+
+
+def test_each_table_reads_only_its_own_staged_rows(spark, awkward_dir, plan_of):
+    parsed = parse_files(feed_files(read_table(spark, awkward_dir, "landed_files")))
+    plan = plan_of(by_table(stage_files(parsed, Cleaning.STANDARD).rows)[ORDERS])
+    assert re.search(f"PartitionFilters: .* = {ORDERS.table}", plan)
+    assert "InMemoryTableScan" not in plan and "decode_json" not in plan
+
+
 def test_json_is_decoded_once(spark, awkward_dir, plan_of):
     files = feed_files(read_table(spark, awkward_dir, "landed_files"))
     plan = plan_of(records_of(parse_files(files).where("verdict = 'valid'")))
