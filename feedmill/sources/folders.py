@@ -7,6 +7,8 @@ to reach the quarantine.
 
 import itertools
 import os
+import posixpath
+import shutil
 from collections.abc import Iterator
 from functools import partial
 
@@ -43,9 +45,12 @@ class Folder:
 
     def entries(self, below: str = "", recursive: bool = True) -> Iterator[tuple]:
         """`(path, is_file, size, modified)` of what lies below a path, if it still exists."""
-        selector = fs.FileSelector(self._root + below, allow_not_found=True, recursive=recursive)
+        selector = fs.FileSelector(self._root + below, allow_not_found=True)
         for entry in self._files.get_file_info(selector):
-            yield entry.path.removeprefix(self._root), entry.is_file, entry.size, entry.mtime
+            path = entry.path.removeprefix(self._root)
+            yield path, entry.is_file, entry.size, entry.mtime
+            if recursive and entry.type == fs.FileType.Directory:
+                yield from self.entries(path)
 
     def has_file(self, path: str) -> bool:
         return self._files.get_file_info(self._root + path).is_file
@@ -53,6 +58,10 @@ class Folder:
     def open(self, path: str) -> pa.NativeFile:
         return self._files.open_input_file(self._root + path)
 
+    def create(self, path: str) -> pa.NativeFile:
+        self._files.create_dir(posixpath.dirname(self._root + path))
+        return self._files.open_output_stream(self._root + path, compression=None)
+
 
 def _open_folders(folder: Folder, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Replace each folder by what it holds; files pass through."""
@@ -64,13 +73,35 @@ def _open_folders(folder: Folder, recursive: bool, batches: Iterator[pa.RecordBa
             yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """Every file under a folder. Its top two levels are dealt out to tasks, which list the rest."""
+def scan_files(spark: SparkSession, location: str, levels: int = 2) -> DataFrame:
+    """Every file under a folder. Its top `levels` are dealt out to tasks, which list the rest."""
     entries = literal_rows(spark, _ENTRY_DDL, [("", False, None, None)])
-    for recursive in (False, False, True):
-        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = dealt.mapInArrow(partial(_open_folders, Folder(location), recursive), _ENTRY_DDL)
-    return materialize(entries.where("is_file").drop("is_file"))
+    for level in range(levels + 1):
+        if level:
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        opened = partial(_open_folders, Folder(location), level == levels)
+        entries = entries.mapInArrow(opened, _ENTRY_DDL)
+    return entries.where("is_file").drop("is_file")
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """`scan_files` as of now."""
+    return materialize(scan_files(spark, location))
+
+
+def copy_files(listing: DataFrame, source: str, destination: str) -> int:
+    """Copy the listed paths from one folder to another, byte for byte, and count them."""
+    origin, target = Folder(source), Folder(destination)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with origin.open(path) as original, target.create(path) as duplicate:
+                    shutil.copyfileobj(original, duplicate)
+            yield batch
+
+    paths = listing.select("path").repartition(listing.sparkSession.sparkContext.defaultParallelism)
+    return paths.mapInArrow(copy, "path string").count()
 
 
 def as_stored_files(listing: DataFrame) -> DataFrame:
@@ -99,8 +130,8 @@ def as_deliveries(listing: DataFrame) -> DataFrame:
     )
 
 
-def with_content(deliveries: DataFrame, location: str) -> DataFrame:
-    """Deliveries as rows of `landed_files`; what is not UTF-8 is read as Latin-1."""
+def with_bytes(deliveries: DataFrame, location: str) -> DataFrame:
+    """Replace each delivery's `path` by the `bytes` of its file, if that still exists."""
     folder = Folder(location)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +142,8 @@ def with_content(deliveries: DataFrame, location: str) -> DataFrame:
                         yield batch.slice(place, 1).append_column("bytes", [file.read()])
 
     schema = deliveries.withColumn("bytes", F.lit(b"")).schema
-    text = "coalesce(try_validate_utf8(string(bytes)), decode(bytes, 'ISO-8859-1'))"
     return (
         deliveries.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id")
         .mapInArrow(read, schema)
-        .selectExpr("* EXCEPT (path, bytes)", f"{text} AS content")
+        .drop("path")
     )

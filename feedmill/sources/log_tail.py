@@ -1,57 +1,32 @@
-"""A streaming source that follows growing text files.
+"""Following growing text files.
 
-Spark's file source sees new files but not bytes appended to old ones. Here a stream offset is the
-size of every file, and a batch owns the lines whose line feed lies between two sizes. An unfinished
-last line is thus held back until it is finished, and a large range can be cut anywhere and read by
-many tasks. A file that has shrunk was rotated and is read from its start again.
+Spark's file source sees new files but not bytes appended to old ones. Here a poll stores the size
+of every file in a table, and owns the lines whose line feed lies between that size and the one
+before. An unfinished last line is thus held back until it is finished, and a large range can be cut
+anywhere and read by many tasks. A file that has shrunk was rotated and is read from its start
+again. Tasks list the files too, so no step depends on their number fitting into one process.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fnmatch import fnmatchcase
-from posixpath import basename
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.session import ship_with_tasks
-from feedmill.sources.folders import Folder
+from feedmill.sources.folders import Folder, scan_files
+from feedmill.workspace import Workspace
 
 ship_with_tasks(__name__)
 
-BYTES_PER_TASK = 32 * 1024 * 1024
+BYTES_PER_RANGE = 32 * 1024 * 1024
 
 _LOOK_BEHIND = 64 * 1024
-_ROWS = pa.schema(
-    {"path": pa.string(), "end_offset": pa.int64(), "position": pa.int64(), "line": pa.string()}
-)
-
-
-@dataclass(frozen=True)
-class ByteRange:
-    """New bytes of a file, `position` bytes into their batch. An empty range marks a rotation."""
-
-    path: str
-    start: int
-    end: int
-    position: int
-
-
-def new_ranges(before: dict[str, int], now: dict[str, int], limit: int) -> Iterator[ByteRange]:
-    """What was written between two listings of file sizes, in pieces of at most `limit` bytes."""
-    position = 0
-    for path, size in sorted(now.items()):
-        offset = before.get(path, 0)
-        if size < offset:
-            offset = 0
-            yield ByteRange(path, 0, 0, position)
-        for start in range(offset, size, limit):
-            end = min(start + limit, size)
-            yield ByteRange(path, start, end, position)
-            position += end - start
+_OFFSETS = "path string, start bigint, size_bytes bigint, rotated boolean"
+_LINES = pa.schema({"path": pa.string(), "end_offset": pa.int64(), "line": pa.string()})
+_AS_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:
@@ -65,68 +40,65 @@ def _line_start(file: pa.NativeFile, offset: int) -> int:
     return 0
 
 
-def read_range(file: pa.NativeFile, piece: ByteRange) -> pa.RecordBatch:
-    """The lines that end within a range."""
-    first = _line_start(file, piece.start)
-    *lines, _unfinished = file.read_at(piece.end - first, first).split(b"\n")
+def read_range(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, list[str]]:
+    """The lines that end within a range of bytes, after the offsets at which they end."""
+    first = _line_start(file, start)
+    *lines, _unfinished = file.read_at(end - first, first).split(b"\n")
     ends = first + np.cumsum([len(line) + 1 for line in lines], dtype=np.int64)
-    texts = [line.decode(errors="replace") for line in lines]
-    positions = ends - piece.start + piece.position
-    return pa.record_batch([[piece.path] * len(lines), ends, positions, texts], schema=_ROWS)
-
-
-class _TailReader(DataSourceStreamReader):
-    def __init__(self, options: dict[str, str]):
-        self._folder = Folder(options["path"])
-        self._pattern = options["pattern"]
-        self._limit = int(options["bytes_per_task"])
-
-    def initialOffset(self) -> dict:
-        return {"sizes": {}}
-
-    def latestOffset(self) -> dict:
-        sizes = {
-            path: size
-            for path, is_file, size, _ in self._folder.entries()
-            if is_file and fnmatchcase(basename(path), self._pattern)
-        }
-        return {"sizes": dict(sorted(sizes.items()))}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        tasks = {0: []}
-        for piece in new_ranges(start["sizes"], end["sizes"], self._limit):
-            tasks.setdefault(piece.position // self._limit, []).append(piece)
-        return [InputPartition(pieces) for pieces in tasks.values()]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for piece in partition.value:
-            if piece.start == piece.end:
-                yield pa.record_batch([[piece.path], [0], [piece.position], [None]], schema=_ROWS)
-            elif self._folder.has_file(piece.path):
-                with self._folder.open(piece.path) as file:
-                    yield read_range(file, piece)
-
-
-class LogTail(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "log_tail"
-
-    def schema(self):
-        return from_arrow_schema(_ROWS)
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _TailReader(self.options)
-
-
-def tail(
-    spark: SparkSession, folder: str, pattern: str = "*.log", bytes_per_task: int = BYTES_PER_TASK
-) -> DataFrame:
-    """Stream the lines of the matching files under a folder that all executors can reach.
-
-    Rows hold the `path` within the folder, the `line`, the `end_offset` just after it, and its
-    `position` in its batch. A rotation shows as a row without a line.
-    """
-    spark.dataSource.register(LogTail)
-    reader = spark.readStream.format(LogTail.name())
-    return reader.load(folder, pattern=pattern, bytes_per_task=bytes_per_task)
+    return ends, [line.decode(errors="replace") for line in lines]
+
+
+def _read_ranges(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, start, end, rotated in zip(*batch.to_pydict().values()):
+            if rotated and start == 0:
+                yield pa.record_batch([[path], [0], [None]], schema=_LINES)
+            if start < end and folder.has_file(path):
+                with folder.open(path) as file:
+                    ends, lines = read_range(file, start, end)
+                yield pa.record_batch([[path] * len(lines), ends, lines], schema=_LINES)
+
+
+class LogTail:
+    """The files that match `pattern` under a folder that all executors can reach."""
+
+    def __init__(self, workspace: Workspace, name: str, folder: str, pattern: str = "*.log"):
+        self._workspace, self._state = workspace, f"state/tails/{name}"
+        self._folder, self._pattern = folder, pattern.translate(_AS_LIKE)
+
+    def poll(self, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass the files that changed, with their `start` and `size_bytes`, and the poll's number.
+
+        After a stop the unfinished poll comes again first, so `handle` must be safe to repeat.
+        """
+        spark, storage = self._workspace.spark, self._workspace.storage
+        polls = self._workspace.finished_outputs(self._state)
+
+        def finish(offsets: str, number: int) -> None:
+            if not storage.exists(f"{offsets}/_HANDLED"):
+                files = spark.read.schema(_OFFSETS).parquet(offsets)
+                handle(files.where("rotated OR start < size_bytes"), number)
+                storage.write_text(f"{offsets}/_HANDLED", "")
+
+        if polls:
+            finish(polls[-1], len(polls) - 1)
+        before = spark.read.schema(_OFFSETS).parquet(*polls[-1:])
+        listed = scan_files(spark, self._folder, levels=1)
+        listed = listed.where(F.substring_index("path", "/", -1).like(self._pattern))
+        compared = listed.join(before.selectExpr("path", "size_bytes AS known"), "path", "left")
+        compared.selectExpr(
+            "path",
+            "if(known <= size_bytes, known, 0) AS start",
+            "size_bytes",
+            "coalesce(known > size_bytes, false) AS rotated",
+        ).write.parquet(offsets := self._workspace.new_output(self._state))
+        finish(offsets, len(polls))
+
+    def lines(self, changed: DataFrame, bytes_per_range: int = BYTES_PER_RANGE) -> DataFrame:
+        """Each new `line` with its `path` and `end_offset`. A rotation is a row without a line."""
+        ranges = changed.selectExpr(
+            "* EXCEPT (start)", f"explode(sequence(start, size_bytes, {bytes_per_range})) AS start"
+        ).selectExpr("path", "start", f"least(start + {bytes_per_range}, size_bytes) end", "rotated")
+        dealt = ranges.repartition(changed.sparkSession.sparkContext.defaultParallelism)
+        read = partial(_read_ranges, Folder(self._folder))
+        return dealt.mapInArrow(read, "path string, end_offset bigint, line string")

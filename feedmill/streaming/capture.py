@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from feedmill.operators.frames import cached
-from feedmill.sinks.parquet import AppendTable
-from feedmill.sources.folders import as_deliveries, list_files, with_content
-from feedmill.sources.log_tail import tail
+from feedmill.operators.frames import attach
+from feedmill.operators.ordered import look_back
+from feedmill.plans.intake.encodings import land_deliveries
+from feedmill.sinks.parquet import AppendTable, unwritten, write_batch
+from feedmill.sources.folders import as_deliveries, list_files, with_bytes
+from feedmill.sources.log_tail import LogTail
 from feedmill.sources.tables import SCHEMAS
-from feedmill.streaming.runner import catch_up, progress_folder
 from feedmill.workspace import Workspace
 
 _TAILED_LINES = "tailed_lines"
@@ -27,25 +27,22 @@ _LOG_COLUMNS = {
 }
 
 
-def tail_writer(workspace: Workspace, log_dir: str, pattern: str = "*.log") -> DataStreamWriter:
-    """A stream, not yet started, that adds every new line to the table `tailed_lines`."""
-    lines = tail(workspace.spark, log_dir, pattern).withColumn("read_at", F.current_timestamp())
-    return lines.writeStream.format("parquet").options(
-        path=workspace.path(_TAILED_LINES),
-        checkpointLocation=progress_folder(workspace, _TAILED_LINES),
-    )
+def poll_logs(workspace: Workspace, log_dir: str, pattern: str = "*.log") -> None:
+    """Add every new line to the table `tailed_lines`."""
+    tail = LogTail(workspace, _TAILED_LINES, log_dir, pattern)
+    tail.poll(lambda new, poll: write_batch(workspace, _TAILED_LINES, tail.lines(new), poll, "poll"))
 
 
 def tail_progress(workspace: Workspace) -> DataFrame:
     """How much of each file has been read, and how often it was rotated."""
-    schema = "path string, end_offset bigint, line string, read_at timestamp"
+    schema = "path string, end_offset bigint, line string, poll bigint"
     lines = workspace.spark.read.schema(schema).parquet(workspace.path(_TAILED_LINES))
     return lines.groupBy("path").agg(
         F.expr("count(line) AS lines_read"),
         F.expr("coalesce(sum(octet_length(line) + 1), 0) AS bytes_read"),
         F.expr("count_if(contains(line, '[ERROR]')) AS error_lines"),
         F.expr("int(count_if(line IS NULL)) AS resets"),
-        F.expr("max(struct(read_at, end_offset)).end_offset AS final_offset"),
+        F.expr("max(struct(poll, end_offset)).end_offset AS final_offset"),
     )
 
 
@@ -54,7 +51,7 @@ def tail_logs(
 ) -> DataFrame:
     """Read what log files have gained since the saved offsets, starting over on rotation."""
     workspace = Workspace(spark, workspace_dir)
-    tail_writer(workspace, log_dir, pattern).trigger(availableNow=True).start().awaitTermination()
+    poll_logs(workspace, log_dir, pattern)
     return tail_progress(workspace)
 
 
@@ -71,21 +68,23 @@ def capture_logs(
     workspace = Workspace(spark, workspace_dir)
     storage, totals = workspace.storage, workspace.path(f"state/captured_bytes/{table}")
     captured = AppendTable(workspace, f"tables/{table}", SCHEMAS[table], ["line_id"])
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        before = int(storage.read_text(f"{totals}/{batch_id - 1}")) if batch_id else 0
-        with cached(batch.where("line IS NOT NULL")) as lines:
-            (added,) = lines.selectExpr("coalesce(max(position), 0)").first()
-            rows = lines.selectExpr(
-                f"position + {before} AS line_id",
-                "substring_index(path, '/', 1) AS host",
-                *_LOG_COLUMNS[table],
-                "replace(line, '\\r', '') AS line",
-            )
-            captured.append_new(rows)
-        storage.write_text(f"{totals}/{batch_id}", str(before + added))
-
-    catch_up(tail(spark, log_dir, pattern), workspace, f"capture_{table}", add)
+    tail = LogTail(workspace, table, log_dir, pattern)
+
+    def add(changed: DataFrame, poll: int) -> None:
+        before = int(storage.read_text(f"{totals}/{poll - 1}")) if poll else 0
+        gains = changed.selectExpr("0 AS all", "path", "start", "size_bytes - start AS gain")
+        placed = look_back(gains, ["all"], ["path"], totals={"position": "gain"})
+        rows = attach(tail.lines(changed), placed, ["path"]).selectExpr(
+            f"{before} + position + end_offset - start AS line_id",
+            "substring_index(path, '/', 1) AS host",
+            *_LOG_COLUMNS[table],
+            "replace(line, '\\r', '') AS line",
+        )
+        captured.append_new(rows.where("line IS NOT NULL"))
+        (added,) = gains.agg(F.sum("gain")).first()
+        storage.write_text(f"{totals}/{poll}", str(before + (added or 0)))
+
+    tail.poll(add)
     return captured.read().groupBy("host").agg(F.count("*").alias("line_count"))
 
 
@@ -95,11 +94,10 @@ def capture_deliveries(
     """Add the new files under `landing_dir` to `tables/landed_files`.
 
     A file that changed within the last `settle_seconds` may still be growing and is left for later.
+    Each file's encoding is found from its bytes, and the originals are kept in the archive.
     """
     workspace = Workspace(spark, workspace_dir)
-    captured = AppendTable(workspace, "tables/landed_files", SCHEMAS["landed_files"], ["file_id"])
     is_settled = f"modified_at <= now() - INTERVAL {settle_seconds} SECONDS"
     settled = as_deliveries(list_files(spark, landing_dir).where(is_settled))
-    new = settled.join(captured.read(), "file_id", "left_anti")
-    captured.append_new(with_content(new, landing_dir))
-    return captured.read().drop("content")
+    new = unwritten(workspace, settled, "file_id", "tables/landed_files")
+    return land_deliveries(with_bytes(new, landing_dir), workspace).drop("content")

@@ -1,11 +1,14 @@
 import random
+from hashlib import md5
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 
 from feedmill import streaming
 from feedmill.plans import housekeeping
-from feedmill.sources.log_tail import new_ranges, read_range
+from feedmill.plans.intake.encodings import encoding_report
+from feedmill.sources.log_tail import LogTail, read_range
 from feedmill.sources.tables import read_table
 from tests.support import assert_rows
 
@@ -24,8 +27,8 @@ def test_every_line_is_read_once_however_polls_and_tasks_cut_the_file():
     read = [
         line
         for before, now in pairwise(sizes)
-        for piece in new_ranges({"a.log": before}, {"a.log": now}, limit=997)
-        for line in read_range(pa.BufferReader(content), piece)["line"].to_pylist()
+        for start, end in pairwise([*range(before, now, 997), now])
+        for line in read_range(pa.BufferReader(content), start, end)[1]
     ]
     assert read == lines
 
@@ -45,6 +48,22 @@ def test_the_tail_resumes_holds_back_and_starts_over(spark, tmp_path, workspace)
     assert poll() == (4, 21, 1, 1, 4)
 
 
+def test_a_stopped_poll_comes_again_before_the_next(tmp_path, workspace):
+    def keep(changed, poll):
+        rows = tail.lines(changed, bytes_per_range=3).orderBy("path", "end_offset").collect()
+        polls.append((poll, [row.line for row in rows]))
+        if len(polls) == 1:
+            raise InterruptedError("stopped for the test")
+
+    tail, polls = LogTail(workspace, "test", str(tmp_path / "logs")), []
+    append(tmp_path / "logs" / "host" / "deep" / "a.log", b"one\nlonger\nthr")
+    with pytest.raises(InterruptedError):
+        tail.poll(keep)
+    append(tmp_path / "logs" / "host" / "deep" / "a.log", b"ee\n")
+    tail.poll(keep)
+    assert polls == [(0, ["one", "longer"]), (0, ["one", "longer"]), (1, ["three"])]
+
+
 def test_captured_log_lines_keep_their_order(spark, tmp_path, workspace):
     for content in (b"first\r\nsec", b"ond\nthird\n"):
         append(tmp_path / "logs" / "host-1" / "etl.log", content)
@@ -81,6 +100,28 @@ def test_files_in_a_landing_folder_reach_the_warehouse_once(spark, tmp_path, wor
     assert_rows(loaded.select("record_key", "_source_file"), [("Zoë", "customer_100% new.csv")] * 2)
 
 
+def test_encodings_are_told_apart_and_no_character_is_lost(spark, tmp_path, workspace):
+    # The Latin-1 files only look like UTF-8: cut off, overlong, a surrogate, or sound at first.
+    files = {
+        "ascii": [b"", b"a\r\n\x00\x7f"],
+        "utf-8": ["\N{BOM}é\N{REPLACEMENT CHARACTER}😀".encode(), "Ã©".encode("latin-1")],
+        "latin-1": [b"\xe9", b"\xc0\xaf", b"\xed\xa0\x80", b"\xc3\xa9" * 5000 + b"\x80"],
+    }
+    expected = []
+    for encoding, contents in files.items():
+        for content in contents:
+            append(tmp_path / "landing" / f"{len(expected)}.csv", content)
+            text = content.decode(encoding)
+            sizes = len(content), len(text.encode()), sum(not letter.isascii() for letter in text)
+            expected.append((encoding, *sizes, md5(text.encode()).hexdigest()))
+    for _ in range(2):
+        capture(workspace, tmp_path / "landing")
+    landed = spark.read.parquet(workspace.path("tables/landed_files"))
+    assert_rows(encoding_report(landed).drop("file_id"), expected)
+    originals = spark.read.parquet(workspace.path("archive/originals"))
+    assert_rows(originals.select("bytes"), [(c,) for contents in files.values() for c in contents])
+
+
 def test_a_new_listing_replaces_the_old(spark, tmp_path, workspace):
     for name in ("a.csv", "deep/b c.csv"):
         append(tmp_path / "hosts" / "host-1" / "output" / name, b"123")
