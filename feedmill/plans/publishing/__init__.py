@@ -2,6 +2,14 @@
 
 from feedmill.plans.publishing.database import database_export, database_import
 from feedmill.plans.publishing.lake import lake_publish, lake_sync
+from feedmill.plans.publishing.lookups import lake_lookup_enrichment
 from feedmill.plans.publishing.sql_export import sql_file_export
 
-__all__ = ["database_export", "database_import", "lake_publish", "lake_sync", "sql_file_export"]
+__all__ = [
+    "database_export",
+    "database_import",
+    "lake_lookup_enrichment",
+    "lake_publish",
+    "lake_sync",
+    "sql_file_export",
+]

@@ -1,12 +1,15 @@
+import csv
+import json
 import uuid
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from feedmill.feeds import FEEDS, ORDERS
-from feedmill.plans import publishing
+from feedmill.feeds import CUSTOMERS, FEEDS, ORDERS
+from feedmill.plans import housekeeping, publishing
 from feedmill.plans.publishing.lake import read_published
+from feedmill.plans.publishing.lookups import download
 from feedmill.sinks.csv import CSV_OPTIONS
 from feedmill.sources.database import Database, Profile
 from feedmill.sources.tables import read_table
@@ -37,6 +40,53 @@ def test_publishing_a_day_again_replaces_it_and_touches_no_other(spark, tmp_path
     assert len(list(local_path(lake).glob("processed/*/*/*/*"))) == 2
 
 
+def test_a_day_that_lost_its_rows_reads_as_empty_until_it_has_some(spark, tmp_path, workspace):
+    def publish(name, *days):
+        orders = [dict(order_id=name, _load_date=day) for day in days]
+        tables = {feed.table: [dict(_load_date=TUESDAY)] for feed in FEEDS} | {ORDERS.table: orders}
+        publishing.lake_publish(spark, write_tables(tmp_path / name, **tables), workspace.root)
+        rows = read_published(spark, workspace.path("lake"), ORDERS, [MONDAY, TUESDAY])
+        assert_rows(rows.select("order_id", "_load_date"), [(name, day) for day in days])
+        return [row.reason for row in housekeeping.released_folders(spark, workspace.root).collect()]
+
+    assert publish("first", MONDAY, TUESDAY) == []
+    assert publish("emptied", MONDAY) == ["withdrawn"]
+    assert publish("refilled", MONDAY, TUESDAY) == []
+
+
+def test_orders_are_enriched_from_the_downloaded_lookups(spark, tmp_path, workspace):
+    lake, copy = tmp_path / "lake", tmp_path / "copy"
+    products = [
+        dict(product_code=" P1", name="old", _load_date="2025-02-03", _source_file="z"),
+        dict(product_code="P1", name="new", category="N/A", _load_date="2025-02-04"),
+        dict(product_code="none", name="keyless", _load_date="2025-02-04"),
+    ]
+    customers = [
+        dict(customer_id="C1", segment='a,"b"\r\nc', country="DE", _source_file="b"),
+        dict(customer_id="C1", segment="z", country="ZZ", _source_file="a"),
+    ]
+    (lake / "customer_data").mkdir(parents=True)
+    (lake / "product_list.json").write_text("\n".join(map(json.dumps, products)))
+    (lake / "product_list.json.tmp").write_text('{"product_code": "P')
+    with (lake / "customer_data" / "all.csv").open("w", newline="") as file:
+        header = [*CUSTOMERS.columns, "_load_date", "_source_file"]
+        writer = csv.DictWriter(file, header, lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(customers)
+    orders = [("A", "P1 ", "C1"), ("A", "P1 ", "C1"), ("B", "none", "c1")]
+    rows = [dict(zip(("order_id", "product_code", "customer_id"), order)) for order in orders]
+    arguments = spark, write_tables(tmp_path, vendor_a_orders=rows), workspace.root
+    enriched = publishing.lake_lookup_enrichment(*arguments, prefix=str(lake), destination=str(copy))
+    found = ("A", None, "P1", "C1", True, "new", None, True, 'a,"b"\r\nc', "DE")
+    assert_rows(enriched, [found, found, ("B", None, None, "c1", *[False, None, None] * 2)])
+
+    assert download(spark, str(lake), str(copy)) == (0, 2)
+    (lake / "product_list.json").write_text("")
+    assert download(spark, str(lake), str(copy)) == (1, 2)
+    with pytest.raises(FileNotFoundError, match="no prefix"):
+        publishing.lake_lookup_enrichment(*arguments, prefix=str(lake / "absent"))
+
+
 def test_a_sync_in_one_direction_with_its_own_prefix(spark, awkward_dir):
     plan = publishing.lake_sync(spark, awkward_dir, direction="download", prefix="archive/")
     expected = [
