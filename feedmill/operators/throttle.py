@@ -4,22 +4,29 @@ Each decision depends on the one before, which no window function can express, a
 whole history would put a hot key in one task. So time is cut into blocks. A block's outcome depends
 only on which of its first moments is sent first; all blocks work that out at once, a short pass
 chains those summaries, and then all blocks are walked at once from their known start.
+
+A storm would still crowd one block. Such blocks are first summed up by the second, and a walk over
+those summaries rules out nearly all of their moments, which then never enter a group.
 """
 
+import heapq
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import MICROS_PER_SECOND
-from feedmill.operators.frames import materialize
+from feedmill.operators.frames import attach, materialize, materialize_as_table, union_all
 from feedmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 COOLDOWNS_PER_BLOCK = 24
+CROWDED_BLOCK = 50_000
+
+_NEVER = -(2**62)
 
 
 def _with_sent(rows: pa.Table, sent: np.ndarray) -> pa.Table:
@@ -27,7 +34,10 @@ def _with_sent(rows: pa.Table, sent: np.ndarray) -> pa.Table:
 
 
 def _possible_endings(block: pa.Table, wait: int) -> pa.Table:
-    """Each moment that could be the block's first alert, with the last alert that would follow."""
+    """The moments that could be the block's first alert, with the last alert that would follow.
+
+    Of neighbours that lead to the same ending only the latest is given; it stands for them all.
+    """
     block = block.sort_by("_at")
     times = block["_at"].to_numpy()
     openers = np.arange(min(np.searchsorted(times, times[0] + wait) + 1, len(times)))
@@ -35,7 +45,8 @@ def _possible_endings(block: pa.Table, wait: int) -> pa.Table:
     for _ in range(min(COOLDOWNS_PER_BLOCK, len(times)) - 1):
         following = np.searchsorted(times, times[last] + wait)
         last = np.where(following < len(times), following, last)
-    return _with_sent(block.take(openers), times[last])
+    differs = np.append(last[1:] != last[:-1], True)
+    return _with_sent(block.take(openers[differs]), times[last[differs]])
 
 
 def _follow(times: np.ndarray, outcomes: np.ndarray, last_sent: int, wait: int) -> np.ndarray:
@@ -50,17 +61,47 @@ def _block_starts(endings: pa.Table, wait: int) -> pa.Table:
     """One row per block of a key, with the last alert sent before the block."""
     endings = endings.sort_by("_at")
     openers = endings["_at"].to_numpy()
-    sent = _follow(openers, endings["_sent"].to_numpy(), openers[0] - wait, wait)
-    _, firsts = np.unique(endings["_block"].to_numpy(), return_index=True)
-    return _with_sent(endings.take(firsts), sent[np.searchsorted(sent, openers[firsts]) - 1])
+    sent = _follow(openers, endings["_sent"].to_numpy(), _NEVER, wait)
+    blocks, firsts = np.unique(endings["_block"].to_numpy(), return_index=True)
+    before = np.searchsorted(sent, blocks * COOLDOWNS_PER_BLOCK * wait) - 1
+    return _with_sent(endings.take(firsts), sent[before])
 
 
 def _walk(block: pa.Table, wait: int) -> pa.Table:
-    """Every moment of a block with the alert that covers it."""
+    """The moments of a block that are sent."""
     block = block.sort_by("_at")
     times = block["_at"].to_numpy()
     sent = _follow(times, times, block["_sent"][0].as_py(), wait)
-    return _with_sent(block, sent[np.searchsorted(sent, times, side="right") - 1])
+    return block.take(np.searchsorted(times, sent[1:]))
+
+
+def _reachable(steps: pa.Table, wait: int) -> pa.Table:
+    """The seconds of crowded blocks in which a wait may end, narrowed to when it may.
+
+    A step is such a second, from `_from` to `_at`, or an opener of another block with its ending.
+    """
+    steps = steps.sort_by("_at")
+    lasts, is_second = steps["_at"].to_numpy(), steps["_sent"].is_null().to_numpy()
+    firsts, endings = (steps[name].fill_null(0).to_numpy() for name in ("_from", "_sent"))
+    wait_ends, pending, found = {0: (_NEVER, _NEVER)}, [0], []
+    while pending:
+        step = heapq.heappop(pending)
+        earliest, latest = np.clip(wait_ends.pop(step), firsts[step], lasts[step])
+        if is_second[step]:
+            found.append((step, earliest, latest))
+            latest = latest if latest == firsts[step] else lasts[step]
+        else:
+            earliest = latest = endings[step]
+        ends = earliest + wait, latest + wait
+        nearest, farthest = np.searchsorted(lasts, ends)
+        for onward in range(nearest, min(farthest + 1, len(lasts))):
+            if onward not in wait_ends:
+                heapq.heappush(pending, onward)
+            known = wait_ends.get(onward, ends)
+            wait_ends[onward] = min(known[0], ends[0]), max(known[1], ends[1])
+    chosen, earliest, latest = np.array(found).reshape(-1, 3).T.astype(np.int64)
+    narrowed = steps.take(chosen).drop_columns(["_from", "_at"])
+    return narrowed.append_column("_from", [earliest]).append_column("_at", [latest])
 
 
 def _per_group(rows: DataFrame, keys: Sequence[str], step: Callable, wait: int) -> DataFrame:
@@ -69,25 +110,56 @@ def _per_group(rows: DataFrame, keys: Sequence[str], step: Callable, wait: int)
     return apart.groupBy(*keys).applyInArrow(lambda group: step(group, wait), rows.schema)
 
 
-def throttle(moments: DataFrame, keys: Sequence[str], at: str, seconds: int) -> DataFrame:
+def candidates(times: DataFrame, keys: Sequence[str], wait: int, crowded_block: int) -> DataFrame:
+    """The `_at` of each moment that may be sent: all of a calm block, and few of a crowded one."""
+    block = [*keys, "_block"]
+    crowded = times.groupBy(*block).count().where(F.col("count") > crowded_block)
+    if (crowded := materialize_as_table(crowded.drop("count"))).isEmpty():
+        return times
+    calm = times.join(crowded, block, "left_anti")
+    second = _whole_units("_at", MICROS_PER_SECOND)
+    storm = times.join(crowded, block, "left_semi").withColumn("_second", second)
+    seconds = storm.groupBy(*block, "_second").agg(F.expr("min(_at) _from"), F.expr("max(_at) _at"))
+    around = _per_group(calm.join(crowded, list(keys), "left_semi"), block, _possible_endings, wait)
+    reachable = _per_group(union_all([around, seconds]), keys, _reachable, wait)
+    windows = reachable.selectExpr(*keys, "_second", "_from", "_at AS _until")
+    near = attach(storm, windows, [*keys, "_second"]).where("_at >= _from")
+    # Of the moments from the latest possible end of the wait on, only the first can be sent.
+    firsts = near.groupBy(*block, F.least("_at", "_until")).agg(F.min("_at").alias("_at"))
+    return materialize(union_all([calm, firsts.select(*block, "_at")]))
+
+
+def _whole_units(micros: str, unit: int) -> Column:
+    return F.expr(f"({micros} - pmod({micros}, {unit})) DIV {unit}")
+
+
+def throttle(
+    moments: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    seconds: int,
+    crowded_block: int = CROWDED_BLOCK,
+) -> DataFrame:
     """Add `sent_at`: a row's own time if it is sent, else that of the alert suppressing it.
 
-    `moments` must hold one row per key and time, which bounds a block by the clock's resolution.
+    `moments` must hold one row per key and time. The result does not depend on `crowded_block`.
     """
     if seconds <= 0:
         raise ValueError(f"The cooldown must be positive, not {seconds}")
-    wait = seconds * MICROS_PER_SECOND
-    block = [*keys, "_block"]
-    placed = materialize(
-        moments.withColumns(
-            {
-                "_at": F.unix_micros(at),
-                "_block": F.floor(F.unix_seconds(at) / (seconds * COOLDOWNS_PER_BLOCK)),
-            }
-        )
-    )
-    times = placed.select(*block, "_at", F.lit(None).cast("bigint").alias("_sent"))
+    wait, block = seconds * MICROS_PER_SECOND, [*keys, "_block"]
+    placed = materialize(moments.withColumn("_at", F.unix_micros(at)))
+    times = placed.select(*keys, "_at", F.lit(None).cast("bigint").alias("_sent"))
+    times = times.withColumn("_block", _whole_units("_at", wait * COOLDOWNS_PER_BLOCK))
+    times = candidates(times, keys, wait, crowded_block)
     endings = _per_group(times, block, _possible_endings, wait)
     starts = _per_group(endings, keys, _block_starts, wait)
-    walked = _per_group(placed.join(starts.drop("_at"), block), block, _walk, wait)
-    return walked.withColumn("sent_at", F.timestamp_micros("_sent")).drop("_at", "_block", "_sent")
+    sent = _per_group(times.drop("_sent").join(starts.drop("_at"), block), block, _walk, wait)
+
+    # An alert covers moments only in its own stretch of one cooldown and in the next.
+    stretch = _whole_units("_at", wait)
+    covers = sent.select(
+        *keys, F.col("_at").alias("_sent"), F.explode(F.array(stretch, stretch + 1)).alias("_in")
+    )
+    covered = attach(placed.withColumn("_in", stretch), covers, [*keys, "_in"])
+    covered = covered.where(f"_sent <= _at AND _at < _sent + {wait}")
+    return covered.select(*moments.columns, F.timestamp_micros("_sent").alias("sent_at"))

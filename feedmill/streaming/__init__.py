@@ -4,7 +4,7 @@ Each call works off what has arrived since the last one and stops. Progress is k
 workspace, and results do not depend on the order of arrival, on batch boundaries or on restarts.
 """
 
-from feedmill.streaming.alerts import health_change_alerts, stream_alert_cooldown
+from feedmill.streaming.alerts import disk_usage_alerts, health_change_alerts, stream_alert_cooldown
 from feedmill.streaming.capture import capture_deliveries, capture_logs, tail_logs
 from feedmill.streaming.loading import incremental_sync, stream_transaction_upsert
 from feedmill.streaming.monitors import log_monitor, stream_access_error_rate
@@ -13,6 +13,7 @@ from feedmill.streaming.quality import stream_quality_checks
 __all__ = [
     "capture_deliveries",
     "capture_logs",
+    "disk_usage_alerts",
     "health_change_alerts",
     "incremental_sync",
     "log_monitor",

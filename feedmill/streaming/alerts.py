@@ -1,12 +1,15 @@
 """Alerts whose sending depends on what came before: changes of health, and cooldowns.
 
 A late row can change the verdict on everything after it. So these jobs keep a compact history by
-day rather than a last value per key, and each batch judges again from its earliest day on. With
-punctual input that is the current day only. An alert that was queued is never taken back.
+day rather than a last value per key, and a batch judges only its own keys again, each from its
+earliest new row on. Only days in which a verdict changes are rewritten. An alert that was queued
+is never taken back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import SECONDS_PER_DAY
 from feedmill.functions.severity import is_grave
-from feedmill.operators.frames import materialize, union_all
+from feedmill.operators.frames import attach, materialize_as_table, union_all
 from feedmill.operators.latest import greatest_per_key
 from feedmill.operators.ordered import look_back
 from feedmill.operators.throttle import throttle
@@ -28,8 +31,11 @@ from feedmill.streaming.runner import catch_up
 from feedmill.workspace import Workspace
 
 COOLDOWN_SECONDS = 900
+# A volume raises each severity whose percentage it exceeds.
+DISK_LIMITS = {"WARNING": 80, "CRITICAL": 95}
 
 _LOG_FILE = ["host", "log_file"]
+_VOLUME = ["host", "volume", "severity"]
 
 
 def _earliest_day(batch: DataFrame, moment: str) -> date | None:
@@ -87,14 +93,20 @@ def health_change_alerts(
     )
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        if not (since := _earliest_day(batch, "checked_at")):
+        batch = materialize_as_table(batch)
+        if not (earliest := _earliest_day(batch, "checked_at")):
             return
-        lead_in = _last_runs(day_ends.read().where(F.col("day") < since), ["host"])
-        known = history.read(lambda day: day >= since).drop("alerted")
-        affected = union_all([batch, known]).distinct()
-        judged = _with_changes(union_all([affected, lead_in])).where(F.col("day") >= since)
-        history.replace_periods(batch_id, judged)
+        if history.next_version() == 0:
+            changed = _with_changes(batch.distinct())
+        else:
+            hosts = materialize_as_table(batch.groupBy("host").agg(F.min("day").alias("since")))
+            lead_in = _last_runs(day_ends.read().join(hosts, "host").where("day < since"), ["host"])
+            known = history.read(lambda day: day >= earliest).join(hosts, "host")
+            known = known.where("day >= since").drop("since")
+            affected = union_all([batch, known.drop("alerted")]).distinct()
+            judged = _with_changes(union_all([affected, lead_in])).where("day IS NOT NULL")
+            changed = judged.select(*known.columns).exceptAll(known)
+        history.replace_rows(batch_id, changed, ["host", "checked_at"])
         day_ends.merge(
             batch_id, batch.drop("total_checks"), lambda rows: _last_runs(rows, ["host", "day"])
         )
@@ -104,6 +116,49 @@ def health_change_alerts(
     return _health_alerts(history.read())
 
 
+@dataclass(frozen=True)
+class _Cooldown:
+    """A stream of triggers, of which each key sends at most one per cooldown.
+
+    `per_moment` reduces triggers to one per key and time, and `messages` words those that are sent.
+    """
+
+    name: str
+    keys: list[str]
+    at: str
+    per_moment: Callable[[DataFrame], DataFrame]
+    messages: Callable[[DataFrame], DataFrame]
+
+    def catch_up(self, triggers: DataFrame, workspace: Workspace, seconds: int) -> DataFrame:
+        """Judge what is new, and return every moment so far with its `sent_at`."""
+        at, schema = F.col(self.at), f"{ddl_of(triggers)}, sent_at timestamp"
+        history = VersionedTable(workspace, f"monitoring/{self.name}", schema, f"date({self.at})")
+        reach = timedelta(days=seconds // SECONDS_PER_DAY + 1)
+
+        def judged(*moments: DataFrame) -> DataFrame:
+            return throttle(self.per_moment(union_all(moments)), self.keys, self.at, seconds)
+
+        def judge(batch: DataFrame, batch_id: int) -> None:
+            batch = materialize_as_table(batch)
+            if not (earliest := _earliest_day(batch, self.at)):
+                return
+            if history.next_version() == 0:
+                changed = judged(batch)
+            else:
+                starts = batch.groupBy(*self.keys).agg(F.min(at).alias("since"))
+                known = attach(history.read(lambda day: day >= earliest - reach), starts, self.keys)
+                # Of what came earlier only an alert matters whose cooldown is still running.
+                running = (at == F.col("sent_at")) & (at > F.col("since") - timedelta(seconds=seconds))
+                known = known.where((at >= F.col("since")) | running).drop("since")
+                changed = judged(batch, known).select(*known.columns).exceptAll(known)
+            history.replace_rows(batch_id, changed, [*self.keys, self.at])
+            sent = history.written_by(batch_id).where(at == F.col("sent_at"))
+            Outbox(workspace, self.name).post(self.messages(sent))
+
+        catch_up(triggers, workspace, self.name, judge)
+        return history.read()
+
+
 def _per_moment(triggers: DataFrame) -> DataFrame:
     """Triggers of one file and time as one row; only the first of them can ever be sent."""
     return triggers.groupBy(*_LOG_FILE, "written_at").agg(
@@ -122,8 +177,8 @@ def _sent_alerts(history: DataFrame) -> DataFrame:
     return alerts.select("line_id", *_LOG_FILE, "sent_at", before)
 
 
-def _grave_line_messages(history: DataFrame) -> DataFrame:
-    return history.where("written_at = sent_at").selectExpr(
+def _grave_line_messages(sent: DataFrame) -> DataFrame:
+    return sent.selectExpr(
         "line_id AS alert_id",
         "host",
         "sent_at AS raised_at",
@@ -146,22 +201,51 @@ def stream_alert_cooldown(
     workspace = Workspace(spark, workspace_dir)
     lines = watched_lines(stream_table(spark, data_dir, "job_log")).where(is_grave(F.col("line")))
     triggers = lines.selectExpr(*_LOG_FILE, "written_at", "line_id", "1L AS triggers")
-    schema = f"{ddl_of(triggers)}, sent_at timestamp"
-    history = VersionedTable(workspace, "monitoring/grave_lines", schema, "date(written_at)")
-    reach = timedelta(days=cooldown_seconds // SECONDS_PER_DAY + 1)
+    cooldown = _Cooldown("grave_lines", _LOG_FILE, "written_at", _per_moment, _grave_line_messages)
+    return _sent_alerts(cooldown.catch_up(triggers, workspace, cooldown_seconds))
+
+
+def disk_triggers(samples: DataFrame) -> DataFrame:
+    """One row per sound sample and severity whose limit its `used_pct`, rounded up, exceeds."""
+    used = "cast(least(used_bytes, total_bytes) AS decimal(30,0))"
+    limits = ", ".join(f"'{severity}', {limit}" for severity, limit in DISK_LIMITS.items())
+    return (
+        samples.where("used_bytes >= 0 AND total_bytes >= 1")
+        .selectExpr("*", f"int(({used} * 100 + total_bytes - 1) DIV total_bytes) AS used_pct")
+        .selectExpr("*", f"explode(map({limits})) AS (severity, limit_pct)")
+        .where("used_pct > limit_pct")
+        .select(*_VOLUME, "sampled_at", "used_pct")
+    )
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        if not (since := _earliest_day(batch, "written_at")):
-            return
-        # Of earlier days only the alerts matter, whose cooldowns may still be running.
-        affected = F.col("written_at") >= since
-        known = history.read(lambda day: day >= since - reach)
-        known = known.where(affected | F.expr("written_at = sent_at"))
-        moments = _per_moment(union_all([batch, known]))
-        judged = throttle(moments, _LOG_FILE, "written_at", cooldown_seconds)
-        history.replace_periods(batch_id, judged.where(affected))
-        Outbox(workspace, "grave_lines").post(_grave_line_messages(history.written_by(batch_id)))
-
-    catch_up(triggers, workspace, "alert_cooldown", judge)
-    return _sent_alerts(history.read())
+
+def _per_sample(triggers: DataFrame) -> DataFrame:
+    return triggers.groupBy(*_VOLUME, "sampled_at").agg(F.max("used_pct").alias("used_pct"))
+
+
+def _disk_messages(sent: DataFrame) -> DataFrame:
+    return sent.selectExpr(
+        "to_json(struct(host, volume, severity, unix_micros(sent_at) AS at)) AS alert_id",
+        "host",
+        "sent_at AS raised_at",
+        "severity",
+        "concat(volume, ' is ', used_pct, '% full') AS message",
+    )
+
+
+def disk_usage_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    workspace_dir: str | None = None,
+    *,
+    cooldown_seconds: int = COOLDOWN_SECONDS,
+) -> DataFrame:
+    """Warn when a volume is more than 80 percent full, and page when it is more than 95.
+
+    Each volume sends each severity at most once per cooldown, also if it dips below the limit in
+    between. Samples with a missing or impossible size are skipped.
+    """
+    workspace = Workspace(spark, workspace_dir)
+    triggers = disk_triggers(stream_table(spark, data_dir, "disk_samples"))
+    cooldown = _Cooldown("disk_usage", _VOLUME, "sampled_at", _per_sample, _disk_messages)
+    history = cooldown.catch_up(triggers, workspace, cooldown_seconds)
+    return history.where("sampled_at = sent_at").select(*_VOLUME, "sent_at", "used_pct")

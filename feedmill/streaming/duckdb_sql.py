@@ -83,3 +83,18 @@ STREAM_TRANSACTION_UPSERT = f"""
     FROM ({newest_rows(TRANSACTIONS)})
     JOIN (SELECT transaction_id, min(_load_date) AS first_load_date
           FROM vendor_b_transactions GROUP BY ALL) USING (transaction_id)"""
+
+DISK_USAGE_ALERTS = f"""
+    WITH RECURSIVE triggers AS MATERIALIZED (
+        SELECT DISTINCT host, volume, severity, {utc("sampled_at")} AS sent_at, used_pct
+        FROM (SELECT *, least((100 * used_bytes::HUGEINT + total_bytes - 1) // total_bytes, 100)
+                          ::INTEGER AS used_pct
+              FROM disk_samples WHERE used_bytes >= 0 AND total_bytes >= 1)
+        JOIN (VALUES ('WARNING', 80), ('CRITICAL', 95)) limits(severity, pct) ON used_pct > pct),
+    sent AS (
+        SELECT host, volume, severity, min(sent_at) AS sent_at FROM triggers GROUP BY ALL
+        UNION ALL
+        SELECT host, volume, severity, min(t.sent_at)
+        FROM sent s JOIN triggers t USING (host, volume, severity)
+        WHERE t.sent_at >= s.sent_at + INTERVAL 900 SECONDS GROUP BY ALL)
+    SELECT * FROM triggers SEMI JOIN sent USING (host, volume, severity, sent_at)"""

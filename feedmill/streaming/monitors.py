@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill import period
 from feedmill.functions.dates import interval_start
 from feedmill.functions.numbers import percentage
 from feedmill.functions.severity import error_rate_severity, grave_patterns_in
-from feedmill.operators.frames import materialize
+from feedmill.operators.frames import materialize, run_together
 from feedmill.operators.latest import greatest_per_key
 from feedmill.plans.operations.errors import first_samples
-from feedmill.session import setting
+from feedmill.session import own_session
 from feedmill.sinks.outbox import Outbox
 from feedmill.sinks.parquet import ddl_of
 from feedmill.sinks.versioned import VersionedTable
@@ -64,15 +68,19 @@ def _judged_scans(scans: DataFrame) -> DataFrame:
     )
 
 
-def _scan_alerts(scans: DataFrame, lines: DataFrame) -> DataFrame:
-    """One alert per alerted scan, quoting the first few of `lines` for each pattern."""
-    hits = lines.selectExpr(*_SCAN, "line_id", "line", "explode(patterns) AS pattern")
-    samples = (
-        first_samples(hits, [*_SCAN, "pattern"])
-        .groupBy(*_SCAN)
-        .agg(F.expr("sort_array(collect_list(struct(pattern, sample_no, line))).line AS samples"))
-    )
-    alerted = _judged_scans(scans).where("alerted").join(samples, _SCAN, "left")
+def _as_samples(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*_SCAN, "line_id", "line", "explode(patterns) AS pattern")
+
+
+def _first_samples(hits: DataFrame) -> DataFrame:
+    return first_samples(hits, [*_SCAN, "pattern"]).drop("sample_no")
+
+
+def _scan_alerts(scans: DataFrame, samples: DataFrame) -> DataFrame:
+    """One alert per alerted scan, quoting its sample lines by pattern."""
+    in_order = "sort_array(collect_list(struct(pattern, line_id, line))).line AS samples"
+    quotes = samples.groupBy(*_SCAN).agg(F.expr(in_order))
+    alerted = _judged_scans(scans).where("alerted").join(quotes, _SCAN, "left")
     return alerted.selectExpr(
         "concat_ws('/', host, log_file, unix_seconds(scan_at)) AS alert_id",
         "host",
@@ -84,22 +92,44 @@ def _scan_alerts(scans: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def log_monitor(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
+def log_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    workspace_dir: str | None = None,
+    *,
+    now: datetime = period.CLOSE,
+) -> DataFrame:
     """Scan new log lines by quarter hour and alert on grave patterns or more than ten errors.
 
-    A scan alerts once, as soon as it qualifies. Lines that come later still count in its figures
-    in `monitoring/log_scans`.
+    A scan alerts once, when its quarter hour is over by `now`, so the alert tells of all its
+    punctual lines however they were batched. Later lines still count in `monitoring/log_scans`,
+    and raise the alert if it takes them for the scan to qualify.
     """
     workspace = Workspace(spark, workspace_dir)
     lines = _scanned_lines(stream_table(spark, data_dir, "job_log"))
-    schema = ddl_of(_as_tallies(lines))
-    scans = VersionedTable(workspace, "monitoring/log_scans", schema, "date(scan_at)")
+    scans, samples = (
+        VersionedTable(workspace, f"monitoring/{name}", ddl_of(shape(lines)), "date(scan_at)")
+        for name, shape in (("log_scans", _as_tallies), ("log_samples", _as_samples))
+    )
 
     def scan(batch: DataFrame, batch_id: int) -> None:
-        scans.merge(batch_id, _as_tallies(batch), _per_scan)
-        Outbox(workspace, "log_scans").post(_scan_alerts(scans.written_by(batch_id), batch))
+        count = partial(scans.merge, batch_id, _as_tallies(batch), _per_scan)
+        quote = partial(samples.merge, batch_id, _as_samples(batch), _first_samples)
+        run_together(batch.sparkSession, [count, quote])
 
     catch_up(lines, workspace, "log_monitor", scan)
+
+    # Only days that have changed or were still open at the last call can hold a new alert.
+    storage, marker = workspace.storage, workspace.path("state/log_scans_alerted")
+    version, day = storage.read_text(marker).split() if storage.exists(marker) else ("0", "")
+    changed = scans.periods_since(int(version))
+
+    def is_due(scanned_on: date) -> bool:
+        return scanned_on in changed or scanned_on.isoformat() >= day
+
+    closed = scans.read(is_due).where(F.col("scan_at") <= now)
+    Outbox(workspace, "log_scans").post(_scan_alerts(closed, samples.read(is_due)))
+    storage.write_text(marker, f"{scans.next_version()} {now.date()}")
     return _judged_scans(scans.read())
 
 
@@ -125,7 +155,8 @@ def stream_access_error_rate(
 ) -> DataFrame:
     """Keep the API's error rate per 15 minutes in `monitoring/error_rate`, with its severity."""
     workspace = Workspace(spark, workspace_dir)
-    windows = error_rate_windows(requests_in(stream_table(spark, data_dir, "access_log")))
+    narrow = own_session(spark, {"spark.sql.shuffle.partitions": str(_WINDOW_STATE_PARTITIONS)})
+    windows = error_rate_windows(requests_in(stream_table(narrow, data_dir, "access_log")))
     table = VersionedTable(
         workspace, "monitoring/error_rate", ddl_of(windows), "trunc(window_start, 'month')"
     )
@@ -139,6 +170,5 @@ def stream_access_error_rate(
         # The stream saves its state only by computing the batch, so a replay must compute it too.
         table.merge(batch_id, materialize(changed), newest)
 
-    with setting(spark, "spark.sql.shuffle.partitions", str(_WINDOW_STATE_PARTITIONS)):
-        catch_up(windows, workspace, "access_error_rate", update, output_mode="update")
+    catch_up(windows, workspace, "access_error_rate", update, output_mode="update")
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from feedmill.feeds import ORDERS
 from feedmill.functions.numbers import percentage
 from feedmill.functions.text import is_missing
-from feedmill.operators.latest import greatest_per_key
+from feedmill.operators.frames import literal_rows
 from feedmill.plans.quality.checks import STANDARD_SUITE
 from feedmill.sinks.parquet import ddl_of
 from feedmill.sinks.versioned import VersionedTable
-from feedmill.sources.tables import stream_table
+from feedmill.sources.tables import retired_from, stream_table
 from feedmill.streaming.runner import catch_up
 from feedmill.workspace import Workspace
 
@@ -25,19 +26,21 @@ _COUNTS = ["row_count", *_LIMITS, *_RULES]
 
 
 def _counted(orders: DataFrame) -> DataFrame:
-    """Each row as its day and key, with a 1 under everything it counts toward."""
+    """Each row as its day, key and table partition, with a 1 under everything it counts toward."""
     flags = {name: is_missing(F.col(limit.column)) for name, limit in _LIMITS.items()}
     flags |= {name: rule.is_broken(rule.read(F.col(rule.column))) for name, rule in _RULES.items()}
     return orders.withColumns(flags).selectExpr(
         "_load_date AS load_date",
         ORDERS.key,
+        r"regexp_extract(_metadata.file_path, '_batch=[^/]+/_load_date=[^/]+', 0) AS part",
         "1L AS row_count",
         *(f"if({name}, 1L, 0L) AS {name}" for name in flags),
     )
 
 
-def _per_key(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("load_date", ORDERS.key).agg(*(F.sum(n).alias(n) for n in _COUNTS))
+def _per_key(counted: DataFrame, *within: str) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    return counted.groupBy("load_date", ORDERS.key, *within).agg(*totals)
 
 
 def _verdicts(per_key: DataFrame) -> DataFrame:
@@ -58,29 +61,37 @@ def _verdicts(per_key: DataFrame) -> DataFrame:
     return daily.select("load_date", *figures, status.alias("status"))
 
 
-def _newest_verdicts(verdicts: DataFrame) -> DataFrame:
-    """A day only ever gains rows, so its newest verdict is the one with the most."""
-    day, *figures = verdicts.columns
-    return greatest_per_key(verdicts, [day], figures)
-
-
 def stream_quality_checks(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
     """Update the order feed's daily verdicts in `quality/live_orders` with every arriving batch.
 
     Counts per day and key are kept in a table rather than in memory, so a duplicate is noticed
-    however late it comes, and a batch costs only as much as the days it touches.
+    however late it comes, and a batch costs only as much as the days it touches. Rows that a
+    backfill, restore or retention takes out of the table stop counting.
     """
     workspace = Workspace(spark, workspace_dir)
+    retired = retired_from(spark, data_dir, ORDERS.table)
     counted = _counted(stream_table(spark, data_dir, ORDERS.table))
     keys = VersionedTable(workspace, "state/order_keys", ddl_of(counted), "load_date")
     schema = ddl_of(_verdicts(keys.read()))
     verdicts = VersionedTable(workspace, "quality/live_orders", schema, "trunc(load_date, 'month')")
 
+    def judge(days: set[date]) -> None:
+        live = keys.read(days.__contains__).where(~F.col("part").isin(retired))
+        # A day that has lost all its rows stays in the table, without figures.
+        judged = literal_rows(spark, "load_date date", zip(days)).join(
+            _verdicts(_per_key(live)), "load_date", "left"
+        )
+        verdicts.replace_rows(verdicts.next_version(), judged, ["load_date"])
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        keys.merge(batch_id, batch, _per_key)
-        verdicts.merge(batch_id, _verdicts(keys.written_by(batch_id)), _newest_verdicts)
+        keys.merge(batch_id, batch, lambda rows: _per_key(rows, "part"))
+        judge(keys.periods_since(batch_id))
 
     catch_up(counted, workspace, "order_quality", update)
-    return verdicts.read()
+    storage, marker = workspace.storage, workspace.path("state/order_quality_retired")
+    if newly := retired - set(storage.read_text(marker).split() if storage.exists(marker) else ()):
+        judge({date.fromisoformat(partition.rpartition("=")[2]) for partition in newly})
+        storage.write_text(marker, "\n".join(sorted(retired)))
+    return verdicts.read().where("row_count > 0")

@@ -12,7 +12,7 @@ from feedmill.operators.components import connected_components
 from feedmill.operators.frames import literal_rows
 from feedmill.operators.latest import greatest_per_key
 from feedmill.operators.ordered import look_back
-from feedmill.operators.throttle import throttle
+from feedmill.operators.throttle import CROWDED_BLOCK, candidates, throttle
 from feedmill.session import setting
 from feedmill.sinks.parquet import append_new
 from feedmill.sinks.versioned import (
@@ -65,13 +65,14 @@ def test_components_of_a_chain_that_takes_many_passes(spark):
     assert_rows(components.groupBy("component").count(), [(0, 9000)])
 
 
-@pytest.mark.parametrize("cooldown", [7, 900])
-def test_throttle_equals_a_walk_through_time(spark, cooldown):
+@pytest.mark.parametrize(("cooldown", "crowded"), [(7, 50_000), (900, 50_000), (7, 12), (900, 1100)])
+def test_throttle_equals_a_walk_through_time(spark, cooldown, crowded):
     rng, start = random.Random(3), datetime(2025, 2, 3)
     seconds = {
         "example": [0, 100, 900, 1000, 1799, 1800],
         "every second": range(20_000, 24_000),
         "dense": [ms / 1000 for ms in rng.sample(range(90_000_000), 5000)],
+        "storms": [1000 * (ms % 3) ** 5 + ms / 1000 for ms in rng.sample(range(400_000), 9000)],
         "on the limit": range(0, 100 * cooldown, cooldown),
         "sparse": rng.sample(range(900_000), 30),
     }
@@ -82,7 +83,15 @@ def test_throttle_equals_a_walk_through_time(spark, cooldown):
                 last_sent[key] = moment
             expected.append((key, moment, last_sent[key]))
     moments = literal_rows(spark, "key string, at timestamp", [row[:2] for row in expected])
-    assert_rows(throttle(moments, ["key"], "at", cooldown), expected)
+    assert_rows(throttle(moments, ["key"], "at", cooldown, crowded), expected)
+
+
+def test_a_storm_of_a_million_moments_leaves_only_a_few_to_be_grouped(spark):
+    every_millisecond = spark.range(1_000_000).selectExpr(
+        "'a' AS key", "0L AS _block", "id * 1000 AS _at", "bigint(NULL) AS _sent"
+    )
+    left = candidates(every_millisecond, ["key"], 900_000_000, CROWDED_BLOCK)
+    assert_rows(left.select("_at"), [(0,), (900_000_000,)])
 
 
 def test_an_append_ignores_the_task_files_of_a_killed_run(spark, workspace):
@@ -115,10 +124,11 @@ def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace
 def test_an_upsert_rewrites_only_the_days_its_keys_live_in(spark, workspace):
     schema = "key string, _load_date date"
     table = CurrentStateTable(workspace, "current", schema, "key")
-    for version, rows in enumerate([[("a", 1), ("b", 2), ("c", 2)], [("b", 9)]]):
+    for version, rows in enumerate([[("a", 1), ("b", 2), ("c", 2)], [("b", 9), ("a", 1)], [("c", 1)]]):
         loads = literal_rows(spark, schema, [(key, date(2025, 2, day)) for key, day in rows])
         table.upsert(
             version, loads, lambda rows, keys: greatest_per_key(rows, keys, ["_load_date"])
         )
     assert_rows(table.read().selectExpr("key", "day(_load_date)"), [("a", 1), ("b", 9), ("c", 2)])
     assert_rows(table.written_by(1).select("key"), [("b",), ("c",)])
+    assert table.written_by(2).isEmpty()

@@ -1,5 +1,5 @@
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedmill import streaming
 from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import read_outbox
+from feedmill.sinks.versioned import VersionedTable
+from feedmill.streaming import alerts as alert_jobs
 from feedmill.streaming import duckdb_sql
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_tables
@@ -122,6 +124,7 @@ def test_log_monitor_across_restarts(in_three_deliveries, awkward_dir, workspace
             "written_at",
             "sent_at",
         ),
+        (streaming.disk_usage_alerts, "DISK_USAGE_ALERTS", "disk_samples", "sampled_at", "sent_at"),
     ],
 )
 def test_dependent_alerts_across_restarts(
@@ -129,7 +132,7 @@ def test_dependent_alerts_across_restarts(
 ):
     result = in_three_deliveries(job, table, arrival)
     assert_matches_sql(result, getattr(duckdb_sql, statement), awkward_dir)
-    alerts = queued(workspace).collect()
+    alerts = read_outbox(workspace).where("channel = 'email'").collect()
     assert len({alert.alert_id for alert in alerts}) == len(alerts)
     assert {(a.host, a.raised_at) for a in alerts} >= {
         (r.host, r[moment]) for r in result.collect()
@@ -176,3 +179,51 @@ def test_a_scan_alert_quotes_five_lines_per_pattern(spark, tmp_path, workspace):
     heading = "a.log: 7 errors, 0 warnings, 1 grave patterns"
     assert alert.message.split("\n") == [heading, *(line["line"] for line in lines[:5])]
     assert alert.raised_at == datetime(2025, 2, 3, 0, 15)
+
+
+def test_a_scan_alerts_once_it_has_closed_whatever_its_batches(spark, tmp_path, workspace):
+    start = datetime(2025, 2, 3, 23, 45)
+    for minute, texts, alerts in (1, ["fatal"], 0), (14, ["disk full"], 0), (15, [], 1):
+        now = start + timedelta(minutes=minute)
+        lines = [log_line(minute, now, f"[ERROR] {text}") for text in texts]
+        data_dir = write_tables(tmp_path, job_log=lines) if lines else str(tmp_path)
+        streaming.log_monitor(spark, data_dir, workspace.root, now=now)
+        assert queued(workspace).count() == alerts
+    heading = "a.log: 2 errors, 0 warnings, 2 grave patterns"
+    assert queued(workspace).first().message == f"{heading}\n[ERROR] disk full\n[ERROR] fatal"
+
+
+def test_a_late_probe_has_only_its_own_host_judged_again(spark, tmp_path, workspace, monkeypatch):
+    def probe(host, day, hour, *failing):
+        checks = [dict(name=name) for name in failing]
+        return dict(host=host, checked_at=datetime(2025, 2, day, hour), checks=checks)
+
+    def judge_and_note(runs, judge=alert_jobs._with_changes):
+        judged.update(row.host for row in runs.collect())
+        return judge(runs)
+
+    punctual = [probe(host, day, 12, "disk") for host in "ab" for day in (1, 2, 3, 4)]
+    monkeypatch.setattr(alert_jobs, "_with_changes", judge_and_note)
+    for runs in punctual, [probe("a", 1, 13)]:
+        judged, data_dir = set(), write_tables(tmp_path, health_runs=runs)
+        alerts = streaming.health_change_alerts(spark, data_dir, workspace.root)
+    assert_rows(alerts.selectExpr("host", "day(checked_at)"), [("a", 1), ("a", 2), ("b", 1)])
+    assert judged == {"a"}
+    rewritten = VersionedTable(workspace, "monitoring/health", "day date", "day").periods_since(1)
+    assert rewritten == {date(2025, 2, 1), date(2025, 2, 2)}
+
+
+def test_disk_limits_are_exact_and_severities_wait_apart(spark, tmp_path):
+    start, total = datetime(2025, 2, 3), 10**18
+    used = {0: 80 * 10**16, 1: 80 * 10**16 + 1, 2: 95 * 10**16 + 1, 3: 0, 900: 90 * 10**16}
+    used |= {901: 9 * total, 902: total, 5000: -1, 6000: None}
+    samples = [
+        dict(host="a", volume="/", sampled_at=start + timedelta(seconds=second))
+        | dict(used_bytes=size, total_bytes=total)
+        for second, size in used.items()
+    ]
+    sent = streaming.disk_usage_alerts(spark, write_tables(tmp_path, disk_samples=samples * 2))
+    assert_rows(
+        sent.selectExpr("severity", "unix_seconds(sent_at) % 86400", "used_pct"),
+        [("WARNING", 1, 81), ("CRITICAL", 2, 96), ("WARNING", 901, 100), ("CRITICAL", 902, 100)],
+    )
