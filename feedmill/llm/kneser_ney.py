@@ -210,14 +210,18 @@ class _HotWeights:
         self._weights = np.append(table["weight"].to_numpy(), 0)
 
     def apply(self, texts: pa.Array) -> list:
-        """Per text: its number of predicted tokens, its weight so far, and its other n-grams."""
+        """Per text: its predicted tokens, its weight so far, and its other n-grams with counts."""
         grams, bounds = self._vocabulary.ngrams(texts, self._order)
         grams = grams.T.ravel()
         found = self._grams.get_indexer(grams)
         weights = np.add.reduceat(self._weights.take(found), bounds[:-1] * self._order)
         others = np.flatnonzero(found < 0)
-        other_bounds = np.searchsorted(others, bounds * self._order)
-        return [np.diff(bounds) - 1, weights, lists(grams[others], other_bounds)]
+        numbers, distinct = pd.factorize(grams[others])
+        owners = np.searchsorted(bounds * self._order, others, "right") - 1
+        pairs, repeats = np.unique(owners << 32 | numbers, return_counts=True)
+        edges = np.searchsorted(pairs >> 32, np.arange(len(bounds)))
+        others = lists(distinct[pairs & 0xFFFFFFFF], edges), lists(repeats, edges)
+        return [np.diff(bounds) - 1, weights, *others]
 
 
 def perplexities(
@@ -233,12 +237,13 @@ def perplexities(
     table = model.table.where("gram <> 0")
     hot = table.orderBy(F.desc_nulls_first("uses"), "gram").limit(hot_ngrams).drop("uses")
     local = per_worker(docs.sparkSession, _HotWeights, model.vocabulary, model.order, hot.toArrow())
-    schema = "n_tokens long, weight long, others array<long>"
+    schema = "n_tokens long, weight long, others array<long>, repeats array<int>"
     rows = map_texts(docs, lambda texts: local().apply(texts), schema, ["doc_id", *keep])
     rows = materialize_as_table(rows)
-    looked_up = rows.select("doc_id", F.explode("others").alias("gram")).join(table, "gram")
-    rest = looked_up.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
-    parts = union_all([rows.drop("others"), rest])
+    others = rows.select("doc_id", F.inline(F.arrays_zip("others", "repeats")))
+    looked_up = others.toDF("doc_id", "gram", "repeats").join(table, "gram")
+    rest = looked_up.groupBy("doc_id").agg(F.expr("sum(weight * repeats) AS weight"))
+    parts = union_all([rows.drop("others", "repeats"), rest])
 
     empty_context = model.table.where("gram = 0").agg(F.sum("weight")).first()[0] or 0
     per_token = empty_context * WEIGHT_UNIT - log(model.vocabulary.n_outcomes)
