@@ -197,7 +197,8 @@ def train_ngram_model(
             contexts.select(F.shiftright("gram", bits).alias("gram"), in_units(F.log("backoff"))),
         ]
     longest = weights.pop(-2)
-    others = union_all(weights).groupBy("gram").sum("weight", "uses").toDF(*longest.columns)
+    others = union_all([longest.limit(0), *weights]).groupBy("gram").sum("weight", "uses")
+    others = others.toDF(*longest.columns)
     return NgramModel(vocabulary, order, longest.union(materialize_as_table(others)))
 
 
