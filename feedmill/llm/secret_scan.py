@@ -33,6 +33,8 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = string.ascii_lowercase + string.digits + string.ascii_uppercase + "_+/-"
 STATES = len(ALPHABET) + 1
 MIN_LOG_RATIO = 10.0
+# Without this, slight evidence would add up over a long name.
+MIN_LOG_RATIO_PER_CHARACTER = 0.5
 
 SAMPLE_DOCUMENTS = 500
 SAMPLE_KEYS = 4000
@@ -74,8 +76,8 @@ class RandomnessModel:
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
-def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
-    """Fit both chains to rows of `sample` and `is_random`.
+def train_randomness_model(samples: DataFrame, smoothing: float = 0.1) -> RandomnessModel:
+    """Fit both chains to rows of `sample` and `is_random`; a `smoothing` share stays uniform.
 
     Rows with a null, or with characters outside `ALPHABET`, are ignored; without any rows every
     token scores 0. At most `2 * STATES**2` counts are collected, however many samples there are.
@@ -88,8 +90,9 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> Random
         totals[is_random, step // STATES] += count
 
     def chance(is_random: bool, step: int) -> float:
-        seen = totals[is_random, step // STATES]
-        return (counts[is_random, step] + smoothing) / (seen + smoothing * len(ALPHABET))
+        seen, uniform = totals[is_random, step // STATES], 1 / len(ALPHABET)
+        observed = counts[is_random, step] / seen if seen else uniform
+        return (1 - smoothing) * observed + smoothing * uniform
 
     ratios = (log(chance(True, step) / chance(False, step)) for step in range(STATES**2))
     return RandomnessModel(tuple(round(ratio, 3) for ratio in ratios))
@@ -194,8 +197,9 @@ def find_secrets(
 
     A span has a `kind` and code point offsets `start` and `end` (exclusive). Kinds are `assign` (a
     password, token or key that is given a value), `access` (a cloud access key), `hex` (a long
-    hexadecimal key) and `random` (a long token that `model` scores at `min_log_ratio` or more).
-    Spans are ordered by start, then by kind in that order; those of different kinds may overlap.
+    hexadecimal key) and `random` (a long token that `model` scores at `min_log_ratio` and half a
+    nat per character, or more). Spans are ordered by start, then by kind in that order; those of
+    different kinds may overlap.
 
     Each row gives one row, also if it is repeated or its id is null, and a null or empty text has
     no spans. Nothing is shuffled.
@@ -204,12 +208,16 @@ def find_secrets(
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
 
+    def looks_random(token: Column) -> Column:
+        needed = F.greatest(F.lit(min_log_ratio), F.length(token) * MIN_LOG_RATIO_PER_CHARACTER)
+        return model.score(token) >= needed
+
     text = F.col("text")
     found = F.concat(
         _spans(text, "assign", ASSIGNMENT, has_long_value),
         _spans(text, "access", ACCESS_KEY),
         _spans(text, "hex", HEX_KEY),
-        _spans(text, "random", LONG_TOKEN, lambda token: model.score(token) >= min_log_ratio),
+        _spans(text, "random", LONG_TOKEN, looks_random),
     )
     named = F.transform(
         F.sort_array(found),
