@@ -76,7 +76,7 @@ def _split_rule(state: State, kind: Kind) -> tuple[State, int]:
 
 
 @cache
-def _character_kinds() -> np.ndarray:
+def character_kinds() -> np.ndarray:
     """The kind of each code point, by the Unicode tables of the tokenizer's own regex engine."""
     kinds = np.zeros(0x110000, np.uint8)
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, len(kinds))]))
@@ -256,7 +256,7 @@ def count_tokens(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _parse(definition)
-    counter = per_worker(docs.sparkSession, TokenCounter, definition, _character_kinds())
+    counter = per_worker(docs.sparkSession, TokenCounter, definition, character_kinds())
     counted = map_texts(
         docs,
         lambda texts: [pc.binary_length(texts), counter().count(texts)],
