@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args, get_type_hints
 
@@ -29,7 +29,9 @@ from feedmill.plans import (
 )
 from feedmill.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+type Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name)
     for package in (
         intake,
@@ -81,14 +83,15 @@ def _option(parameter: inspect.Parameter, hint: type, now: datetime) -> dict:
     return {"type": parse, "default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feedmill", description="Vendor-feed jobs on Spark.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="feedmill", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     now = datetime.now(timezone.utc)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = job.__doc__.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
         hints = get_type_hints(job)
         _spark, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -97,16 +100,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, print the start of its result and return its exit status."""
-    options = vars(build_parser().parse_args(argv))
-    name, shown = options.pop("job"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(argv))
+    name, shown, folder = (options.pop(key) for key in ("job", "show", "save_to"))
     logging.basicConfig(
         format="[%(asctime)s] [%(levelname)s] [%(name)s:%(lineno)d] %(message)s",
         datefmt="%Y-%m-%d %H:%M:%S",
     )
     logging.addLevelName(logging.WARNING, "WARN")
     logging.getLogger("feedmill").setLevel(logging.INFO)
-    result = JOBS[name](build_session(), **options)
+    result = jobs[name](build_session(), **options)
+    if folder:
+        result.write.parquet(folder)
+        result = result.sparkSession.read.parquet(folder)
     result.show(shown, truncate=60)
     return int(result.selectExpr(EXIT_STATUS[name]).first()[0]) if name in EXIT_STATUS else 0

@@ -54,7 +54,8 @@ def _decode(text: str, inner_values: Iterable[_Verbatim] = ()):
 
     if re.search(_SURROGATE, text):
         # Half a surrogate pair is valid JSON, but no character that can be stored.
-        text = _SOUND_ESCAPE_OR_SURROGATE.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", text)
+        unknown = "\N{REPLACEMENT CHARACTER}"
+        text = _SOUND_ESCAPE_OR_SURROGATE.sub(lambda escape: escape[1] or unknown, text)
     return json.loads(text, parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=constant)
 
 

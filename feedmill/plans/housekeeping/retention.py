@@ -166,7 +166,7 @@ def _storage_by_day(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 
 def vacuum(workspace: Workspace, warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Drop the days before `cutoff`, merge the other days' small files, and measure what is left."""
+    """Drop the days before `cutoff`, merge the others' small files, and measure what is left."""
 
     @cache
     def is_settled(batch: str) -> bool:

@@ -60,7 +60,7 @@ class Pickups:
         return date.fromisoformat(markers[-1].rsplit("/", 1)[1]) + timedelta(days=1)
 
     def collect(self, landed: DataFrame, until: date | None = None) -> DataFrame:
-        """Run the pickups up to `until`, or to the last that has anything to take; return the plan."""
+        """Run the pickups up to `until`, or to the last with anything to take; return the plan."""
         planned = plan_pickups(landed, self._next())
         waiting = planned.join(self.input_area.read().select("file_id"), "file_id", "left_anti")
         if last := until or waiting.agg(F.max("due_date")).first()[0]:

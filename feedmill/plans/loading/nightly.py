@@ -161,7 +161,7 @@ def _nights(
 
 
 def run_nights(data_dir: str, workspace: Workspace, warehouse: Warehouse, days: Span) -> DataFrame:
-    """Load and check the given days, and leave each one's trail. Only daily totals are collected."""
+    """Load and check the given days and leave their trail. Only daily totals are collected."""
     spark, clock, outbox = workspace.spark, StepClock(days), Outbox(workspace, _JOB)
     run_id = f"{_JOB}_{days.first:%Y%m%d}_{days.last:%Y%m%d}"
     with outbox.critical_on_failure(f"Run {run_id}"):

@@ -76,7 +76,8 @@ def upsert_orders(
     The table `current/vendor_a_orders` keeps all columns and stays readable if the job stops.
     `action` tells what the files did to each order compared with the appended history.
     """
-    workspace, files = Workspace(spark, workspace_dir), read_feed_files(spark, data_dir, feed=ORDERS)
+    workspace = Workspace(spark, workspace_dir)
+    files = read_feed_files(spark, data_dir, feed=ORDERS)
     with unhandled_files(workspace, "upsert_orders", files) as new:
         current = merge_orders(read_table(spark, data_dir, ORDERS.table), new, workspace)
     shown = ["customer_id", "product_code", "quantity", "total_amount", "order_date", "status"]

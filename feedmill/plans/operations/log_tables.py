@@ -21,7 +21,8 @@ def job_log_parse(
     spark: SparkSession, data_dir: str, workspace_dir: str | None = None
 ) -> DataFrame:
     """Turn run logs and quality reports into the table `typed/job_log`, by day of writing."""
-    workspace, lines = Workspace(spark, workspace_dir), spread(read_table(spark, data_dir, "job_log"))
+    workspace = Workspace(spark, workspace_dir)
+    lines = spread(read_table(spark, data_dir, "job_log"))
     parsed = parse_job_log(unwritten(workspace, lines, "line_id", "typed/job_log")).withColumns(
         {
             "lag_seconds": seconds_between("logged_at", "written_at"),

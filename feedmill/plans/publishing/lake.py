@@ -80,7 +80,9 @@ def withdrawn_folders(storage: Storage, lake: str) -> list[str]:
     return [mark.removesuffix(f"/{WITHDRAWN}") for mark in marks]
 
 
-def _withdraw_emptied(storage: Storage, lake: str, span: Span, days: dict[Feed, list[date]]) -> None:
+def _withdraw_emptied(
+    storage: Storage, lake: str, span: Span, days: dict[Feed, list[date]]
+) -> None:
     """Mark the folders within `span` that were published earlier but have no rows now."""
     for feed, filled in days.items():
         for day in set(span).difference(filled):

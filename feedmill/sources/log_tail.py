@@ -96,9 +96,10 @@ class LogTail:
 
     def lines(self, changed: DataFrame, bytes_per_range: int = BYTES_PER_RANGE) -> DataFrame:
         """Each new `line` with its `path` and `end_offset`. A rotation is a row without a line."""
-        ranges = changed.selectExpr(
-            "* EXCEPT (start)", f"explode(sequence(start, size_bytes, {bytes_per_range})) AS start"
-        ).selectExpr("path", "start", f"least(start + {bytes_per_range}, size_bytes) end", "rotated")
+        starts = f"explode(sequence(start, size_bytes, {bytes_per_range})) AS start"
+        end = f"least(start + {bytes_per_range}, size_bytes) AS end"
+        ranges = changed.selectExpr("* EXCEPT (start)", starts)
+        ranges = ranges.selectExpr("path", "start", end, "rotated")
         dealt = ranges.repartition(changed.sparkSession.sparkContext.defaultParallelism)
         read = partial(_read_ranges, Folder(self._folder))
         return dealt.mapInArrow(read, "path string, end_offset bigint, line string")

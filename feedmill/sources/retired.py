@@ -11,6 +11,9 @@ from collections.abc import Iterable
 from feedmill.storage import Storage
 from feedmill.workspace import unique_name
 
+# SQL for the name of the folder that a row of a workspace's table lies in.
+PARTITION_NAME = "concat('_batch=', _batch, '/_load_date=', _load_date)"
+
 _LISTS = "_retired"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.feeds import FEEDS, Feed
 from feedmill.functions.text import sql_string
 from feedmill.session import prepare
-from feedmill.sources.retired import retired_partitions
+from feedmill.sources.retired import PARTITION_NAME, retired_partitions
 from feedmill.storage import Storage, escape_glob
 
 SCHEMAS = {
@@ -53,8 +53,7 @@ def _live_rows(rows: DataFrame, storage: Storage, path: str) -> DataFrame:
     if "_batch" not in rows.columns:
         return rows
     if retired := retired_partitions(storage, path):
-        partition = "concat('_batch=', _batch, '/_load_date=', _load_date)"
-        rows = rows.where(f"{partition} NOT IN ({', '.join(map(sql_string, retired))})")
+        rows = rows.where(f"{PARTITION_NAME} NOT IN ({', '.join(map(sql_string, retired))})")
     return rows.drop("_batch")
 
 

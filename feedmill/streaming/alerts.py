@@ -148,7 +148,8 @@ class _Cooldown:
                 starts = batch.groupBy(*self.keys).agg(F.min(at).alias("since"))
                 known = attach(history.read(lambda day: day >= earliest - reach), starts, self.keys)
                 # Of what came earlier only an alert matters whose cooldown is still running.
-                running = (at == F.col("sent_at")) & (at > F.col("since") - timedelta(seconds=seconds))
+                is_recent = at > F.col("since") - timedelta(seconds=seconds)
+                running = (at == F.col("sent_at")) & is_recent
                 known = known.where((at >= F.col("since")) | running).drop("since")
                 changed = judged(batch, known).select(*known.columns).exceptAll(known)
             history.replace_rows(batch_id, changed, [*self.keys, self.at])

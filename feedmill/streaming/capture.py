@@ -30,7 +30,11 @@ _LOG_COLUMNS = {
 def poll_logs(workspace: Workspace, log_dir: str, pattern: str = "*.log") -> None:
     """Add every new line to the table `tailed_lines`."""
     tail = LogTail(workspace, _TAILED_LINES, log_dir, pattern)
-    tail.poll(lambda new, poll: write_batch(workspace, _TAILED_LINES, tail.lines(new), poll, "poll"))
+
+    def keep(changed: DataFrame, poll: int) -> None:
+        write_batch(workspace, _TAILED_LINES, tail.lines(changed), poll, "poll")
+
+    tail.poll(keep)
 
 
 def tail_progress(workspace: Workspace) -> DataFrame:

@@ -106,7 +106,8 @@ def test_only_a_day_s_last_finding_counts_and_only_a_pass_ends_a_streak(run):
 
 
 def test_only_a_passing_observation_ends_an_outage(run):
-    probes = [(0, [False]), (0, [False]), (300, []), (900, [True, None]), (1200, [True]), (1500, [None])]
+    probes = [(0, [False]), (0, [False]), (300, []), (900, [True, None])]
+    probes += [(1200, [True]), (1500, [None])]
     runs = [
         dict(host="h", checked_at=at(seconds), checks=[dict(name="db", ok=ok) for ok in results])
         for seconds, results in probes
@@ -118,7 +119,8 @@ def test_only_a_passing_observation_ends_an_outage(run):
 
 
 def test_peak_windows_reach_over_midnight_and_ties_go_to_the_earliest(run):
-    log = access_log(*(("c", s, "/", 200, n) for s, n in [(-1, 1), (58, 20), (117, 300), (118, 4000)]))
+    sizes = {-1: 1, 58: 20, 117: 300, 118: 4000}
+    log = access_log(*(("c", second, "/", 200, size) for second, size in sizes.items()))
     assert_rows(
         run(traffic.peak_traffic, access_log=log),
         [
@@ -160,7 +162,8 @@ def test_a_key_is_late_from_the_second_day_by_its_first_readable_row(run):
 
 def test_a_parent_of_the_same_day_matches_and_a_repeated_one_multiplies_nothing(run):
     products = rows("product_code _load_date", ("P", day(3)), ("P", day(9)), ("Q", day(4)))
-    stock = [dict(product_code=code, _load_date=day(3)) for code in ("P", "P", "Q", "p", " ", "", None)]
+    codes = "P", "P", "Q", "p", " ", "", None
+    stock = [dict(product_code=code, _load_date=day(3)) for code in codes]
     found = run(quality.orphan_references, product_catalog=products, vendor_a_inventory=stock)
     assert_rows(found, [("inventory_product", day(3), 2, 2, 1, 2)])
 
@@ -223,7 +226,11 @@ def test_respelled_values_start_no_version_and_returning_ones_do(run):
     history = run(cleansing.customer_change_history, customer_data=customers)
     assert_rows(
         history.select("version_no", "email", "valid_from", "valid_to", "is_current"),
-        [(1, "a@x", day(1), day(3), False), (2, None, day(3), day(5), False), (3, "a@x", day(5), None, True)],
+        [
+            (1, "a@x", day(1), day(3), False),
+            (2, None, day(3), day(5), False),
+            (3, "a@x", day(5), None, True),
+        ],
     )
 
 
@@ -241,5 +248,8 @@ def test_an_unprotected_archive_is_due_only_after_sixty_whole_days(run):
     )
     assert_rows(
         run(housekeeping.archive_copy_gaps, stored_files=files),
-        [("h", "resized", "size_differs", 2, 1, 61, True), ("h", "alone", "no_copy", 0, 1, 60, False)],
+        [
+            ("h", "resized", "size_differs", 2, 1, 61, True),
+            ("h", "alone", "no_copy", 0, 1, 60, False),
+        ],
     )

@@ -131,7 +131,8 @@ def test_legacy_fixed_width_sync(spark, data_dir, workspace):
     header = "order_id customer_name product_code order_date amount status notes".split()
     written = []
     for file in converted_files(workspace).read().collect():
-        first, *rest = (by_hand.cells(line, ",") for _, line in by_hand.numbered_lines(file["content"]))
+        lines = by_hand.numbered_lines(file["content"])
+        first, *rest = (by_hand.cells(line, ",") for _, line in lines)
         assert first == header
         written += [[*cells, file["file_name"]] for cells in rest]
     assert sorted(written) == sorted(

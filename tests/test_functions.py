@@ -89,4 +89,4 @@ def test_deep_values_and_lone_surrogates_are_read_from_files_and_pages(spark, de
     readers = {strict_json.file_records: record, strict_json.page_records: f'{{"data":[{record}]}}'}
     for read, document in readers.items():
         (found,) = applied(spark, read, [document])[document]
-        assert found.cells == [nested, "\N{REPLACEMENT CHARACTER}|\\ud83d|😀|\N{REPLACEMENT CHARACTER}"]
+        assert found.cells == [nested, "?|\\ud83d|😀|?".replace("?", "\N{REPLACEMENT CHARACTER}")]

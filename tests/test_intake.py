@@ -178,7 +178,8 @@ def test_an_idle_pickup_leaves_the_marker_alone(spark, tmp_path, workspace):
     for files in [ftp], [], [punctual]:
         data_dir = write_tables(tmp_path, landed_files=files)
         result = intake.collect_file_drops(spark, data_dir, workspace.root)
-    assert_rows(result.selectExpr("outcome", "day(pickup_date)"), [("collected", 3), ("collected", 4)])
+    outcomes = result.selectExpr("outcome", "day(pickup_date)")
+    assert_rows(outcomes, [("collected", 3), ("collected", 4)])
 
 
 SHIPMENT_FETCH = dict(

@@ -8,12 +8,14 @@ from feedmill import streaming
 from feedmill.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS, TRANSACTIONS
 from feedmill.operators.calendar import Span
 from feedmill.plans import loading
+from feedmill.plans.loading.trail import read_trail
+from feedmill.plans.quality.duckdb_sql import DQ_DAILY_SCORECARD
 from feedmill.sinks.files import Archive, Quarantine
 from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.feed_files import parse_files
 from tests import by_hand
-from tests.support import assert_rows, landed, local_path, table_rows, write_tables
+from tests.support import assert_rows, landed, local_path, run_sql, table_rows, write_tables
 
 FEBRUARY_3 = date(2025, 2, 3)
 
@@ -190,7 +192,26 @@ def _row_count_status(counts, table, day):
     return "PASS" if abs(today - usual) * 100 // usual <= 20 else "WARN" if today else "FAIL"
 
 
-def test_nightly_etl(spark, data_dir, workspace):
+def assert_trail(trail, daily_loads, data_dir, scratch):
+    """Compare each night with the quality checks that SQL makes of tables loaded by hand."""
+    files, fetches = by_hand.feed_files(data_dir), by_hand.fetches(data_dir)
+    for feed in FEEDS:
+        cleaned = table_after(data_dir, feed, files, lambda cell, _: by_hand.standard_cell(cell))
+        rows = [dict(zip((*feed.columns, "_source_file", "_load_date"), row)) for row in cleaned]
+        for fetch in (fetch for fetch in fetches if by_hand.feed_for(fetch.name) == feed):
+            rows += [r.fields | {"_load_date": fetch.day} for p in fetch.pages or [] for r in p]
+        write_tables(scratch, **{feed.table: rows})
+    nights = {night.run_date: night for night in trail.collect()}
+    for card in run_sql(DQ_DAILY_SCORECARD, str(scratch)):
+        day, alert = card["check_date"], [None, "CRITICAL", "WARNING"][card["exit_code"]]
+        rows, rejected = (sum(load[n] for load in daily_loads if load[0] == day) for n in (4, 3))
+        steps = 6 - any(fetch.day == day and not fetch.pages for fetch in fetches)
+        outcome = "errors" if rejected or alert else "ok"
+        assert nights[day][1:5] == (f"ETL_{day:%Y%m%d}_020000", rows, rejected, steps)
+        assert nights[day][7:11] == (card["warned"], card["failed"], alert, outcome)
+
+
+def test_nightly_etl(spark, data_dir, workspace, tmp_path):
     files, counts, inputs = by_hand.feed_files(data_dir), rows_per_day(data_dir), defaultdict(list)
     unplaced = {file.day for file in files if file.verdict == "valid" and not file.feed}
     for file in files:
@@ -233,6 +254,7 @@ def test_nightly_etl(spark, data_dir, workspace):
     )
     summary_alerts = read_outbox(workspace).where("channel = 'slack' AND alert_id LIKE '%/run/%'")
     assert summary_alerts.count() == len(days)
+    assert_trail(read_trail(workspace, Span(days[0], days[-1])), expected, data_dir, tmp_path)
 
 
 def test_nightly_resumes_and_shares_files_with_the_sync(

@@ -57,7 +57,11 @@ def test_backfills_from_the_archive_keep_every_file_and_api_row_once(spark, two_
     replayed = loading.archive_replay(spark, workspace.root, start=date(2025, 2, 2), end=MONDAY)
     assert_rows(
         replayed.drop("table_name"),
-        [(date(2025, 2, 2), 1, 0, 0, 0, 0, 0), (MONDAY, 3, 1, 1, 1, 2, 0), (TUESDAY, 0, 0, 0, 1, 1, 0)],
+        [
+            (date(2025, 2, 2), 1, 0, 0, 0, 0, 0),
+            (MONDAY, 3, 1, 1, 1, 2, 0),
+            (TUESDAY, 0, 0, 0, 1, 1, 0),
+        ],
     )
     assert loaded_orders(workspace) == ["api 3", "api 3", "api 4", "file 3", "file 4"]
     assert_rows(live_verdicts(workspace), [(3, 3, 1), (4, 2, 0)])
@@ -76,7 +80,7 @@ def test_after_a_restore_the_nightly_run_reloads_the_later_inputs(spark, two_day
 
 
 def test_each_night_leaves_a_trail_that_the_monitoring_jobs_read(spark, tmp_path, workspace):
-    sound = {feed.table: [dict.fromkeys(feed.columns, "1") | dict(_load_date=MONDAY)] for feed in FEEDS}
+    sound = {f.table: [dict.fromkeys(f.columns, "1") | dict(_load_date=MONDAY)] for f in FEEDS}
     files = [order_file(1, "A", "B"), landed(2, "stray.csv", "x"), landed(3, "stray.json", "[")]
     files = [dict(file, modified_at=datetime(2025, 2, 4)) for file in files]
     pages = [order_fetch(1, 4, status=503)]
@@ -109,7 +113,7 @@ def legacy_dir(tmp_path):
         f"{'A1':10}{'Doe, "J"':20}{'N/A':15}{'2/1/2025':10}{'($1,200.5)':15}{'open':10}a, b",
         f"{'5550100199':10}",
     ]
-    files = [landed(file_id, "customer_old.dat", "\r\n".join(lines), folder="ftp") for file_id in (1, 2)]
+    files = [landed(n, "customer_old.dat", "\r\n".join(lines), folder="ftp") for n in (1, 2)]
     files.append(landed(3, "empty.dat", "", "2025-02-04", "ftp"))
     return write_tables(tmp_path, landed_files=files, vendor_a_orders=[dict(_load_date=MONDAY)])
 
@@ -118,7 +122,7 @@ def assert_legacy_orders_loaded_once(workspace):
     orders = Warehouse(workspace).table(ORDERS).where("order_id IS NOT NULL")
     assert_rows(
         orders.select("order_id", "customer_name", "product_code", "total_amount", "notes"),
-        [("A1", 'Doe, "J"', None, "-1200.50", "a; b"), ("+15550100199", None, None, None, None)] * 2,
+        [("A1", 'Doe, "J"', None, "-1200.50", "a; b"), ("+15550100199", *[None] * 4)] * 2,
     )
 
 

@@ -65,7 +65,9 @@ def test_components_of_a_chain_that_takes_many_passes(spark):
     assert_rows(components.groupBy("component").count(), [(0, 9000)])
 
 
-@pytest.mark.parametrize(("cooldown", "crowded"), [(7, 50_000), (900, 50_000), (7, 12), (900, 1100)])
+@pytest.mark.parametrize(
+    ("cooldown", "crowded"), [(7, CROWDED_BLOCK), (900, CROWDED_BLOCK), (7, 12), (900, 1100)]
+)
 def test_throttle_equals_a_walk_through_time(spark, cooldown, crowded):
     rng, start = random.Random(3), datetime(2025, 2, 3)
     seconds = {
@@ -124,7 +126,8 @@ def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace
 def test_an_upsert_rewrites_only_the_days_its_keys_live_in(spark, workspace):
     schema = "key string, _load_date date"
     table = CurrentStateTable(workspace, "current", schema, "key")
-    for version, rows in enumerate([[("a", 1), ("b", 2), ("c", 2)], [("b", 9), ("a", 1)], [("c", 1)]]):
+    batches = [("a", 1), ("b", 2), ("c", 2)], [("b", 9), ("a", 1)], [("c", 1)]
+    for version, rows in enumerate(batches):
         loads = literal_rows(spark, schema, [(key, date(2025, 2, day)) for key, day in rows])
         table.upsert(
             version, loads, lambda rows, keys: greatest_per_key(rows, keys, ["_load_date"])

@@ -47,7 +47,8 @@ def test_a_day_that_lost_its_rows_reads_as_empty_until_it_has_some(spark, tmp_pa
         publishing.lake_publish(spark, write_tables(tmp_path / name, **tables), workspace.root)
         rows = read_published(spark, workspace.path("lake"), ORDERS, [MONDAY, TUESDAY])
         assert_rows(rows.select("order_id", "_load_date"), [(name, day) for day in days])
-        return [row.reason for row in housekeeping.released_folders(spark, workspace.root).collect()]
+        released = housekeeping.released_folders(spark, workspace.root)
+        return [row.reason for row in released.collect()]
 
     assert publish("first", MONDAY, TUESDAY) == []
     assert publish("emptied", MONDAY) == ["withdrawn"]
@@ -76,7 +77,8 @@ def test_orders_are_enriched_from_the_downloaded_lookups(spark, tmp_path, worksp
     orders = [("A", "P1 ", "C1"), ("A", "P1 ", "C1"), ("B", "none", "c1")]
     rows = [dict(zip(("order_id", "product_code", "customer_id"), order)) for order in orders]
     arguments = spark, write_tables(tmp_path, vendor_a_orders=rows), workspace.root
-    enriched = publishing.lake_lookup_enrichment(*arguments, prefix=str(lake), destination=str(copy))
+    folders = dict(prefix=str(lake), destination=str(copy))
+    enriched = publishing.lake_lookup_enrichment(*arguments, **folders)
     found = ("A", None, "P1", "C1", True, "new", None, True, 'a,"b"\r\nc', "DE")
     assert_rows(enriched, [found, found, ("B", None, None, "c1", *[False, None, None] * 2)])
 
@@ -119,16 +121,20 @@ def test_an_absent_or_faulty_statement_fails_clearly(spark, awkward_dir, tmp_pat
         publishing.sql_file_export(spark, awkward_dir, sql_file=str(statement))
 
 
-def test_tables_come_back_from_a_database_exactly(spark, awkward_dir, tmp_path, workspace):
+@pytest.mark.parametrize("schema", ["", "feeds"])
+def test_tables_come_back_from_a_database_exactly(spark, awkward_dir, tmp_path, workspace, schema):
     # Derby comes with Spark and runs inside its process, without a server or a port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     profiles = tmp_path / "profiles.ini"
-    profiles.write_text(f"[staging]\nurl = jdbc:derby:memory:{uuid.uuid4().hex};create=true\n")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    profiles.write_text(f"[staging]\nurl = {url}\nschema = {schema}\n")
     options = dict(profiles_file=str(profiles), profile="staging", tables="orders")
     orders = table_rows(awkward_dir, ORDERS.table)
     assert_rows(
         publishing.database_export(spark, awkward_dir, **options), [(ORDERS.table, len(orders))]
     )
+    stored = Database(spark, Profile(url)).query(f"SELECT * FROM {schema or 'app'}.{ORDERS.table}")
+    assert stored.count() == len(orders)
     assert publishing.database_export(
         spark, awkward_dir, **options, load_date=MONDAY
     ).first().row_count
