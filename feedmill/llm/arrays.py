@@ -15,7 +15,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The stretches of `data` between consecutive bounds, as binary values that share its memory."""
+    """The stretches of `data` between consecutive bounds, as binary values sharing its memory."""
     offsets = np.multiply(bounds, data.itemsize, dtype=np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

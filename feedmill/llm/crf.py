@@ -7,6 +7,7 @@ pass advances every sequence that is long enough, without padding.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,19 +21,21 @@ LEARNING_RATE = 0.3
 WEIGHT_DECAY = 0.003
 
 
-def _by_position(bounds: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-    """An order of the tokens, and in it the tokens of each position beside their predecessors."""
+def _by_position(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The tokens ordered by position, longest sequence first, and where each position starts."""
     lengths = np.diff(bounds)
     widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     starts = bounds_of(widths)
     position = np.repeat(np.arange(len(widths)), widths)
     longest_first = bounds[np.argsort(-lengths, kind="stable")]
-    order = longest_first[np.arange(len(position)) - starts[position]] + position
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, (start, end) in zip(starts.tolist(), pairwise(starts[1:].tolist()))
-    ]
-    return order, steps
+    return longest_first[np.arange(len(position)) - starts[position]] + position, starts.tolist()
+
+
+def _steps(starts: list[int], direction: int = 1) -> Iterator[tuple[slice, slice]]:
+    """For each position but the first, the predecessors of its tokens and the tokens themselves."""
+    for position in range(1, len(starts) - 1)[::direction]:
+        before, start, end = starts[position - 1 : position + 2]
+        yield slice(before, before + end - start), slice(start, end)
 
 
 @dataclass
@@ -50,12 +53,12 @@ class ChainField:
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The best labels of all sequences, by Viterbi. `features` is [template, token]."""
-        order, steps = _by_position(bounds)
+        order, starts = _by_position(bounds)
         best = np.ascontiguousarray(self._emissions(features, order).T)
-        for before, here in steps:
+        for before, here in _steps(starts):
             best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         path = np.empty(len(order), np.intp)
-        for before, here in reversed(steps):
+        for before, here in _steps(starts, -1):
             path[here] = best[:, here].argmax(axis=0)
             best[:, before] += self.transitions.take(path[here], axis=1)
         firsts = slice(np.count_nonzero(np.diff(bounds)))
@@ -66,16 +69,16 @@ class ChainField:
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's label probabilities, and the expected number of each step."""
-        order, steps = _by_position(bounds)
+        order, starts = _by_position(bounds)
         scores = self._emissions(features, order).astype(np.float64)
         local, step = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)
         forward, backward, taken = local.copy(), np.ones_like(local), np.zeros(step.shape)
         scale = np.ones((len(local), 1))
-        for before, here in steps:
+        for before, here in _steps(starts):
             forward[here] *= forward[before] @ step
             scale[here] = forward[here].sum(axis=1, keepdims=True)
             forward[here] /= scale[here]
-        for before, here in reversed(steps):
+        for before, here in _steps(starts, -1):
             onward = local[here] * backward[here] / scale[here]
             backward[before] = onward @ step.T
             taken += forward[before].T @ onward

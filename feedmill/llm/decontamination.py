@@ -87,7 +87,8 @@ class WindowMatcher:
 def _scan(
     docs: DataFrame, items: DataFrame, window: int, keep: Sequence[str], inputs: Sequence[str] = ()
 ) -> DataFrame:
-    matcher = per_worker(docs.sparkSession, WindowMatcher, list(map(tuple, items.collect())), window)
+    texts = list(map(tuple, items.collect()))
+    matcher = per_worker(docs.sparkSession, WindowMatcher, texts, window)
 
     def findings(texts: pa.Array, earlier: pa.Array | None) -> Iterator[tuple]:
         carried = [None] * len(texts) if earlier is None else earlier.to_pylist()
@@ -148,7 +149,8 @@ def find_benchmark_passages(
     earlier = found.groupBy("_row").agg(F.struct(*gathered).alias("_earlier"))
     name = "_" + max(docs.columns, key=len)
     joined = docs.join(earlier, row_key() == earlier["_row"], "left")
-    return _scan(joined.select(docs["*"], earlier["_earlier"].alias(name)), last, window, keep, [name])
+    carrying = joined.select(docs["*"], earlier["_earlier"].alias(name))
+    return _scan(carrying, last, window, keep, [name])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB statements of the reports that SQL can express. The tests compare the reports with them."""
+"""DuckDB statements of the reports that SQL can express, which the tests compare them with."""
 
 LINES_WITHOUT_COMMON_ONES = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),

@@ -64,8 +64,8 @@ class LineHistory:
     ):
         self._spark, self._runs_per_level = spark, max(runs_per_level, 2)
         self._workspace = workspace = Workspace(spark, folder)
-        manifests = workspace.finished_outputs("manifests")
-        saved = json.loads(workspace.storage.read_text(f"{manifests[-1]}/runs")) if manifests else {}
+        latest = workspace.finished_outputs("manifests")[-1:]
+        saved = json.loads(workspace.storage.read_text(f"{latest[0]}/runs")) if latest else {}
         self._buckets = saved.get("buckets", int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.levels: list[list[str]] = saved.get("levels", [])
         self.batches: list[str] = saved.get("batches", [])

@@ -108,7 +108,8 @@ def _features(tokens: Tokens, lines: np.ndarray, words: pa.Array) -> tuple[np.nd
 def _token_offsets(tokens: Tokens, chosen: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
     """The code point offsets, within their own texts, of the chosen tokens' starts or ends."""
     text_starts = tokens.text_bounds[np.searchsorted(tokens.bounds, chosen, "right") - 1]
-    return np.subtract(*code_point_offsets(tokens.data, np.array([byte_offsets[chosen], text_starts])))
+    in_batch = code_point_offsets(tokens.data, np.array([byte_offsets[chosen], text_starts]))
+    return in_batch[0] - in_batch[1]
 
 
 @dataclass

@@ -57,7 +57,8 @@ RULES = {
     "chunk": "#{letter}|##{letter}|###{letter}{letter}|####{letter}|{letter}{letter}{number}",
     "stutter": "{letter}{letter} {common} {letter}{letter}|{letter}{letter} {common} {stutter}",
     "common": "the|of|and|a|to|in|is|that|it|for|was|on|with|as|by|at|my|de|la|el|que|der|die|und",
-    "plain": "{word}|{word}|{word}|{word}|{common}|{common}|{word},|{word}. {Word}|{word}. {Common}",
+    "plain": "{word}|{word}|{word}|{word}|{common}|{common}|{word},|{word}. {Word}"
+    "|{word}. {Common}",
     "filler": "{plain}|{plain} {plain}|{plain} {plain} {filler}",
     "topic": "{personal}|{lookalike}",
     "line": "{topic}|{topic} {filler}.|{Word} {filler} {topic}.|{filler}. {topic} {Word} {filler}"

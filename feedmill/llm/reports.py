@@ -25,6 +25,19 @@ from feedmill.llm.token_counts import count_tokens
 from feedmill.llm.token_store import write_token_store
 from feedmill.workspace import Workspace
 
+__all__ = [
+    "decontamination",
+    "line_dedup",
+    "personal_data",
+    "quality_scores",
+    "secret_scan",
+    "sentence_pieces",
+    "simhash_dedup",
+    "similar_documents",
+    "token_counts",
+    "token_store",
+]
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"

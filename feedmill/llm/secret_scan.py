@@ -54,14 +54,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _transitions(token: Column) -> Column:
-    """The steps of a chain through a token, each as `from * STATES + to`."""
-    states = F.transform(F.split(token, ""), lambda letter: F.position(letter, F.lit(ALPHABET)))
+def _chain(token: Column) -> Column:
+    """A token after a start mark, as bytes: unlike characters, these are reached in one step."""
+    return F.concat(F.lit(" "), token).cast("binary")
 
-    def steps(path: Column) -> Column:
-        return F.transform(path, lambda to, i: F.coalesce(F.get(path, i - 1), F.lit(0)) * STATES + to)
 
-    return _let(states, steps)
+def _places(chain: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(chain) - 1)
+
+
+def _transition(chain: Column, place: Column) -> Column:
+    """The step from the state at `place` to the next, as `from * STATES + to`."""
+
+    def state(at: Column) -> Column:
+        return F.position(F.substring(chain, at, 1).cast("string"), F.lit(ALPHABET))
+
+    return state(place) * STATES + state(place + 1)
 
 
 @dataclass(frozen=True)
@@ -71,9 +79,14 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def score(self, token: Column) -> Column:
-        """A token's log-likelihood ratio; positive if it looks random."""
+        """A non-empty token's log-likelihood ratio; positive if it looks random."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+        return _let(
+            _chain(token),
+            lambda chain: F.aggregate(
+                _places(chain), F.lit(0.0), lambda total, at: total + table[_transition(chain, at)]
+            ),
+        )
 
 
 def train_randomness_model(samples: DataFrame, smoothing: float = 0.1) -> RandomnessModel:
@@ -83,7 +96,9 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.1) -> Random
     token scores 0. At most `2 * STATES**2` counts are collected, however many samples there are.
     """
     usable = samples.where(F.col("sample").rlike(r"\A[\w+/-]+\z") & F.isnotnull("is_random"))
-    steps = usable.select("is_random", F.explode(_transitions(F.col("sample"))).alias("step"))
+    chains = usable.select("is_random", _chain(F.col("sample")).alias("chain"))
+    places = chains.select("*", F.explode(_places(F.col("chain"))).alias("place"))
+    steps = places.select("is_random", _transition(F.col("chain"), F.col("place")).alias("step"))
     counts, totals = Counter(), Counter()
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[is_random, step] = count
@@ -106,7 +121,8 @@ def starter_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> D
     """
     spark = docs.sparkSession
     chosen = lowest_hashes(docs.select("doc_id"), max_documents, "doc_id")
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id", "semi")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
     texts = lowest_hashes(texts, max_documents, "doc_id", "text").select("text")
     code_words = F.split(F.lit(CODE_WORDS), r"\s+")
     keyed = F.transform(code_words, lambda word: F.struct(F.hash("id", word), word.alias("word")))
@@ -128,7 +144,9 @@ def starter_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> D
         F.concat(F.lit("get"), joined(F.initcap(pair), "")),
         joined(F.upper(pair), ""),
         joined(F.upper(pair), "_"),
-        F.concat_ws("-", joined(pair, "-"), F.when(draw % 5 == 0, day), F.when(draw % 7 == 0, draw)),
+        F.concat_ws(
+            "-", joined(pair, "-"), F.when(draw % 5 == 0, day), F.when(draw % 7 == 0, draw)
+        ),
     ]
     ordinary = pairs.select(F.elt((draw % len(styles) + 1).cast("int"), *styles).alias("sample"))
 

@@ -38,7 +38,14 @@ State = IntEnum("State", "START LETTERS DIGITS OTHERS SPACE WHITE QUOTE WANTS_E
 CUT_HERE, CUT_BEFORE = 1, 2
 
 # The characters that the split pattern names: its contractions are 's 't 'm 'd 're 've 'll.
-NAMED = {"'": Kind.QUOTE, " ": Kind.SPACE, "stmd": Kind.STMD, "rv": Kind.RV, "e": Kind.E, "l": Kind.L}
+NAMED = {
+    "'": Kind.QUOTE,
+    " ": Kind.SPACE,
+    "stmd": Kind.STMD,
+    "rv": Kind.RV,
+    "e": Kind.E,
+    "l": Kind.L,
+}
 RUNS = {
     **dict.fromkeys((Kind.LETTER, Kind.STMD, Kind.RV, Kind.E, Kind.L), State.LETTERS),
     **dict.fromkeys((Kind.OTHER, Kind.QUOTE), State.OTHERS),

@@ -150,7 +150,7 @@ class TokenStore:
         self.n_tokens = sum(self._sizes.values())
 
     def documents(self) -> DataFrame:
-        """`doc_id`, `start` (ids before it), `n_tokens` and `ids` (little-endian 32-bit, packed)."""
+        """`doc_id`, `start` (ids before it), `n_tokens` and `ids` (packed 32-bit integers)."""
         part_starts = self._starts
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

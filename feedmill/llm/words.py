@@ -44,7 +44,7 @@ _SHAPES = _shape_table()
 class Tokens(NamedTuple):
     """The tokens of a batch: runs of letters, runs of digits, single marks and line feeds.
 
-    `starts`, `ends` and `text_bounds` are offsets into `data`; `bounds` delimits each text's tokens.
+    `starts`, `ends` and `text_bounds` are offsets into `data`; `bounds` delimits a text's tokens.
     """
 
     data: np.ndarray

@@ -15,8 +15,9 @@ type Doc = tuple[int | None, str | None]
 # Pieces of text on which tokenizers, white space rules and case folding tend to disagree.
 TRICKY = [
     *("a", "aa", "the", "The", "r", "e", "l", "ing", "1", "23", "٣", "½", "!", "...", "-", "_"),
-    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\v", "\f", "\x00", "\x1c", "\x85", "\xa0", "\N{EM SPACE}"),
-    *("'", "'s", "'re", "'l", "'ll", "'v", "'S", "é", "É", "e\N{COMBINING ACUTE ACCENT}", "İ", "Σ", "中文", "😀", "\N{REPLACEMENT CHARACTER}"),
+    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\v", "\f", "\x00", "\x1c", "\x85", "\xa0"),
+    *("'", "'s", "'re", "'l", "'ll", "'v", "'S", "é", "É", "İ", "Σ", "中文", "😀"),
+    *("\N{EM SPACE}", "e\N{COMBINING ACUTE ACCENT}", "\N{REPLACEMENT CHARACTER}"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<", "|", ">", "▁", "<s>", "<0x41>"),
 ]
 

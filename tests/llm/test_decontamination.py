@@ -5,7 +5,15 @@ import pytest
 
 from feedmill.llm.decontamination import drop_contaminated, find_benchmark_passages
 from feedmill.operators.frames import literal_rows
-from tests.llm.samples import CLASHING, TRICKY, documents, jumbles, lower_ascii, prose, with_odd_rows
+from tests.llm.samples import (
+    CLASHING,
+    TRICKY,
+    documents,
+    jumbles,
+    lower_ascii,
+    prose,
+    with_odd_rows,
+)
 from tests.support import assert_rows
 
 
@@ -42,9 +50,8 @@ def test_hits_are_those_of_trying_every_window(spark, automaton_text_bytes):
 
     texts = [f"{quoting()}{noise}{quoting()}" for noise in jumbles(TRICKY, 150, 8)]
     docs = with_odd_rows(texts, " ".join(texts))
-    found = find_benchmark_passages(
-        documents(spark, docs), benchmark_of(spark, items), automaton_text_bytes=automaton_text_bytes
-    )
+    tables = documents(spark, docs), benchmark_of(spark, items)
+    found = find_benchmark_passages(*tables, automaton_text_bytes=automaton_text_bytes)
     assert_rows(found.drop("spans"), [(doc_id, *overlap(text, items)) for doc_id, text in docs])
 
 

@@ -16,7 +16,8 @@ from tests.support import assert_rows
 
 PIECES = [
     *("a", "b_c", "@", "@x.y", ".", ".", "-", " ", " ", "+", "+49 ", "(", ")", "é", "😀", "\n", "٣"),
-    *("1", "25", "255", "256", "0007", "1.2.", "10.0.0.1", "4111111111111111", "4111 1111 ", "5550100"),
+    *("1", "25", "255", "256", "0007", "1.2.", "10.0.0.1"),
+    *("4111111111111111", "4111 1111 ", "5550100"),
 ]
 
 
@@ -32,7 +33,10 @@ def by_patterns(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 < len(digits(m)) < 20 and passes_luhn(digits(m))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda m: 13 < len(digits(m)) < 20 and passes_luhn(digits(m)),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 < len(digits(m)) < 16),
     }
     found = [

@@ -1,5 +1,6 @@
 """The whole-table reports on the sample data, against SQL, the tokenizer libraries and labels."""
 
+import runpy
 from hashlib import sha256
 from zlib import crc32
 
@@ -74,7 +75,10 @@ def test_simhash_dedup(spark, sample_dir, docs):
     points = {doc_id: test_simhash.voted_fingerprint(text) for doc_id, text in docs}
     firsts = {point: doc_id for doc_id, point in reversed(points.items())}
     groups = test_simhash.groups_of(firsts, 4)
-    expected = [(n, f"{p % 2**64:016x}", min(map(firsts.get, groups[p]))) for n, p in points.items()]
+    expected = [
+        (doc_id, f"{point % 2**64:016x}", min(map(firsts.get, groups[point])))
+        for doc_id, point in points.items()
+    ]
     assert_rows(reports.simhash_dedup(spark, sample_dir), expected)
 
 
@@ -100,3 +104,11 @@ def test_quality_verdicts_agree_with_the_labels_that_were_not_trained_on(spark,
     for quality in (0, 1):
         agree = [kept[row["doc_id"]] == quality for row in held_out if row["quality"] == quality]
         assert np.mean(agree) >= 0.93
+
+
+def test_the_command_line_saves_a_report(spark, sample_dir, docs, tmp_path, monkeypatch):
+    options = ["--data-dir", sample_dir, "--save-to", str(tmp_path / "leaks")]
+    monkeypatch.setattr("sys.argv", ["feedmill.llm", "decontamination", *options])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("feedmill.llm", run_name="__main__")
+    assert spark.read.parquet(options[-1]).count() == len(docs)

@@ -55,7 +55,8 @@ def test_the_score_is_the_log_ratio_of_two_smoothed_chains(spark):
         uniform, total = 1 / len(ALPHABET), 0
         for step in pairwise(f"^{token}"):
             rivals = [other for other in steps if other[0] == step[0]]
-            total += log(0.9 * rivals.count(step) / len(rivals) + uniform / 10 if rivals else uniform)
+            observed = rivals.count(step) / len(rivals) if rivals else uniform
+            total += log(0.9 * observed + 0.1 * uniform)
         return total
 
     (score,) = spark.range(1).select(model.score(F.lit("aab1-"))).first()

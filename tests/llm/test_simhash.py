@@ -19,7 +19,8 @@ def voted_fingerprint(text):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 3, 1)) if words else []
     hashes = [xxh64_intdigest(b" ".join(words[at : at + 4]), seed=42) for at in starts]
-    return signed(sum(1 << n for n in range(64) if 2 * sum(h >> n & 1 for h in hashes) > len(hashes)))
+    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def groups_of(points, max_distance):
