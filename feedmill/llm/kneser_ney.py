@@ -32,6 +32,7 @@ from feedmill.operators.frames import materialize_as_table, union_all
 ORDER = 3
 VOCABULARY_SIZE = 1000
 HOT_NGRAMS = 500_000
+MAX_BROADCAST_NGRAMS = 1_000_000
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
 WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -124,20 +125,25 @@ def _discounts(counts: DataFrame) -> tuple[float, ...]:
 
 
 def _interpolated(counts: DataFrame, lower: DataFrame, suffix: Column, bits: int) -> DataFrame:
-    """Add the `chance` of each n-gram's last token, and the `backoff` share of its `context`.
+    """Add the `chance` of each n-gram's last token, and the `backoff` share of its context.
 
     A context has at most one row per token of the vocabulary, and so has a suffix: neither is hot.
     """
     once, twice, more = _discounts(counts)
     discount = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-    siblings = Window.partitionBy("context")
+    siblings = Window.partitionBy(F.shiftright("gram", bits))
     total = F.sum("n").over(siblings)
     shorter = lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower"))
-    rows = counts.join(shorter, suffix == F.col("suffix"))
-    rows = rows.withColumn("context", F.shiftright("gram", bits))
-    rows = rows.withColumn("backoff", F.sum(discount).over(siblings) / total)
+    shorter = F.broadcast(shorter) if lower.count() <= MAX_BROADCAST_NGRAMS else shorter
+    rows = counts.withColumns(
+        {
+            "own": (F.col("n") - discount) / total,
+            "backoff": F.sum(discount).over(siblings) / total,
+            "is_first": F.col("gram") == F.min("gram").over(siblings),
+        }
+    ).join(shorter, suffix == F.col("suffix"))
     backed_off = F.col("backoff") * F.col("lower")
-    rows = rows.withColumn("chance", (F.col("n") - discount) / total + backed_off)
+    rows = rows.withColumn("chance", F.col("own") + backed_off)
     return rows.withColumn("gain", F.log(F.col("chance") / backed_off))
 
 
@@ -181,13 +187,12 @@ def train_ngram_model(
     lower, weights = lower.withColumn("chance", F.lit(1 / vocabulary.n_outcomes)), []
     for length in range(1, order + 1):
         rows = _interpolated(counts[length], lower, last_tokens(length - 1), bits)
-        is_first = F.col("gram") == F.min("gram").over(Window.partitionBy("context"))
         lower = materialize_as_table(
             rows.select(
                 "gram",
                 in_units(F.col("gain")),
                 "uses",
-                F.when(is_first, F.col("backoff")).alias("backoff"),
+                F.when(F.col("is_first"), F.col("backoff")).alias("backoff"),
                 *(["chance"] if length < order else []),
             )
         )
