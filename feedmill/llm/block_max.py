@@ -28,7 +28,7 @@ POSTING = np.dtype([("doc", "<u4"), ("impact", "<u4")])
 
 
 class Postings(NamedTuple):
-    """The lists of a shard, longest first: for each of `terms`, `sizes` many documents and counts."""
+    """A shard's lists, longest first: for each of `terms`, `sizes` many documents and counts."""
 
     terms: pa.Array
     sizes: np.ndarray
@@ -46,7 +46,8 @@ def invert(words: list[pa.Array], lengths: np.ndarray) -> Postings:
     pairs, counts = pairs[runs[:-1]], np.diff(runs).astype("<u4")
     sizes = np.bincount(pairs >> 16)
     order, bounds = np.argsort(-sizes, kind="stable"), bounds_of(sizes)
-    lists = (_gathered(cut(part, bounds), order, part.dtype) for part in (pairs.astype("<u2"), counts))
+    parts = pairs.astype("<u2"), counts
+    lists = (_gathered(cut(part, bounds), order, part.dtype) for part in parts)
     return Postings(encoded.dictionary.take(order), sizes[order], *lists)
 
 
@@ -72,6 +73,7 @@ class ShardSearcher:
         self._long[rows, docs[:end]] = impacts[:end]
         self._block_max = self._long.reshape(n_long, n_blocks, BLOCK_DOCS).max(axis=2)
         self._list_max = self._block_max.max(axis=1).astype(np.int64)
+        self._block_starts = np.arange(n_blocks) * BLOCK_DOCS
         self.n_scored = 0
 
     def _ranked(self, docs: np.ndarray, partial: np.ndarray, unread: np.ndarray) -> np.ndarray:
@@ -86,12 +88,15 @@ class ShardSearcher:
         unread, short = terms[:n_long], _gathered(self._lists, terms[n_long:], POSTING)
         partial = np.bincount(short["doc"], short["impact"], self._long.shape[1]).astype(np.int64)
 
-        # The leaders on the short lists give a first threshold, and that decides what to skip.
-        leaders = partial.argpartition(-k)[-k:] if k < len(partial) else np.arange(len(partial))
-        threshold = max(int(self._ranked(leaders, partial, unread).min()) >> 16, 1)
+        # The leaders of the k best blocks give a first threshold, and that decides what to skip.
+        leaders = partial.reshape(-1, BLOCK_DOCS).argmax(axis=1) + self._block_starts
+        leaders, threshold = leaders[partial[leaders].argsort()[-k:]], 1
+        if len(leaders) == k:
+            threshold = max(int(self._ranked(leaders, partial, unread).min()) >> 16, 1)
         ceilings = self._list_max[unread].cumsum()
         n_skipped = ceilings.searchsorted(SKIPPED_SHARE * threshold)
-        partial += self._long[unread[n_skipped:]].sum(axis=0)
+        narrowest = np.int32 if n_long and ceilings[-1] < 2**31 else np.int64
+        partial += self._long.take(unread[n_skipped:], axis=0).sum(axis=0, dtype=narrowest)
         unread, ceiling = unread[:n_skipped], ceilings[n_skipped - 1] if n_skipped else 0
 
         pivots = (partial >= threshold - ceiling).nonzero()[0]
