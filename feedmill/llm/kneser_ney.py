@@ -28,6 +28,7 @@ from feedmill.llm.corpus import whole_text
 from feedmill.llm.tasks import BATCH_BYTES, map_batches, map_texts, per_worker, rebatch
 from feedmill.llm.words import N_SHAPES, tokenize
 from feedmill.operators.frames import materialize_as_table, union_all
+from feedmill.session import setting
 
 ORDER = 3
 VOCABULARY_SIZE = 1000
@@ -36,6 +37,7 @@ MAX_BROADCAST_NGRAMS = 1_000_000
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
 WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Token numbers. Shapes follow, and then the words of the vocabulary.
 BEGIN, END, ECHO, FIRST_SHAPE = 1, 2, 3, 4
@@ -154,12 +156,20 @@ def train_ngram_model(
 
     Counts are summed within batches before they are shuffled. Only the vocabulary is collected.
     """
-    spark = trusted.sparkSession
     texts = trusted.select(whole_text())
+    # Every step stores its result, so its shuffle files can go without waiting to be collected.
+    with setting(texts.sparkSession, EAGER_SHUFFLE_CLEANUP, "true"):
+        return _smoothed_model(texts, _commonest_tokens(texts, vocabulary_size), order)
+
+
+def _commonest_tokens(texts: DataFrame, limit: int) -> Vocabulary:
     tokens = map_batches(texts, _token_counts, "token string, n long")
     commonest = tokens.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
-    vocabulary = Vocabulary(tuple(row.token for row in commonest.limit(vocabulary_size).collect()))
-    bits = vocabulary.bits
+    return Vocabulary(tuple(row.token for row in commonest.limit(limit).collect()))
+
+
+def _smoothed_model(texts: DataFrame, vocabulary: Vocabulary, order: int) -> NgramModel:
+    spark, bits = texts.sparkSession, vocabulary.bits
     if not 0 < order * bits < 64:
         raise ValueError(f"With this vocabulary the order must be between 1 and {63 // bits}")
 
