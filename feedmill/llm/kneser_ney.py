@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import log
 
 import numpy as np
@@ -217,6 +218,17 @@ def _smoothed_model(texts: DataFrame, vocabulary: Vocabulary, order: int) -> Ngr
     return NgramModel(vocabulary, order, longest.union(materialize_as_table(others)))
 
 
+def _most_used(table: DataFrame, limit: int) -> pa.Table:
+    """The weights of the `limit` most used n-grams. A histogram first narrows what is ranked."""
+    # The start of a text is never predicted and so has no uses, but every text has it.
+    level = F.coalesce(F.floor(4 * F.log2("uses")), F.lit(2**10))
+    levels = sorted(table.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in levels)
+    lowest = next((row[0] for row, total in zip(levels, totals) if total >= limit), 0)
+    ranked = table.where(level >= lowest).orderBy(F.desc_nulls_first("uses"), "gram")
+    return ranked.limit(limit).drop("uses").toArrow()
+
+
 class _HotWeights:
     """The part of a model that every task holds."""
 
@@ -251,8 +263,8 @@ def perplexities(
     document, which takes the smallest value of each `keep` column.
     """
     table = model.table.where("gram <> 0")
-    hot = table.orderBy(F.desc_nulls_first("uses"), "gram").limit(hot_ngrams).drop("uses")
-    local = per_worker(docs.sparkSession, _HotWeights, model.vocabulary, model.order, hot.toArrow())
+    hot = _most_used(table, hot_ngrams)
+    local = per_worker(docs.sparkSession, _HotWeights, model.vocabulary, model.order, hot)
     schema = "n_tokens long, weight long, others array<long>, repeats array<int>"
     rows = map_texts(docs, lambda texts: local().apply(texts), schema, ["doc_id", *keep])
     rows = materialize_as_table(rows)
