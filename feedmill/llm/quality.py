@@ -7,7 +7,7 @@ not lose a fixed share of its documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.kneser_ney import HOT_NGRAMS, NgramModel, perplexities
@@ -32,26 +32,20 @@ def language_limits(scores: DataFrame, quantile: float, tolerance: float) -> Dat
     """Each `lang`'s perplexity tertiles, `head_limit` and `middle_limit`, and its `limit`.
 
     Quantiles cover all documents, but copies count once, so that no single text sets the limit.
-    They are read from a histogram, which rounds them up by at most 0.1 percent and brings a
-    language of any size down to a few thousand rows.
+    Values are rounded up by at most 0.1 percent first, so that a task holds a few thousand counts
+    for a language of any size.
     """
-    upper_edge = F.exp((F.floor(F.log("perplexity") * BINS_PER_NAT) + 1) / BINS_PER_NAT)
+    rounded = F.exp((F.floor(F.log("perplexity") * BINS_PER_NAT) + 1) / BINS_PER_NAT)
     distinct = scores.select("lang", "n_tokens", "perplexity").distinct()
-    bins = distinct.groupBy("lang", upper_edge.alias("edge")).count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("edge")) / F.sum("count").over(language)
 
     def at(level: float) -> Column:
-        return F.min(F.when(F.col("share") >= level, F.col("edge")))
-
-    return (
-        bins.withColumn("share", share)
-        .groupBy("lang")
-        .agg(
-            at(1 / 3).alias("head_limit"),
-            at(2 / 3).alias("middle_limit"),
-            (at(quantile) * tolerance).alias("limit"),
-        )
+        return F.expr(f"percentile_disc({level!r}D) WITHIN GROUP (ORDER BY rounded)")
+
+    per_language = distinct.withColumn("rounded", rounded).groupBy("lang")
+    return per_language.agg(
+        at(1 / 3).alias("head_limit"),
+        at(2 / 3).alias("middle_limit"),
+        (at(quantile) * tolerance).alias("limit"),
     )
 
 
