@@ -52,10 +52,14 @@ RULES = {
     "|{word}{mark}{mark} {word}{mark}|{word} {mark} {word}|{word}.{word}|www.{word}.{domain}"
     "|{Word}. {Word}. {Word}|{word} at {word}|{Common}. {Word} {word}|{code}|{code}|{word}={code}"
     '|{word} = "{code}"|{CODE}|{stutter}|{stutter}|{Common} {Common} {Common} {Common} {Common}'
-    "|{word}.{mark}{mark}{mark} {LETTER}{mark}{mark}{mark} {Word}{mark}{mark}{mark}",
+    "|{word}.{mark}{mark}{mark} {LETTER}{mark}{mark}{mark} {Word}{mark}{mark}{mark}"
+    "|{headline}|{headline}|{headline}|{LETTER} {mark} {Word} {mark} {word}",
+    "headline": "{Word} {Word}|{Word} {Word} {Word} {Word} {Word} {Word} {Word} {Word} {headline}"
+    "|{Word} {Common} {Word} {Word} {Common} {Common} {headline}|{Word}, {Word}, {headline}",
     "code": "{chunk}{chunk}{chunk}{chunk}|{chunk}{chunk}{code}",
     "chunk": "#{letter}|##{letter}|###{letter}{letter}|####{letter}|{letter}{letter}{number}",
-    "stutter": "{letter}{letter} {common} {letter}{letter}|{letter}{letter} {common} {stutter}",
+    "stutter": "{letter}{letter} {common} {letter}{letter}|{letter}{letter} {common} {stutter}"
+    "|{letter} {letter} {letter} {letter} {stutter}|{word} at at at at {stutter}",
     "common": "the|of|and|a|to|in|is|that|it|for|was|on|with|as|by|at|my|de|la|el|que|der|die|und",
     "plain": "{word}|{word}|{word}|{word}|{common}|{common}|{word},|{word}. {Word}"
     "|{word}. {Common}",
