@@ -35,6 +35,8 @@ ORDER = 3
 VOCABULARY_SIZE = 1000
 HOT_NGRAMS = 500_000
 MAX_BROADCAST_NGRAMS = 1_000_000
+# A prime number of bits that fill 8 MB, and the size of the bitmaps that Spark builds them in.
+PRESENCE_BITS, BITMAP_BYTES = 2**26 - 5, 4096
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
 WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -229,11 +231,21 @@ def _most_used(table: DataFrame, limit: int) -> pa.Table:
     return ranked.limit(limit).drop("uses").toArrow()
 
 
+def _presence_bits(table: DataFrame) -> np.ndarray:
+    """A bit per remainder of `PRESENCE_BITS`. An n-gram whose bit is clear is not in the table."""
+    per_row, bit = 8 * BITMAP_BYTES, F.col("gram") % PRESENCE_BITS
+    bits = np.zeros((PRESENCE_BITS // per_row + 1, BITMAP_BYTES), np.uint8)
+    bitmaps = table.groupBy(F.floor(bit / per_row)).agg(F.bitmap_construct_agg(bit % per_row))
+    for row, bitmap in bitmaps.collect():
+        bits[row] = np.frombuffer(bitmap, np.uint8)
+    return bits.ravel()
+
+
 class _HotWeights:
     """The part of a model that every task holds."""
 
-    def __init__(self, vocabulary: Vocabulary, order: int, table: pa.Table):
-        self._vocabulary, self._order = vocabulary, order
+    def __init__(self, vocabulary: Vocabulary, order: int, table: pa.Table, present: np.ndarray):
+        self._vocabulary, self._order, self._present = vocabulary, order, present
         self._grams = pd.Index(np.append(table["gram"].to_numpy(), 0))
         self._weights = np.append(table["weight"].to_numpy(), 0)
 
@@ -244,6 +256,8 @@ class _HotWeights:
         found = self._grams.get_indexer(grams)
         weights = np.add.reduceat(self._weights.take(found), bounds[:-1] * self._order)
         others = np.flatnonzero(found < 0)
+        bits = grams[others] % PRESENCE_BITS
+        others = others[self._present[bits >> 3] >> (bits & 7) & 1 == 1]
         numbers, distinct = pd.factorize(grams[others])
         owners = np.searchsorted(bounds * self._order, others, "right") - 1
         pairs, repeats = np.unique(owners << 32 | numbers, return_counts=True)
@@ -258,13 +272,14 @@ def perplexities(
     """Give every `doc_id` its `n_tokens`, the end of text included, and its `perplexity`.
 
     The `hot_ngrams` most used n-grams are the keys that would skew a join, so exactly these are
-    broadcast. All other n-grams of the documents are joined to the sharded table. The result does
-    not depend on that split. Rows that share a `doc_id`, null included, are scored as one
-    document, which takes the smallest value of each `keep` column.
+    broadcast. All other n-grams of the documents are joined to the sharded table, unless a bitmap
+    of fixed size shows that it lacks them. The result depends on neither shortcut. Rows that share
+    a `doc_id`, null included, are scored as one document, which takes the smallest value of each
+    `keep` column.
     """
     table = model.table.where("gram <> 0")
-    hot = _most_used(table, hot_ngrams)
-    local = per_worker(docs.sparkSession, _HotWeights, model.vocabulary, model.order, hot)
+    summary = _most_used(table, hot_ngrams), _presence_bits(table)
+    local = per_worker(docs.sparkSession, _HotWeights, model.vocabulary, model.order, *summary)
     schema = "n_tokens long, weight long, others array<long>, repeats array<int>"
     rows = map_texts(docs, lambda texts: local().apply(texts), schema, ["doc_id", *keep])
     rows = materialize_as_table(rows)
