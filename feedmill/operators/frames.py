@@ -92,6 +92,16 @@ def attach(
     return rows.join(materialize_as_table(lookup), condition, how)
 
 
+def chosen_rows(rows: DataFrame, choice: DataFrame, key: str, arrival: str) -> DataFrame:
+    """The wide `rows` whose key is in `choice`, which is worked out from narrow columns first.
+
+    The scan of `rows` then skips all that arrived before the first of the chosen ones.
+    """
+    choice = materialize_as_table(choice.select(key, F.col(arrival).alias("_arrival")))
+    (first,) = choice.agg(F.min("_arrival")).first()
+    return rows.where(F.col(arrival) >= first).join(choice, key, "left_semi")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that a small one leaves no cores idle."""
     with ThreadPoolExecutor() as pool:

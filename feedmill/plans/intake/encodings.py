@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.frames import evaluate_once
-from feedmill.sinks.parquet import append_new, unwritten
+from feedmill.operators.frames import evaluate_once, materialize_as_table
+from feedmill.sinks.parquet import append_new
 from feedmill.sources.feed_files import FILE_COLUMNS
 from feedmill.workspace import Workspace
 
@@ -33,9 +33,9 @@ def land_deliveries(raw: DataFrame, workspace: Workspace) -> DataFrame:
 
     Returns the whole table of landed files, from which validation and loading read.
     """
-    originals = append_new(workspace, "archive/originals", raw, ["file_id"]).read()
-    new = unwritten(workspace, originals, "file_id", "tables/landed_files")
-    return append_new(workspace, "tables/landed_files", decode_deliveries(new), ["file_id"]).read()
+    raw = materialize_as_table(raw)
+    append_new(workspace, "archive/originals", raw, ["file_id"])
+    return append_new(workspace, "tables/landed_files", decode_deliveries(raw), ["file_id"]).read()
 
 
 def encoding_report(landed: DataFrame) -> DataFrame:

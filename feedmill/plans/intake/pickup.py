@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import YEAR
 from feedmill.functions.text import whole
+from feedmill.operators.frames import chosen_rows
 from feedmill.sinks.files import all_deliveries
 from feedmill.sinks.parquet import AppendTable
 from feedmill.sources.feed_files import CONVERTED_FOLDER, FILE_COLUMNS
@@ -65,6 +66,8 @@ class Pickups:
         waiting = planned.join(self.input_area.read().select("file_id"), "file_id", "left_anti")
         if last := until or waiting.agg(F.max("due_date")).first()[0]:
             due = waiting.where(F.col("due_date") <= last)
+            if self.input_area.exists():
+                due = chosen_rows(planned, due, "file_id", "modified_at")
             self.input_area.append_new(due.selectExpr(*FILE_COLUMNS, "due_date AS pickup_date"))
             self._storage.write_text(f"{self._markers}/{last}", "")
         return planned

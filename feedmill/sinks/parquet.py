@@ -5,14 +5,14 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedmill.feeds import FeedTables
 from feedmill.functions.text import sql_name
-from feedmill.operators.frames import cached, literal_rows, run_together
+from feedmill.operators.frames import cached, chosen_rows, literal_rows, run_together
 from feedmill.sources.tables import read_feed_tables
 from feedmill.workspace import Workspace
 
@@ -90,17 +90,24 @@ def append_new(
     return table
 
 
-def unwritten(workspace: Workspace, rows: DataFrame, key: str, *tables: str) -> DataFrame:
-    """Leave out the rows whose `key` one of the tables has, so that they are not parsed again."""
-    for name in tables:
-        rows = AppendTable(workspace, name, f"{key} bigint", [key]).absent(rows)
-    return rows
+def unwritten(
+    workspace: Workspace, rows: DataFrame, key: str, *tables: str, arrival: str | None = None
+) -> DataFrame:
+    """Leave out the rows whose `key` one of the tables has, so that they are not parsed again.
+
+    Of rows older than the first new one, by their `arrival` column or key, only the key is read.
+    """
+    known = [AppendTable(workspace, name, f"{key} bigint", [key]) for name in tables]
+    if not any(table.exists() for table in known):
+        return rows
+    new = reduce(lambda left, table: table.absent(left), known, rows)
+    return chosen_rows(rows, new, key, arrival or key)
 
 
 @contextmanager
 def unhandled_files(workspace: Workspace, job: str, files: DataFrame) -> Iterator[DataFrame]:
     """The files that a job has not seen yet. They count as seen once the block has ended well."""
-    new = unwritten(workspace, files, "file_id", f"state/handled/{job}")
+    new = unwritten(workspace, files, "file_id", f"state/handled/{job}", arrival="modified_at")
     yield new
     append_new(workspace, f"state/handled/{job}", new.select("file_id"), ["file_id"])
 

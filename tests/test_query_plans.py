@@ -14,9 +14,11 @@ from feedmill.plans.loading.rows import Cleaning, by_table
 from feedmill.plans.loading.staging import stage_files
 from feedmill.plans.quality.checks import STANDARD_SUITE, count_span
 from feedmill.session import prepare, setting
+from feedmill.sinks.parquet import unhandled_files
 from feedmill.sources.feed_files import feed_files, parse_csv_files, parse_files, records_of
 from feedmill.sources.log_lines import requests_in
 from feedmill.sources.tables import read_feed_tables, read_table
+from tests.support import landed, write_tables
 
 
 @pytest.fixture
@@ -69,6 +71,15 @@ def test_each_table_reads_only_its_own_staged_rows(spark, awkward_dir, plan_of):
     assert "InMemoryTableScan" not in plan and "decode_json" not in plan
 
 
+def test_a_rerun_does_not_scan_the_content_of_older_files(spark, tmp_path, workspace, plan_of):
+    for day in (3, 4):
+        files = [landed(day, "a.csv", "", f"2025-02-0{day}")]
+        data_dir = write_tables(tmp_path, landed_files=files)
+        with unhandled_files(workspace, "test", read_table(spark, data_dir, "landed_files")) as new:
+            assert [file.file_id for file in new.collect()] == [day]
+    assert "GreaterThanOrEqual(modified_at,2025-02-04" in plan_of(new)
+
+
 def test_json_is_decoded_once(spark, awkward_dir, plan_of):
     files = feed_files(read_table(spark, awkward_dir, "landed_files"))
     plan = plan_of(records_of(parse_files(files).where("verdict = 'valid'")))
