@@ -32,7 +32,8 @@ def poll_logs(workspace: Workspace, log_dir: str, pattern: str = "*.log") -> Non
     tail = LogTail(workspace, _TAILED_LINES, log_dir, pattern)
 
     def keep(changed: DataFrame, poll: int) -> None:
-        write_batch(workspace, _TAILED_LINES, tail.lines(changed), poll, "poll")
+        if not workspace.storage.exists(workspace.path(f"{_TAILED_LINES}/poll={poll}")):
+            write_batch(workspace, _TAILED_LINES, tail.lines(changed), poll, "poll")
 
     tail.poll(keep)
 
