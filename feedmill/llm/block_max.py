@@ -3,7 +3,12 @@
 Broder et al., "Efficient Query Evaluation using a Two-Level Retrieval Process" (2003), and Ding and
 Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). A document is scored in full
 only if the maxima of its lists, and then those of its blocks, reach the score of the k-th best so
-far. Both tests are applied to arrays of documents at a time, in place of one cursor per list.
+far.
+
+As in WAND when it always advances the rarest list, the lists of common words lag behind: they count
+with their maxima when pivots are chosen, and are entered only at pivots that pass the block test.
+Unlike there, lists advance over the whole shard at once instead of one posting at a time, a list
+that stands on a document counts with its true impact, and the most promising pivots go first.
 
 Impacts are whole millionths, so sums are exact in any order and ties are real ties.
 """
