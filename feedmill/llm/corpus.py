@@ -45,7 +45,8 @@ def whole_text(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """A join key that is never null and that tells different texts under one `doc_id` apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
+    # With the type that it has once stored, a join on it leaves a partitioning that can be reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text: long>")
 
 
 def lowest_hashes(rows: DataFrame, limit: int, *columns: str) -> DataFrame:
