@@ -26,6 +26,7 @@ from feedmill.llm.tasks import map_batches, map_texts, per_worker
 
 SPACE_MARK = "▁"
 CACHED_PAIRS = 2**18
+CACHED_WORDS = 500_000
 
 
 def _compatible(ranks: dict, left: str, right: str) -> bool:
@@ -56,7 +57,7 @@ class PieceCodec:
         self._packed = {piece: struct.pack("i", number) for piece, number in ids.items()}
         self._fallback = [struct.pack("i", model.piece_to_id(f"<0x{n:02X}>")) for n in range(256)]
         self._spans_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._words = WordCache()
+        self._words = WordCache(CACHED_WORDS)
         self._matcher = ahocorasick.Automaton()
         for piece in ids:
             self._matcher.add_word(piece, (len(piece) - 1, piece))

@@ -93,6 +93,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(map(typed, columns, fields.types)), schema=fields)
+        # A worker outlives its task, and Arrow would hold on to the task's peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
