@@ -2,6 +2,9 @@
 
 Every stage takes the documents that the one before it kept. Its result is written to the cluster's
 shared folder and read again, so a lost executor costs at most part of one stage.
+
+All stages work on whole texts of any length and turn no rows into no rows. All but the last return
+the columns they were given, whatever these are called.
 """
 
 from __future__ import annotations
@@ -21,13 +24,21 @@ from feedmill.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a language model of the labelled good documents finds too unlikely."""
+    """Drop what a language model of the labelled good documents finds too unlikely.
+
+    Null and blank texts go too. Repeated rows, and rows that share an id or lack one, stay or go
+    together. A null `lang` is a language of its own. Without good labels only blank texts go.
+    """
     trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, train_ngram_model(trusted))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that five or more documents share in only one of them."""
+    """Leave each long line that five or more documents share in only one of them.
+
+    No row goes, even if it loses all its lines, and `n_chars` follows a shortened text. Null and
+    empty texts stay as they are. Rows that share an id or lack one count as one document.
+    """
     shortened = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast("long"))
@@ -36,17 +47,27 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose 4-word SimHash fingerprints link within 4 bits."""
+    """Keep one document of each group whose 4-word SimHash fingerprints link within 4 bits.
+
+    The smallest id stays, null lowest, and only once if its row is repeated. Null and blank texts
+    form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Every row is judged by its own text, so null and empty texts and clean repeated rows stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece `ids`, their number, and the text they decode to."""
+    """Give each document's SentencePiece `ids`, their number, and the text they decode to.
+
+    Every row gives one row with its `doc_id` and no other given column; a null text is empty.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
 
 

@@ -122,8 +122,9 @@ def find_benchmark_passages(
 
     Returns the `keep` columns, `n_words`, `n_hit` (words inside a found window), `item_ids` (sorted
     as strings) and `spans`: the found passages as word numbers and as code point offsets into the
-    original text, ends exclusive. Each row gives one row, also if it is repeated or its id is
-    null; a null text has no words.
+    original text, ends exclusive. Each row gives one row, also if it is repeated or its id is null;
+    a null text has no words. An empty table gives no rows, and a result column replaces a kept one
+    of the same name.
 
     Up to `automaton_text_bytes` the benchmark is broadcast as one automaton, and the documents are
     scanned once without a shuffle. A larger one is cut into parts of about that size; each part

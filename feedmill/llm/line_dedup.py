@@ -199,8 +199,8 @@ def dedupe_lines(
 
     Returns `document` (the row as it came), `kept_text`, `n_lines` and `n_dropped`, one row for
     each row. A null or empty text is one empty line and stays as it is. Rows that share a `doc_id`
-    count as one document; so do those with a null id, which is the smallest. Only hashes are
-    shuffled, until the line numbers to drop are joined to their texts.
+    count as one document; so do those with a null id, which is the smallest. An empty table gives
+    no rows. Only hashes are shuffled, until the line numbers to drop are joined to their texts.
     """
     history = LineHistory(docs.sparkSession)
     lines = materialize_as_table(hash_lines(docs, min_length))

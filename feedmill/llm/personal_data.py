@@ -209,7 +209,8 @@ def find_personal_data(
     `redacted`, the text with `<kind>` in place of each span.
 
     Each row gives one row, also if it is repeated or its id is null, and a null or empty text has
-    no spans. Nothing is shuffled; only the tagger is broadcast.
+    no spans. An empty table gives no rows, and a result column replaces a kept one of the same
+    name. Nothing is shuffled; only the tagger is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(partial(_all_spans, tagger))
 

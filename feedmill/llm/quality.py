@@ -64,7 +64,7 @@ def classify_quality(
     `keep`: whether the whole text exceeds the limit by no more than `slack_nats`. Equal texts get
     the same verdict. A null or blank text is never kept and counts for no quantile, and a null
     `lang` is a language of its own. Rows that share a `doc_id`, null included, are judged together
-    as one document.
+    as one document. An empty table gives no rows, and other columns are ignored.
     """
     is_blank = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     flagged = docs.select("doc_id", "text", "lang", is_blank.alias("is_blank"))

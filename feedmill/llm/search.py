@@ -75,7 +75,8 @@ def build_index(
 
     Words are lower-cased runs of letters, digits and non-ASCII characters. A null or empty text
     counts as a document without words, repeated rows count as separate documents, and rows with a
-    null id are left out. Shards hold no corpus statistics, so the union of two indexes is one.
+    null id are left out. An empty table gives no rows, and other columns are ignored. Shards hold
+    no corpus statistics, so the union of two indexes is one.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", whole_text().alias("text"))
     shards = map_batches(texts, partial(_shards, shard_text_bytes), SHARD_SCHEMA)

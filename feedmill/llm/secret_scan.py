@@ -220,7 +220,7 @@ def find_secrets(
     different kinds may overlap.
 
     Each row gives one row, also if it is repeated or its id is null, and a null or empty text has
-    no spans. Nothing is shuffled.
+    no spans. An empty table gives no rows, and other columns are ignored. Nothing is shuffled.
     """
 
     def has_long_value(match: Column) -> Column:

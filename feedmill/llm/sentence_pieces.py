@@ -127,7 +127,8 @@ def encode_pieces(
 
     Returns the `keep` columns, `ids` and `n_tokens`; `with_decoded` adds `decoded`, the text that
     the ids decode to. Each row gives one row, also if it is repeated or its id is null, and a null
-    or empty text has no ids. Nothing is shuffled; only the model file is broadcast.
+    or empty text has no ids. An empty table gives no rows, and a result column replaces a kept one
+    of the same name. Nothing is shuffled; only the model file is broadcast.
     """
     codec = per_worker(docs.sparkSession, PieceCodec, Path(model_file).read_bytes())
 

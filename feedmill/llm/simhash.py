@@ -167,7 +167,8 @@ def simhash_components(
     is one shingle; a null or blank text has fingerprint zero and links like any other. Documents
     link if their fingerprints differ in at most `max_distance` bits, and `component_id` is the
     smallest `doc_id` that links lead to. Repeated rows stay repeated and rows that share an id are
-    judged each by its own text. Rows with a null id are left out.
+    judged each by its own text. Rows with a null id are left out. An empty table gives no rows, and
+    other columns are ignored.
 
     Copies are reduced to one point before the join, and no text is shuffled.
     """

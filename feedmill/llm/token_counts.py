@@ -258,8 +258,9 @@ def count_tokens(
 
     Returns the `keep` columns, `n_bytes`, `n_tokens` and `over_limit` (more than `limit` tokens).
     No special token is added; one that is spelled out in a text counts once. Each row gives one
-    row, also if it is repeated or its id is null, and a null or empty text has no tokens. Nothing
-    is shuffled; only the tokenizer file and a table of character kinds are broadcast.
+    row, also if it is repeated or its id is null, and a null or empty text has no tokens. An empty
+    table gives no rows, and a result column replaces a kept one of the same name. Nothing is
+    shuffled; only the tokenizer file and a table of character kinds are broadcast.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _parse(definition)

@@ -96,8 +96,8 @@ def write_token_store(
 
     Documents lie in ascending `doc_id` order, null first. Every row is a document of its own; rows
     that share an id are ordered by a hash of their text. A null or empty text is just `end_id`, a
-    long text is never cut and may make its shard larger, and no rows give an empty store. The
-    texts are shuffled once, into id ranges.
+    long text is never cut and may make its shard larger, and no rows give an empty store. Other
+    columns are ignored. The texts are shuffled once, into id ranges.
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
