@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import string
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, batched, pairwise
 from pathlib import Path
@@ -44,12 +45,15 @@ WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+WORD_SPLITS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 IS_LETTER = byte_set(string.ascii_letters.encode())
 
 
@@ -63,14 +67,26 @@ class TextEncoder:
         self._words = WordCache()
         steps = json.loads(definition)
         normalizers = (steps["normalizer"] or {}).get("normalizers")
-        splits = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
-        by_word = normalizers == WORD_NORMALIZERS and splits[:1] == [WORD_SPLIT]
-        specials = "".join(token["content"] for token in steps["added_tokens"])
-        may_cut = ~byte_set(specials.encode()) & by_word
+        splits = (steps["pre_tokenizer"] or {}).get("pretokenizers")
+        specials = [token["content"] for token in steps["added_tokens"]]
+        is_known = normalizers == WORD_NORMALIZERS and splits == WORD_SPLITS
+        self._by_word = is_known and not any(special.strip().isalpha() for special in specials)
+        may_cut = ~byte_set("".join(specials).encode()) & self._by_word
         self._is_space = byte_set(string.whitespace.encode()) & may_cut
         self._is_mark = byte_set(string.punctuation.encode()) & may_cut
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Lower-casing is all that the steps before the model do to a word of plain letters."""
+        bare = [word.lstrip().lower() if self._by_word else b"" for word in words]
+        others = self._encode_fully([w for w, letters in zip(words, bare) if not letters.isalpha()])
+        tokenize = self._tokenizer.model.tokenize
+        for letters in bare:
+            if letters.isalpha():
+                yield array("i", [token.id for token in tokenize(letters.decode())]).tobytes()
+            else:
+                yield next(others)
+
+    def _encode_fully(self, words: list[bytes]) -> Iterator[bytes]:
         for group in batched(map(bytes.decode, words), WORDS_PER_CALL):
             found = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, np.int32).tobytes()
@@ -116,7 +132,7 @@ def write_token_store(
                 lists(batch["doc_id"], [0, len(batch)]),
                 [np.diff(bounds) + 1],
                 [grammar.sequence.itemsize],
-                *([array.astype(f"<u{array.itemsize}").tobytes()] for array in grammar),
+                *([values.astype(f"<u{values.itemsize}").tobytes()] for values in grammar),
             ]
             offset += len(ids)
 
