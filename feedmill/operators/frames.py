@@ -98,7 +98,9 @@ def chosen_rows(rows: DataFrame, choice: DataFrame, key: str, arrival: str) -> D
     The scan of `rows` then skips all that arrived before the first of the chosen ones.
     """
     choice = materialize_as_table(choice.select(key, F.col(arrival).alias("_arrival")))
-    (first,) = choice.agg(F.min("_arrival")).first()
+    # As text, a time does not pass through the local time zone on its way back.
+    (first,) = choice.agg(F.min("_arrival").cast("string")).first()
+    first = F.lit(first).cast(rows.schema[arrival].dataType)
     return rows.where(F.col(arrival) >= first).join(choice, key, "left_semi")
 
 

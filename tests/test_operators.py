@@ -14,6 +14,7 @@ from feedmill.operators.latest import greatest_per_key
 from feedmill.operators.ordered import look_back
 from feedmill.operators.throttle import CROWDED_BLOCK, candidates, throttle
 from feedmill.session import setting
+from feedmill.sinks import ledger
 from feedmill.sinks.parquet import append_new
 from feedmill.sinks.versioned import (
     CurrentStateTable,
@@ -102,6 +103,16 @@ def test_an_append_ignores_the_task_files_of_a_killed_run(spark, workspace):
     assert_rows(append_new(workspace, "numbers", rows, ["id"]).read(), [(0,), (1,), (2,)])
 
 
+def test_the_ledger_is_compacted_without_forgetting_anything(spark, workspace, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_OPEN_COMMITS", 2)
+    for file_id, job in enumerate("abaab"):
+        ledger.commit_load(workspace, job, literal_rows(spark, "file_id bigint", [(file_id,)]))
+    entries = ledger.loaded_inputs(workspace)
+    assert_rows(entries.select("file_id", "job"), enumerate("abaab"))
+    assert len({file.rpartition("/")[0] for file in entries.inputFiles()}) == 1
+    assert ledger.next_batch(workspace, "a") == "a_3"
+
+
 def test_a_versioned_table_ignores_failed_and_repeated_versions(spark, workspace):
     schema, monday, tuesday = "day date, n bigint", date(2025, 2, 3), date(2025, 2, 4)
     table = VersionedTable(workspace, "totals", schema, "day")
