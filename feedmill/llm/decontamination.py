@@ -7,25 +7,27 @@ is found whatever its case, punctuation and line breaks, and however much of the
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from math import ceil
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.arrays import code_point_offsets
+from feedmill.llm.aho_corasick import OTHER, Automaton
+from feedmill.llm.arrays import code_point_offsets, translate
 from feedmill.llm.corpus import row_key, whole_text
 from feedmill.llm.tasks import map_texts, per_worker
-from feedmill.llm.words import FOLDED
+from feedmill.llm.words import IN_WORD, split_words
 from feedmill.operators.frames import materialize_as_table, union_all
 
 WINDOW_WORDS = 10
-# An automaton takes about 400 times the room of the text it is built from.
-AUTOMATON_TEXT_BYTES = 1024**2
+# An automaton takes about 30 times the room of the text it is built from.
+AUTOMATON_TEXT_BYTES = 8 * 1024**2
 
 SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}"
@@ -44,56 +46,62 @@ def _joined(spans: list[Span]) -> list[Span]:
     return passages
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    words = split_words(pc.ascii_lower(texts))
+    return words.values, words.offsets.to_numpy()
+
+
+def _located(text: pa.StringScalar, first_words: np.ndarray, end_words: np.ndarray) -> list[Span]:
+    """Runs of normalised words with the code point offsets that they have in the original."""
+    data = np.frombuffer(text.as_buffer(), np.uint8)
+    edges = code_point_offsets(data, np.flatnonzero(np.diff(np.pad(translate(data, IN_WORD), 1))))
+    columns = first_words, end_words, edges[2 * first_words], edges[2 * end_words - 1]
+    return list(zip(*(column.tolist() for column in columns)))
+
+
 class WindowMatcher:
-    """The automaton over all windows of some test items."""
-
-    def __init__(self, items: list[tuple[str | None, str]], window: int):
-        self._folded = FOLDED.tobytes()
-        holders = defaultdict(set)
-        for item_id, text in items:
-            words = text.encode().translate(self._folded).split()
-            for first in range(max(len(words) - window + 1, bool(words))):
-                holders[self._spelled(words[first : first + window])].add(item_id)
-        self._holders = [item_ids - {None} for item_ids in holders.values()]
-        self._lengths = np.array([pattern.count(" ") - 1 for pattern in holders])
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(holders):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
-
-    @staticmethod
-    def _spelled(words: list[bytes]) -> str:
-        """A character per byte, with a space on both sides so that only whole words match."""
-        return f" {b' '.join(words).decode('latin-1')} "
-
-    def scan(self, text: bytes) -> tuple[int, set[str], list[Span]]:
-        """The number of words, the items found, and every occurrence of a window."""
-        folded = text.translate(self._folded)
-        words = folded.split()
-        matches = list(self._automaton.iter(self._spelled(words))) if self._holders else []
-        if not matches:
-            return len(words), set(), []
-        closing_spaces, windows = np.array(matches).T
-        in_word = np.frombuffer(b" " + folded + b" ", np.uint8) != ord(" ")
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-        last = np.searchsorted(np.cumsum(edges[1::2] - edges[::2] + 1), closing_spaces)
-        first = last + 1 - self._lengths[windows]
-        edges = code_point_offsets(np.frombuffer(text, np.uint8), edges)
-        spans = np.column_stack([first, last + 1, edges[2 * first], edges[2 * last + 1]])
-        items = set().union(*(self._holders[number] for number in np.unique(windows)))
-        return len(words), items, list(map(tuple, spans.tolist()))
+    """The automaton over all windows of some test items, given as `item_id` and `text`."""
+
+    def __init__(self, items: pa.Table, window: int):
+        words, bounds = _words(items["text"].combine_chunks())
+        numbered, sizes = words.dictionary_encode(), np.diff(bounds)
+        owners = np.repeat(np.arange(len(items)), sizes)
+        lengths = np.minimum(sizes, window)[owners]
+        starts = np.flatnonzero(np.arange(len(words)) + lengths <= bounds[owners + 1])
+        self._automaton = Automaton(numbered.indices.to_numpy() + 1, starts, lengths[starts])
+        self._holders = np.sort(pd.unique(self._automaton.finals << 32 | owners[starts]))
+        self._vocabulary, self._item_ids = numbered.dictionary, items["item_id"].to_pylist()
+
+    def _items_with(self, states: np.ndarray) -> set[str]:
+        states = np.unique(states)
+        ranges = zip(*self._holders.searchsorted([states << 32, states + 1 << 32]))
+        holders = np.concatenate([self._holders[low:high] for low, high in ranges]) & 0xFFFFFFFF
+        return {self._item_ids[number] for number in np.unique(holders)} - {None}
+
+    def scan(self, texts: pa.Array) -> Iterator[tuple[int, set[str], list[Span]]]:
+        """For each text: its number of words, the items found, and every occurrence of a window."""
+        words, bounds = _words(texts)
+        symbols = pc.add(pc.index_in(words, self._vocabulary), 1).fill_null(OTHER).to_numpy()
+        lasts, states = self._automaton.matches(np.insert(symbols, bounds[1:], OTHER))
+        starts = bounds + np.arange(len(bounds))
+        ranges = pairwise(lasts.searchsorted(starts).tolist())
+        for number, (n_words, (low, high)) in enumerate(zip(np.diff(bounds).tolist(), ranges)):
+            if low == high:
+                yield n_words, set(), []
+                continue
+            end_words, found = lasts[low:high] - starts[number] + 1, states[low:high]
+            spans = _located(texts[number], end_words - self._automaton.depths(found), end_words)
+            yield n_words, self._items_with(found), spans
 
 
 def _scan(
     docs: DataFrame, items: DataFrame, window: int, keep: Sequence[str], inputs: Sequence[str] = ()
 ) -> DataFrame:
-    texts = list(map(tuple, items.collect()))
-    matcher = per_worker(docs.sparkSession, WindowMatcher, texts, window)
+    matcher = per_worker(docs.sparkSession, WindowMatcher, items.toArrow(), window)
 
     def findings(texts: pa.Array, earlier: pa.Array | None) -> Iterator[tuple]:
         carried = [None] * len(texts) if earlier is None else earlier.to_pylist()
-        for text, before in zip(texts.cast(pa.large_binary()).to_pylist(), carried):
-            n_words, item_ids, spans = matcher().scan(text)
+        for (n_words, item_ids, spans), before in zip(matcher().scan(texts), carried):
             if before:
                 item_ids.update(before["item_ids"])
                 spans += [tuple(span.values()) for span in before["spans"]]

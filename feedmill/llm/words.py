@@ -17,9 +17,6 @@ IS_CAPITAL = byte_set(string.ascii_uppercase.encode())
 IS_BLANK = byte_set(b" \t\r\v\f")
 IN_WORD = IS_LETTER | IS_DIGIT
 
-# Every byte as it is compared: A-Z in lower case, and a space for all that separates words.
-FOLDED = np.where(IN_WORD, np.arange(256) + 32 * IS_CAPITAL, ord(" ")).astype(np.uint8)
-
 _BLANK, _LETTER, _DIGIT, _MARK = range(4)
 _KINDS = np.select([IS_BLANK, IS_LETTER, IS_DIGIT], [_BLANK, _LETTER, _DIGIT], _MARK).astype("u1")
 

@@ -1,8 +1,10 @@
 import re
 from random import Random
 
+import numpy as np
 import pytest
 
+from feedmill.llm.aho_corasick import Automaton
 from feedmill.llm.decontamination import drop_contaminated, find_benchmark_passages
 from feedmill.operators.frames import literal_rows
 from tests.llm.samples import (
@@ -55,6 +57,22 @@ def test_hits_are_those_of_trying_every_window(spark, automaton_text_bytes):
     assert_rows(found.drop("spans"), [(doc_id, *overlap(text, items)) for doc_id, text in docs])
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_automaton_finds_nested_and_overlapping_patterns(seed):
+    random = np.random.default_rng(seed)
+    symbols, text = random.integers(1, 3, 80), random.choice(3, 1500, p=[0.02, 0.49, 0.49])
+    starts, lengths = random.integers(68, size=25), random.integers(1, 13, 25)
+    automaton = Automaton(symbols, starts, lengths)
+    expected = {
+        (end - 1, final)
+        for start, length, final in zip(starts, lengths, automaton.finals)
+        for end in range(length, len(text) + 1)
+        if (text[end - length : end] == symbols[start : start + length]).all()
+    }
+    assert sorted(zip(*automaton.matches(text))) == sorted(expected)
+    assert list(automaton.depths(automaton.finals)) == list(lengths)
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 é: WHAT is  the café's name?\n— It is\tLe Rêve! (not the cafés)"
     items = [("q1", "What is the café's name", "le Rêve")]
