@@ -6,7 +6,7 @@ file loads whole or not at all therefore costs no shuffle, whatever the number o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +137,7 @@ def parse_repaired_files(files: DataFrame) -> DataFrame:
     return _with_verdict(repaired)
 
 
-def records_of(parsed: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
+def records_of(parsed: DataFrame, file_columns: Sequence[str] = ()) -> DataFrame:
     """One row per record of parsed files, its fields as parallel arrays `names` and `cells`.
 
     If `file_columns` are asked for too, a file without records gives one row to carry them.
