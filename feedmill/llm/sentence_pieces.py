@@ -25,8 +25,11 @@ from feedmill.llm.subwords import WordCache, merged
 from feedmill.llm.tasks import map_batches, map_texts, per_worker
 
 SPACE_MARK = "▁"
-CACHED_PAIRS = 2**18
-CACHED_WORDS = 500_000
+
+# With these, an encoder stays below 200 MB. They change its speed, never its result.
+CACHED_PAIRS = 2**17
+CACHED_WORDS = 300_000
+ENCODED_BYTES = 1024**2
 
 
 def _compatible(ranks: dict, left: str, right: str) -> bool:
@@ -137,7 +140,7 @@ def encode_pieces(
         return [ids, ids.value_lengths(), *([codec().decode(ids)] if with_decoded else [])]
 
     schema = "ids array<int>, n_tokens long" + (", decoded string" if with_decoded else "")
-    return map_texts(docs, annotate, schema, keep)
+    return map_texts(docs, annotate, schema, keep, batch_bytes=ENCODED_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
