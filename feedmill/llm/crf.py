@@ -3,31 +3,43 @@
 Lafferty, McCallum and Pereira, "Conditional Random Fields" (2001). Sequences lie end to end and are
 delimited by `bounds`. Their tokens are reordered by position, so that one NumPy step of the forward
 pass advances every sequence that is long enough, without padding.
+
+For decoding, a long sequence is cut into lanes that run side by side. A lane soon forgets the
+scores that it began with, so it starts from a guess and is run again only while what its neighbour
+hands on still changes (Maleki, Musuvathi and Mytkowicz, "Parallelizing Dynamic Programming Through
+Rank Convergence", 2014). The result is that of one pass over the whole sequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from feedmill.llm.arrays import bounds_of
+from feedmill.llm.arrays import bounds_of, run_bounds
 
 EPOCHS = 6
 SEQUENCES_PER_UPDATE = 64
 LEARNING_RATE = 0.3
 WEIGHT_DECAY = 0.003
 
+# Decoding sums whole multiples of this, so a score is as exact late in a sequence as early.
+SCORE_UNIT = 2**-12
+LANE_LENGTH = 256
+LANES_PER_SWEEP = 4096
+GUESSING_PASSES = 3
+
+type Sweep = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-def _by_position(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
+
+def _by_position(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """The tokens ordered by position, longest sequence first, and where each position starts."""
-    lengths = np.diff(bounds)
     widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     starts = bounds_of(widths)
     position = np.repeat(np.arange(len(widths)), widths)
-    longest_first = bounds[np.argsort(-lengths, kind="stable")]
+    longest_first = firsts[np.argsort(-lengths, kind="stable")]
     return longest_first[np.arange(len(position)) - starts[position]] + position, starts.tolist()
 
 
@@ -38,6 +50,38 @@ def _steps(starts: list[int], direction: int = 1) -> Iterator[tuple[slice, slice
         yield slice(before, before + end - start), slice(start, end)
 
 
+def _emissions(weights: np.ndarray, features: np.ndarray, order: np.ndarray) -> np.ndarray:
+    scores = weights.take(features[0].take(order), axis=0)
+    for template in features[1:]:
+        scores += weights.take(template.take(order), axis=0)
+    return scores
+
+
+def _sweep_lanes(sweep: Sweep, bounds: np.ndarray, direction: int, n_labels: int) -> None:
+    """Run every lane until it has been run with the scores that its neighbour hands on.
+
+    `sweep` takes the first tokens, lengths and received scores of some lanes, longest first. Where
+    guesses keep failing, a sequence goes on one lane at a time, so the work stays linear.
+    """
+    counts = -(-np.diff(bounds) // LANE_LENGTH)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    firsts = bounds[owners] + LANE_LENGTH * (np.arange(len(owners)) - bounds_of(counts)[owners])
+    lengths = np.diff(firsts, append=bounds[-1])
+    has_heir = np.append(owners, -1)[np.arange(len(owners)) + direction] == owners
+    received = np.zeros((len(owners), n_labels), np.int32)
+    is_stale, passes = np.ones(len(owners), bool), 0
+    while len(stale := np.flatnonzero(is_stale)[::direction]):
+        if (passes := passes + 1) > GUESSING_PASSES:
+            stale = stale[run_bounds(owners[stale])[:-1]]
+        stale = stale[np.argsort(-lengths[stale], kind="stable")]
+        for lanes in np.split(stale, range(LANES_PER_SWEEP, len(stale), LANES_PER_SWEEP)):
+            handed = sweep(firsts[lanes], lengths[lanes], received[lanes])[has_heir[lanes]]
+            heirs = lanes[has_heir[lanes]] + direction
+            is_stale[lanes] = False
+            is_stale[heirs] |= (received[heirs] != handed).any(axis=1)
+            received[heirs] = handed
+
+
 @dataclass
 class ChainField:
     """`weights[feature, label]` scores a token, and `transitions[label, next label]` a step."""
@@ -45,32 +89,43 @@ class ChainField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def _emissions(self, features: np.ndarray, order: np.ndarray) -> np.ndarray:
-        scores = self.weights.take(features[0], axis=0)
-        for template in features[1:]:
-            scores += self.weights.take(template, axis=0)
-        return scores.take(order, axis=0)
-
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The best labels of all sequences, by Viterbi. `features` is [template, token]."""
-        order, starts = _by_position(bounds)
-        best = np.ascontiguousarray(self._emissions(features, order).T)
-        for before, here in _steps(starts):
-            best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        path = np.empty(len(order), np.intp)
-        for before, here in _steps(starts, -1):
-            path[here] = best[:, here].argmax(axis=0)
-            best[:, before] += self.transitions.take(path[here], axis=1)
-        firsts = slice(np.count_nonzero(np.diff(bounds)))
-        path[firsts] = best[:, firsts].argmax(axis=0)
-        labels = np.empty_like(path)
-        labels[order] = path
+        weights = np.rint(self.weights / SCORE_UNIT).astype(np.int32)
+        transitions = np.rint(self.transitions / SCORE_UNIT).astype(np.int32)
+        best = np.empty((features.shape[1], len(transitions)), np.int32)
+        labels = np.empty(len(best), np.intp)
+
+        def onward(scores: np.ndarray) -> np.ndarray:
+            return (scores[:, None] + transitions[:, :, None]).max(axis=0)
+
+        def score(firsts: np.ndarray, lengths: np.ndarray, received: np.ndarray) -> np.ndarray:
+            order, starts = _by_position(firsts, lengths)
+            scores = np.ascontiguousarray(_emissions(weights, features, order).T)
+            scores[:, : len(firsts)] += received.T
+            for before, here in _steps(starts):
+                scores[:, here] += onward(scores[:, before])
+            best[order] = scores.T
+            handed = onward(np.ascontiguousarray(best[firsts + lengths - 1].T))
+            return (handed - handed.max(axis=0)).T
+
+        def trace_back(firsts: np.ndarray, lengths: np.ndarray, received: np.ndarray) -> np.ndarray:
+            order, starts = _by_position(firsts, lengths)
+            scores = best.take(order, axis=0)
+            scores[np.take(starts, lengths - 1) + np.arange(len(firsts))] += received
+            for before, here in _steps(starts, -1):
+                scores[before] += transitions.T.take(scores[here].argmax(axis=1), axis=0)
+            labels[order] = scores.argmax(axis=1)
+            return transitions.T[labels[firsts]]
+
+        _sweep_lanes(score, bounds, 1, len(transitions))
+        _sweep_lanes(trace_back, bounds, -1, len(transitions))
         return labels
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's label probabilities, and the expected number of each step."""
-        order, starts = _by_position(bounds)
-        scores = self._emissions(features, order).astype(np.float64)
+        order, starts = _by_position(bounds[:-1], np.diff(bounds))
+        scores = _emissions(self.weights, features, order).astype(np.float64)
         local, step = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)
         forward, backward, taken = local.copy(), np.ones_like(local), np.zeros(step.shape)
         scale = np.ones((len(local), 1))

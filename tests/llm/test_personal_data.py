@@ -6,6 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from feedmill.llm import crf
 from feedmill.llm.arrays import bounds_of
 from feedmill.llm.crf import ChainField
 from feedmill.llm.personal_data import find_personal_data, pattern_spans, train_span_tagger
@@ -81,6 +82,39 @@ def test_viterbi_and_marginals_agree_with_trying_every_path():
         assert chances[start:end] == pytest.approx(expected)
 
 
+def token_by_token(field, features):
+    """Textbook Viterbi over one sequence."""
+    emissions, pointers = field.weights[features].sum(axis=0), []
+    best = emissions[0]
+    for scores in emissions[1:]:
+        steps = best[:, None] + field.transitions
+        pointers.append(steps.argmax(axis=0))
+        best = steps.max(axis=0) + scores
+    path = [best.argmax()]
+    for came_from in reversed(pointers):
+        path.append(came_from[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("cycle_bonus", [0, 50])
+def test_cutting_sequences_into_lanes_changes_no_label(monkeypatch, cycle_bonus):
+    """With a bonus for cycling through the labels, no lane ever forgets how it was entered."""
+    monkeypatch.setattr(crf, "LANES_PER_SWEEP", 5)
+    random, bounds = np.random.default_rng(2), bounds_of([5000, 0, 256, 1, 257, 2048, 0])
+    cycle = cycle_bonus * np.roll(np.eye(3), 1, axis=1)
+    field = ChainField(random.integers(-2, 3, (7, 3)) / 8, random.integers(4, size=(3, 3)) + cycle)
+    features = random.integers(7, size=(2, bounds[-1]))
+    labels = field.decode(features, bounds)
+    for start, end in pairwise(np.unique(bounds)):
+        assert list(labels[start:end]) == token_by_token(field, features[:, start:end])
+
+
+def test_slight_evidence_still_counts_at_the_end_of_a_very_long_line():
+    field = ChainField(np.float32([[40, 0], [0, 0.25]]), np.zeros((2, 2), np.float32))
+    features = np.append(np.zeros(400_000, int), 1)[None]
+    assert np.array_equal(field.decode(features, bounds_of([features.size])), features[0])
+
+
 def test_held_out_examples_are_tagged_accurately(spark, tagger):
     held_out = starter_examples(spark, 600, seed=99).withColumnRenamed("spans", "labelled")
     rows = find_personal_data(held_out, tagger, keep=["labelled"]).collect()
