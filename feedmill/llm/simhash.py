@@ -74,22 +74,30 @@ def _segment_counts(bits: Column) -> Column:
 
 
 def _cells(points: DataFrame, max_distance: int) -> DataFrame:
+    """Each point's `cell` in each grid, and its `subcell` by the counts of one-bit segments."""
     placed = points.withColumn("grid", F.explode(F.lit(np.array(grid_masks(max_distance)))))
-    corner = _segment_counts(F.col("fingerprint")).bitwiseAND(F.col("grid"))
-    return placed.select(F.xxhash64("grid", corner).alias("cell"), "fingerprint")
+    bits = F.col("fingerprint").bitwiseAND(F.col("grid"))
+    cell = F.xxhash64("grid", _segment_counts(bits))
+    return placed.select(cell.alias("cell"), F.xxhash64(cell, bits).alias("subcell"), "fingerprint")
 
 
-def _tiles(points: DataFrame, max_distance: int, slice_points: int) -> DataFrame:
-    """Put the points into groups of bounded size, such that any two of a cell meet in one.
+def tile_points(points: DataFrame, max_distance: int, slice_points: int) -> DataFrame:
+    """Put the points into groups of bounded size, such that any two near ones meet in one.
 
-    A crowded cell is cut into slices, and every two slices make a tile. A sample decides only how
-    many slices there are; all points go into them.
+    A grid has room for some millions of unrelated points, so billions crowd every cell. A crowded
+    cell falls apart into its subcells, which copies no point and loses no link: in the grid that
+    leaves out the segments in which two points differ, they share a subcell too. A subcell that is
+    still crowded is cut into slices, and every two slices make a tile. A sample decides only what
+    is crowded and how many slices there are; all points go into them.
     """
     one_in = max(slice_points // SAMPLES_PER_SLICE, 1)
-    sample = points.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
-    sizes = _cells(sample, max_distance).groupBy("cell").count()
-    crowded = sizes.select("cell", F.ceil(F.col("count") * one_in / slice_points).alias("slices"))
-    cells = attach(_cells(points, max_distance), crowded.where("slices > 2"), ["cell"], "left")
+    sample = _cells(points.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0), max_distance)
+    sizes = sample.selectExpr("stack(2, cell, subcell) AS cell").groupBy("cell").count()
+    sliced = sizes.select("cell", F.ceil(F.col("count") * one_in / slice_points).alias("slices"))
+    crowded = materialize_as_table(sliced.where("slices > 2"))
+    coarse = _cells(points, max_distance).join(crowded, "cell", "left")
+    cells = coarse.selectExpr("if(slices IS NULL, cell, subcell) AS cell", "fingerprint")
+    cells = cells.join(crowded, "cell", "left")
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     paired = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
@@ -136,7 +144,7 @@ def fingerprint_groups(
     points: DataFrame, max_distance: int = MAX_DISTANCE, slice_points: int = SLICE_POINTS
 ) -> DataFrame:
     """Add `group` to rows with distinct `fingerprint`s: the lowest one that links lead to."""
-    tiles = _tiles(points.select("fingerprint"), max_distance, slice_points)
+    tiles = tile_points(points.select("fingerprint"), max_distance, slice_points)
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
     embedded = ordered.withColumn("counts", _segment_counts(F.col("fingerprint")))
     links = map_batches(embedded, partial(_link_partition, max_distance), "one long, other long")

@@ -75,6 +75,15 @@ def test_no_link_is_lost_when_crowded_cells_are_sliced(spark, max_distance, slic
     )
 
 
+def test_unrelated_points_that_crowd_a_cell_are_parted_without_being_copied(spark):
+    random = Random(1)
+    points = {signed(sum(random.choice((1, 2)) << 2 * n for n in range(32))) for _ in range(1000)}
+    tiles = simhash.tile_points(literal_rows(spark, "fingerprint long", zip(points)), 4, 32)
+    rows, largest = tiles.groupBy("tile").count().agg(F.sum("count"), F.max("count")).first()
+    assert rows == len(points) * len(simhash.grid_masks(4))
+    assert largest <= 4
+
+
 def test_some_grid_leaves_out_any_four_segments():
     masks = simhash.grid_masks(4)
     for segments in combinations(range(32), 4):
