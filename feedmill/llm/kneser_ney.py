@@ -2,9 +2,13 @@
 
 Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
+The vocabulary is open: every token stands for itself, under a 64-bit hash. A context backs off to
+ever fewer tokens, then to the shape of the last one, then to nothing, and at last the token is
+spelled out. So an unseen word costs the more, the less it looks like the known ones.
+
 The model is a table of n-grams, each with one additive weight: how much likelier it makes its last
 token than backing off would, plus the cost of backing off from it as a context. The log-probability
-of a document is then a constant per token plus the weights of all its n-grams that the table has,
+of a document is then that of its spellings plus the weights of all its n-grams that the table has,
 so scoring is a single join and a sum, whatever the order of the model.
 """
 
@@ -15,26 +19,27 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
-from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.arrays import lists, run_bounds
+from feedmill.llm.arrays import bounds_of, flat_bytes, lists
 from feedmill.llm.corpus import whole_text
-from feedmill.llm.tasks import BATCH_BYTES, map_batches, map_texts, per_worker, rebatch
+from feedmill.llm.spelling import SpellingModel, train_spelling_model
+from feedmill.llm.tasks import map_batches, map_texts, per_worker, rebatch
 from feedmill.llm.words import N_SHAPES, tokenize
 from feedmill.operators.frames import materialize_as_table, union_all
 from feedmill.session import setting
 
 ORDER = 3
-VOCABULARY_SIZE = 1000
 HOT_NGRAMS = 500_000
-MAX_BROADCAST_NGRAMS = 1_000_000
+# Every token turns into several 64-bit keys, so texts are taken in small batches.
+BATCH_BYTES = 1024**2
 # A prime number of bits that fill 8 MB, and the size of the bitmaps that Spark builds them in.
 PRESENCE_BITS, BITMAP_BYTES = 2**26 - 5, 4096
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
@@ -42,81 +47,101 @@ WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Token numbers. Shapes follow, and then the words of the vocabulary.
-BEGIN, END, ECHO, FIRST_SHAPE = 1, 2, 3, 4
-FIRST_WORD = FIRST_SHAPE + N_SHAPES
+# No token of a text is empty or holds a blank, so these spellings are free.
+BEGIN, END, ECHO = "\t", "", " "
+BEGIN_SHAPE, END_SHAPE, ECHO_SHAPE = range(N_SHAPES, N_SHAPES + 3)
 
+# The seed and the primes of Spark's `xxhash64`. The seed is the key of the empty context.
+EMPTY_KEY = 42
+_PRIME_1, _PRIME_2, _PRIME_3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_PRIME_4, _PRIME_5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Frequent tokens stand for themselves, and the others for their shape.
 
-    That makes the model judge how a text is written rather than what it is about. A rare token
-    that repeats one of the two before it is an `ECHO`, so that loops do not pass for prose.
-    """
+def _extended(keys: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    """Spark's `xxhash64(..., value)` of longs, given the keys that `xxhash64(...)` makes."""
+    mixed = values.view(np.uint64) * _PRIME_2
+    mixed = (mixed << 31 | mixed >> 33) * _PRIME_1
+    mixed ^= np.atleast_1d(keys).view(np.uint64) + (_PRIME_5 + 8)
+    mixed = (mixed << 27 | mixed >> 37) * _PRIME_1 + _PRIME_4
+    mixed = (mixed ^ mixed >> 33) * _PRIME_2
+    mixed = (mixed ^ mixed >> 29) * _PRIME_3
+    return (mixed ^ mixed >> 32).view(np.int64)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's bytes and their places."""
+    data, bounds = flat_bytes(words)
+    places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    sums = bounds_of(_extended(EMPTY_KEY, places << 8 | data))
+    return _extended(EMPTY_KEY, np.diff(sums[bounds]))
 
-    words: tuple[str, ...]
-
-    @property
-    def bits(self) -> int:
-        return (FIRST_WORD + len(self.words)).bit_length()
-
-    @property
-    def n_outcomes(self) -> int:
-        return FIRST_WORD + len(self.words) - END
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token numbers of all texts, each between `BEGIN` and `END`, and their bounds."""
-        tokens = tokenize(texts)
-        distinct = tokens.spellings.dictionary_encode()
-        which = distinct.indices.to_numpy()
-        numbers = FIRST_SHAPE + tokens.shapes
-        for gap in (1, 2):
-            numbers[gap:][which[gap:] == which[:-gap]] = ECHO
-        listed = pc.index_in(distinct.dictionary, pa.array(self.words, pa.large_string()))
-        rank = listed.fill_null(-1).to_numpy()[which]
-        numbers = np.where(rank >= 0, FIRST_WORD + rank, numbers)
-        edges = np.repeat(tokens.bounds, 2)[1:-1]
-        framed = np.insert(numbers, edges, np.tile([BEGIN, END], len(texts)))
-        return framed, tokens.bounds + 2 * np.arange(len(texts) + 1)
-
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """`[n - 1, i]` is the n-gram that ends at token `i`, or 0 if its text began later.
-
-        An n-gram is its token numbers packed into one integer, the last one lowest.
-        """
-        numbers, bounds = self.encode(texts)
-        grams = np.zeros((order, len(numbers)), np.int64)
-        grams[0] = numbers
-        for shorter, longer in zip(grams, grams[1:]):
-            is_inside = (shorter[:-1] != 0) & (numbers[1:] != BEGIN)
-            longer[1:] = (shorter[:-1] << self.bits | numbers[1:]) * is_inside
-        return grams, bounds
+
+class Framed(NamedTuple):
+    """Token `i` is `words[which[i]]` and has `shapes[i]`; `bounds` delimits a text's tokens."""
+
+    words: pa.Array
+    which: np.ndarray
+    shapes: np.ndarray
+    bounds: np.ndarray
+
+
+def frame(texts: pa.Array) -> Framed:
+    """The tokens of all texts, each text between `BEGIN` and `END`.
+
+    Where two tokens repeat the two before them, the second becomes another word, which starts with
+    `ECHO`, so that loops of likely words do not pass for prose.
+    """
+    tokens = tokenize(texts)
+    distinct = tokens.spellings.dictionary_encode()
+    words = pa.concat_arrays([pa.array([BEGIN, END], pa.large_string()), distinct.dictionary])
+    edges = np.repeat(tokens.bounds, 2)[1:-1]
+    which = np.insert(distinct.indices.to_numpy() + 2, edges, np.tile([0, 1], len(texts)))
+    shapes = np.insert(tokens.shapes, edges, np.tile([BEGIN_SHAPE, END_SHAPE], len(texts)))
+    repeats = (which[2:] == which[:-2]) & (shapes[2:] < N_SHAPES)
+    echoes = np.flatnonzero(repeats[1:] & repeats[:-1]) + 3
+    numbers, echoed = pd.factorize(which[echoes])
+    which[echoes], shapes[echoes] = len(words) + numbers, ECHO_SHAPE
+    words = pa.concat_arrays([words, pc.binary_replace_slice(words.take(echoed), 0, 0, ECHO)])
+    return Framed(words, which, shapes, tokens.bounds + 2 * np.arange(len(texts) + 1))
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """`table` has a row per n-gram: `gram`, its `weight`, and its `uses` in the training text."""
 
-    vocabulary: Vocabulary
+    spelling: SpellingModel
     order: int
     table: DataFrame
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _context_parts(order: int) -> list[str]:
+    """The columns that make up a context. Backing off gives up the last of them."""
+    return ["shape", *(f"back_{gap}" for gap in range(1, order))] if order > 1 else []
+
+
+def _key(context: Sequence[str], *token: str) -> Column:
+    """The key of a context, or of a token in it. A context's tokens imply its shape."""
+    columns = [*reversed(context[1:] or context), *token]
+    return F.xxhash64(*columns) if columns else F.lit(EMPTY_KEY).cast("long")
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in rebatch(batches, BATCH_BYTES):
-        yield tokenize(batch[0]).spellings.value_counts().flatten()
+        yield [frame(batch[0]).words[1:]]
 
 
-def _longest_gram_counts(
-    vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[list]:
-    """How often each token follows each longest context, counted within a batch."""
+def _tokens_in_context(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Each predicted token and the parts of its context, which are null before its text."""
     for batch in rebatch(batches, BATCH_BYTES):
-        longest = vocabulary.ngrams(batch[0], order)[0].max(axis=0)
-        longest = np.sort(longest[longest != BEGIN])
-        bounds = run_bounds(longest)
-        yield [longest[bounds[:-1]], np.diff(bounds)]
+        words, which, shapes, bounds = frame(batch[0])
+        tokens = _hashes(words)[which]
+        places = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+        at = np.flatnonzero(places)
+        before = [
+            pa.array(tokens.take(at - gap, mode="clip"), mask=places[at] < gap)
+            for gap in range(1, order)
+        ]
+        yield [tokens[at], shapes[at - 1], *before] if before else [tokens[at]]
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
@@ -129,95 +154,84 @@ def _discounts(counts: DataFrame) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _interpolated(counts: DataFrame, lower: DataFrame, suffix: Column, bits: int) -> DataFrame:
-    """Add the `chance` of each n-gram's last token, and the `backoff` share of its context.
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats / WEIGHT_UNIT).cast("long").alias("weight")
+
 
-    A context has at most one row per token of the vocabulary, and so has a suffix: neither is hot.
+def _interpolated(
+    counts: DataFrame, lower: DataFrame, context: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The n-grams of one level with their `log_chance` and weight, and their contexts' weights.
+
+    Common contexts and suffixes are hot keys. So contexts are summed and joined, not windowed, and
+    both joins are with stored tables, for which Spark splits skewed partitions.
     """
     once, twice, more = _discounts(counts)
     discount = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-    siblings = Window.partitionBy(F.shiftright("gram", bits))
-    total = F.sum("n").over(siblings)
-    shorter = lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("lower"))
-    shorter = F.broadcast(shorter) if lower.count() <= MAX_BROADCAST_NGRAMS else shorter
-    rows = counts.withColumns(
-        {
-            "own": (F.col("n") - discount) / total,
-            "backoff": F.sum(discount).over(siblings) / total,
-            "is_first": F.col("gram") == F.min("gram").over(siblings),
-        }
-    ).join(shorter, suffix == F.col("suffix"))
-    backed_off = F.col("backoff") * F.col("lower")
-    rows = rows.withColumn("chance", F.col("own") + backed_off)
-    return rows.withColumn("gain", F.log(F.col("chance") / backed_off))
-
-
-def train_ngram_model(
-    trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE
-) -> NgramModel:
-    """Count all of the trusted `text`s and smooth the counts. No texts give the uniform model.
-
-    Counts are summed within batches before they are shuffled. Only the vocabulary is collected.
+    classes = {"n = 1": once, "n = 2": twice, "n > 2": more}
+    reserved = sum(F.count_if(F.expr(among)) * taken for among, taken in classes.items())
+    keys = {"context": _key(context), "suffix": _key(context[:-1], "token")}
+    rows = counts.withColumns(keys | {"gram": _key(context, "token")})
+    contexts = rows.groupBy("context").agg(
+        F.sum("n").alias("total"), F.log(reserved / F.sum("n")).alias("backoff")
+    )
+    contexts = materialize_as_table(contexts)
+    shorter = lower.selectExpr("gram AS suffix", "log_chance AS lower")
+    backed_off = F.col("backoff") + F.col("lower")
+    log_chance = F.log((F.col("n") - discount) / F.col("total") + F.exp(backed_off))
+    rows = rows.join(contexts, "context").join(shorter, "suffix")
+    gain = _in_units(log_chance - backed_off)
+    return (
+        rows.select("gram", gain, "uses", log_chance.alias("log_chance")),
+        contexts.select(F.col("context").alias("gram"), _in_units(F.col("backoff"))),
+    )
+
+
+def train_ngram_model(trusted: DataFrame, order: int = ORDER) -> NgramModel:
+    """Count all words and n-grams of the trusted `text`s and smooth the counts.
+
+    No texts give a model in which all bytes are equally likely. Words and n-grams stay in tables;
+    only the counts of byte trigrams are collected.
     """
+    if order < 1:
+        raise ValueError("The order must be at least 1")
     texts = trusted.select(whole_text())
     # Every step stores its result, so its shuffle files can go without waiting to be collected.
     with setting(texts.sparkSession, EAGER_SHUFFLE_CLEANUP, "true"):
-        return _smoothed_model(texts, _commonest_tokens(texts, vocabulary_size), order)
-
-
-def _commonest_tokens(texts: DataFrame, limit: int) -> Vocabulary:
-    tokens = map_batches(texts, _token_counts, "token string, n long")
-    commonest = tokens.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
-    return Vocabulary(tuple(row.token for row in commonest.limit(limit).collect()))
-
+        words = materialize_as_table(map_batches(texts, _distinct_words, "text string").distinct())
+        spelling = train_spelling_model(words)
+        spelled = map_texts(
+            words,
+            lambda some: [_extended(EMPTY_KEY, _hashes(some)), spelling.log_chances(some)],
+            "gram long, log_chance double",
+            keep=(),
+            batch_bytes=BATCH_BYTES,
+        )
+        return NgramModel(spelling, order, _weights(texts, materialize_as_table(spelled), order))
 
-def _smoothed_model(texts: DataFrame, vocabulary: Vocabulary, order: int) -> NgramModel:
-    spark, bits = texts.sparkSession, vocabulary.bits
-    if not 0 < order * bits < 64:
-        raise ValueError(f"With this vocabulary the order must be between 1 and {63 // bits}")
 
-    def last_tokens(length: int) -> Column:
-        return F.col("gram").bitwiseAND(2 ** (bits * length) - 1)
+def _weights(texts: DataFrame, spelled: DataFrame, order: int) -> DataFrame:
+    parts = _context_parts(order)
+    schema = ", ".join(f"{name} long" for name in ["token", *parts])
+    seen = map_batches(texts, partial(_tokens_in_context, order), schema)
 
-    def summed(rows: DataFrame) -> DataFrame:
+    # Below the top level, an n-gram counts the different contexts it ends, unless it opens a text.
+    pending, counts = seen.withColumns({"n": F.lit(1), "uses": F.lit(1)}), {}
+    for level in range(len(parts), -1, -1):
         totals = F.sum("n").alias("n"), F.sum("uses").alias("uses")
-        return materialize_as_table(rows.groupBy("gram").agg(*totals))
-
-    def in_units(nats: Column) -> Column:
-        return F.rint(nats / WEIGHT_UNIT).cast("long").alias("weight")
-
-    # Below the top order, an n-gram counts the different tokens it follows, unless it opens a text.
-    seen = map_batches(texts, partial(_longest_gram_counts, vocabulary, order), "gram long, n long")
-    pending, counts = seen.withColumn("uses", F.col("n")), {}
-    for length in range(order, 0, -1):
-        pending = summed(pending)
-        is_shorter = F.col("gram") == last_tokens(length - 1)
-        counts[length] = pending.where(~is_shorter)
-        suffixes = counts[length].select(last_tokens(length - 1), F.lit(1), "uses")
-        pending = pending.where(is_shorter).union(suffixes)
-
-    lower = spark.range(1).select(F.col("id").alias("gram"))
-    lower, weights = lower.withColumn("chance", F.lit(1 / vocabulary.n_outcomes)), []
-    for length in range(1, order + 1):
-        rows = _interpolated(counts[length], lower, last_tokens(length - 1), bits)
-        lower = materialize_as_table(
-            rows.select(
-                "gram",
-                in_units(F.col("gain")),
-                "uses",
-                F.when(F.col("is_first"), F.col("backoff")).alias("backoff"),
-                *(["chance"] if length < order else []),
-            )
-        )
-        contexts = lower.where("backoff IS NOT NULL")
-        weights += [
-            lower.select("gram", "weight", "uses"),
-            contexts.select(F.shiftright("gram", bits).alias("gram"), in_units(F.log("backoff"))),
-        ]
+        pending = materialize_as_table(pending.groupBy("token", *parts[:level]).agg(*totals))
+        is_whole = F.isnotnull(["token", *parts][level])
+        counts[level] = pending.where(is_whole)
+        pending = pending.withColumn("n", F.when(is_whole, 1).otherwise(F.col("n")))
+
+    lower, weights = spelled, []
+    for level in range(len(parts) + 1):
+        rows, contexts = _interpolated(counts[level], lower, parts[:level])
+        lower = materialize_as_table(rows if level < len(parts) else rows.drop("log_chance"))
+        weights += [lower.drop("log_chance"), contexts]
     longest = weights.pop(-2)
     others = union_all([longest.limit(0), *weights]).groupBy("gram").sum("weight", "uses")
-    others = others.toDF(*longest.columns)
-    return NgramModel(vocabulary, order, longest.union(materialize_as_table(others)))
+    return longest.union(materialize_as_table(others.toDF(*longest.columns)))
 
 
 def _most_used(table: DataFrame, limit: int) -> pa.Table:
@@ -233,7 +247,7 @@ def _most_used(table: DataFrame, limit: int) -> pa.Table:
 
 def _presence_bits(table: DataFrame) -> np.ndarray:
     """A bit per remainder of `PRESENCE_BITS`. An n-gram whose bit is clear is not in the table."""
-    per_row, bit = 8 * BITMAP_BYTES, F.col("gram") % PRESENCE_BITS
+    per_row, bit = 8 * BITMAP_BYTES, F.pmod("gram", F.lit(PRESENCE_BITS))
     bits = np.zeros((PRESENCE_BITS // per_row + 1, BITMAP_BYTES), np.uint8)
     bitmaps = table.groupBy(F.floor(bit / per_row)).agg(F.bitmap_construct_agg(bit % per_row))
     for row, bitmap in bitmaps.collect():
@@ -244,22 +258,40 @@ def _presence_bits(table: DataFrame) -> np.ndarray:
 class _HotWeights:
     """The part of a model that every task holds."""
 
-    def __init__(self, vocabulary: Vocabulary, order: int, table: pa.Table, present: np.ndarray):
-        self._vocabulary, self._order, self._present = vocabulary, order, present
+    def __init__(self, spelling: SpellingModel, order: int, table: pa.Table, present: np.ndarray):
+        self._spelling, self._order, self._present = spelling, order, present
         self._grams = pd.Index(np.append(table["gram"].to_numpy(), 0))
         self._weights = np.append(table["weight"].to_numpy(), 0)
 
+    def _keys(self, framed: Framed) -> np.ndarray:
+        """A row per token: the n-grams and contexts that it ends, or 0 if its text began later."""
+        tokens, is_predicted = _hashes(framed.words)[framed.which], framed.shapes != BEGIN_SHAPE
+
+        def following(contexts: np.ndarray) -> np.ndarray:
+            before = np.roll(contexts, 1)
+            return _extended(before, tokens) * (is_predicted & (before != 0))
+
+        keys = [_extended(EMPTY_KEY, tokens)]
+        for _ in range(1, self._order):
+            keys.append(following(keys[-1]))
+        shapes = _extended(EMPTY_KEY, framed.shapes)
+        return np.column_stack([*keys, shapes, following(shapes)])
+
     def apply(self, texts: pa.Array) -> list:
         """Per text: its predicted tokens, its weight so far, and its other n-grams with counts."""
-        grams, bounds = self._vocabulary.ngrams(texts, self._order)
-        grams = grams.T.ravel()
+        framed = frame(texts)
+        keys, bounds = self._keys(framed), framed.bounds
+        grams, width = keys.ravel(), keys.shape[1]
         found = self._grams.get_indexer(grams)
-        weights = np.add.reduceat(self._weights.take(found), bounds[:-1] * self._order)
+        weights = np.add.reduceat(self._weights.take(found), bounds[:-1] * width)
+        spelled = np.rint(self._spelling.log_chances(framed.words[1:]) / WEIGHT_UNIT)
+        spelled = np.append(0, spelled.astype(np.int64))
+        weights += np.add.reduceat(spelled[framed.which], bounds[:-1])
         others = np.flatnonzero(found < 0)
         bits = grams[others] % PRESENCE_BITS
         others = others[self._present[bits >> 3] >> (bits & 7) & 1 == 1]
         numbers, distinct = pd.factorize(grams[others])
-        owners = np.searchsorted(bounds * self._order, others, "right") - 1
+        owners = np.searchsorted(bounds * width, others, "right") - 1
         pairs, repeats = np.unique(owners << 32 | numbers, return_counts=True)
         edges = np.searchsorted(pairs >> 32, np.arange(len(bounds)))
         others = lists(distinct[pairs & 0xFFFFFFFF], edges), lists(repeats, edges)
@@ -277,19 +309,21 @@ def perplexities(
     a `doc_id`, null included, are scored as one document, which takes the smallest value of each
     `keep` column.
     """
-    table = model.table.where("gram <> 0")
+    table = model.table.where(F.col("gram") != EMPTY_KEY)
     summary = _most_used(table, hot_ngrams), _presence_bits(table)
-    local = per_worker(docs.sparkSession, _HotWeights, model.vocabulary, model.order, *summary)
+    local = per_worker(docs.sparkSession, _HotWeights, model.spelling, model.order, *summary)
     schema = "n_tokens long, weight long, others array<long>, repeats array<int>"
-    rows = map_texts(docs, lambda texts: local().apply(texts), schema, ["doc_id", *keep])
+    rows = map_texts(
+        docs, lambda texts: local().apply(texts), schema, ["doc_id", *keep], batch_bytes=BATCH_BYTES
+    )
     rows = materialize_as_table(rows)
     others = rows.select("doc_id", F.inline(F.arrays_zip("others", "repeats")))
     looked_up = others.toDF("doc_id", "gram", "repeats").join(table, "gram")
     rest = looked_up.groupBy("doc_id").agg(F.expr("sum(weight * repeats) AS weight"))
     parts = union_all([rows.drop("others", "repeats"), rest])
 
-    empty_context = model.table.where("gram = 0").agg(F.sum("weight")).first()[0] or 0
-    per_token = empty_context * WEIGHT_UNIT - log(model.vocabulary.n_outcomes)
+    empty_context = model.table.where(F.col("gram") == EMPTY_KEY).agg(F.sum("weight"))
+    per_token = (empty_context.first()[0] or 0) * WEIGHT_UNIT
     return parts.groupBy("doc_id").agg(
         *(F.min(name).alias(name) for name in keep),
         F.sum("n_tokens").alias("n_tokens"),

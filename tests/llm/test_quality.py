@@ -1,3 +1,5 @@
+import re
+import string
 from collections import Counter, defaultdict
 from math import exp, log
 from random import Random
@@ -7,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.llm.kneser_ney import END, perplexities, train_ngram_model
+from feedmill.llm.kneser_ney import BEGIN, ECHO, END, perplexities, train_ngram_model
 from feedmill.llm.quality import classify_quality, drop_low_quality, trusted_documents
+from feedmill.llm.words import tokenize
 from feedmill.operators.frames import literal_rows
 from tests.llm.samples import CLASHING, TRICKY, documents, jumbles, prose
 from tests.support import assert_rows
@@ -16,18 +19,42 @@ from tests.support import assert_rows
 SYLLABLES = ["ka lo mi ren tus a ob il", "zu bé qua dor el in osh ty wa gor pe sa"]
 
 
+class TextbookSpelling:
+    """Witten-Bell over the bytes of words, written as its recursive formula."""
+
+    def __init__(self, words):
+        self.followers = defaultdict(Counter)
+        for gram in (gram for word in words for gram in self.grams(word)):
+            for start in range(3):
+                self.followers[gram[start:2]][gram[2]] += 1
+
+    def grams(self, word):
+        padded = b"\xff\xff" + word.encode() + b"\xff"
+        return [padded[start : start + 3] for start in range(len(padded) - 2)]
+
+    def chance(self, context, byte):
+        lower = self.chance(context[1:], byte) if context else 1 / 256
+        seen = self.followers.get(context)
+        return (seen[byte] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    def log_chance(self, word):
+        return sum(log(self.chance(gram[:2], gram[2])) for gram in self.grams(word))
+
+
 class TextbookModel:
     """Interpolated modified Kneser-Ney, written as its recursive formula."""
 
-    def __init__(self, vocabulary, texts, order):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, texts, order):
+        self.order, longest = order, order + (order > 1)
         counts = Counter(gram for text in texts for gram in self.grams(text))
-        for length in range(order, 1, -1):
+        self.words = {gram[-1] for gram in counts}
+        self.spelling = TextbookSpelling(self.words)
+        for length in range(longest, 1, -1):
             counts.update([gram[1:] for gram in counts if len(gram) == length])
         self.followers, self.discounts = defaultdict(dict), {}
         for gram, count in counts.items():
             self.followers[gram[:-1]][gram[-1]] = count
-        for length in range(order):
+        for length in range(longest):
             n = Counter(count for gram, count in counts.items() if len(gram) == length + 1)
             self.discounts[length] = [0, 0.5, 1, 1.5]
             if all(n[k] for k in (1, 2, 3, 4)):
@@ -36,11 +63,21 @@ class TextbookModel:
                 self.discounts[length] = [0, *found] if min(found) > 0 else self.discounts[length]
 
     def grams(self, text):
-        tokens = tuple(self.vocabulary.encode(pa.array([text]))[0].tolist())
-        return [tokens[max(end - self.order, 0) : end] for end in range(2, len(tokens) + 1)]
+        found = tokenize(pa.array([text]))
+        words = [BEGIN, *found.spellings.to_pylist(), END]
+        tokens, shapes = list(words), ["edge", *found.shapes.tolist()]
+        for at in range(3, len(words)):
+            if words[at - 1 : at + 1] == words[at - 3 : at - 1]:
+                tokens[at], shapes[at] = ECHO + words[at], "echo"
+        if self.order == 1:
+            return [(token,) for token in tokens[1:]]
+        return [
+            (*tokens[max(at - self.order + 1, 0) : at], shapes[at - 1], tokens[at])
+            for at in range(1, len(tokens))
+        ]
 
     def chance(self, context, token):
-        lower = self.chance(context[1:], token) if context else 1 / self.vocabulary.n_outcomes
+        lower = self.chance(context[1:], token) if context else exp(self.spelling.log_chance(token))
         seen, discounts = self.followers.get(context), self.discounts[len(context)]
         if not seen:
             return lower
@@ -54,11 +91,14 @@ class TextbookModel:
 @pytest.mark.parametrize(("order", "hot_ngrams"), [(3, 200), (4, 0), (1, 10_000)])
 def test_joins_give_the_perplexity_of_the_textbook_formula(spark, order, hot_ngrams):
     trusted = [*(prose(Random(seed), 40) for seed in range(60)), *jumbles(TRICKY, 20), ""]
-    model = train_ngram_model(documents(spark, enumerate(trusted)), order, vocabulary_size=150)
-    textbook = TextbookModel(model.vocabulary, trusted, order)
-    outcomes = range(END, END + model.vocabulary.n_outcomes)
+    model = train_ngram_model(documents(spark, enumerate(trusted)), order)
+    textbook = TextbookModel(trusted, order)
+    # Unseen words share what is left in proportion to their spellings, so one stands for all.
+    unspelled = 1 - sum(exp(textbook.spelling.log_chance(word)) for word in textbook.words)
+    all_unseen = unspelled / exp(textbook.spelling.log_chance("unseen"))
     for gram in textbook.grams(trusted[0])[:5]:
-        assert sum(textbook.chance(gram[:-1], token) for token in outcomes) == pytest.approx(1)
+        known = sum(textbook.chance(gram[:-1], token) for token in textbook.words)
+        assert known + all_unseen * textbook.chance(gram[:-1], "unseen") == pytest.approx(1)
 
     texts = [*trusted[:3], prose(Random(99), 5000), *jumbles(TRICKY, 20, seed=5), "", None]
     scores = perplexities(documents(spark, enumerate(texts)), model, hot_ngrams=hot_ngrams)
@@ -99,6 +139,31 @@ def test_held_out_prose_stays_and_junk_goes_in_each_language(spark, model):
         assert Counter(row.tier for row in own)["head"] == pytest.approx(40, abs=3)
 
 
+def random_letters(random, n_words):
+    """Junk that is made up for the test."""
+    lengths = random.choices(range(4, 13), k=n_words)
+    return " ".join("".join(random.choices(string.ascii_lowercase, k=k)) for k in lengths)
+
+
+def test_random_letters_go_even_in_the_outline_of_prose(spark, model):
+    # Spoiled texts, made up for the test.
+    random = Random(3)
+    good = [prose(random, 100) for _ in range(60)]
+    junk = [re.sub("[a-z]", lambda _: random.choice(string.ascii_lowercase), t) for t in good[:5]]
+    junk += [*(random_letters(random, 100) for _ in range(5)), "qxzj" * 50_000, "kalo " * 80]
+    docs = [(2 * n, text) for n, text in enumerate(good + junk)]
+    assert_rows(drop_low_quality(in_two_languages(spark, docs), model).select("text"), zip(good))
+
+
+def test_every_trusted_word_is_known_however_rare(spark):
+    words = [word for word in random_letters(Random(4), 30_000).split() if len(word) == 8]
+    known = words[:3000]
+    model = train_ngram_model(documents(spark, [(0, " ".join(known))]), order=1)
+    scores = perplexities(documents(spark, enumerate(words)), model).orderBy("doc_id").collect()
+    found = [row.perplexity for row in scores]
+    assert max(found[: len(known)]) < min(found[len(known) :])
+
+
 def test_odd_rows_pass_unchanged_and_blank_ones_go(spark, model):
     good = [(n, prose(Random(n), 80, SYLLABLES[n % 2])) for n in range(500, 520)]
     good += [good[0], (500, good[2][1]), (None, good[1][1]), (600, prose(Random(0), 40_000))]
@@ -117,6 +182,7 @@ def test_only_good_labels_that_are_not_toxic_are_trusted(spark):
 def test_without_trusted_text_every_text_is_as_likely_as_any(spark):
     model = train_ngram_model(documents(spark, []))
     verdicts = classify_quality(in_two_languages(spark, [(0, "a b"), (2, "?!")]), model)
-    uniform = float(model.vocabulary.n_outcomes)
-    assert_rows(verdicts.select("perplexity", "keep"), [(uniform, True)] * 2)
+    # Either text has three tokens, which are spelled with two bytes and three ends.
+    uniform = pytest.approx(256 ** (5 / 3))
+    assert [(row.perplexity, row.keep) for row in verdicts.collect()] == [(uniform, True)] * 2
     assert classify_quality(in_two_languages(spark, []), model).isEmpty()
