@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.corpus import read_corpus_table, read_documents, read_texts, tokenizer_file
 from feedmill.llm.decontamination import drop_contaminated
-from feedmill.llm.kneser_ney import train_ngram_model
 from feedmill.llm.line_dedup import dedupe_lines
-from feedmill.llm.quality import drop_low_quality, trusted_documents
+from feedmill.llm.quality import drop_low_quality, train_quality_model, trusted_documents
 from feedmill.llm.reports import PIECE_MODEL
 from feedmill.llm.sentence_pieces import encode_pieces
 from feedmill.llm.simhash import drop_near_duplicates
@@ -30,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     together. A null `lang` is a language of its own. Without good labels only blank texts go.
     """
     trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, train_ngram_model(trusted))
+    return drop_low_quality(docs, train_quality_model(trusted))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

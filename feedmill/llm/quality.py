@@ -1,26 +1,46 @@
 """Telling well-written documents from junk by their perplexity under a model of trusted text.
 
 Perplexities are compared only within a language, as in Wenzek et al., "CCNet" (2020). The limit is
-a multiple of the language's quantile rather than the quantile itself, so that a clean corpus does
-not lose a fixed share of its documents.
+a multiple of a high quantile of the language's held-out trusted documents. So a clean corpus does
+not lose a fixed share of its documents, and no amount of junk moves the limit.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.kneser_ney import HOT_NGRAMS, NgramModel, perplexities
-from feedmill.operators.frames import attach, materialize_as_table
-
-QUANTILE = 2 / 3
+from feedmill.llm.kneser_ney import (
+    EAGER_SHUFFLE_CLEANUP,
+    HOT_NGRAMS,
+    NgramModel,
+    perplexities,
+    train_ngram_model,
+)
+from feedmill.operators.frames import attach, materialize_as_table, run_together, union_all
+from feedmill.session import setting
+
+QUANTILE = 0.99
 TOLERANCE = 2.0
+FOLDS = 2
 # One unlucky word can put a very short text over the limit, so a text may exceed it by this much.
 SLACK_NATS = 12.0
 BINS_PER_NAT = 1000
 MAX_BROADCAST_IDS = 1_000_000
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """`ngrams` knows all trusted texts. `held_out` has each one's `lang` and its `perplexity`
+    under a model that never saw it."""
+
+    ngrams: NgramModel
+    held_out: DataFrame
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `labels` calls good and not toxic; a null `quality` is not good."""
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
@@ -28,48 +48,81 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(good, "doc_id", "left_semi")
 
 
-def language_limits(scores: DataFrame, quantile: float, tolerance: float) -> DataFrame:
-    """Each `lang`'s perplexity tertiles, `head_limit` and `middle_limit`, and its `limit`.
+def _is_blank() -> Column:
+    return ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
 
-    Quantiles cover all documents, but copies count once, so that no single text sets the limit.
-    Values are rounded up by at most 0.1 percent first, so that a task holds a few thousand counts
-    for a language of any size.
+
+def train_quality_model(trusted: DataFrame) -> QualityModel:
+    """Learn from every trusted `text`, and find out how unseen good text of its `lang` scores.
+
+    Each text is held out once, along with its copies. They count as one, and blank texts as none.
     """
-    rounded = F.exp((F.floor(F.log("perplexity") * BINS_PER_NAT) + 1) / BINS_PER_NAT)
-    distinct = scores.select("lang", "n_tokens", "perplexity").distinct()
+    texts = trusted.select(F.xxhash64("text", "lang").alias("doc_id"), "text", "lang")
+
+    def held_out(fold: int) -> DataFrame:
+        is_held = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == fold
+        others = train_ngram_model(texts.where(~is_held))
+        scores = perplexities(texts.where(is_held & ~_is_blank()), others, ["lang"])
+        return materialize_as_table(scores.select("lang", "perplexity"))
+
+    jobs = [partial(train_ngram_model, texts), *(partial(held_out, n) for n in range(FOLDS))]
+    # Set around all trainings, as each would otherwise restore it under the others.
+    with setting(texts.sparkSession, EAGER_SHUFFLE_CLEANUP, "true"):
+        ngrams, *folds = run_together(texts.sparkSession, jobs)
+    return QualityModel(ngrams, union_all(folds))
 
-    def at(level: float) -> Column:
-        return F.expr(f"percentile_disc({level!r}D) WITHIN GROUP (ORDER BY rounded)")
 
-    per_language = distinct.withColumn("rounded", rounded).groupBy("lang")
-    return per_language.agg(
-        at(1 / 3).alias("head_limit"),
-        at(2 / 3).alias("middle_limit"),
-        (at(quantile) * tolerance).alias("limit"),
+def _quantile(level: float) -> Column:
+    """A quantile of `perplexity`, which is first rounded up by at most 0.1 percent.
+
+    That way a task holds a few thousand counts for a language of any size.
+    """
+    rounded = f"exp((floor(ln(perplexity) * {BINS_PER_NAT}) + 1D) / {BINS_PER_NAT})"
+    return F.expr(f"percentile_disc({level!r}D) WITHIN GROUP (ORDER BY {rounded})")
+
+
+def language_limits(
+    scores: DataFrame, held_out: DataFrame, quantile: float, tolerance: float
+) -> DataFrame:
+    """Each `lang`'s perplexity tertiles, `head_limit` and `middle_limit`, and its `limit`.
+
+    The tertiles cover all `scores`, copies counting once. The limit comes from `held_out` alone;
+    a language that is missing there takes the highest limit of the others.
+    """
+    distinct = scores.select("lang", "n_tokens", "perplexity").distinct()
+    tertiles = distinct.groupBy("lang").agg(
+        _quantile(1 / 3).alias("head_limit"), _quantile(2 / 3).alias("middle_limit")
+    )
+    limits = held_out.groupBy(F.col("lang").alias("trusted_lang")).agg(
+        (_quantile(quantile) * tolerance).alias("limit")
     )
+    highest = limits.agg(F.max("limit")).scalar()
+    both = tertiles.join(limits, F.col("lang").eqNullSafe(F.col("trusted_lang")), "left")
+    return both.select(*tertiles.columns, F.coalesce("limit", highest).alias("limit"))
 
 
 def classify_quality(
     docs: DataFrame,
-    model: NgramModel,
+    model: QualityModel,
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
     slack_nats: float = SLACK_NATS,
     hot_ngrams: int = HOT_NGRAMS,
 ) -> DataFrame:
-    """Score every whole text and judge it against the other documents of its `lang`.
+    """Score every whole text and judge it against the trusted documents of its `lang`.
 
     Returns one row per `doc_id`: `lang`, `n_tokens`, `perplexity`, its `tier` (the `head`, `middle`
-    or `tail` third of the language), the language's `limit` (`tolerance` times its `quantile`) and
-    `keep`: whether the whole text exceeds the limit by no more than `slack_nats`. Equal texts get
-    the same verdict. A null or blank text is never kept and counts for no quantile, and a null
-    `lang` is a language of its own. Rows that share a `doc_id`, null included, are judged together
-    as one document. An empty table gives no rows, and other columns are ignored.
+    or `tail` third of the language), the language's `limit` (`tolerance` times the `quantile` of
+    its held-out texts) and `keep`: whether the whole text exceeds the limit by no more than
+    `slack_nats`. A language without trusted texts takes the highest limit, and without any there is
+    no limit. Equal texts get the same verdict. A null or blank text is never kept and counts for no
+    quantile, and a null `lang` is a language of its own. Rows that share a `doc_id`, null included,
+    are judged together as one document. An empty table gives no rows; other columns are ignored.
     """
-    is_blank = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    flagged = docs.select("doc_id", "text", "lang", is_blank.alias("is_blank"))
-    scores = materialize_as_table(perplexities(flagged, model, ["lang", "is_blank"], hot_ngrams))
-    limits = language_limits(scores.where("NOT is_blank"), quantile, tolerance)
+    flagged = docs.select("doc_id", "text", "lang", _is_blank().alias("is_blank"))
+    scores = perplexities(flagged, model.ngrams, ["lang", "is_blank"], hot_ngrams)
+    scores = materialize_as_table(scores)
+    limits = language_limits(scores.where("NOT is_blank"), model.held_out, quantile, tolerance)
     same_language = F.col("lang").eqNullSafe(F.col("language"))
     judged = attach(scores, limits.withColumnRenamed("lang", "language"), same_language, "left")
 
@@ -85,11 +138,11 @@ def classify_quality(
         "perplexity",
         tier.otherwise("tail").alias("tier"),
         "limit",
-        (~F.col("is_blank") & (excess <= slack_nats)).alias("keep"),
+        (~F.col("is_blank") & (F.isnull("limit") | (excess <= slack_nats))).alias("keep"),
     )
 
 
-def drop_low_quality(docs: DataFrame, model: NgramModel, **options) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel, **options) -> DataFrame:
     """The rows of `docs`, unchanged, that `classify_quality` keeps."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
     rejected = classify_quality(docs, model, **options).where("NOT keep").select(key)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.corpus import read_corpus_table, read_documents, tokenizer_file
 from feedmill.llm.decontamination import find_benchmark_passages
-from feedmill.llm.kneser_ney import train_ngram_model
 from feedmill.llm.line_dedup import dedupe_lines
 from feedmill.llm.personal_data import PATTERNS, find_personal_data, train_span_tagger
 from feedmill.llm.personal_data_examples import starter_examples
-from feedmill.llm.quality import classify_quality, trusted_documents
+from feedmill.llm.quality import classify_quality, train_quality_model, trusted_documents
 from feedmill.llm.search import build_index, search
 from feedmill.llm.secret_scan import find_secrets, starter_samples, train_randomness_model
 from feedmill.llm.sentence_pieces import encode_pieces
@@ -126,7 +125,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its perplexity under a model of the labelled good ones, and if it is kept."""
     docs = read_documents(spark, data_dir)
     trusted = trusted_documents(docs, read_corpus_table(spark, data_dir, "labels"))
-    return classify_quality(docs, train_ngram_model(trusted))
+    return classify_quality(docs, train_quality_model(trusted))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

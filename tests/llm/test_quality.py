@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm.kneser_ney import BEGIN, ECHO, END, perplexities, train_ngram_model
-from feedmill.llm.quality import classify_quality, drop_low_quality, trusted_documents
+from feedmill.llm.quality import (
+    classify_quality,
+    drop_low_quality,
+    train_quality_model,
+    trusted_documents,
+)
 from feedmill.llm.words import tokenize
 from feedmill.operators.frames import literal_rows
 from tests.llm.samples import CLASHING, TRICKY, documents, jumbles, prose
@@ -107,9 +112,25 @@ def test_joins_give_the_perplexity_of_the_textbook_formula(spark, order, hot_ngr
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def trusted(spark):
     texts = (prose(Random(seed), 150, SYLLABLES[seed % 2]) for seed in range(200))
-    return train_ngram_model(documents(spark, enumerate(texts)))
+    return in_two_languages(spark, enumerate(texts))
+
+
+@pytest.fixture(scope="module")
+def model(trusted):
+    return train_quality_model(trusted)
+
+
+@pytest.fixture(scope="module")
+def held_out(trusted):
+    """Per language, the textbook perplexity of each trusted text under the other half."""
+    rows = trusted.selectExpr("text", "lang", "pmod(xxhash64(text), 2) AS half").collect()
+    models = [TextbookModel([row.text for row in rows if row.half != n], 3) for n in (0, 1)]
+    scores = defaultdict(list)
+    for row in rows:
+        scores[row.lang].append(models[row.half].perplexity(row.text))
+    return scores
 
 
 def in_two_languages(spark, docs):
@@ -117,7 +138,7 @@ def in_two_languages(spark, docs):
     return documents(spark, docs).withColumn("lang", F.expr("if(doc_id % 2 = 0, 'xx', NULL)"))
 
 
-def test_held_out_prose_stays_and_junk_goes_in_each_language(spark, model):
+def test_held_out_prose_stays_and_junk_goes_in_each_language(spark, model, held_out):
     # Ways to spoil a text, made up for the test.
     spoilers = [
         lambda text: text.upper().replace(" ", "!! "),
@@ -133,12 +154,30 @@ def test_held_out_prose_stays_and_junk_goes_in_each_language(spark, model):
     assert sorted(row.doc_id for row in verdicts if row.keep) == list(range(200))
     for lang in ("xx", None):
         own = [row for row in verdicts if row.lang == lang and row.doc_id < 1000]
-        scores = [perplexity for _, perplexity in {(r.n_tokens, r.perplexity) for r in own}]
-        quantile = np.quantile(scores, 2 / 3, method="inverted_cdf")
+        quantile = np.quantile(held_out[lang], 0.99, method="inverted_cdf")
         assert own[0].limit == pytest.approx(2 * quantile, rel=0.0011)
         assert Counter(row.tier for row in own)["head"] == pytest.approx(40, abs=3)
 
 
+@pytest.mark.parametrize("n_junk", [31, 240])
+def test_the_limit_does_not_move_with_the_share_of_junk(spark, model, n_junk):
+    # Distinct spoiled texts, made up for the test: just over a third of the rows, then most.
+    texts = [prose(Random(2000 + n), 100) for n in range(60 + n_junk)]
+    docs = [(2 * n, text if n < 60 else text.replace(" ", " | ")) for n, text in enumerate(texts)]
+    clean = classify_quality(in_two_languages(spark, docs[:60]), model).first()
+    verdicts = classify_quality(in_two_languages(spark, docs), model).collect()
+    assert {row.limit for row in verdicts} == {clean.limit}
+    assert sorted(row.doc_id for row in verdicts if row.keep) == list(range(0, 120, 2))
+
+
+def test_a_language_without_trusted_text_takes_the_highest_limit(spark, model, held_out):
+    docs = documents(spark, [(0, prose(Random(900), 100)), (1, random_letters(Random(0), 100))])
+    verdicts = classify_quality(docs.withColumn("lang", F.lit("yy")), model).collect()
+    highest = max(np.quantile(own, 0.99, method="inverted_cdf") for own in held_out.values())
+    assert verdicts[0].limit == pytest.approx(2 * highest, rel=0.0011)
+    assert [row.doc_id for row in verdicts if row.keep] == [0]
+
+
 def random_letters(random, n_words):
     """Junk that is made up for the test."""
     lengths = random.choices(range(4, 13), k=n_words)
@@ -180,7 +219,7 @@ def test_only_good_labels_that_are_not_toxic_are_trusted(spark):
 
 
 def test_without_trusted_text_every_text_is_as_likely_as_any(spark):
-    model = train_ngram_model(documents(spark, []))
+    model = train_quality_model(in_two_languages(spark, []))
     verdicts = classify_quality(in_two_languages(spark, [(0, "a b"), (2, "?!")]), model)
     # Either text has three tokens, which are spelled with two bytes and three ends.
     uniform = pytest.approx(256 ** (5 / 3))
