@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.frames import literal_rows, materialize
+from feedmill.operators.frames import literal_rows, materialize, union_all
 from feedmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,14 +43,12 @@ class Folder:
         self._files, root = fs.FileSystem.from_uri(uri)
         self._root = root.rstrip("/") + "/"
 
-    def entries(self, below: str = "", recursive: bool = True) -> Iterator[tuple]:
-        """`(path, is_file, size, modified)` of what lies below a path, if it still exists."""
+    def entries(self, below: str = "") -> Iterator[tuple]:
+        """`(path, is_file, size, modified)` of a folder's files and folders, if it still exists."""
         selector = fs.FileSelector(self._root + below, allow_not_found=True)
         for entry in self._files.get_file_info(selector):
-            path = entry.path.removeprefix(self._root)
-            yield path, entry.is_file, entry.size, entry.mtime
-            if recursive and entry.type == fs.FileType.Directory:
-                yield from self.entries(path)
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry.path.removeprefix(self._root), entry.is_file, entry.size, entry.mtime
 
     def has_file(self, path: str) -> bool:
         return self._files.get_file_info(self._root + path).is_file
@@ -63,30 +61,27 @@ class Folder:
         return self._files.open_output_stream(self._root + path, compression=None)
 
 
-def _open_folders(folder: Folder, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """Replace each folder by what it holds; files pass through."""
+def _open_folders(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Replace each folder by what it holds."""
     for batch in batches:
-        yield batch.filter(batch["is_file"])
-        paths = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
-        found = (entry for path in paths for entry in folder.entries(path, recursive))
+        found = (entry for path in batch["path"].to_pylist() for entry in folder.entries(path))
         for some in itertools.batched(found, _ENTRIES_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
 
 
-def scan_files(spark: SparkSession, location: str, levels: int = 2) -> DataFrame:
-    """Every file under a folder. Its top `levels` are dealt out to tasks, which list the rest."""
-    entries = literal_rows(spark, _ENTRY_DDL, [("", False, None, None)])
-    for level in range(levels + 1):
-        if level:
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        opened = partial(_open_folders, Folder(location), level == levels)
-        entries = entries.mapInArrow(opened, _ENTRY_DDL)
-    return entries.where("is_file").drop("is_file")
-
-
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """`scan_files` as of now."""
-    return materialize(scan_files(spark, location))
+    """Every file under a folder, as of now.
+
+    The folders of every level are dealt out anew, so that no task walks a large subtree alone.
+    """
+    opened = partial(_open_folders, Folder(location))
+    folders, levels = literal_rows(spark, "path string", [("",)]), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(opened, _ENTRY_DDL)))
+        folders = levels[-1].where("NOT is_file").select("path")
+        if folders.isEmpty():
+            return union_all(levels).where("is_file").drop("is_file")
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def copy_files(listing: DataFrame, source: str, destination: str) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.session import ship_with_tasks
-from feedmill.sources.folders import Folder, scan_files
+from feedmill.sources.folders import Folder, list_files
 from feedmill.workspace import Workspace
 
 ship_with_tasks(__name__)
@@ -83,7 +83,7 @@ class LogTail:
         if polls:
             finish(polls[-1], len(polls) - 1)
         before = spark.read.schema(_OFFSETS).parquet(*polls[-1:])
-        listed = scan_files(spark, self._folder, levels=1)
+        listed = list_files(spark, self._folder)
         listed = listed.where(F.substring_index("path", "/", -1).like(self._pattern))
         compared = listed.join(before.selectExpr("path", "size_bytes AS known"), "path", "left")
         compared.selectExpr(

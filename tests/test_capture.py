@@ -8,6 +8,7 @@ import pytest
 from feedmill import streaming
 from feedmill.plans import housekeeping
 from feedmill.plans.intake.encodings import encoding_report
+from feedmill.sources.folders import list_files
 from feedmill.sources.log_tail import LogTail, read_range
 from feedmill.sources.tables import read_table
 from tests.support import assert_rows
@@ -19,6 +20,17 @@ def append(path, content: bytes):
         file.write(content)
 
 
+def test_a_deep_subtree_is_listed_whole_and_by_several_tasks(spark, tmp_path):
+    crowded = {f"host/logs/2025/02/{day}/app.log": day for day in range(1, 29)}
+    sizes = crowded | {"empty.csv": 0, "host/.hidden/_mark": 0, "host/logs/.lock": 0}
+    for path, size in sizes.items():
+        append(tmp_path / path, b"x" * size)
+    listing = list_files(spark, str(tmp_path))
+    assert_rows(listing.select("path", "size_bytes"), sizes.items())
+    found = listing.selectExpr("path", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in found if row.path in crowded}) > 1
+
+
 def test_every_line_is_read_once_however_polls_and_tasks_cut_the_file():
     rng = random.Random(6)
     lines = ["", "é😀", "x" * 200_000, *("é" * rng.randrange(90) for _ in range(300))]
