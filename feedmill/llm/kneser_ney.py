@@ -2,46 +2,74 @@
 
 Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-The vocabulary is open: every token stands for itself, under a 64-bit hash. A context backs off to
-ever fewer tokens, then to the shape of the last one, then to nothing, and at last the token is
-spelled out. So an unseen word costs the more, the less it looks like the known ones.
-
-The model is a table of n-grams, each with one additive weight: how much likelier it makes its last
-token than backing off would, plus the cost of backing off from it as a context. The log-probability
-of a document is then that of its spellings plus the weights of all its n-grams that the table has,
-so scoring is a single join and a sum, whatever the order of the model.
+The vocabulary is open: every token stands for itself, under a short number if it is common and
+else under a 64-bit hash. A context backs off to ever fewer tokens, then to the shape of the last
+one, then to nothing, and at last the token is spelled out. So an unseen word costs the more, the
+less it looks like the known ones.
+
+An n-gram weighs as much as it makes its last token likelier than backing off would, and a context
+as much as backing off from it costs. The log-probability of a document is that of its spellings
+plus the weights of all its n-grams and contexts that the model has.
+
+Counts have the columns: shape of the last token, the context's tokens from the last one backwards,
+the predicted token, and the count. Their level is the number of columns before the predicted token.
+From level 2 on they are sharded by the last token of the context, so a token meets them all in one
+shard. Levels 0 and 1 are sharded by the predicted token.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from feedmill.llm.arrays import bounds_of, flat_bytes, lists
+from feedmill.llm.arrays import bounds_of, flat_bytes, run_bounds
 from feedmill.llm.corpus import whole_text
+from feedmill.llm.parcels import (
+    Parcel,
+    ShardStore,
+    all_rows,
+    deal,
+    in_order,
+    merged,
+    opened,
+    pack,
+    parcels_in,
+    per_shard,
+    row_hashes,
+    summed,
+    to_parcels,
+)
 from feedmill.llm.spelling import SpellingModel, train_spelling_model
 from feedmill.llm.tasks import map_batches, map_texts, per_worker, rebatch
 from feedmill.llm.words import N_SHAPES, tokenize
-from feedmill.operators.frames import materialize_as_table, union_all
+from feedmill.operators.frames import materialize_as_table, scratch_table, union_all
 from feedmill.session import setting
 
 ORDER = 3
 HOT_NGRAMS = 500_000
-# Every token turns into several 64-bit keys, so texts are taken in small batches.
-BATCH_BYTES = 1024**2
-# A prime number of bits that fill 8 MB, and the size of the bitmaps that Spark builds them in.
-PRESENCE_BITS, BITMAP_BYTES = 2**26 - 5, 4096
+NUMBERED_WORDS = 500_000
+# Every token turns into several 64-bit numbers, so texts are taken in small batches.
+BATCH_BYTES = 4 * 1024**2
+# The trusted tokens of a shard. Shards are smaller where cores would otherwise be idle.
+MIN_SHARD_TOKENS, SHARD_TOKENS = 50_000, 1_000_000
+# Documents are scored in waves, and only one wave's tokens are on disk at a time. Every wave reads
+# the whole model, so their number is bounded.
+MIN_WAVE_BYTES, MAX_WAVES = 48 * 1024**2, 6
+# The weights of so much text are added up together.
+GROUP_BYTES = 16 * 1024**2
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
 WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -50,9 +78,14 @@ EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled
 # No token of a text is empty or holds a blank, so these spellings are free.
 BEGIN, END, ECHO = "\t", "", " "
 BEGIN_SHAPE, END_SHAPE, ECHO_SHAPE = range(N_SHAPES, N_SHAPES + 3)
+# Stands for the part of a context that lies before its text. Tokens and shapes count from 1.
+NOTHING = 0
 
-# The seed and the primes of Spark's `xxhash64`. The seed is the key of the empty context.
-EMPTY_KEY = 42
+# The kinds of parcels: those of training, those of a finished model, and those of scoring.
+_COUNTS, _SPELLINGS, _PAIRS, _WORDS, _ASKED_NGRAMS, _ASKED_WORDS, _TOTALS = range(7)
+
+# The seed and the primes of Spark's `xxhash64`.
+_SEED = 42
 _PRIME_1, _PRIME_2, _PRIME_3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
 _PRIME_4, _PRIME_5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
 
@@ -72,8 +105,8 @@ def _hashes(words: pa.Array) -> np.ndarray:
     """A hash of each word's bytes and their places."""
     data, bounds = flat_bytes(words)
     places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    sums = bounds_of(_extended(EMPTY_KEY, places << 8 | data))
-    return _extended(EMPTY_KEY, np.diff(sums[bounds]))
+    sums = bounds_of(_extended(_SEED, places << 8 | data))
+    return _extended(_SEED, np.diff(sums[bounds]))
 
 
 class Framed(NamedTuple):
@@ -105,197 +138,409 @@ def frame(texts: pa.Array) -> Framed:
     return Framed(words, which, shapes, tokens.bounds + 2 * np.arange(len(texts) + 1))
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """`table` has a row per n-gram: `gram`, its `weight`, and its `uses` in the training text."""
+def _scattered(keys: np.ndarray, n_places: np.ndarray | int) -> np.ndarray:
+    return (row_hashes(keys) & 0xFFFFFFFF) * n_places >> 32
 
-    spelling: SpellingModel
-    order: int
-    table: DataFrame
 
+class _Lexicon:
+    """The numbers of words, and the shards of n-grams.
 
-def _context_parts(order: int) -> list[str]:
-    """The columns that make up a context. Backing off gives up the last of them."""
-    return ["shape", *(f"back_{gap}" for gap in range(1, order))] if order > 1 else []
+    A word that is too common for one shard is salted: its n-grams are spread by the token before
+    it, and each of their shards gets a copy of the word's pairs.
+    """
 
+    def __init__(self, common: pa.Table, order: int, n_tokens: int, n_shards: int):
+        self.order, self.n_shards = order, n_shards
+        begin, end = _hashes(pa.array([BEGIN, END]))
+        words, uses = common["key"].to_numpy(), common["uses"].to_numpy()
+        self._words = pd.Index(np.append(begin, words))
+        shares = np.append([n_tokens, uses[words == end].sum()], uses) / max(n_tokens, 1)
+        self._salts = np.append(np.ceil(2 * shares * n_shards).clip(1, n_shards), 1).astype(int)
+
+    def tokens(self, words: pa.Array) -> np.ndarray:
+        hashes = _hashes(words)
+        numbers = self._words.get_indexer(hashes) + 1
+        return np.where(numbers > 0, numbers, hashes)
+
+    def ngrams(self, framed: Framed) -> np.ndarray:
+        """A count of one for each predicted token."""
+        tokens = self.tokens(framed.words)[framed.which]
+        places = np.arange(len(tokens)) - np.repeat(framed.bounds[:-1], np.diff(framed.bounds))
+        at = np.flatnonzero(places)
+        counts = np.full((max(self.order, 2) + 2, len(at)), NOTHING, np.int64)
+        if self.order > 1:
+            counts[0] = framed.shapes[at - 1] + 1
+        for gap in range(1, self.order):
+            counts[gap] = np.where(places[at] < gap, NOTHING, tokens.take(at - gap, mode="clip"))
+        counts[-2], counts[-1] = tokens[at], 1
+        return counts
 
-def _key(context: Sequence[str], *token: str) -> Column:
-    """The key of a context, or of a token in it. A context's tokens imply its shape."""
-    columns = [*reversed(context[1:] or context), *token]
-    return F.xxhash64(*columns) if columns else F.lit(EMPTY_KEY).cast("long")
+    def _n_salts(self, tokens: np.ndarray) -> np.ndarray:
+        return self._salts[np.minimum(tokens.view(np.uint64), len(self._salts) - 1).view(np.int64)]
 
+    def shards(self, keys: np.ndarray) -> np.ndarray:
+        return _scattered(keys, self.n_shards)
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in rebatch(batches, BATCH_BYTES):
-        yield [frame(batch[0]).words[1:]]
+    def _salted(self, tokens: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        return np.arange(self.n_shards).take(self.shards(tokens) + salts, mode="wrap")
 
+    def ngram_shards(self, counts: np.ndarray) -> np.ndarray:
+        spreading = np.where(counts[2] == NOTHING, counts[-2], counts[2])
+        return self._salted(counts[1], _scattered(spreading, self._n_salts(counts[1])))
 
-def _tokens_in_context(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Each predicted token and the parts of its context, which are null before its text."""
-    for batch in rebatch(batches, BATCH_BYTES):
-        words, which, shapes, bounds = frame(batch[0])
-        tokens = _hashes(words)[which]
-        places = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-        at = np.flatnonzero(places)
-        before = [
-            pa.array(tokens.take(at - gap, mode="clip"), mask=places[at] < gap)
-            for gap in range(1, order)
-        ]
-        yield [tokens[at], shapes[at - 1], *before] if before else [tokens[at]]
+    def deal_pairs(self, pairs: np.ndarray) -> Iterator[Parcel]:
+        n_salts = self._n_salts(pairs[1])
+        copies = np.repeat(pairs, n_salts, axis=1)
+        salts = np.arange(n_salts.sum()) - np.repeat(bounds_of(n_salts)[:-1], n_salts)
+        return deal(self._salted(copies[1], salts), _PAIRS, copies)
+
+
+type _SharedLexicon = Callable[[], _Lexicon]
+type _Batches = Iterator[pa.RecordBatch]
 
 
-def _discounts(counts: DataFrame) -> tuple[float, ...]:
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / WEIGHT_UNIT).astype(np.int64)
+
+
+def _discounts(tallies: list[Row]) -> tuple[float, ...]:
     """What is taken from n-grams seen once, twice and more often, by the counts of counts."""
-    seen = Counter(dict(counts.where("n <= 4").groupBy("n").count().collect()))
-    if len(seen) < 4:
+    seen = Counter()
+    for tally in tallies:
+        seen[tally.times] += tally.n_grams
+    if not all(seen[n] for n in (1, 2, 3, 4)):
         return FALLBACK_DISCOUNTS
     base = seen[1] / (seen[1] + 2 * seen[2])
     discounts = tuple(n - (n + 1) * base * seen[n + 1] / seen[n] for n in (1, 2, 3))
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _in_units(nats: Column) -> Column:
-    return F.rint(nats / WEIGHT_UNIT).cast("long").alias("weight")
+class _Contexts:
+    """The numbered contexts of one level. Those without n-grams, like the last, weigh nothing."""
 
+    def __init__(
+        self,
+        discounts: Sequence[float],
+        numbers: np.ndarray,
+        times: np.ndarray,
+        n_grams: np.ndarray | None,
+        totals: np.ndarray,
+    ):
+        size = max(numbers.max(initial=0), ECHO_SHAPE + 1) + 2
+        classes = np.bincount(3 * numbers + np.minimum(times, 3) - 1, n_grams, 3 * size)
+        reserved = sum(classes[at::3] * taken for at, taken in enumerate(discounts))
+        self._discounts, self._totals = np.append(0, discounts), np.bincount(numbers, totals, size)
+        shares = np.divide(reserved, self._totals, out=np.ones(size), where=self._totals > 0)
+        self._backoffs = np.log(shares)
+        self.weights = _in_units(self._backoffs)
 
-def _interpolated(
-    counts: DataFrame, lower: DataFrame, context: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The n-grams of one level with their `log_chance` and weight, and their contexts' weights.
+    def interpolate(
+        self, numbers: np.ndarray | int, times: np.ndarray, lower: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The log-chances and weights of seen n-grams, given their log-chances a level lower."""
+        backed_off = self._backoffs[numbers] + lower
+        own = (times - self._discounts[np.minimum(times, 3)]) / self._totals[numbers]
+        log_chances = np.log(own + np.exp(backed_off))
+        return log_chances, _in_units(log_chances - backed_off)
 
-    Common contexts and suffixes are hot keys. So contexts are summed and joined, not windowed, and
-    both joins are with stored tables, for which Spark splits skewed partitions.
-    """
-    once, twice, more = _discounts(counts)
-    discount = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-    classes = {"n = 1": once, "n = 2": twice, "n > 2": more}
-    reserved = sum(F.count_if(F.expr(among)) * taken for among, taken in classes.items())
-    keys = {"context": _key(context), "suffix": _key(context[:-1], "token")}
-    rows = counts.withColumns(keys | {"gram": _key(context, "token")})
-    contexts = rows.groupBy("context").agg(
-        F.sum("n").alias("total"), F.log(reserved / F.sum("n")).alias("backoff")
-    )
-    contexts = materialize_as_table(contexts)
-    shorter = lower.selectExpr("gram AS suffix", "log_chance AS lower")
-    backed_off = F.col("backoff") + F.col("lower")
-    log_chance = F.log((F.col("n") - discount) / F.col("total") + F.exp(backed_off))
-    rows = rows.join(contexts, "context").join(shorter, "suffix")
-    gain = _in_units(log_chance - backed_off)
-    return (
-        rows.select("gram", gain, "uses", log_chance.alias("log_chance")),
-        contexts.select(F.col("context").alias("gram"), _in_units(F.col("backoff"))),
+
+class _Smoothing(NamedTuple):
+    """What all shards share: each level's discounts, and the contexts that hold no token."""
+
+    discounts: list[tuple[float, ...]]
+    empty: _Contexts
+    shapes: _Contexts
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """`store` holds all that grows with the training text. The other parts are of bounded size."""
+
+    spelling: SpellingModel
+    order: int
+    lexicon: _SharedLexicon
+    smoothing: _Smoothing
+    store: ShardStore
+
+
+def _whole(counts: np.ndarray) -> np.ndarray:
+    """The n-grams whose context does not reach before their text."""
+    return counts.compress(counts[-3] != NOTHING, axis=1) if len(counts) > 2 else counts
+
+
+def _backed_off(counts: np.ndarray, level: int) -> np.ndarray:
+    """Below the top level, an n-gram counts the contexts it ends, unless it opens a text."""
+    while len(counts) - 2 > level:
+        times = np.where(counts[-3] == NOTHING, counts[-1], 1)
+        counts = summed(np.vstack([counts[:-3], counts[-2], times]))
+    return counts
+
+
+def _possibly_among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The places of all hashes that `others` has, and of a few more. Equal ones go together."""
+    mask = 2 ** (4 * len(others)).bit_length() - 1
+    is_met = np.zeros(mask + 1, bool)
+    is_met[others & mask] = True
+    return np.flatnonzero(is_met[hashes & mask])
+
+
+def _places(known: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each wanted row is among the distinct known ones, or -1."""
+    known, wanted = row_hashes(*known), row_hashes(*wanted)
+    near = _possibly_among(known, wanted)
+    return np.append(near, -1)[pd.Index(known[near]).get_indexer(wanted)]
+
+
+def _word_uses(batches: _Batches) -> Iterator[list]:
+    def uses(batch: pa.RecordBatch) -> pa.Table:
+        framed = frame(batch[0])
+        return pa.table({"text": framed.words[1:], "uses": np.bincount(framed.which)[1:]})
+
+    for some in batched(map(uses, rebatch(batches, BATCH_BYTES)), 8):
+        words = pa.concat_tables(some).group_by("text", use_threads=False)
+        for totals in words.aggregate([("uses", "sum")]).to_batches():
+            yield [totals["text"], totals["uses_sum"]]
+
+
+def _most_used(table: DataFrame, limit: int) -> pa.Table:
+    """The `limit` rows with the most `uses`. A histogram first narrows what is ranked."""
+    level = F.floor(4 * F.log2("uses"))
+    levels = sorted(table.groupBy(level).count().collect(), reverse=True)
+    for (lowest, _), total in zip(levels, accumulate(count for _, count in levels)):
+        if total > limit:
+            ranked = table.where(level >= lowest).orderBy(F.desc("uses"), "key")
+            return ranked.limit(limit).toArrow()
+    return table.toArrow()
+
+
+def _send_ngrams(lexicon: _SharedLexicon, batches: _Batches) -> Iterator:
+    for batch in rebatch(batches, BATCH_BYTES):
+        counts = lexicon().ngrams(frame(batch[0]))
+        yield deal(lexicon().ngram_shards(counts), _COUNTS, counts)
+
+
+def _send_pairs(lexicon: _SharedLexicon, batches: _Batches) -> Iterator:
+    for parcel in parcels_in(batches):
+        pairs = _backed_off(parcel.rows(), 2)
+        yield deal(lexicon().shards(pairs[-2]), _COUNTS, pairs)
+
+
+def _send_spellings(lexicon: _SharedLexicon, spelling: SpellingModel, words: _Batches) -> Iterator:
+    for batch in rebatch(words, BATCH_BYTES):
+        tokens = lexicon().tokens(batch[0])
+        rows = np.vstack([tokens, spelling.log_chances(batch[0]).view(np.int64)])
+        yield deal(lexicon().shards(tokens), _SPELLINGS, rows)
+
+
+def _add_counts(parcels: list[Parcel]) -> Iterator[Parcel]:
+    yield pack(parcels[0].shard, _COUNTS, merged(opened(parcels, _COUNTS)))
+
+
+def _tally(levels: range, batches: _Batches) -> Iterator[np.ndarray]:
+    """How many n-grams were seen 1, 2, 3, 4 and more times; on level 1, after each shape."""
+    for parcel in parcels_in(batches):
+        counts = parcel.rows()
+        for level in reversed(levels):
+            counts = _backed_off(counts, level)
+            whole = _whole(counts)
+            classes = 8 * (whole[0] if level == 1 else NOTHING) + np.minimum(whole[-1], 5)
+            n_grams, totals = np.bincount(classes), np.bincount(classes, whole[-1]).astype(np.int64)
+            met = np.flatnonzero(n_grams)
+            yield [np.full(len(met), level), *np.divmod(met, 8), n_grams[met], totals[met]]
+
+
+def _smoothing(ngrams: DataFrame, pairs: DataFrame, order: int) -> _Smoothing:
+    schema = "level long, shape long, times long, n_grams long, total long"
+    levels = range(max(order, 2) + 1)
+    short = map_batches(pairs, partial(_tally, levels[:3]), schema)
+    long = map_batches(ngrams, partial(_tally, levels[3:]), schema)
+    sums = (F.sum(name).alias(name) for name in ("n_grams", "total"))
+    tallies = short.union(long).groupBy("level", "shape", "times").agg(*sums).collect()
+    by_level = [[tally for tally in tallies if tally.level == level] for level in levels]
+    contexts = (
+        _Contexts(_discounts(own), *np.array(own, np.int64).reshape(-1, 5).T[1:])
+        for own in by_level[:2]
     )
+    return _Smoothing(list(map(_discounts, by_level)), *contexts)
+
+
+def _by_suffix(pairs: np.ndarray) -> np.ndarray:
+    """Pairs of one shape and predicted token share a log-chance, which then takes little room."""
+    return in_order(pairs, pairs[[0, 2, 1]])
+
+
+def _smooth_words(
+    lexicon: _SharedLexicon, smoothing: _Smoothing, stored: list[Parcel], sent: list[Parcel]
+) -> Iterator[Parcel]:
+    """Levels 0 and 1 for the tokens of one shard.
+
+    Gives words as (shape or nothing, token, weight on both levels, uses), and the pairs with their
+    log-chance on level 1 as a further column.
+    """
+    pairs, (known, spelled) = all_rows(stored, _COUNTS, 4), all_rows(sent, _SPELLINGS, 2)
+    shaped = _backed_off(pairs, 1)
+    tokens, times = _backed_off(shaped, 0)
+    lower = spelled.view(np.float64)[_places([known], [tokens])]
+    lower, weights = smoothing.empty.interpolate(NOTHING, times, lower)
+    alone = np.vstack([np.full_like(tokens, NOTHING), tokens, weights, times])
+
+    pairs, shaped = _whole(pairs), _whole(shaped)
+    shorter = _places([tokens], [shaped[1]])
+    lower, gains = smoothing.shapes.interpolate(shaped[0], shaped[-1], lower[shorter])
+    ends = _places(shaped[:2], [pairs[0], pairs[-2]])
+    uses = np.bincount(ends, pairs[-1]).astype(np.int64)
+    after_shapes = np.vstack([shaped[:2], weights[shorter] + gains, uses])
+    yield pack(sent[0].shard, _WORDS, np.hstack([alone, after_shapes]))
+    yield from lexicon().deal_pairs(_by_suffix(np.vstack([pairs, lower[ends].view(np.int64)])))
+
+
+def _gather(parcels: list[Parcel]) -> Iterator[Parcel]:
+    yield from (parcel for parcel in parcels if parcel.kind == _WORDS)
+    yield pack(parcels[0].shard, _PAIRS, _by_suffix(all_rows(parcels, _PAIRS, 5)))
 
 
 def train_ngram_model(trusted: DataFrame, order: int = ORDER) -> NgramModel:
     """Count all words and n-grams of the trusted `text`s and smooth the counts.
 
     No texts give a model in which all bytes are equally likely. Words and n-grams stay in tables;
-    only the counts of byte trigrams are collected.
+    only the counts of byte trigrams, the counts of counts and the hashes of the `NUMBERED_WORDS`
+    commonest words are collected. Numbering a word saves room and changes no result.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
-    texts = trusted.select(whole_text())
+    spark, texts = trusted.sparkSession, trusted.select(whole_text())
+    uses = map_batches(texts, _word_uses, "text string, uses long")
     # Every step stores its result, so its shuffle files can go without waiting to be collected.
-    with setting(texts.sparkSession, EAGER_SHUFFLE_CLEANUP, "true"):
-        words = materialize_as_table(map_batches(texts, _distinct_words, "text string").distinct())
-        spelling = train_spelling_model(words)
-        spelled = map_texts(
-            words,
-            lambda some: [_extended(EMPTY_KEY, _hashes(some)), spelling.log_chances(some)],
-            "gram long, log_chance double",
-            keep=(),
-            batch_bytes=BATCH_BYTES,
-        )
-        return NgramModel(spelling, order, _weights(texts, materialize_as_table(spelled), order))
-
-
-def _weights(texts: DataFrame, spelled: DataFrame, order: int) -> DataFrame:
-    parts = _context_parts(order)
-    schema = ", ".join(f"{name} long" for name in ["token", *parts])
-    seen = map_batches(texts, partial(_tokens_in_context, order), schema)
-
-    # Below the top level, an n-gram counts the different contexts it ends, unless it opens a text.
-    pending, counts = seen.withColumns({"n": F.lit(1), "uses": F.lit(1)}), {}
-    for level in range(len(parts), -1, -1):
-        totals = F.sum("n").alias("n"), F.sum("uses").alias("uses")
-        pending = materialize_as_table(pending.groupBy("token", *parts[:level]).agg(*totals))
-        is_whole = F.isnotnull(["token", *parts][level])
-        counts[level] = pending.where(is_whole)
-        pending = pending.withColumn("n", F.when(is_whole, 1).otherwise(F.col("n")))
-
-    lower, weights = spelled, []
-    for level in range(len(parts) + 1):
-        rows, contexts = _interpolated(counts[level], lower, parts[:level])
-        lower = materialize_as_table(rows if level < len(parts) else rows.drop("log_chance"))
-        weights += [lower.drop("log_chance"), contexts]
-    longest = weights.pop(-2)
-    others = union_all([longest.limit(0), *weights]).groupBy("gram").sum("weight", "uses")
-    return longest.union(materialize_as_table(others.toDF(*longest.columns)))
-
-
-def _most_used(table: DataFrame, limit: int) -> pa.Table:
-    """The weights of the `limit` most used n-grams. A histogram first narrows what is ranked."""
-    # The start of a text is never predicted and so has no uses, but every text has it.
-    level = F.coalesce(F.floor(4 * F.log2("uses")), F.lit(2**10))
-    levels = sorted(table.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(count for _, count in levels)
-    lowest = next((row[0] for row, total in zip(levels, totals) if total >= limit), 0)
-    ranked = table.where(level >= lowest).orderBy(F.desc_nulls_first("uses"), "gram")
-    return ranked.limit(limit).drop("uses").toArrow()
-
-
-def _presence_bits(table: DataFrame) -> np.ndarray:
-    """A bit per remainder of `PRESENCE_BITS`. An n-gram whose bit is clear is not in the table."""
-    per_row, bit = 8 * BITMAP_BYTES, F.pmod("gram", F.lit(PRESENCE_BITS))
-    bits = np.zeros((PRESENCE_BITS // per_row + 1, BITMAP_BYTES), np.uint8)
-    bitmaps = table.groupBy(F.floor(bit / per_row)).agg(F.bitmap_construct_agg(bit % per_row))
-    for row, bitmap in bitmaps.collect():
-        bits[row] = np.frombuffer(bitmap, np.uint8)
-    return bits.ravel()
+    with (
+        setting(spark, EAGER_SHUFFLE_CLEANUP, "true"),
+        scratch_table(uses.groupBy("text").agg(F.sum("uses").alias("uses"))) as words,
+    ):
+        spelling = train_spelling_model(words.select("text"))
+        n_tokens = words.agg(F.sum("uses")).first()[0] or 0
+        for_cores = min(3 * spark.sparkContext.defaultParallelism, n_tokens // MIN_SHARD_TOKENS)
+        n_shards = max(ceil(n_tokens / SHARD_TOKENS), for_cores, 1)
+        hashed = map_texts(words, lambda some: [_hashes(some)], "key long", ["uses"])
+        common = _most_used(hashed, NUMBERED_WORDS).sort_by([("uses", "descending")])
+        lexicon = per_worker(spark, _Lexicon, common, order, n_tokens, n_shards)
+
+        store, pairs = ShardStore(spark, n_shards), ShardStore(spark, n_shards)
+        store.add(per_shard(to_parcels(texts, partial(_send_ngrams, lexicon)), _add_counts))
+        ngrams = store.read(_COUNTS)
+        pairs.add(per_shard(to_parcels(ngrams, partial(_send_pairs, lexicon)), _add_counts))
+        smoothing = _smoothing(ngrams, pairs.read(_COUNTS), order)
+        spellings = to_parcels(words.select("text"), partial(_send_spellings, lexicon, spelling))
+        smoothed = pairs.join(spellings, partial(_smooth_words, lexicon, smoothing))
+        store.add(per_shard(smoothed, _gather))
+        pairs.discard()
+    return NgramModel(spelling, order, lexicon, smoothing, store)
+
+
+def _word_weights(order: int, batches: _Batches) -> Iterator[list]:
+    """The n-grams of the highest level that is sharded by the predicted token."""
+    for words in opened(parcels_in(batches), _WORDS):
+        words = words.compress((words[0] == NOTHING) == (order == 1), axis=1)
+        yield [row_hashes(*words[:2]), *words[2:]]
 
 
 class _HotWeights:
     """The part of a model that every task holds."""
 
-    def __init__(self, spelling: SpellingModel, order: int, table: pa.Table, present: np.ndarray):
-        self._spelling, self._order, self._present = spelling, order, present
-        self._grams = pd.Index(np.append(table["gram"].to_numpy(), 0))
+    def __init__(self, spelling: SpellingModel, shapes: _Contexts, table: pa.Table):
+        self._spelling, self._shapes = spelling, shapes
+        self._grams = pd.Index(table["key"].to_numpy())
         self._weights = np.append(table["weight"].to_numpy(), 0)
 
-    def _keys(self, framed: Framed) -> np.ndarray:
-        """A row per token: the n-grams and contexts that it ends, or 0 if its text began later."""
-        tokens, is_predicted = _hashes(framed.words)[framed.which], framed.shapes != BEGIN_SHAPE
-
-        def following(contexts: np.ndarray) -> np.ndarray:
-            before = np.roll(contexts, 1)
-            return _extended(before, tokens) * (is_predicted & (before != 0))
-
-        keys = [_extended(EMPTY_KEY, tokens)]
-        for _ in range(1, self._order):
-            keys.append(following(keys[-1]))
-        shapes = _extended(EMPTY_KEY, framed.shapes)
-        return np.column_stack([*keys, shapes, following(shapes)])
-
-    def apply(self, texts: pa.Array) -> list:
-        """Per text: its predicted tokens, its weight so far, and its other n-grams with counts."""
+    def apply(self, lexicon: _Lexicon, owners: np.ndarray, texts: pa.Array) -> Iterator[Parcel]:
+        """Each text's predicted tokens and weight so far, and what it asks of the shards."""
         framed = frame(texts)
-        keys, bounds = self._keys(framed), framed.bounds
-        grams, width = keys.ravel(), keys.shape[1]
-        found = self._grams.get_indexer(grams)
-        weights = np.add.reduceat(self._weights.take(found), bounds[:-1] * width)
-        spelled = np.rint(self._spelling.log_chances(framed.words[1:]) / WEIGHT_UNIT)
-        spelled = np.append(0, spelled.astype(np.int64))
-        weights += np.add.reduceat(spelled[framed.which], bounds[:-1])
-        others = np.flatnonzero(found < 0)
-        bits = grams[others] % PRESENCE_BITS
-        others = others[self._present[bits >> 3] >> (bits & 7) & 1 == 1]
-        numbers, distinct = pd.factorize(grams[others])
-        owners = np.searchsorted(bounds * width, others, "right") - 1
-        pairs, repeats = np.unique(owners << 32 | numbers, return_counts=True)
-        edges = np.searchsorted(pairs >> 32, np.arange(len(bounds)))
-        others = lists(distinct[pairs & 0xFFFFFFFF], edges), lists(repeats, edges)
-        return [np.diff(bounds) - 1, weights, *others]
+        ngrams, n_tokens = lexicon.ngrams(framed), np.diff(framed.bounds) - 1
+        found = self._grams.get_indexer(row_hashes(ngrams[0], ngrams[-2]))
+        weights = self._weights[found] + self._shapes.weights[ngrams[0]]
+        weights = np.add.reduceat(weights, bounds_of(n_tokens)[:-1])
+        spelled = np.append(0, _in_units(self._spelling.log_chances(framed.words[1:])))
+        weights += np.add.reduceat(spelled[framed.which], framed.bounds[:-1])
+        # These totals only pass through a shard, so any will do.
+        (any_shard,) = lexicon.shards(owners[:1]).tolist()
+        yield pack(any_shard, _TOTALS, np.vstack([owners, n_tokens, weights]))
+
+        owners, others = np.repeat(owners, n_tokens), np.flatnonzero(found < 0)
+        words = np.vstack([owners[others], ngrams[0][others], ngrams[-2][others]])
+        yield from deal(lexicon.shards(words[-1]), _ASKED_WORDS, words)
+        # A context's tokens imply its shape, so that column is free for the owner.
+        ngrams[0] = owners
+        yield from deal(lexicon.ngram_shards(ngrams), _ASKED_NGRAMS, ngrams[:-1])
+
+
+def _ask(lexicon: _SharedLexicon, hot: Callable[[], _HotWeights], batches: _Batches) -> Iterator:
+    for batch in rebatch(batches, BATCH_BYTES):
+        yield hot().apply(lexicon(), batch[0].to_numpy(), batch[1])
+
+
+def _asked_contexts(
+    counts: np.ndarray, discounts: Sequence[float], asked: np.ndarray
+) -> tuple[_Contexts, np.ndarray]:
+    """The contexts of one level from 2 on, and the number of each asked n-gram's own."""
+    known, wanted = row_hashes(*counts[1:-2]), row_hashes(*asked[1 : len(counts) - 2])
+    near = _possibly_among(known, wanted)
+    numbers, _ = pd.factorize(np.append(known[near], wanted))
+    times = counts[-1][near]
+    contexts = _Contexts(discounts, numbers[: len(near)], times, None, times)
+    return contexts, np.minimum(numbers[len(near) :], len(contexts.weights) - 1)
+
+
+def _weigh_ngrams(smoothing: _Smoothing, stored: list[Parcel], sent: list[Parcel]) -> Iterator:
+    """The owners of the asked n-grams, and their weights on all levels from 2 on."""
+    discounts = smoothing.discounts
+    pairs, top = all_rows(stored, _PAIRS, 5), all_rows(stored, _COUNTS, len(discounts) + 1)
+    levels = [pairs[:-1], *(_whole(_backed_off(top, n)) for n in range(3, len(discounts)))]
+    for asked in opened(sent, _ASKED_NGRAMS):
+        weights, seen, lower = np.zeros_like(asked[0]), np.arange(asked.shape[1]), None
+        for level, counts in enumerate(levels, 2):
+            contexts, numbers = _asked_contexts(counts, discounts[level], asked)
+            places = _places(counts[1:-1], [part[seen] for part in (*asked[1:level], asked[-1])])
+            found = np.flatnonzero(places >= 0)
+            seen, places = seen[found], places[found]
+            lower = pairs[-1][places].view(np.float64) if lower is None else lower[found]
+            lower, gains = contexts.interpolate(numbers[seen], counts[-1][places], lower)
+            weights += contexts.weights[numbers]
+            weights[seen] += gains
+        yield asked[0], weights
+
+
+def _weigh_words(stored: list[Parcel], sent: list[Parcel]) -> Iterator:
+    """The owners of the asked words, and their weights on levels 0 and 1."""
+    words = all_rows(stored, _WORDS, 4)
+    weights = np.append(words[2], 0)
+    for owners, shapes, tokens in opened(sent, _ASKED_WORDS):
+        places = _places(words[:2], [shapes, tokens])
+        alone = _places(words[:2], [np.full_like(shapes, NOTHING), tokens])
+        yield owners, weights[np.where(places < 0, alone, places)]
+
+
+def _answer(
+    n_groups: int, smoothing: _Smoothing, stored: list[Parcel], sent: list[Parcel]
+) -> Iterator[Parcel]:
+    """Each owner's share of tokens and weight from one shard, dealt to groups of owners."""
+    for totals in opened(sent, _TOTALS):
+        yield from deal(_scattered(totals[0], n_groups), _TOTALS, totals)
+    for answers in (_weigh_words(stored, sent), _weigh_ngrams(smoothing, stored, sent)):
+        for owners, weights in answers:
+            starts = run_bounds(owners)[:-1]
+            owners, weights = owners[starts], np.add.reduceat(weights, starts)
+            totals = np.vstack([owners, np.zeros_like(owners), weights])
+            yield from deal(_scattered(owners, n_groups), _TOTALS, totals)
+
+
+def _add_totals(parcels: pa.Table) -> pa.Table:
+    totals = merged(opened(parcels_in([parcels]), _TOTALS), n_values=2)
+    return pa.table(list(totals), ["_owner", "n_tokens", "weight"])
+
+
+def _owner(docs: DataFrame) -> Column:
+    """A number for each `doc_id`: itself if it is one, and otherwise a hash."""
+    hashed = F.xxhash64("doc_id", F.isnull("doc_id"))
+    is_number = isinstance(docs.select("doc_id").schema[0].dataType, IntegralType)
+    return (F.coalesce("doc_id", hashed) if is_number else hashed).alias("_owner")
 
 
 def perplexities(
@@ -303,29 +548,35 @@ def perplexities(
 ) -> DataFrame:
     """Give every `doc_id` its `n_tokens`, the end of text included, and its `perplexity`.
 
-    The `hot_ngrams` most used n-grams are the keys that would skew a join, so exactly these are
-    broadcast. All other n-grams of the documents are joined to the sharded table, unless a bitmap
-    of fixed size shows that it lacks them. The result depends on neither shortcut. Rows that share
-    a `doc_id`, null included, are scored as one document, which takes the smallest value of each
-    `keep` column.
+    Of the n-grams that are sharded by their predicted token, the `hot_ngrams` most used would skew
+    a join, so exactly these are broadcast. All other n-grams of the documents are joined to the
+    model's shards, which do not move. The result depends on neither the broadcast nor the number of
+    shards and waves. Rows that share a `doc_id`, null included, are scored as one document, which
+    takes the smallest value of each `keep` column.
     """
-    table = model.table.where(F.col("gram") != EMPTY_KEY)
-    summary = _most_used(table, hot_ngrams), _presence_bits(table)
-    local = per_worker(docs.sparkSession, _HotWeights, model.spelling, model.order, *summary)
-    schema = "n_tokens long, weight long, others array<long>, repeats array<int>"
-    rows = map_texts(
-        docs, lambda texts: local().apply(texts), schema, ["doc_id", *keep], batch_bytes=BATCH_BYTES
-    )
-    rows = materialize_as_table(rows)
-    others = rows.select("doc_id", F.inline(F.arrays_zip("others", "repeats")))
-    looked_up = others.toDF("doc_id", "gram", "repeats").join(table, "gram")
-    rest = looked_up.groupBy("doc_id").agg(F.expr("sum(weight * repeats) AS weight"))
-    parts = union_all([rows.drop("others", "repeats"), rest])
-
-    empty_context = model.table.where(F.col("gram") == EMPTY_KEY).agg(F.sum("weight"))
-    per_token = (empty_context.first()[0] or 0) * WEIGHT_UNIT
-    return parts.groupBy("doc_id").agg(
-        *(F.min(name).alias(name) for name in keep),
+    spark, owner, lexicon = docs.sparkSession, _owner(docs), model.lexicon
+    texts, size = docs.select(owner, whole_text()), F.octet_length(whole_text()).alias("_bytes")
+    with setting(spark, EAGER_SHUFFLE_CLEANUP, "true"):
+        schema = "key long, weight long, uses long"
+        words = map_batches(model.store.read(_WORDS), partial(_word_weights, model.order), schema)
+        table = _most_used(words, hot_ngrams).drop_columns("uses")
+        hot = per_worker(spark, _HotWeights, model.spelling, model.smoothing.shapes, table)
+        parts = [materialize_as_table(docs.select(owner, "doc_id", *keep, size))]
+        n_bytes = parts[0].agg(F.sum("_bytes")).first()[0] or 0
+        n_waves = min(n_bytes // MIN_WAVE_BYTES + 1, MAX_WAVES)
+        n_groups = n_bytes // n_waves // GROUP_BYTES + 1
+        for wave in range(n_waves):
+            some = texts.where(F.pmod(F.xxhash64("_owner"), F.lit(n_waves)) == wave)
+            asked = to_parcels(some, partial(_ask, lexicon, hot))
+            answers = model.store.join(asked, partial(_answer, n_groups, model.smoothing))
+            schema = "_owner long, n_tokens long, weight long"
+            totals = answers.groupBy("shard").applyInArrow(_add_totals, schema)
+            parts.append(materialize_as_table(totals))
+
+    per_token = int(model.smoothing.empty.weights[NOTHING]) * WEIGHT_UNIT
+    scores = union_all(parts).groupBy("_owner")
+    return scores.agg(
+        *(F.min(name).alias(name) for name in ["doc_id", *keep]),
         F.sum("n_tokens").alias("n_tokens"),
         F.exp(-per_token - F.sum("weight") * WEIGHT_UNIT / F.sum("n_tokens")).alias("perplexity"),
-    )
+    ).drop("_owner")

@@ -63,13 +63,14 @@ def train_quality_model(trusted: DataFrame) -> QualityModel:
         is_held = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == fold
         others = train_ngram_model(texts.where(~is_held))
         scores = perplexities(texts.where(is_held & ~_is_blank()), others, ["lang"])
+        others.store.discard()
         return materialize_as_table(scores.select("lang", "perplexity"))
 
-    jobs = [partial(train_ngram_model, texts), *(partial(held_out, n) for n in range(FOLDS))]
     # Set around all trainings, as each would otherwise restore it under the others.
     with setting(texts.sparkSession, EAGER_SHUFFLE_CLEANUP, "true"):
-        ngrams, *folds = run_together(texts.sparkSession, jobs)
-    return QualityModel(ngrams, union_all(folds))
+        folds = run_together(texts.sparkSession, [partial(held_out, n) for n in range(FOLDS)])
+    # The folds' models are gone before the whole one takes its room.
+    return QualityModel(train_ngram_model(texts), union_all(folds))
 
 
 def _quantile(level: float) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.session import shared_folder
+from feedmill.storage import Storage
 
 T = TypeVar("T")
 
@@ -39,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _new_table_folder(spark: SparkSession) -> str:
+    shared_folder(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+
+
 def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, for rows whose true size the optimizer should know.
 
@@ -46,11 +52,20 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     and in a loop of self-joins it is squared each pass, until planning alone takes minutes.
     A filter on the `partition_by` columns of the result reads only the rows that it keeps.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    folder = _new_table_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize_as_table`, for the length of a block; then its new folder is removed."""
+    spark, folder = rows.sparkSession, _new_table_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Storage(spark, folder).remove_own(folder)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.llm import kneser_ney
 from feedmill.llm.kneser_ney import BEGIN, ECHO, END, perplexities, train_ngram_model
 from feedmill.llm.quality import (
     classify_quality,
@@ -18,6 +19,8 @@ from feedmill.llm.quality import (
 )
 from feedmill.llm.words import tokenize
 from feedmill.operators.frames import literal_rows
+from feedmill.session import shared_folder
+from feedmill.storage import Storage
 from tests.llm.samples import CLASHING, TRICKY, documents, jumbles, prose
 from tests.support import assert_rows
 
@@ -225,3 +228,28 @@ def test_without_trusted_text_every_text_is_as_likely_as_any(spark):
     uniform = pytest.approx(256 ** (5 / 3))
     assert [(row.perplexity, row.keep) for row in verdicts.collect()] == [(uniform, True)] * 2
     assert classify_quality(in_two_languages(spark, []), model).isEmpty()
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_shards_waves_and_unnumbered_words_change_no_perplexity(spark, monkeypatch, order):
+    small = dict(SHARD_TOKENS=300, MIN_WAVE_BYTES=100, MAX_WAVES=2, NUMBERED_WORDS=20)
+    for name, value in small.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    trusted = [*(prose(Random(seed), 40) for seed in range(40)), *jumbles(TRICKY, 20), ""]
+    trusted += [prose(Random(seed), 40).replace(" ", " ka ") for seed in range(40, 60)]
+    texts = [*trusted[::5], prose(Random(99), 500), *jumbles(TRICKY, 20, seed=5), ""]
+    model = train_ngram_model(documents(spark, enumerate(trusted)), order)
+    docs = documents(spark, enumerate(texts)).withColumn("doc_id", F.expr("'d' || doc_id"))
+    found = dict(perplexities(docs, model, hot_ngrams=10).select("doc_id", "perplexity").collect())
+    textbook = TextbookModel(trusted, order)
+    expected = {f"d{n}": textbook.perplexity(text) for n, text in enumerate(texts)}
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_training_leaves_few_bytes_per_word_on_disk(spark):
+    random, folder = Random(5), shared_folder(spark)
+    words = random_letters(random, 2000).split()
+    texts = [" ".join(random.choices(words, k=500)) for _ in range(200)]
+    before = Storage(spark, folder).size(folder)
+    train_quality_model(in_two_languages(spark, enumerate(texts)))
+    assert Storage(spark, folder).size(folder) - before < 12 * 200 * 500
