@@ -29,7 +29,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     together. A null `lang` is a language of its own. Without good labels only blank texts go.
     """
     trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, train_quality_model(trusted))
+    model = train_quality_model(trusted)
+    kept = drop_low_quality(docs, model)
+    # The verdicts are stored by now, so the model can make room for the texts.
+    model.ngrams.store.discard()
+    return kept
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,20 +8,12 @@ not lose a fixed share of its documents, and no amount of junk moves the limit.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.kneser_ney import (
-    EAGER_SHUFFLE_CLEANUP,
-    HOT_NGRAMS,
-    NgramModel,
-    perplexities,
-    train_ngram_model,
-)
-from feedmill.operators.frames import attach, materialize_as_table, run_together, union_all
-from feedmill.session import setting
+from feedmill.llm.kneser_ney import HOT_NGRAMS, NgramModel, perplexities, train_ngram_model
+from feedmill.operators.frames import attach, materialize_as_table, union_all
 
 QUANTILE = 0.99
 TOLERANCE = 2.0
@@ -66,10 +58,8 @@ def train_quality_model(trusted: DataFrame) -> QualityModel:
         others.store.discard()
         return materialize_as_table(scores.select("lang", "perplexity"))
 
-    # Set around all trainings, as each would otherwise restore it under the others.
-    with setting(texts.sparkSession, EAGER_SHUFFLE_CLEANUP, "true"):
-        folds = run_together(texts.sparkSession, [partial(held_out, n) for n in range(FOLDS)])
-    # The folds' models are gone before the whole one takes its room.
+    # One model is on disk at a time.
+    folds = [held_out(fold) for fold in range(FOLDS)]
     return QualityModel(train_ngram_model(texts), union_all(folds))
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedmill.operators.frames import literal_rows
+from feedmill.llm.tasks import ship_library
+from feedmill.session import shared_folder
 from tests.llm.samples import CLASHING, documents, prose
 from tests.support import assert_rows
 
@@ -76,3 +78,14 @@ def test_a_stage_on_null_empty_and_repeated_rows(spark, tmp_path, stage, kept):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_the_quality_stage_leaves_no_model_on_disk(spark, tmp_path, workspace):
+    texts = [(doc_id, prose(Random(doc_id), 2000)) for doc_id in range(60)]
+    data_dir = write_corpus(spark, tmp_path / "data", texts, range(60), [])
+    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), shared_folder(spark)
+    ship_library(spark)
+    before = workspace.storage.size(folder)
+    kept = corpus_pipeline.filter_quality(spark, docs, data_dir)
+    assert workspace.storage.size(folder) - before < 60_000
+    assert_rows(kept.select("doc_id", "text"), texts)
