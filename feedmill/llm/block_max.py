@@ -7,14 +7,17 @@ far.
 
 As in WAND when it always advances the rarest list, the lists of common words lag behind: they count
 with their maxima when pivots are chosen, and are entered only at pivots that pass the block test.
-Unlike there, lists advance over the whole shard at once instead of one posting at a time, a list
-that stands on a document counts with its true impact, and the most promising pivots go first.
+Unlike there, lists advance over the whole shard at once instead of posting by posting, long ones
+for many queries together. A list that stands on a document counts with its true impact, and the
+most promising pivots go first.
 
 Impacts are whole millionths, so sums are exact in any order and ties are real ties.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +28,11 @@ from feedmill.llm.arrays import bounds_of, cut, run_bounds
 SCORE_UNIT = 1e-6
 BLOCK_DOCS = 32
 # A list is long if one in this many documents is on it. Only long lists are worth skipping in.
-LONG_LIST = 12
-# The skipped lists together may hold this share of the threshold; more would let too much through.
-SKIPPED_SHARE = 0.4
+LONG_LIST = 20
+# The skipped lists may hold this share of the long lists' maxima; more would let too much through.
+SKIPPED_SHARE = 0.02
+# So many pairs of a query and a document, or of a query and a long list, are held at a time.
+PAIRS_AT_ONCE = 2**22
 
 POSTING = np.dtype([("doc", "<u4"), ("impact", "<u4")])
 
@@ -60,6 +65,15 @@ def _gathered(lists: pa.Array, chosen: np.ndarray, dtype: np.dtype) -> np.ndarra
     return np.frombuffer(lists.take(chosen).buffers()[2] or b"", dtype)
 
 
+class _Lists(NamedTuple):
+    """A query's terms. The first `n_skipped` long lists lag behind, and add `ceiling` at most."""
+
+    long: np.ndarray
+    short: np.ndarray
+    n_skipped: int
+    ceiling: int
+
+
 class ShardSearcher:
     """Answers queries from lists that are ordered longest first and carry final impacts.
 
@@ -73,45 +87,77 @@ class ShardSearcher:
         bounds = bounds_of(sizes)
         self._lists = cut(postings.view(np.uint64), bounds)
         n_long, n_blocks = np.count_nonzero(sizes * LONG_LIST >= n_docs), -(-n_docs // BLOCK_DOCS)
-        self._long = np.zeros((n_long, n_blocks * BLOCK_DOCS), np.int32)
         rows, end = np.repeat(np.arange(n_long), sizes[:n_long]), bounds[n_long]
-        self._long[rows, docs[:end]] = impacts[:end]
-        self._block_max = self._long.reshape(n_long, n_blocks, BLOCK_DOCS).max(axis=2)
-        self._list_max = self._block_max.max(axis=1).astype(np.int64)
+        exact = np.float32 if impacts[:end].max(initial=0) <= 2**24 else np.float64
+        self._long = np.zeros((n_blocks * BLOCK_DOCS, n_long), exact)
+        self._long[docs[:end], rows] = impacts[:end]
+        block_max = self._long.reshape(n_blocks, BLOCK_DOCS, n_long).max(axis=1)
+        self._block_max = block_max.T.astype(np.int64, order="C")
+        self._list_max = self._block_max.max(axis=1)
         self._block_starts = np.arange(n_blocks) * BLOCK_DOCS
         self.n_scored = 0
 
-    def _ranked(self, docs: np.ndarray, partial: np.ndarray, unread: np.ndarray) -> np.ndarray:
+    def _ranked(self, docs: np.ndarray, partial: np.ndarray, long: np.ndarray) -> np.ndarray:
         """Score documents in full. A key orders by score, and then by lower document number."""
         self.n_scored += len(docs)
-        rest = self._long.take(unread[:, None] * len(partial) + docs).sum(axis=0)
-        return (partial[docs] + rest) << 16 | 0xFFFF - docs
-
-    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best `k` documents that have any of the ascending `terms`, and their scores."""
-        n_long = terms.searchsorted(len(self._long))
-        unread, short = terms[:n_long], _gathered(self._lists, terms[n_long:], POSTING)
-        partial = np.bincount(short["doc"], short["impact"], self._long.shape[1]).astype(np.int64)
-
-        # The leaders of the k best blocks give a first threshold, and that decides what to skip.
-        leaders = partial.reshape(-1, BLOCK_DOCS).argmax(axis=1) + self._block_starts
-        leaders, threshold = leaders[partial[leaders].argsort()[-k:]], 1
-        if len(leaders) == k:
-            threshold = max(int(self._ranked(leaders, partial, unread).min()) >> 16, 1)
-        ceilings = self._list_max[unread].cumsum()
-        n_skipped = ceilings.searchsorted(SKIPPED_SHARE * threshold)
-        narrowest = np.int32 if n_long and ceilings[-1] < 2**31 else np.int64
-        partial += self._long.take(unread[n_skipped:], axis=0).sum(axis=0, dtype=narrowest)
-        unread, ceiling = unread[:n_skipped], ceilings[n_skipped - 1] if n_skipped else 0
-
-        pivots = (partial >= threshold - ceiling).nonzero()[0]
-        bounds = partial[pivots] + self._block_max[unread].sum(axis=0)[pivots // BLOCK_DOCS]
-        best, step = np.empty(0, np.int64), 4 * k
+        rest = self._long.take(docs, axis=0).take(long, axis=1).sum(axis=1, dtype=np.float64)
+        return (partial[docs] + rest).astype(np.int64) << 16 | 0xFFFF - docs
+
+    def _lists_of(self, terms: np.ndarray) -> _Lists:
+        n_long = terms.searchsorted(len(self._list_max))
+        ceilings = self._list_max[terms[:n_long]].cumsum()
+        n_skipped = ceilings.searchsorted(int(SKIPPED_SHARE * ceilings[-1])) if n_long else 0
+        ceiling = int(ceilings[n_skipped - 1]) if n_skipped else 0
+        return _Lists(terms[:n_long], terms[n_long:], n_skipped, ceiling)
+
+    def _advance(self, queries: Sequence[_Lists]) -> np.ndarray:
+        """For each query and document, a tight upper bound of the long lists that are not skipped.
+
+        Queries share these lists, so one matrix product reads them once for all.
+        """
+        chosen = np.zeros((len(queries), len(self._list_max)), self._long.dtype)
+        for row, lists in zip(chosen, queries):
+            # The factor outweighs all that rounding can take from a sum of so many impacts.
+            row[lists.long[lists.n_skipped :]] = (1 + 2**-23) ** (len(lists.long) + 1)
+        return chosen @ self._long.T
+
+    def _best(self, lists: _Lists, advanced: np.ndarray, k: int, floor: int) -> np.ndarray:
+        """The keys of the best `k` documents that reach the floor, in descending order."""
+        short = _gathered(self._lists, lists.short, POSTING)
+        partial = np.bincount(short["doc"], short["impact"], len(advanced))
+        reach = np.add(partial, advanced, dtype=np.float64)
+
+        # Without a floor, the leaders of the k best blocks give a first threshold.
+        threshold = max(floor, 1)
+        if not floor and len(self._block_starts) >= k:
+            leaders = reach.reshape(-1, BLOCK_DOCS).argmax(axis=1) + self._block_starts
+            leaders = leaders[reach[leaders].argsort()[-k:]]
+            threshold = max(int(self._ranked(leaders, partial, lists.long).min()) >> 16, 1)
+
+        pivots = (reach >= threshold - lists.ceiling).nonzero()[0]
+        best, step, skipped = np.empty(0, np.int64), 4 * k, lists.long[: lists.n_skipped]
+        if not len(pivots):
+            return best
+        bounds = reach[pivots] + self._block_max[skipped].sum(axis=0)[pivots // BLOCK_DOCS]
         while len(alive := (bounds >= threshold).nonzero()[0]):
             alive = alive[bounds[alive].argsort()]
-            best = np.concatenate([best, self._ranked(pivots[alive[-step:]], partial, unread)])
+            best = np.concatenate([best, self._ranked(pivots[alive[-step:]], partial, lists.long)])
             best = np.sort(best)[-k:]
             if len(best) == k:
                 threshold = max(threshold, int(best[0]) >> 16)
             pivots, bounds, step = pivots[alive[:-step]], bounds[alive[:-step]], 4 * step
-        return 0xFFFF - (best[::-1] & 0xFFFF), best[::-1] >> 16
+        return best[best >= threshold << 16][::-1]
+
+    def tops(
+        self, queries: Iterable[np.ndarray], k: int, floors: Iterable[int]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`top` for many queries, without the documents that score below a query's floor."""
+        asked = zip(map(self._lists_of, queries), floors, strict=True)
+        for some in batched(asked, PAIRS_AT_ONCE // max(self._long.shape) + 1):
+            for (lists, floor), advanced in zip(some, self._advance([lists for lists, _ in some])):
+                best = self._best(lists, advanced, k, floor)
+                yield 0xFFFF - (best & 0xFFFF), best >> 16
+
+    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best `k` documents that have any of the ascending `terms`, and their scores."""
+        return next(self.tops([terms], k, [0]))

@@ -3,7 +3,8 @@
 The index is cut by document into shards of bounded size, so a word that every document has is
 never a hot key. Queries travel in blocks that carry corpus-wide document frequencies. Each block
 meets each shard, every shard scores with the same statistics, and the best of the shards' top k
-are therefore exactly the corpus's top k.
+are therefore exactly the corpus's top k. A task remembers each query's best scores from shard to
+shard, and no longer looks for documents that fall below them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from feedmill.workspace import Workspace
 TOP_K = 10
 K1, B = 1.2, 0.75
 SHARD_TEXT_BYTES = 40 * 1024**2
-TERMS_PER_BLOCK = 500_000
+# A shard is read and prepared anew for every block, which many queries must make up for.
+TERMS_PER_BLOCK = 2_000_000
 MERGE_FAN_IN = 256
 
 SHARD_SCHEMA = (
@@ -130,8 +132,11 @@ class _Scoring:
         return np.ceil(impacts, out=impacts)
 
 
-def _search_pair(pair: pa.StructScalar, scoring: _Scoring, k: int) -> list:
-    """The top `k` of one shard for each query of one block."""
+def _search_pair(pair: pa.StructScalar, scoring: _Scoring, leading: np.ndarray) -> list:
+    """What one shard adds to the top k of each query of one block.
+
+    `leading` has each query's best k scores so far in ascending order, and is brought up to date.
+    """
     doc_ids, sizes = pair["doc_ids"].values.to_numpy(), pair["sizes"].values.to_numpy()
     local = pc.index_in(pair["words"].values, pair["terms"].values).fill_null(-1).to_numpy()
     frequencies = np.zeros(len(sizes))
@@ -141,20 +146,28 @@ def _search_pair(pair: pa.StructScalar, scoring: _Scoring, k: int) -> list:
     searcher = ShardSearcher(sizes, docs, scoring.impacts(pair, frequencies), len(doc_ids))
 
     asked = pair["query_terms"].values
-    all_terms, answers = local[asked.flatten().to_numpy()].astype(np.int64), []
+    all_terms, queries = local[asked.flatten().to_numpy()].astype(np.int64), []
     for start, end in pairwise(bounds_of(asked.value_lengths().to_numpy()).tolist()):
         terms = np.sort(all_terms[start:end])
-        answers.append(searcher.top(terms[terms.searchsorted(0) :], k))
+        queries.append(terms[terms.searchsorted(0) :])
+    k = leading.shape[1]
+    answers = list(searcher.tops(queries, k, leading[:, 0].tolist()))
     found, scores = map(np.concatenate, zip(*answers))
     hits = pa.StructArray.from_arrays([-scores, doc_ids[by_id][found]], ["loss", "doc_id"])
     hit_bounds = bounds_of([len(numbers) for numbers, _ in answers])
+    added = np.zeros_like(leading)
+    added[np.arange(k) < np.diff(hit_bounds)[:, None]] = scores
+    leading[:] = np.sort(np.hstack([leading, added]))[:, k:]
     return [pair["query_ids"].values, np.full(len(answers), doc_ids.sum()), lists(hits, hit_bounds)]
 
 
 def _search_pairs(scoring: _Scoring, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    by_block = {}
     for batch in batches:
         for pair in batch.to_struct_array():
-            yield _search_pair(pair, scoring, k)
+            ids = pair["query_ids"].values
+            leading = by_block.setdefault(ids[0].as_py(), np.zeros((len(ids), k), np.int64))
+            yield _search_pair(pair, scoring, leading)
 
 
 def search(

@@ -87,3 +87,25 @@ def test_a_shard_without_words_beside_one_with_words(spark, tmp_path):
     one, other = (build_index(documents(spark, p), f"{tmp_path}/{len(p)}") for p in parts)
     found = search(one.union(other), queries_of(spark, [(0, "a")]))
     assert_rows(found, scoring_every_document(parts[0] + parts[1], [(0, "a")], 10))
+
+
+@pytest.mark.parametrize("largest", [2**24, 2**28])
+def test_a_floor_spares_scoring_and_loses_no_tie(largest):
+    random, n_docs = np.random.default_rng(1), 3000
+    present = random.random((300, n_docs)) < 1 / np.arange(1.2, 301)[:, None]
+    impacts = present * (largest - random.integers(3, size=present.shape))
+    impacts = impacts[np.argsort(-present.sum(axis=1))]
+    searcher = ShardSearcher(
+        np.count_nonzero(impacts, axis=1), impacts.nonzero()[1], impacts[impacts > 0], n_docs
+    )
+    queries = [np.union1d(range(15), random.integers(300, size=40)) for _ in range(40)]
+    scores = [impacts[terms].sum(axis=0) for terms in queries]
+    beaten = searcher.tops(queries, 10, [own.max() + largest // 2 for own in scores])
+    assert [len(docs) for docs, _ in beaten] == [0] * 40
+    assert searcher.n_scored == 0
+
+    floors = [np.sort(own)[-4] for own in scores]
+    for own, floor, (docs, found) in zip(scores, floors, searcher.tops(queries, 10, floors)):
+        best = np.argsort(-own, kind="stable")[:10]
+        assert list(docs) == list(best[own[best] >= floor])
+        assert list(found) == list(own[docs])
