@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions import strict_json
+from feedmill.session import prepare
 
 RECORDS = [{"order_id": f"SO-{n}", "quantity": n, "notes": None} for n in range(300)]
 MAX_OBJECT_BYTES = 8 * 1024**2
@@ -33,3 +34,13 @@ def test_the_pieces_of_a_large_file_are_not_all_held_as_objects(decoded):
     records, peak = decoded(strict_json.file_records, [json.dumps([0, *RECORDS * 10, 0])] * 20)
     assert records.value_lengths().to_pylist() == [3000] * 20
     assert peak < MAX_OBJECT_BYTES
+
+
+def test_large_pages_reach_a_worker_in_small_batches(spark):
+    def sizes(bodies: pa.Array) -> pa.Array:
+        return pa.repeat(bodies.nbytes, len(bodies))
+
+    prepare(spark)
+    pages = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS body")
+    (largest,) = pages.select(F.max(F.arrow_udf(sizes, "long")("body"))).first()
+    assert largest < 9 * 1024**2
