@@ -44,3 +44,12 @@ def test_large_pages_reach_a_worker_in_small_batches(spark):
     pages = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS body")
     (largest,) = pages.select(F.max(F.arrow_udf(sizes, "long")("body"))).first()
     assert largest < 9 * 1024**2
+
+
+def test_many_small_files_keep_their_places_and_are_not_all_held_as_objects(decoded):
+    # The broken file is made up for the test.
+    files = [text for n in range(300) for text in (json.dumps(RECORDS[:n]), None, "[1,")]
+    records, peak = decoded(strict_json.file_records, files)
+    assert records.value_lengths().to_pylist() == [x for n in range(300) for x in (n, None, None)]
+    assert records[-3][-1]["cells"].as_py() == ["SO-298", "298", None]
+    assert peak < MAX_OBJECT_BYTES
