@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
+BLOCK_ROWS = 2**14
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array, and the bounds of each value among them."""
@@ -40,6 +44,15 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def blockwise(work: Callable, *columns: np.ndarray, rows: int = BLOCK_ROWS) -> np.ndarray:
+    """The long that `work` gives for each row, in blocks that stay in the processor's cache."""
+    results = np.empty(len(columns[0]), np.int64)
+    for start in range(0, len(results), rows):
+        block = slice(start, start + rows)
+        results[block] = work(*(column[block] for column in columns))
+    return results
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of `members`."""
     table = np.zeros(256, bool)

@@ -12,12 +12,12 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedmill.llm.arrays import run_bounds
+from feedmill.llm.arrays import BLOCK_ROWS, blockwise, bounds_of
+from feedmill.llm.hashing import HashIndex, row_hashes
 from feedmill.llm.tasks import map_batches
 from feedmill.session import shared_folder
 from feedmill.storage import Storage
@@ -32,6 +32,10 @@ _FIELDS = pa.schema(
 _SCHEMA = from_arrow_schema(_FIELDS)
 
 
+def _from_planes(high: np.ndarray, middle: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high.astype(np.uint16) << 8 | middle).astype(np.uint32) << 8 | low
+
+
 class Parcel(NamedTuple):
     """Rows for one `shard`. `kind` tells apart the tables that travel together."""
 
@@ -42,15 +46,32 @@ class Parcel(NamedTuple):
     planes: list[bytes]
 
     def rows(self) -> np.ndarray:
-        codec, values = pa.Codec("zstd"), np.zeros(self.n_columns * self.n_rows, np.uint32)
-        for plane in self.planes[:-1]:
-            values <<= 8
-            values |= np.frombuffer(codec.decompress(plane, len(values)), np.uint8)
-        wide, values = np.flatnonzero(values == _WIDE), values.astype(np.int64)
-        values[wide] = np.frombuffer(codec.decompress(self.planes[-1], 8 * len(wide)), "<i8")
-        values = values.reshape(self.n_columns, self.n_rows)
-        values[0] = np.bitwise_xor.accumulate(values[0])
-        return values
+        return _unpacked([self])
+
+
+def _unpacked(parcels: list[Parcel]) -> np.ndarray:
+    """The rows of parcels of one kind. They are put side by side while they are still bytes."""
+    codec, n_columns = pa.Codec("zstd"), parcels[0].n_columns
+    bounds = bounds_of([parcel.n_rows for parcel in parcels])
+
+    def plane(parcel: Parcel, n: int) -> np.ndarray:
+        content = codec.decompress(parcel.planes[n], n_columns * parcel.n_rows)
+        return np.frombuffer(content, np.uint8).reshape(n_columns, parcel.n_rows)
+
+    planes = [_joined([plane(parcel, n) for parcel in parcels]).ravel() for n in range(3)]
+    values = blockwise(_from_planes, *planes, rows=4 * BLOCK_ROWS)
+    large = np.flatnonzero(planes[0] == _WIDE >> 16)
+    wide = large[values[large] == _WIDE]
+    counts = [len(wide)]
+    if len(parcels) > 1:
+        sources = np.searchsorted(bounds, wide % max(bounds[-1], 1), "right") - 1
+        wide, counts = wide[np.argsort(sources, kind="stable")], np.bincount(sources).tolist()
+    listed = (codec.decompress(parcel.planes[-1], 8 * n) for parcel, n in zip(parcels, counts))
+    values[wide] = np.frombuffer(b"".join(listed), "<i8")
+    values = values.reshape(n_columns, bounds[-1])
+    for start, end in pairwise(bounds):
+        np.bitwise_xor.accumulate(values[0, start:end], out=values[0, start:end])
+    return values
 
 
 def pack(shard: int, kind: int, rows: np.ndarray) -> Parcel:
@@ -66,8 +87,14 @@ def pack(shard: int, kind: int, rows: np.ndarray) -> Parcel:
 def deal(shards: np.ndarray, kind: int, rows: np.ndarray) -> Iterator[Parcel]:
     """A parcel for each shard that some row is meant for. Rows keep their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_bounds(shards[order])):
-        yield pack(int(shards[order[start]]), kind, rows.take(order[start:end], axis=1))
+    places, dealt, sizes = np.empty_like(order), np.empty(rows.shape, np.int64), np.bincount(shards)
+    places[order] = np.arange(len(order))
+    # Putting each row in its place reads memory in order, which fetching a shard's rows would not.
+    for target, column in zip(dealt, rows):
+        target[places] = column
+    bounds = bounds_of(sizes)
+    for shard in np.flatnonzero(sizes).tolist():
+        yield pack(shard, kind, dealt[:, bounds[shard] : bounds[shard + 1]])
 
 
 def _joined(parts: list[np.ndarray]) -> np.ndarray:
@@ -79,14 +106,13 @@ def opened(parcels: Iterable[Parcel], kind: int) -> Iterator[np.ndarray]:
     held, count = [], 0
     for parcel in parcels:
         if parcel.kind == kind:
-            held.append(parcel.rows())
+            held.append(parcel)
             count += parcel.n_rows
         if count >= ROWS_AT_ONCE:
-            rows, held, count = _joined(held), [], 0
-            yield rows
+            yield _unpacked(held)
+            held, count = [], 0
     if held:
-        rows, held = _joined(held), []
-        yield rows
+        yield _unpacked(held)
 
 
 def all_rows(parcels: Iterable[Parcel], kind: int, n_columns: int) -> np.ndarray:
@@ -94,35 +120,30 @@ def all_rows(parcels: Iterable[Parcel], kind: int, n_columns: int) -> np.ndarray
     return _joined(list(opened(parcels, kind)) or [np.empty((n_columns, 0), np.int64)])
 
 
-def row_hashes(*columns: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row."""
-    hashes = np.full(len(columns[0]), 0x9E3779B97F4A7C15, np.uint64)
-    for column in columns:
-        hashes ^= column.view(np.uint64)
-        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-            hashes *= factor
-            hashes ^= hashes >> 31
-    return hashes.view(np.int64)
+def in_order(rows: np.ndarray, columns: tuple[int, int, int]) -> np.ndarray:
+    """Bring rows together that are alike in three columns, so that they compress well.
 
+    Only 8, 16 and 19 bits of them count. That leaves room for the row's place in the same number,
+    and numbers sort several times faster than rows.
+    """
+    bits = rows.shape[1].bit_length()
 
-def in_order(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Bring rows whose first `keys` are alike together, so that they compress well."""
-    ranks = keys[0]
-    for column in keys[1:3]:
-        ranks = ranks << 21 | column & 2**21 - 1
-    return rows.take(np.argsort(ranks), axis=1)
+    def ranked(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        third = np.minimum(third.view(np.uint64), 2**19 - 1).view(np.int64)
+        return ((first << 16 | second & 0xFFFF) << 19 | third) << 21 >> bits << bits
+
+    ranks = blockwise(ranked, *(rows[n] for n in columns)) | np.arange(rows.shape[1])
+    return rows.take(np.sort(ranks) & 2**bits - 1, axis=1)
 
 
 def summed(rows: np.ndarray, n_values: int = 1) -> np.ndarray:
-    """Add up the last `n_values` columns of the rows that agree in all others."""
-    groups, distinct = pd.factorize(row_hashes(*rows[:-n_values]))
-    members = np.empty(len(distinct), np.intp)
-    members[groups] = np.arange(len(groups))
+    """Add up the last `n_values` columns of the rows that agree in all others, keeping order."""
+    groups = HashIndex(row_hashes(*rows[:-n_values]))
+    members = groups.distinct()
     totals = rows.take(members, axis=1)
-    totals[-n_values:] = 0
     for total, values in zip(totals[-n_values:], rows[-n_values:]):
-        np.add.at(total, groups, values)
-    return in_order(totals, totals[:-n_values])
+        total[:] = groups.sums(values).take(members)
+    return totals
 
 
 def merged(parts: Iterator[np.ndarray], n_values: int = 1) -> np.ndarray:

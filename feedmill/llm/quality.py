@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.kneser_ney import HOT_NGRAMS, NgramModel, perplexities, train_ngram_model
+from feedmill.llm.kneser_ney import HOT_NGRAMS, NgramModel, ngram_trainer, perplexities
 from feedmill.operators.frames import attach, materialize_as_table, union_all
 
 QUANTILE = 0.99
@@ -41,7 +41,9 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _is_blank() -> Column:
-    return ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    # Matching decodes the whole string, so the start of the text is tried first.
+    is_filled = F.substring("text", 1, 64).rlike(r"\S") | F.col("text").rlike(r"\S")
+    return ~F.coalesce(is_filled, F.lit(False))
 
 
 def train_quality_model(trusted: DataFrame) -> QualityModel:
@@ -50,17 +52,19 @@ def train_quality_model(trusted: DataFrame) -> QualityModel:
     Each text is held out once, along with its copies. They count as one, and blank texts as none.
     """
     texts = trusted.select(F.xxhash64("text", "lang").alias("doc_id"), "text", "lang")
+    folds = [F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == fold for fold in range(FOLDS)]
 
-    def held_out(fold: int) -> DataFrame:
-        is_held = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == fold
-        others = train_ngram_model(texts.where(~is_held))
-        scores = perplexities(texts.where(is_held & ~_is_blank()), others, ["lang"])
+    def held_out(is_held: Column, others: NgramModel) -> DataFrame:
+        held = texts.where(is_held & ~_is_blank())
+        # Training on all folds will take the room of all their tokens anyway.
+        scores = perplexities(held, others, ["lang"], wave_bytes=FOLDS * others.n_bytes)
         others.store.discard()
         return materialize_as_table(scores.select("lang", "perplexity"))
 
-    # One model is on disk at a time.
-    folds = [held_out(fold) for fold in range(FOLDS)]
-    return QualityModel(train_ngram_model(texts), union_all(folds))
+    with ngram_trainer(texts, [*(~is_held for is_held in folds), F.lit(True)]) as train:
+        # One model is on disk at a time.
+        scores = [held_out(is_held, train(fold)) for fold, is_held in enumerate(folds)]
+        return QualityModel(train(FOLDS), union_all(scores))
 
 
 def _quantile(level: float) -> Column:
@@ -111,7 +115,9 @@ def classify_quality(
     are judged together as one document. An empty table gives no rows; other columns are ignored.
     """
     flagged = docs.select("doc_id", "text", "lang", _is_blank().alias("is_blank"))
-    scores = perplexities(flagged, model.ngrams, ["lang", "is_blank"], hot_ngrams)
+    # A wave may take the room that the trusted tokens took during training.
+    ngrams = model.ngrams
+    scores = perplexities(flagged, ngrams, ["lang", "is_blank"], hot_ngrams, ngrams.n_bytes)
     scores = materialize_as_table(scores)
     limits = language_limits(scores.where("NOT is_blank"), model.held_out, quantile, tolerance)
     same_language = F.col("lang").eqNullSafe(F.col("language"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import string
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from feedmill.llm.arrays import bounds_of, byte_set, cut, flat_bytes, lists, translate
+from feedmill.llm.arrays import blockwise, bounds_of, byte_set, cut, flat_bytes, lists, translate
 
 _NON_ASCII = bytes(range(128, 256))
 IS_LETTER = byte_set(string.ascii_letters.encode() + _NON_ASCII)
@@ -38,7 +39,8 @@ def _shape_table() -> np.ndarray:
 _SHAPES = _shape_table()
 
 
-class Tokens(NamedTuple):
+@dataclass(frozen=True)
+class Tokens:
     """The tokens of a batch: runs of letters, runs of digits, single marks and line feeds.
 
     `starts`, `ends` and `text_bounds` are offsets into `data`; `bounds` delimits a text's tokens.
@@ -50,7 +52,12 @@ class Tokens(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
     shapes: np.ndarray
-    spellings: pa.Array
+    is_filled: np.ndarray
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        bounds = bounds_of(self.ends - self.starts)
+        return cut(self.data[self.is_filled], bounds).view(pa.large_string())
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -63,12 +70,13 @@ def tokenize(texts: pa.Array) -> Tokens:
     is_filled = kinds != _BLANK
     starts = np.flatnonzero(is_edge[:-1] & is_filled)
     lasts = np.flatnonzero(is_edge[1:] & is_filled)
-    lengths = lasts - starts + 1
-    outline = 2 * data[starts].astype(np.intp) + translate(data[lasts], IS_CAPITAL)
-    shapes = _SHAPES[outline * (_LONGEST + 1) + np.minimum(lengths, _LONGEST)]
-    spellings = cut(data[is_filled], bounds_of(lengths)).view(pa.large_string())
-    bounds = np.searchsorted(starts, text_bounds)
-    return Tokens(data, text_bounds, starts, lasts + 1, bounds, shapes, spellings)
+
+    def shapes_of(starts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        outline = data.take(starts).astype(np.uint16) * 2 + translate(data.take(lasts), IS_CAPITAL)
+        return _SHAPES.take(outline * (_LONGEST + 1) + np.minimum(lasts - starts + 1, _LONGEST))
+
+    shapes, bounds = blockwise(shapes_of, starts, lasts), np.searchsorted(starts, text_bounds)
+    return Tokens(data, text_bounds, starts, lasts + 1, bounds, shapes, is_filled)
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:

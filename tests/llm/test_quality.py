@@ -253,3 +253,22 @@ def test_training_leaves_few_bytes_per_word_on_disk(spark):
     before = Storage(spark, folder).size(folder)
     train_quality_model(in_two_languages(spark, enumerate(texts)))
     assert Storage(spark, folder).size(folder) - before < 12 * 200 * 500
+
+
+def test_words_are_counted_once_and_each_model_is_read_once(spark, trusted, monkeypatch):
+    to_parcels, map_batches, passes = kneser_ney.to_parcels, kneser_ney.map_batches, Counter()
+
+    def counted(run):
+        def counting(rows, work, *schema):
+            passes[getattr(work, "func", work).__name__] += 1
+            return run(rows, work, *schema)
+
+        return counting
+
+    monkeypatch.setattr(kneser_ney, "to_parcels", counted(to_parcels))
+    monkeypatch.setattr(kneser_ney, "map_batches", counted(map_batches))
+    monkeypatch.setattr(kneser_ney, "MIN_WAVE_BYTES", 100)
+    docs = in_two_languages(spark, [(0, " " * 100 + prose(Random(0), 150)), (2, " " * 100)])
+    verdicts = classify_quality(docs, train_quality_model(trusted))
+    assert_rows(verdicts.select("doc_id", "keep"), [(0, True), (2, False)])
+    assert (passes["_word_uses"], passes["_ask"]) == (1, 3)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import strict_json
 from feedmill.session import prepare
+from feedmill.sources.feed_files import read_feed_files
 
 RECORDS = [{"order_id": f"SO-{n}", "quantity": n, "notes": None} for n in range(300)]
 MAX_OBJECT_BYTES = 8 * 1024**2
@@ -53,3 +54,19 @@ def test_many_small_files_keep_their_places_and_are_not_all_held_as_objects(deco
     assert records.value_lengths().to_pylist() == [x for n in range(300) for x in (n, None, None)]
     assert records[-3][-1]["cells"].as_py() == ["SO-298", "298", None]
     assert peak < MAX_OBJECT_BYTES
+
+
+def test_a_worker_gets_no_more_at_once_from_five_times_the_json_files(spark, tmp_path):
+    def sizes(contents: pa.Array) -> pa.Array:
+        return pa.repeat(contents.nbytes, len(contents))
+
+    def largest_batch(n_files: int) -> int:
+        spark.range(n_files).select(
+            F.col("id").alias("file_id"),
+            F.lit("orders.json").alias("file_name"),
+            F.lit(json.dumps(RECORDS[:40])).alias("content"),
+        ).write.parquet(f"{tmp_path}/{n_files}/landed_files")
+        files = read_feed_files(spark, f"{tmp_path}/{n_files}", ["json"])
+        return files.select(F.max(F.arrow_udf(sizes, "long")("content"))).first()[0]
+
+    assert largest_batch(6000) < 1.1 * largest_batch(1200)
