@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = train_quality_model(trusted)
     kept = drop_low_quality(docs, model)
     # The verdicts are stored by now, so the model can make room for the texts.
-    model.ngrams.store.discard()
+    model.ngrams.discard()
     return kept
 
 

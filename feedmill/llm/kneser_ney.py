@@ -53,7 +53,7 @@ from feedmill.llm.parcels import (
     to_parcels,
 )
 from feedmill.llm.spelling import SpellingModel, train_spelling_model
-from feedmill.llm.tasks import map_batches, map_texts, per_worker, rebatch
+from feedmill.llm.tasks import PerWorker, map_batches, map_texts, per_worker, rebatch
 from feedmill.llm.words import N_SHAPES, tokenize
 from feedmill.operators.frames import materialize_as_table, scratch_table, union_all
 from feedmill.session import setting
@@ -68,6 +68,8 @@ MIN_SHARD_TOKENS, SHARD_TOKENS = 50_000, 1_000_000
 # Documents are scored in waves, and only one wave's tokens are on disk at a time. Every wave reads
 # the whole model, so their number is bounded.
 MIN_WAVE_BYTES, MAX_WAVES = 48 * 1024**2, 6
+# Smoothed pairs are on disk twice while they move to their shards, so they take turns.
+MAX_TURNS = 2
 # The weights of so much text are added up together.
 GROUP_BYTES = 16 * 1024**2
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
@@ -207,7 +209,7 @@ class _Lexicon:
         return deal(self._salted(copies[1], salts), _PAIRS, copies)
 
 
-type _SharedLexicon = Callable[[], _Lexicon]
+type _SharedLexicon = PerWorker[_Lexicon]
 type _Batches = Iterator[pa.RecordBatch]
 
 
@@ -278,6 +280,11 @@ class NgramModel:
     store: ShardStore
     n_bytes: int
 
+    def discard(self) -> None:
+        """Free the files and the broadcast that training made. The model then scores no more."""
+        self.store.discard()
+        self.lexicon.release()
+
 
 def _whole(counts: np.ndarray) -> np.ndarray:
     """The n-grams whose context does not reach before their text."""
@@ -359,11 +366,14 @@ def _send_pairs(lexicon: _SharedLexicon, batches: _Batches) -> Iterator:
         yield deal(lexicon().shards(pairs[-2]), _COUNTS, pairs)
 
 
-def _send_spellings(lexicon: _SharedLexicon, spelling: SpellingModel, words: _Batches) -> Iterator:
+def _send_spellings(
+    lexicon: _SharedLexicon, spelling: SpellingModel, shards: np.ndarray, words: _Batches
+) -> Iterator:
     for batch in rebatch(words, BATCH_BYTES):
         tokens = lexicon().tokens(_hashes(batch[0]))
-        rows = np.vstack([tokens, spelling.log_chances(batch[0]).view(np.int64)])
-        yield deal(lexicon().shards(tokens), _SPELLINGS, rows)
+        own = np.flatnonzero(np.isin(lexicon().shards(tokens), shards))
+        rows = np.vstack([tokens[own], spelling.log_chances(batch[0].take(own)).view(np.int64)])
+        yield deal(lexicon().shards(rows[0]), _SPELLINGS, rows)
 
 
 def _add_counts(ordering: tuple[int, int, int], parcels: list[Parcel]) -> Iterator[Parcel]:
@@ -446,9 +456,11 @@ def _train(texts: DataFrame, words: DataFrame, order: int) -> NgramModel:
     sent = to_parcels(ngrams, partial(_send_pairs, lexicon))
     pairs.add(per_shard(sent, partial(_add_counts, _BY_SUFFIX)))
     smoothing = _smoothing(ngrams, pairs.read(_COUNTS), order)
-    spellings = to_parcels(words.select("text"), partial(_send_spellings, lexicon, spelling))
-    smoothed = pairs.join(spellings, partial(_smooth_words, lexicon, smoothing))
-    store.add(per_shard(smoothed, _gather))
+    n_turns = min(n_bytes // MIN_WAVE_BYTES + 1, MAX_TURNS, n_shards)
+    for shards in np.array_split(np.arange(n_shards), n_turns):
+        sent = to_parcels(words.select("text"), partial(_send_spellings, lexicon, spelling, shards))
+        smoothed = pairs.join(sent, partial(_smooth_words, lexicon, smoothing))
+        store.add(per_shard(smoothed, _gather))
     pairs.discard()
     return NgramModel(spelling, order, lexicon, smoothing, store, n_bytes)
 
@@ -655,6 +667,7 @@ def perplexities(
             schema = "_owner long, n_tokens long, weight long"
             totals = answers.groupBy("shard").applyInArrow(_add_totals, schema)
             parts.append(materialize_as_table(totals))
+        hot.release()
 
     per_token = int(model.smoothing.empty.weights[NOTHING]) * WEIGHT_UNIT
     scores = union_all(parts).groupBy("_owner")

@@ -58,7 +58,7 @@ def train_quality_model(trusted: DataFrame) -> QualityModel:
         held = texts.where(is_held & ~_is_blank())
         # Training on all folds will take the room of all their tokens anyway.
         scores = perplexities(held, others, ["lang"], wave_bytes=FOLDS * others.n_bytes)
-        others.store.discard()
+        others.discard()
         return materialize_as_table(scores.select("lang", "perplexity"))
 
     with ngram_trainer(texts, [*(~is_held for is_held in folds), F.lit(True)]) as train:

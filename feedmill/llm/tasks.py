@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,10 +54,23 @@ class _Deferred:
         return self.build(*self.arguments)
 
 
-def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
+class PerWorker[T]:
+    """Gives the shared value when it is called in a task."""
+
+    def __init__(self, shared: Broadcast[_Deferred]):
+        self._shared = shared
+
+    def __call__(self) -> T:
+        return self._shared.value.built
+
+    def release(self) -> None:
+        """Free the broadcast, once no task will ask for the value again."""
+        self._shared.destroy()
+
+
+def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> PerWorker[T]:
     """Broadcast `arguments`; the result gives `build(*arguments)`, made once per Python worker."""
-    shared = spark.sparkContext.broadcast(_Deferred(build, arguments))
-    return lambda: shared.value.built
+    return PerWorker(spark.sparkContext.broadcast(_Deferred(build, arguments)))
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -272,3 +272,34 @@ def test_words_are_counted_once_and_each_model_is_read_once(spark, trusted, monk
     verdicts = classify_quality(docs, train_quality_model(trusted))
     assert_rows(verdicts.select("doc_id", "keep"), [(0, True), (2, False)])
     assert (passes["_word_uses"], passes["_ask"]) == (1, 3)
+
+
+def test_only_a_part_of_the_smoothed_pairs_is_shuffled_at_a_time(trusted, monkeypatch):
+    per_shard, shuffled = kneser_ney.per_shard, []
+
+    def measuring(parcels, work):
+        if work is kneser_ney._gather:
+            shuffled.append(parcels.agg(F.sum("n_rows")).first()[0])
+        return per_shard(parcels, work)
+
+    monkeypatch.setattr(kneser_ney, "per_shard", measuring)
+    monkeypatch.setattr(kneser_ney, "MIN_WAVE_BYTES", 100)
+    monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", 4000)
+    train_ngram_model(trusted)
+    assert max(shuffled) < 0.7 * sum(shuffled)
+
+
+def test_only_the_broadcast_of_the_final_model_outlives_scoring(spark, trusted, monkeypatch):
+    broadcast, made = spark.sparkContext.broadcast, []
+
+    def recording(value):
+        made.append(broadcast(value))
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    model = train_quality_model(trusted)
+    verdicts = classify_quality(trusted, model)
+    assert sum(shared._jbroadcast.isValid() for shared in made) == 1
+    model.ngrams.discard()
+    assert not any(shared._jbroadcast.isValid() for shared in made)
+    assert verdicts.where("keep").count() == 200
