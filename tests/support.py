@@ -1,17 +1,20 @@
-"""Building small data folders, and comparing results."""
+"""Building small data folders, comparing results, and counting the work that a job takes."""
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.feeds import FEEDS
 
@@ -72,6 +75,23 @@ def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, how many `rows_read` and `shuffle_bytes` its Spark jobs took."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+        stage = scheduler.statusStore().lastStageAttempt(stage_id)
+        work.update(rows_read=stage.inputRecords(), shuffle_bytes=stage.shuffleWriteBytes())
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -7,13 +7,13 @@ from pyspark.errors import AnalysisException
 
 from feedmill.feeds import FEEDS, ORDERS
 from feedmill.plans import housekeeping
-from feedmill.plans.housekeeping.backups import take_backup
+from feedmill.plans.housekeeping.backups import restore, take_backup
 from feedmill.plans.housekeeping.retention import vacuum
 from feedmill.sinks.outbox import read_outbox
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.retired import retire_partitions
 from feedmill.sources.tables import read_table
-from tests.support import assert_rows, local_path, table_rows, write_tables
+from tests.support import assert_rows, local_path, table_rows, work_done, write_tables
 
 
 def february(day):
@@ -59,6 +59,35 @@ def test_restore_takes_the_latest_finished_full_backup_and_replaces(spark, order
         )
 
 
+def test_a_restore_reads_rows_only_to_copy_them_and_to_measure_the_copy(spark, tmp_path, workspace):
+    orders = [dict(order_id=str(n), _load_date=date(2025, 2, 1 + n % 3)) for n in range(3000)]
+    data_dir = write_tables(tmp_path, vendor_a_orders=orders)
+    back_up_orders(workspace, data_dir, "full", 2)
+    warehouse = Warehouse(workspace).start_from(data_dir)
+    for rows_before in (3000, 2000):
+        with work_done(spark) as work:
+            (restored,) = restore(workspace, warehouse).collect()
+        assert (restored.rows_before, restored.rows_after) == (rows_before, 2000)
+        assert 2 * 2000 <= work["rows_read"] < 2 * 2000 + 100
+
+
+def test_a_restore_counts_null_keys_repeats_and_empty_tables(spark, orders_dir, workspace):
+    housekeeping.backup_full(spark, orders_dir, workspace.root, now=february(3))
+    day, null_cells = date(2025, 2, 3), 9 * len(ORDERS.columns) + 3
+    empty = [(feed.table, day, 0, 0, 0, 0, None) for feed in FEEDS if feed != ORDERS]
+    assert_rows(
+        housekeeping.restore_backup(spark, orders_dir, workspace.root),
+        [(ORDERS.table, day, 9, 9, null_cells, 0, day), *empty],
+    )
+
+
+def test_a_table_that_lost_its_folder_is_restored(orders_dir, workspace):
+    back_up_orders(workspace, orders_dir, "full", 2)
+    warehouse = Warehouse(workspace)
+    local_path(workspace.path(f"tables/{ORDERS.table}")).rmdir()
+    assert_rows(restore(workspace, warehouse).select("rows_before", "rows_after"), [(0, 6)])
+
+
 @pytest.mark.parametrize("backup", ["latest", "/no/such/backup"])
 def test_an_absent_backup_changes_nothing(spark, orders_dir, workspace, backup):
     with pytest.raises(FileNotFoundError):
