dedupe_warehouse: group each row's cells as one line

Symptom: Removing repeated rows shuffled more than four times the size of the tables.
Evidence: On 0.04 GB the job shuffled 185 MB. Each table is shuffled only once and is reduced first, but its key is 5 to 16 short text columns, each with its own offset and padding.
Fix: Group by the cells joined into one tab-separated line, and split it again for writing. Rows holding a tab, the null mark or broken UTF-8 are grouped by their cells, so the comparison stays exact. Nothing more is read or broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 452 s, shuffle 1.90 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1735 -> 1612 s, shuffle 11.35 -> 7.92 GB, spill 5.80 -> 0.00 GB, read 2.68 -> 2.67 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 487 -> 502 s, shuffle 1.89 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -15,6 +15,8 @@ from feedmill.workspace import Workspace
 
 CELL_STATES = ["already_null", "blank_cells", "null_word_cells", "trimmed_cells", "unchanged_cells"]
 
+_SEPARATOR, _NULL_MARK = "\t", r"\N"
+
 
 def scrub_table(table: DataFrame, feed: Feed) -> DataFrame:
     """Trim every feed column and turn empty values and null words into nulls."""
@@ -50,10 +52,25 @@ def null_word_scrub(
 
 
 def without_copies(table: DataFrame, feed: Feed) -> DataFrame:
-    """Of rows that agree in every feed column, keep the one that was loaded first."""
+    """Of rows that agree in every feed column, keep the one that was loaded first.
+
+    Spark gives each text column an offset and padding, so a row takes less room in the sort and
+    the shuffle as one tab-separated line. A row that would not split back into the same cells is
+    grouped by the cells themselves.
+    """
+    cells, text = F.array(*feed.columns), F.concat_ws(" ", *feed.columns)
+    splits_back = F.is_valid_utf8(text) & ~text.contains(_SEPARATOR) & ~text.contains(_NULL_MARK)
+    content = {
+        "line": F.when(splits_back, F.array_join(cells, _SEPARATOR, _NULL_MARK)),
+        "cells": F.when(~splits_back, cells),
+    }
     first_load = F.expr("min(struct(_load_date, _source_file)) AS first_load")
-    kept = table.groupBy(*feed.columns).agg(first_load)
-    return kept.selectExpr("* EXCEPT (first_load)", "first_load.*")
+    kept = table.withColumns(content).groupBy(*content).agg(first_load)
+    columns = (
+        F.coalesce(F.nullif(F.col("parts")[n], F.lit(_NULL_MARK)), F.col("cells")[n]).alias(name)
+        for n, name in enumerate(feed.columns)
+    )
+    return kept.withColumn("parts", F.split("line", _SEPARATOR)).select(*columns, "first_load.*")
 
 
 def dedupe_warehouse(

@@ -1,9 +1,13 @@
-from feedmill.feeds import FEEDS
+from datetime import date
+
+from feedmill.feeds import FEEDS, TRANSACTIONS, Feed
+from feedmill.operators.frames import literal_rows, materialize_as_table
 from feedmill.plans import cleansing
+from feedmill.plans.cleansing.tables import without_copies
 from feedmill.plans.cleansing.values import NAME_COLUMNS
 from feedmill.sources.tables import read_table
 from tests import by_hand
-from tests.support import assert_rows, local_path, table_rows
+from tests.support import assert_rows, local_path, table_rows, work_done
 
 
 def only_output(workspace, name):
@@ -37,6 +41,34 @@ def test_scrubbed_tables_hold_every_row_cleaned(spark, awkward_dir, workspace):
         assert_rows(read_table(spark, only_output(workspace, "scrubbed"), feed.table), expected)
 
 
+def test_copies_are_told_apart_and_kept_byte_for_byte(spark):
+    # Made up for the test: separators, null marks, unusual letters and deliberately broken UTF-8.
+    texts = ["", " ", "null", "\t", " \t", r"\N", "\\", "\n", "\0", "\ufeff", "\ufffd", "é", "😀"]
+    broken = [b"\xff", b"\xfe", b"\xc3", b"\xa9", b"\xc0\x80", b"\xed\xa0\x80"]
+    cells = [None, *map(str.encode, texts), *broken]
+    pairs = [(a, b) for a in cells for b in cells]
+    first = date(2025, 2, 1), None
+    loads = [(date(2025, 2, 2), None), (date(2025, 2, 1), ""), first, first]
+
+    def cast(rows, kind):
+        return rows.withColumns({name: rows[name].cast(kind) for name in "ab"})
+
+    schema = "a binary, b binary, _load_date date, _source_file string"
+    rows = literal_rows(spark, schema, [pair + load for load in loads for pair in pairs])
+    kept = without_copies(materialize_as_table(cast(rows, "string")), Feed("t", "t_", ("a", "b")))
+    assert kept.columns == rows.columns
+    assert_rows(cast(kept, "binary"), [pair + first for pair in pairs])
+
+
+def test_removing_copies_shuffles_less_than_moving_the_table(spark, training_dir):
+    table = read_table(spark, training_dir, TRANSACTIONS.table)
+    with work_done(spark) as moving:
+        materialize_as_table(table.repartition(TRANSACTIONS.key))
+    with work_done(spark) as removing:
+        materialize_as_table(without_copies(table, TRANSACTIONS))
+    assert 0 < removing["shuffle_bytes"] < 0.9 * moving["shuffle_bytes"]
+
+
 def test_deduplicating_again_removes_nothing(spark, awkward_dir, workspace):
     first = cleansing.dedupe_warehouse(spark, awkward_dir, workspace.root).collect()
     assert any(day.rows_removed for day in first)
